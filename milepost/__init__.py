@@ -1,3 +1,10 @@
 """Milepost: batch and streaming analytics for highway position reports, on PySpark."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few Python helpers that run in tasks travel with their code, so executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

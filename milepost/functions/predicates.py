@@ -13,6 +13,8 @@ PLAUSIBLE_DIRECTION = "dir IN (0, 1)"
 PLAUSIBLE_SPEED = f"spd BETWEEN 0 AND {TOP_SPEED}"
 PLAUSIBLE_SEGMENT = f"seg BETWEEN 0 AND {SEGMENTS - 1}"
 PLAUSIBLE_POSITION = f"pos BETWEEN 0 AND {ROAD_FEET - 1}"
+# As a Unix time the report falls between 1938 and 2096, which any tool can show as a date.
+PLAUSIBLE_DATE = "time_s BETWEEN -1000000000 AND 4000000000"
 
 
 def all_of(*conditions: str) -> str:
@@ -53,3 +55,8 @@ def in_segments(start_segment: int, end_segment: int) -> str:
 def faster_than(speed_limit: int) -> str:
     """The row's ``avg_speed`` is strictly above the limit."""
     return f"avg_speed > {speed_limit:d}"
+
+
+def in_traffic(*known: str) -> str:
+    """The report gives a believable speed of flowing traffic, and has the ``known`` columns."""
+    return all_of(IN_TRAVEL_LANE, PLAUSIBLE_SPEED, present(*known))

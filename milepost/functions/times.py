@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from milepost.road import DAY
 
 _LAST_DAY = 50_000
+_LAST_INSTANT = 2**63 // 1_000_000
 
 
 def floor_to(time: str, seconds: int) -> Column:
@@ -22,8 +23,12 @@ def window_start(seconds: int, time: str = "time_s") -> Column:
 
 
 def event_time(time: str = "time_s") -> Column:
-    """The instant ``time`` seconds after the Unix epoch, whatever the session's time zone."""
-    return F.expr(f"timestamp_seconds({time}) AS event_time")
+    """The instant ``time`` seconds after the Unix epoch, whatever the session's time zone.
+
+    It is null for a time that no timestamp can hold.
+    """
+    fits = f"{time} BETWEEN -{_LAST_INSTANT} AND {_LAST_INSTANT}"
+    return F.expr(f"timestamp_seconds(IF({fits}, {time}, NULL)) AS event_time")
 
 
 def storage_day(time: str) -> Column:

@@ -1 +1,5 @@
-"""Forecasts, classifiers and clusterings learned from the reports."""
+"""Forecasts, classifiers and clusterings learned from the reports.
+
+Models that look ahead learn from the time before a ``cutoff_s`` and are judged on the time after
+it. Each returns the true value beside its prediction, so its accuracy can be read off the result.
+"""

@@ -62,5 +62,7 @@ def top_speeds(averages: DataFrame, seconds: int, keys: Sequence[str] = ()) -> D
 
 
 def _averages(tallies: DataFrame, mean: str) -> DataFrame:
-    unpacked = tallies.selectExpr("*", "first_report.*", f"{mean} AS avg_speed")
+    keys = tallies.columns
+    first = [f"first_report.{name}" for name in ("first_time", "xway", "seg") if name not in keys]
+    unpacked = tallies.selectExpr("*", *first, f"{mean} AS avg_speed")
     return unpacked.drop("first_report", "speed_sum")

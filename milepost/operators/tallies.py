@@ -21,6 +21,11 @@ class Tally:
     def __init__(self, **measures: Measure) -> None:
         self._measures = measures
 
+    @property
+    def names(self) -> list[str]:
+        """The names of the measures."""
+        return list(self._measures)
+
     def plus(self, **measures: Measure) -> Tally:
         """This tally with further measures."""
         return Tally(**self._measures, **measures)
@@ -38,12 +43,14 @@ class Tally:
 
 N_REPORTS: Measure = ("sum", "1L")
 FIRST_TIME: Measure = ("min", "time_s")
+LAST_TIME: Measure = ("max", "time_s")
 # Speeds are not range-checked, so their sum needs more than 64 bits.
 SPEED_SUM: Measure = ("sum", "CAST(spd AS DECIMAL(38, 0))")
 # Arrival order means nothing in a parallel job; "first" is the least time, expressway and segment.
 FIRST_REPORT: Measure = ("min", "struct(time_s AS first_time, xway, seg)")
 
 REPORT_COUNT = Tally(first_time=FIRST_TIME, n_reports=N_REPORTS)
+TIMED_SPEED = REPORT_COUNT.plus(speed_sum=SPEED_SUM)
 VEHICLE_SPEED = Tally(first_report=FIRST_REPORT, speed_sum=SPEED_SUM, n_reports=N_REPORTS)
 
 # The two means of a tally that has speed_sum and n_reports. The second is cut toward zero.

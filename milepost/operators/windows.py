@@ -11,26 +11,50 @@ from pyspark.sql import functions as F
 from milepost.functions.times import window_start
 from milepost.parameters import require_positive
 
+# A stream tells apart the feed times within this distance of zero, some three thousand years.
+STREAM_HORIZON = 100_000_000_000
 # A Spark watermark starts at the Unix epoch and would drop negative feed times at once, so on
 # streams feed time is counted from this much later instant.
-_STREAM_ORIGIN = 100_000_000_000
-# Feed times that a stream can place on Spark's calendar lie within this distance of zero.
-STREAM_HORIZON = _STREAM_ORIGIN - 1
+_ORIGIN = STREAM_HORIZON + 1
+# Instants past every window of real reports, to which the end of the input moves the watermark.
+_END = f"timestamp_seconds({3 * STREAM_HORIZON})"
+_PAST_THE_END = f"timestamp_seconds({4 * STREAM_HORIZON})"
 
 
-def with_watermark(stream: DataFrame, delay_seconds: int = 0, time: str = "time_s") -> DataFrame:
+def with_watermark(
+    stream: DataFrame, delay_seconds: int = 0, end_signal: DataFrame | None = None
+) -> DataFrame:
     """Let windows on the stream close ``delay_seconds`` after a report has passed their end.
 
-    Filter first: only the rows that remain move the watermark. Times beyond ``STREAM_HORIZON``,
-    some three thousand years, fail the stream.
+    Filter first: only the rows that remain move the watermark. Reports beyond ``STREAM_HORIZON``
+    keep their own windows, but these close as if they lay on the horizon.
+
+    Spark never closes a stream's last windows. Any row on the ``end_signal`` stream closes them
+    for good, and adds a final window with null keys, which ``resume_windows`` takes out again.
     """
-    instant = f"""IF({time} NOT BETWEEN -{STREAM_HORIZON} AND {STREAM_HORIZON},
-                     raise_error(concat('time beyond the calendar of a stream: ', {time})),
-                     timestamp_seconds({time} + {_STREAM_ORIGIN}))"""
-    stamped = stream.withColumn("stream_time", F.expr(instant))
+    time = f"greatest(-{STREAM_HORIZON}, least(time_s, {STREAM_HORIZON}))"
+    stamped = stream.selectExpr("*", f"timestamp_seconds({time} + {_ORIGIN}) AS stream_time")
+    if end_signal is not None:
+        ends = end_signal.selectExpr(f"explode(array({_END}, {_PAST_THE_END})) AS stream_time")
+        stamped = stamped.unionByName(ends, allowMissingColumns=True)
     return stamped.withWatermark("stream_time", f"{delay_seconds:d} seconds")
 
 
+def resume_windows(closed: DataFrame) -> DataFrame:
+    """Give a watermark to closed windows that one query has stored and another reads as a stream.
+
+    A closed window proves that time has reached its end. A copy of each row carries that instant
+    to the watermark, so a longer window closes together with its last part.
+    """
+    return (
+        closed.selectExpr("*", "explode(array(window.start, window.end)) AS stream_time")
+        .withWatermark("stream_time", "0 seconds")
+        # Spark would move a condition that lacks stream_time ahead of the watermark.
+        .where(f"stream_time = IF(window.end <= {_END}, window.start, NULL)")
+        .drop("window")
+    )
+
+
 def aggregate_windows(
     rows: DataFrame,
     seconds: int,
@@ -41,16 +65,13 @@ def aggregate_windows(
     """One row per key and window, with ``window_start`` and the caller's aggregates.
 
     Without keys there is one row per window. To roll windowed rows up into windows of the same
-    length or a multiple of it, pass ``time="window_start"``. A stream must come from
-    ``with_watermark``; its result also has the ``window`` column that such a second stage needs.
+    length or a multiple of it, pass ``time="window_start"``. A stream needs a watermark from this
+    module; its result also has the ``window`` column that such a second stage builds on.
     """
     require_positive(seconds=seconds)
-    if not rows.isStreaming:
-        return rows.groupBy(*keys, window_start(seconds, time)).agg(*aggregates)
-    window = F.window(
-        "window" if time == "window_start" else "stream_time",
-        f"{seconds} seconds",
-        startTime=f"{_STREAM_ORIGIN % seconds} seconds",
-    )
-    start = F.expr(f"unix_seconds(window.start) - {_STREAM_ORIGIN}")
-    return rows.groupBy(window, *keys).agg(*aggregates).withColumn("window_start", start)
+    groups = [*keys, window_start(seconds, time)]
+    if rows.isStreaming:
+        instant = "window" if "window" in rows.columns else "stream_time"
+        offset = f"{_ORIGIN % seconds} seconds"
+        groups.append(F.window(instant, f"{seconds} seconds", startTime=offset))
+    return rows.groupBy(*groups).agg(*aggregates)

@@ -22,6 +22,14 @@ def require_positive(**values: int) -> None:
             raise ValueError(f"{name} must be above zero, not {value}")
 
 
+def require_multiple(seconds: int, **values: int) -> None:
+    """Raise ``ValueError`` unless every value is a positive multiple of ``seconds``."""
+    require_positive(seconds=seconds, **values)
+    for name, value in values.items():
+        if value % seconds:
+            raise ValueError(f"{name} must be a multiple of {seconds} seconds, not {value}")
+
+
 @dataclass(frozen=True)
 class SpeedCheck:
     """A watched stretch: vehicles whose mean speed in a window exceeds the limit are speeders.

@@ -21,7 +21,13 @@ from milepost.functions.predicates import (
 from milepost.operators.speeds import list_vehicles, mean_speeds, top_speeds, whole_mean_speeds
 from milepost.operators.tallies import REPORT_COUNT, VEHICLE_SPEED, Tally
 from milepost.operators.windows import aggregate_windows, with_watermark
-from milepost.parameters import CENTRE_CHECK, SpeedCheck, require_integers, require_positive
+from milepost.parameters import (
+    CENTRE_CHECK,
+    SpeedCheck,
+    require_integers,
+    require_multiple,
+    require_positive,
+)
 from milepost.road import CENTRE_SEGMENT, EASTBOUND, EXIT_LANE, HOUR, PERIOD
 from milepost.sources.csv_output import CsvLayout
 
@@ -47,19 +53,21 @@ class WindowPlan:
         """SQL: the report counts in the job."""
         return all_of(self.readable, self.condition)
 
-    def tallies(self, reports: DataFrame, *more_keys: str, delay_seconds: int = 0) -> DataFrame:
-        """One tally per key and window. A stream waits ``delay_seconds`` for late reports."""
+    def tallies(
+        self, reports: DataFrame, delay_seconds: int = 0, end_signal: DataFrame | None = None
+    ) -> DataFrame:
+        """One tally per key and window. The other arguments are for a stream's watermark."""
         kept = reports.where(self.kept)
         if kept.isStreaming:
-            kept = with_watermark(kept, delay_seconds)
-        keys = (*self.keys, *more_keys)
-        return aggregate_windows(kept, self.seconds, keys, self.tally.aggregates())
+            kept = with_watermark(kept, delay_seconds, end_signal)
+        return aggregate_windows(kept, self.seconds, self.keys, self.tally.aggregates())
 
 
 @dataclass(frozen=True)
 class ResultPlan:
     """A result made from a job's tallies, with a row's time span and its layout as CSV."""
 
+    name: str
     description: str
     windows: WindowPlan
     span_seconds: int
@@ -73,7 +81,7 @@ class ResultPlan:
 
     def run(self, reports: DataFrame, delay_seconds: int = 0) -> DataFrame:
         """The result for typed reports: a table, or a stream to be written in append mode."""
-        return self.finish(self.windows.tallies(reports, delay_seconds=delay_seconds))
+        return self.finish(self.windows.tallies(reports, delay_seconds))
 
 
 def exit_count_plan(lane: int = EXIT_LANE, window_seconds: int = HOUR) -> ResultPlan:
@@ -82,6 +90,7 @@ def exit_count_plan(lane: int = EXIT_LANE, window_seconds: int = HOUR) -> Result
     require_positive(window_seconds=window_seconds)
     layout = CsvLayout(("first_time", "xway", "lane", "n_reports"))
     return ResultPlan(
+        name="exit_counts",
         description=f"reports in lane {lane} per {window_seconds} s",
         windows=WindowPlan(
             job="exit_counts",
@@ -112,6 +121,7 @@ def speeder_list_plan(check: SpeedCheck = CENTRE_CHECK) -> ResultPlan:
     """One list of eastbound speeders per window that has any, all expressways together."""
     layout = CsvLayout(("first_time", "xway", "n_speeders", "vids"), single_file_order="first_time")
     return ResultPlan(
+        name="speeders",
         description=f"speeders of {check}",
         windows=WindowPlan(
             job="speeders",
@@ -134,6 +144,7 @@ def vehicle_speed_plan(segment: int = CENTRE_SEGMENT, window_seconds: int = HOUR
     require_positive(window_seconds=window_seconds)
     layout = CsvLayout(("vid", "xway", "avg_speed"))
     return ResultPlan(
+        name="vehicle_speeds",
         description=f"vehicle speeds in segment {segment} per {window_seconds} s",
         windows=WindowPlan(
             job="segment_speeds",
@@ -158,11 +169,10 @@ def fastest_vehicle_plan(
     The CSV's ``xway`` is that of the period's earliest vehicle; the winner's is ``winner_xway``.
     """
     speeds = vehicle_speed_plan(segment, window_seconds)
-    require_positive(period_seconds=period_seconds)
-    if period_seconds % window_seconds:
-        raise ValueError("period_seconds must be a multiple of window_seconds")
+    require_multiple(window_seconds, period_seconds=period_seconds)
     layout = CsvLayout(("vid", "xway", "max_avg_speed"))
     return ResultPlan(
+        name="fastest_vehicles",
         description=f"highest per {period_seconds} s of the {speeds.description}",
         windows=speeds.windows,
         span_seconds=period_seconds,
@@ -172,8 +182,7 @@ def fastest_vehicle_plan(
     )
 
 
-STANDARD_JOBS = (
-    exit_count_plan().windows,
-    speeder_list_plan().windows,
-    vehicle_speed_plan().windows,
-)
+EXIT_JOB = exit_count_plan().windows
+SPEEDER_JOB = speeder_list_plan().windows
+SEGMENT_JOB = vehicle_speed_plan().windows
+STANDARD_JOBS = (EXIT_JOB, SPEEDER_JOB, SEGMENT_JOB)

@@ -4,12 +4,15 @@
 REPORT_FIELDS = ("time_s", "vid", "spd", "xway", "lane", "dir", "seg", "pos")
 # A line cannot be loaded without these; pos may be missing.
 REQUIRED_FIELDS = REPORT_FIELDS[:-1]
+# The fields that name one side of one segment.
+PLACE = ("xway", "dir", "seg")
 
 # Lengths of time, in seconds.
 REPORT_INTERVAL = 30
 HOUR = 3_600
 PERIOD = 36_000
 DAY = 86_400
+LONGEST_JOURNEY = 7_200
 
 # Lane and direction codes. Lanes 1 to 3 are the travel lanes.
 ENTRY_LANE = 0
@@ -21,6 +24,7 @@ WESTBOUND = 1
 SEGMENTS = 100
 CENTRE_SEGMENT = 50
 FEET_PER_MILE = 5_280
+KILOMETRES_PER_MILE = 1.609344
 ROAD_FEET = SEGMENTS * FEET_PER_MILE
 
 # The highest speed that a sound unit reports, in miles per hour.

@@ -11,15 +11,6 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_LOCAL_SETTINGS = {
-    "spark.ui.showConsoleProgress": "false",
-    # On a local disk the default manager starts several shell processes for each rename.
-    "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing."
-        "FileSystemBasedCheckpointFileManager"
-    ),
-}
-
 
 def cluster_session(name: str = "milepost") -> SparkSession:
     """A session that takes its master and resources from ``spark-submit``."""
@@ -28,7 +19,7 @@ def cluster_session(name: str = "milepost") -> SparkSession:
 
 def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session on this machine with one shuffle partition per core."""
-    partitions = {"spark.sql.shuffle.partitions": str(cores)}
-    merged = {**_SETTINGS, **_LOCAL_SETTINGS, **partitions, **(settings or {})}
+    local = {"spark.sql.shuffle.partitions": str(cores), "spark.ui.showConsoleProgress": "false"}
+    merged = {**_SETTINGS, **local, **(settings or {})}
     builder = SparkSession.builder.master(f"local[{cores}]").appName("milepost")
     return builder.config(map=merged).getOrCreate()

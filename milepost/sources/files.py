@@ -37,10 +37,19 @@ class SharedPath:
     def _system(self) -> Any:
         return self._path.getFileSystem(self._spark._jsc.hadoopConfiguration())
 
+    @property
+    def scheme(self) -> str:
+        """The kind of file system, such as ``hdfs`` or ``file``."""
+        return self._system.getUri().getScheme()
+
     def exists(self) -> bool:
         """Whether anything lies at this path."""
         return self._system.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether a single file lies at this path."""
+        return self._system.isFile(self._path)
+
     def refuse_existing(self) -> None:
         """Raise ``FileExistsError`` if anything lies at this path."""
         if self.exists():
@@ -57,6 +66,11 @@ class SharedPath:
         found = (status.getPath().getName() for status in self._system.listStatus(self._path))
         return sorted(name for name in found if not name.startswith(("_", ".")))
 
+    def partition_numbers(self, column: str) -> list[int]:
+        """The sorted values of the folders named ``column=N`` in this folder."""
+        prefix = f"{column}="
+        return sorted(int(name[len(prefix) :]) for name in self.names() if name.startswith(prefix))
+
     def move_to(self, target: SharedPath) -> None:
         """Rename this path to ``target``, which must not exist."""
         target.refuse_existing()

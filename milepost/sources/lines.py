@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from milepost.functions.expressions import named
 from milepost.sources.tables import LINE_SCHEMA
 
-ARCHIVE_SUFFIX = ".parquet"
+
+def is_archive(path: str) -> bool:
+    """Whether the path names an archive, which it does if it ends in ``.parquet``."""
+    return path.rstrip("/").endswith(".parquet")
 
 
 def read_lines(spark: SparkSession, path: str, *, numbered: bool = True) -> DataFrame:
@@ -20,7 +23,7 @@ def read_lines(spark: SparkSession, path: str, *, numbered: bool = True) -> Data
     glob. Numbering text lines takes a second pass over them. With ``numbered=False`` that pass
     is saved and their ``line_no`` is null.
     """
-    if path.rstrip("/").endswith(ARCHIVE_SUFFIX):
+    if is_archive(path):
         return spark.read.schema(LINE_SCHEMA).parquet(path).drop("batch_no")
     lines = with_origin(spark.read.text(path, recursiveFileLookup=True))
     if numbered:

@@ -1,16 +1,15 @@
 """A Parquet table that is corrected batch by batch, each batch exactly once."""
 
-from __future__ import annotations
-
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from milepost.functions.times import storage_day
 from milepost.sources.files import SharedPath
+from milepost.sources.scratch import cached
 from milepost.sources.tables import no_rows
 
 _PART = "stored_part"
@@ -19,10 +18,8 @@ _PART = "stored_part"
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
-    schema: dict | None = None
     folders: dict[str, str] = field(default_factory=dict)
-    batches: list[str] = field(default_factory=list)
-    notes: dict[str, Any] = field(default_factory=dict)
+    batches: list[int] = field(default_factory=list)
 
 
 class StoredTable:
@@ -32,11 +29,17 @@ class StoredTable:
     whether its batch is already counted. So new parts go to new folders, and one small version
     file then names the current folders together with the batches they hold. Until that file
     exists, nothing has happened. There must be one writer at a time.
+
+    ``part_of`` gives a row's part, and must take few values.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType | str, part_of: Column
+    ) -> None:
         self._spark = spark
         self._root = SharedPath(spark, path)
+        self._schema = schema
+        self.part_of = part_of.cast("string")
         self._version = _Version()
         self.refresh()
 
@@ -52,52 +55,35 @@ class StoredTable:
         return sorted(self._version.folders)
 
     @property
-    def notes(self) -> Mapping[str, Any]:
-        """Small values that were stored along with the rows, such as a watermark."""
-        return self._version.notes
+    def batches(self) -> list[int]:
+        """The batches that the table holds, in the order in which they were applied."""
+        return self._version.batches
 
-    def has_applied(self, batch: int | str) -> bool:
-        """Whether the table holds this batch already."""
-        return str(batch) in self._version.batches
-
-    def create(self, schema: StructType) -> None:
-        """Make the table readable, with no rows, unless it exists."""
-        if self._version.schema is None:
-            self._commit(_Version(number=1, schema=schema.jsonValue()))
+    def parts_of(self, rows: DataFrame) -> set[str]:
+        """The parts to which the rows belong."""
+        return {part for (part,) in rows.select(self.part_of).distinct().collect()}
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows of the given parts, or of all."""
-        version = self._version
-        if version.schema is None:
-            raise FileNotFoundError(f"no table has been created at {self._root}")
-        schema = StructType.fromJson(version.schema)
         paths = [
             str(self._root / folder)
-            for part, folder in version.folders.items()
+            for part, folder in self._version.folders.items()
             if parts is None or part in parts
         ]
         if not paths:
-            return no_rows(self._spark, schema)
-        return self._spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+            return no_rows(self._spark, self._schema)
+        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
 
-    def replace(
-        self,
-        batch: int | str,
-        parts: Collection[str],
-        rows: DataFrame,
-        part_of: Column,
-        notes: Mapping[str, Any] | None = None,
-    ) -> None:
-        """Empty ``parts`` and store each row in the part ``part_of`` gives, all or nothing.
+    def replace(self, batch: int, parts: Collection[str], rows: DataFrame) -> None:
+        """Empty ``parts`` and store the rows, all or nothing, unless the batch was applied before.
 
-        Rows may go to the emptied parts or to new ones. A batch that the table holds already is
-        passed over.
+        Rows may go to the emptied parts or to new ones.
         """
-        if self.has_applied(batch):
-            return
         old = self._version
+        if batch in old.batches:
+            return
         data = f"data/{old.number + 1:010d}-{uuid.uuid4().hex}"
-        labelled = rows.withColumn(_PART, part_of.cast("string"))
+        labelled = rows.withColumn(_PART, self.part_of)
         labelled.write.partitionBy(_PART).parquet(str(self._root / data))
         written = {
             name.removeprefix(f"{_PART}="): f"{data}/{name}" for name in (self._root / data).names()
@@ -105,41 +91,30 @@ class StoredTable:
         kept = {part: folder for part, folder in old.folders.items() if part not in parts}
         if clashes := sorted(kept.keys() & written.keys()):
             raise ValueError(f"rows would overwrite parts that were not to be replaced: {clashes}")
-        self._commit(
-            _Version(
-                number=old.number + 1,
-                schema=rows.schema.jsonValue(),
-                folders=kept | written,
-                batches=[*old.batches, str(batch)],
-                notes={**old.notes, **(notes or {})},
-            )
-        )
+        new = _Version(old.number + 1, kept | written, [*old.batches, batch])
+        with (self._root / f"versions/{new.number:010d}.json").publishing() as draft:
+            draft.write_json(asdict(new))
+        self._version = new
 
     def upsert(
         self,
-        batch: int | str,
+        batch: int,
         changes: DataFrame,
         merge: Callable[[DataFrame], DataFrame],
-        part_of: Column,
         parts: Collection[str] | None = None,
     ) -> None:
         """Replace the parts that ``changes`` touch by ``merge`` of their rows and the changes.
 
-        ``merge`` sees the columns of ``changes``; it may add derived ones. ``part_of`` must take
-        few values. A caller who knows the touched ``parts`` saves the job that finds them.
+        ``merge`` sees the columns of ``changes``; it may add derived ones. A caller who knows the
+        touched ``parts`` saves the job that finds them. Without them the changes are evaluated
+        even for a batch that was applied before, which a stream with state relies on.
         """
-        if self.has_applied(batch):
-            return
         if parts is None:
-            changes.persist()
-            try:
-                self.upsert(batch, changes, merge, part_of, touched_parts(changes, part_of))
-            finally:
-                changes.unpersist()
-            return
-        if not self._version.folders.keys().isdisjoint(parts):
-            changes = changes.union(self.read(parts).selectExpr(*changes.columns))
-        self.replace(batch, parts, merge(changes), part_of)
+            with cached(changes):
+                self.upsert(batch, changes, merge, self.parts_of(changes))
+        elif batch not in self.batches:
+            stored = self.read(parts).selectExpr(*changes.columns)
+            self.replace(batch, parts, merge(changes.union(stored)))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced parts and abandoned writes, for a retention job to remove.
@@ -147,15 +122,11 @@ class StoredTable:
         Ask while no writer is at work, and leave them until readers of older versions are done.
         """
         data, used = self._root / "data", set(self._version.folders.values())
-        found = (f"data/{write}/{part}" for write in data.names() for part in (data / write).names())
+        found = (f"data/{run}/{part}" for run in data.names() for part in (data / run).names())
         return [str(self._root / folder) for folder in found if folder not in used]
 
-    def _commit(self, version: _Version) -> None:
-        with (self._root / f"versions/{version.number:010d}.json").publishing() as draft:
-            draft.write_json(asdict(version))
-        self._version = version
-
 
-def touched_parts(rows: DataFrame, part_of: Column) -> set[str]:
-    """The names of the parts in which the rows lie."""
-    return {part for (part,) in rows.select(part_of.cast("string")).distinct().collect()}
+def days_within_reach(rows: DataFrame, first: str, last: str, seconds: int) -> set[int]:
+    """The storage days that come within ``seconds`` of a row's span from ``first`` to ``last``."""
+    spans = rows.select(storage_day(f"{first} - {seconds}BD"), storage_day(f"{last} + {seconds}BD"))
+    return {day for low, high in spans.distinct().collect() for day in range(low, high + 1)}

@@ -1,5 +1,7 @@
 """The Parquet tables of a data folder, read with declared schemas."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -48,9 +50,9 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).selectExpr(f"inline(CAST(NULL AS ARRAY<STRUCT<{fields}>>))").limit(0)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Publish the rows as a new Parquet table and return that table; refuse an existing path."""
     spark = rows.sparkSession
     with SharedPath(spark, path).publishing() as draft:
-        rows.write.parquet(str(draft))
+        rows.write.partitionBy(*partition_by).parquet(str(draft))
     return spark.read.schema(rows.schema).parquet(path)
