@@ -21,7 +21,7 @@ from milepost.functions.times import window_start
 from milepost.operators.parsing import parse_lines
 from milepost.parameters import CENTRE_CHECK, SpeedCheck
 from milepost.plans.standard import (
-    ResultPlan,
+    Output,
     WindowPlan,
     exit_count_plan,
     fastest_vehicle_plan,
@@ -136,7 +136,7 @@ class CsvRun:
     quarantine_path: str | None = None
     resume: bool = False
 
-    def produce(self, outputs: Sequence[tuple[ResultPlan, str | None]]) -> list[DataFrame]:
+    def produce(self, outputs: Sequence[Output]) -> list[DataFrame]:
         """The result of each plan, written as CSV where a path comes with it."""
         jobs = list(dict.fromkeys(plan.windows for plan, _ in outputs))
         quarantine = None if self.strict else self._quarantine_path()

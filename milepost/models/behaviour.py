@@ -83,16 +83,18 @@ def group_styles(profiles: DataFrame, styles: int = 4, seed: int = 1) -> DataFra
     profiles = materialize(profiles.select("vid", *_STYLE_TRAITS))
     moments = (f"array(avg({trait}), stddev_pop({trait}))" for trait in _STYLE_TRAITS)
     n_vehicles, *scales = profiles.selectExpr("count(*)", *moments).first()
-    if not n_vehicles or styles == 1:
-        return profiles.selectExpr("*", "0L AS style")
     standardised = [
-        f"({trait} - {repeatable(mean)}D) / {repeatable(deviation)}D" if deviation > 1e-12 else "0D"
+        f"({trait} - {repeatable(mean)}D) / {repeatable(deviation)}D"
         for trait, (mean, deviation) in zip(_STYLE_TRAITS, scales)
+        if n_vehicles and deviation > 1e-12
     ]
+    if not standardised or styles == 1:
+        return profiles.selectExpr("*", "0L AS style")
     # The first centres are drawn by position, so the layout must follow from the data alone.
     tasks = 8 + n_vehicles // _VEHICLES_PER_TASK
-    points = profiles.repartition(tasks, "vid").sortWithinPartitions("vid")
-    model = KMeans(k=styles, seed=seed, maxIter=50, tol=0.01).fit(points.select(as_vector(standardised)))
+    laid_out = profiles.repartition(tasks, "vid").sortWithinPartitions("vid")
+    learner = KMeans(k=styles, seed=seed, maxIter=50, tol=0.01)
+    model = learner.fit(laid_out.select(as_vector(standardised)))
     style = _nearest(standardised, sorted(centre.tolist() for centre in model.clusterCenters()))
     return profiles.withColumn("style", style)
 

@@ -38,7 +38,7 @@ def label_regions(cells: DataFrame, keys: Sequence[str], tile: int = 256) -> Dat
         tile *= _GROWTH
         moved = _search_tiles(border, keys, tile).drop("x", "y").distinct()
         labelled = materialize(_adopt_new_roots(labelled.join(moved, [*keys, *_ROOT], "left")))
-    return labelled
+    return labelled.select(*cells.columns, *_ROOT)
 
 
 def _tile_of(coordinate: str, tile: int) -> str:

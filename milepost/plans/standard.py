@@ -84,6 +84,10 @@ class ResultPlan:
         return self.finish(self.windows.tallies(reports, delay_seconds))
 
 
+# A result, and the path for its CSV if one is wanted.
+Output = tuple[ResultPlan, str | None]
+
+
 def exit_count_plan(lane: int = EXIT_LANE, window_seconds: int = HOUR) -> ResultPlan:
     """Reports, not vehicles, in the exit lane per expressway and hour, both directions together."""
     require_integers(lane=lane)

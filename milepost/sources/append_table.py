@@ -42,3 +42,8 @@ class AppendTable:
         """The rows of one load, or of all."""
         folder = self._root if load is None else self._root / f"load={load}"
         return self._spark.read.schema(self._schema).parquet(str(folder)).drop("load")
+
+    def read_stream(self) -> DataFrame:
+        """The rows as a stream, in which no load is split between micro-batches."""
+        reader = self._spark.readStream.schema(self._schema)
+        return reader.parquet(str(self._root), recursiveFileLookup=True)

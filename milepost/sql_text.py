@@ -11,5 +11,13 @@ def equivalent_sql(query: Callable) -> str:
     It lies in the ``sql`` folder beside the query's module, under the query's name, and expects
     the input tables as views. It is written for clarity, not for scale.
     """
-    path = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
-    return path.read_text(encoding="utf-8")
+    return _sql_path(query).read_text(encoding="utf-8")
+
+
+def has_equivalent_sql(query: Callable) -> bool:
+    """Whether there is such a statement. Estimates and learned models have none."""
+    return _sql_path(query).exists()
+
+
+def _sql_path(query: Callable) -> Path:
+    return Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"

@@ -60,6 +60,10 @@ class StreamJob(ABC):
                 query.awaitTermination()
         return self
 
+    def finish(self) -> Self:
+        """Like ``catch_up``, for an input that has ended: whatever is held back is released."""
+        return self.catch_up()
+
     def _append_to(self, table: str, rows: DataFrame) -> DataStreamWriter:
         """A query that appends a stream to a table in the job's folder, each row exactly once."""
         return rows.writeStream.format("parquet").option("path", self._table_path(table))

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from milepost.operators.parsing import parse_lines
 from milepost.operators.windows import resume_windows
 from milepost.plans.standard import (
+    Output,
     ResultPlan,
     exit_count_plan,
     fastest_vehicle_plan,
@@ -25,8 +26,6 @@ from milepost.streaming.feeds import line_stream, live_feed, report_stream
 from milepost.streaming.job import StreamJob, stopping
 from milepost.streaming.replay import Replay
 
-Output = tuple[ResultPlan, str | None]
-
 
 class StandardStream(StreamJob):
     """One standard job, with any of its results, on a stream of typed reports or of raw lines.
@@ -57,14 +56,13 @@ class StandardStream(StreamJob):
         self._end.make_folder()
         end_signal = self.spark.readStream.text(str(self._end))
         self._tallies = self._job.tallies(self._reports, delay_seconds, end_signal)
+        self._closed = AppendTable(self.spark, f"{folder}/closed_windows", self._tallies.schema)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         """The window query, a query per output and, for raw lines, one for the quarantine."""
         writers = {"windows": self._window_writer()}
-        reader = self.spark.readStream.schema(self._tallies.schema)
-        closed = reader.parquet(self._table_path("closed_windows"))
         for index, (plan, _) in enumerate(self._outputs):
-            rows = plan.finish(resume_windows(closed))
+            rows = plan.finish(resume_windows(self._closed.read_stream()))
             writers[plan.name] = rows.writeStream.foreachBatch(partial(self._publish, index))
         if self._is_raw:
             rejected = self._reports.where(f"NOT ({self._job.readable})").select(self.stream.columns)
@@ -99,7 +97,7 @@ class StandardStream(StreamJob):
         return self.catch_up()
 
     def _window_writer(self) -> DataStreamWriter:
-        return self._append_to("closed_windows", self._tallies)
+        return self._tallies.writeStream.foreachBatch(partial(_store_once, self._closed))
 
     def _table(self, output: int) -> AppendTable:
         plan, _ = self._outputs[output]
@@ -107,9 +105,7 @@ class StandardStream(StreamJob):
 
     def _publish(self, output: int, rows: DataFrame, load: int) -> None:
         table = self._table(output)
-        if not table.append(load, rows):
-            # A repeated micro-batch must still be evaluated, or its state would not be saved.
-            rows.write.format("noop").mode("append").save()
+        _store_once(table, rows, load)
         plan, csv_path = self._outputs[output]
         if csv_path:
             stored, folder = table.read(load), SharedPath(self.spark, csv_path) / f"load={load}"
@@ -117,6 +113,15 @@ class StandardStream(StreamJob):
                 plan.layout.publish(stored, str(folder))
 
 
+def _store_once(table: AppendTable, rows: DataFrame, load: int) -> None:
+    """Store a micro-batch, or just evaluate it if it is a repeat after a stop.
+
+    Spark's file sink would skip a repeat altogether, and forget how far it moved the watermark.
+    """
+    if not table.append(load, rows):
+        rows.write.format("noop").mode("append").save()
+
+
 def replay_job(
     recorded: DataFrame, folder: str, outputs: Sequence[Output], delay_seconds: int = 0
 ) -> StandardStream:

@@ -42,6 +42,21 @@ def write_tables(folder: Path, **tables: Iterable) -> str:
     return str(folder)
 
 
+def write_lines(path: Path, lines: Iterable[str], line_end: str = "\n") -> str:
+    """Write a text file, and its folder if need be."""
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes("".join(line + line_end for line in lines).encode())
+    return str(path)
+
+
+def forget_last_commits(folder: Path) -> None:
+    """Leave a streaming job as if it had died after its output but before noting its progress."""
+    for commits in folder.glob("checkpoints/*/commits"):
+        numbers = [int(path.name) for path in commits.glob("[0-9]*") if path.name.isdigit()]
+        for name in (f"{max(numbers, default=0)}", f".{max(numbers, default=0)}.crc"):
+            (commits / name).unlink(missing_ok=True)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB, with the tables of a data folder as views."""
     with duckdb.connect() as connection:
