@@ -134,7 +134,7 @@ def _parser() -> argparse.ArgumentParser:
     for name, purpose, own_options, outputs in (
         ("exits", "count exit reports per expressway and hour", _exit_options, _exit_outputs),
         ("speeders", "list eastbound speeders per window", _speeder_options, _speeder_outputs),
-        ("segment", "average each vehicle's speed in a segment", _segment_options, _segment_outputs),
+        ("segment", "average vehicle speeds in a segment", _segment_options, _segment_outputs),
     ):
         stream = (_window_stream_options, _stream_options)
         command(name, purpose, *lines, own_options, *stream, run=_run_job, outputs=outputs)

@@ -7,7 +7,7 @@ from milepost.functions.predicates import any_of
 from milepost.functions.times import storage_day
 from milepost.operators.lateness import LATEST_TIME, mark_late
 from milepost.operators.speeds import list_vehicles
-from milepost.operators.tallies import LAST_TIME
+from milepost.operators.tallies import LAST_TIME, SPEED_SUM
 from milepost.operators.windows import aggregate_windows
 from milepost.parameters import CENTRE_CHECK, SpeedCheck
 from milepost.plans.standard import speeder_list_plan
@@ -53,14 +53,15 @@ class SpeederBackfill:
         Days without a change are not rewritten, and correcting twice does no harm.
         """
         reordered = "final_speeding AND published_first != final_first"
-        affected = self._verdicts.where(any_of(_REVISED, reordered)).select("window_start").distinct()
+        changed = self._verdicts.where(any_of(_REVISED, reordered))
+        affected = changed.select("window_start").distinct()
         parts = table.parts_of(affected)
         unchanged = table.read(parts).join(affected, "window_start", "left_anti")
         corrected = self._lists(self._verdicts.join(affected, "window_start", "left_semi"), "final")
         table.replace(max(table.batches, default=0) + 1, parts, unchanged.unionByName(corrected))
 
     def _lists(self, verdicts: DataFrame, view: str) -> DataFrame:
-        speeders = verdicts.where(f"{view}_speeding").select("window_start", "vid", f"{view}_first.*")
+        speeders = verdicts.where(f"{view}_speeding").select("*", f"{view}_first.*")
         return list_vehicles(speeders, self._seconds)
 
 
@@ -72,14 +73,15 @@ def _judge_twice(reports: DataFrame, check: SpeedCheck) -> DataFrame:
     deliveries = LATEST_TIME.merge(tallies.select("batch_no", "last_time"))
     return (
         mark_late(tallies, deliveries, job.seconds)
+        .selectExpr("*", f"{SPEED_SUM} AS speed_sum")
         .groupBy("window_start", "vid")
         .agg(
             *named(
                 published_first="min(first_report) FILTER (WHERE NOT is_late)",
-                published_speed="""double(sum(speed_sum) FILTER (WHERE NOT is_late))
+                published_speed="""sum(speed_sum) FILTER (WHERE NOT is_late)
                                    / sum(n_reports) FILTER (WHERE NOT is_late)""",
                 final_first="min(first_report)",
-                final_speed="double(sum(speed_sum)) / sum(n_reports)",
+                final_speed="sum(speed_sum) / sum(n_reports)",
                 n_late="sum(IF(is_late, n_reports, 0))",
             )
         )

@@ -15,6 +15,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from milepost.concurrency import side_by_side
 from milepost.functions.expressions import named
 from milepost.functions.predicates import any_of, present
 from milepost.functions.times import window_start
@@ -145,17 +146,27 @@ class CsvRun:
         receipts = self._still_to_write(wanted)
 
         screened = materialize(self._screen(jobs))
-        if quarantine in receipts:
-            logger.info("rejected lines of %s go to %s", self.input_path, quarantine)
-            write = _rejected(screened, jobs).write.parquet
-            self._publish(quarantine, receipts[quarantine], write)
-
-        tallies = {job: materialize(job.tallies(screened)) for job in jobs}
-        results = [plan.finish(tallies[plan.windows]) for plan, _ in outputs]
-        for (plan, path), result in zip(outputs, results, strict=True):
-            if path in receipts:
-                self._publish(path, receipts[path], partial(plan.layout.write, result))
-        return results
+        results = {}
+
+        def set_rejects_aside() -> None:
+            if quarantine in receipts:
+                logger.info("rejected lines of %s go to %s", self.input_path, quarantine)
+                write = _rejected(screened, jobs).write.parquet
+                self._publish(quarantine, receipts[quarantine], write)
+
+        def complete(job: WindowPlan) -> None:
+            own = [(plan, path) for plan, path in outputs if plan.windows == job]
+            tallies = job.tallies(screened)
+            if len(own) > 1:
+                tallies = materialize(tallies)
+            for plan, path in own:
+                rows = plan.finish(tallies)
+                results[plan] = rows if len(own) > 1 else materialize(rows)
+                if path in receipts:
+                    self._publish(path, receipts[path], partial(plan.layout.write, results[plan]))
+
+        side_by_side(self.spark, set_rejects_aside, *(partial(complete, job) for job in jobs))
+        return [results[plan] for plan, _ in outputs]
 
     def _quarantine_path(self) -> str:
         return self.quarantine_path or scratch_path(self.spark, "quarantine")

@@ -1,4 +1,4 @@
-"""Copies of the reports for other uses: without repeats, as a sample, or cut to a caller's shape."""
+"""Copies of the reports: without repeats, as a sample, or reshaped by the caller."""
 
 from collections.abc import Mapping, Sequence
 

@@ -16,7 +16,9 @@ from milepost.sources.scratch import materialize, scratch_path
 from milepost.sources.tables import read_reports
 
 
-def publish_results(reports: DataFrame, plans: Sequence[ResultPlan], folder: str) -> list[DataFrame]:
+def publish_results(
+    reports: DataFrame, plans: Sequence[ResultPlan], folder: str
+) -> list[DataFrame]:
     """Write each result as CSV into a new folder of its name, and return what the files hold.
 
     Results of the same job are made from one set of tallies.

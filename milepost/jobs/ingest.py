@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.expressions import named
 from milepost.functions.predicates import present
 from milepost.functions.times import storage_day, window_start
 from milepost.operators.parsing import explain_rejections, parse_lines
@@ -106,7 +105,7 @@ def run_ingest(
 
 
 def run_rejection_report(spark: SparkSession, input_path: str, quarantine_path: str) -> DataFrame:
-    """Write a table of the lines that cannot be loaded, each with its first fault, and return it."""
+    """Write and return a table of the lines that cannot be loaded, each with its first fault."""
     return write_table(explain_rejections(read_lines(spark, input_path)), quarantine_path)
 
 

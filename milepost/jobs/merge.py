@@ -3,51 +3,63 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.concurrency import side_by_side
 from milepost.functions.expressions import named
 from milepost.functions.predicates import present
+from milepost.functions.times import storage_day
 from milepost.operators.parsing import parse_lines
 from milepost.road import REPORT_FIELDS, REQUIRED_FIELDS
 from milepost.sources.append_table import AppendTable
 from milepost.sources.scratch import materialize, scratch_path
 from milepost.sources.tables import LINE_SCHEMA, REPORT_SCHEMA, read_reports, read_table
 
+_READABLE = present(*REQUIRED_FIELDS)
+
 
 class MergedReports:
-    """A stored copy of the live feed, under ``reports``, to which uploads add what it lacks.
+    """A stored copy of the live feed, partitioned by day, to which uploads add what it lacks.
 
     Stored rows are never rewritten. Each merge appends its new reports as one load, so after a
     stop they are either all there, and found by the rerun, or not there at all.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.reports = AppendTable(spark, f"{path}/reports", REPORT_SCHEMA)
+        self.reports = AppendTable(spark, f"{path}/reports", f"{REPORT_SCHEMA}, day BIGINT")
         self.quarantine = AppendTable(spark, f"{path}/quarantine", LINE_SCHEMA)
 
     def seed(self, feed: DataFrame) -> None:
         """Store the live feed as the table's first load, unless it has one."""
-        self.reports.append(0, feed)
+        self._store(0, feed)
 
     def merge(self, archive: DataFrame) -> DataFrame:
         """Insert the reports of archived lines that no stored row equals, and return them.
 
-        Reports are compared by all fields but ``pos``. Of equal new lines the least ``pos`` and
-        ``batch_no`` are kept; their ``received_s`` is null, since no collector saw them.
+        Reports are compared by all fields but ``pos``, and only with the days on which they lie.
+        Of equal new lines the least ``pos`` and ``batch_no`` are kept. Their ``received_s`` is
+        null, since no collector saw them.
         """
-        key, readable = list(REQUIRED_FIELDS), present(*REQUIRED_FIELDS)
-        raw = f"IF({readable}, NULL, struct(file_name, line_no, batch_no, line)) AS raw"
+        raw = f"IF({_READABLE}, NULL, struct(file_name, line_no, batch_no, line)) AS raw"
         parsed = materialize(parse_lines(archive).selectExpr(*REPORT_FIELDS, "batch_no", raw))
-        self._set_aside(parsed.where(present("raw")).select("raw.*"))
-
-        offered = (
-            parsed.where(readable).groupBy(*key).agg(*named(pos="min(pos)", batch_no="min(batch_no)"))
+        load = self.reports.next_load()
+        side_by_side(
+            archive.sparkSession,
+            lambda: self._insert(load, parsed.where(_READABLE)),
+            lambda: self._set_aside(parsed.where(present("raw")).select("raw.*")),
         )
+        return self.reports.read(load).drop("received_s", "day")
+
+    def _insert(self, load: int, reports: DataFrame) -> None:
+        key = list(REQUIRED_FIELDS)
+        days = [day for (day,) in reports.select(storage_day("time_s")).distinct().collect()]
+        offered = reports.groupBy(*key).agg(*named(pos="min(pos)", batch_no="min(batch_no)"))
+        stored = self.reports.read().where(F.col("day").isin(days)).where(_READABLE)
         # Collapsing stored copies first keeps a flood of them out of any one task of the join,
         # which then needs no shuffle of its own.
-        stored = self.reports.read().where(readable).select(*key).distinct()
-        new = offered.join(stored, key, "left_anti")
-        load = self.reports.next_load()
-        self.reports.append(load, new.withColumn("received_s", F.lit(None).cast("bigint")))
-        return self.reports.read(load).drop("received_s")
+        new = offered.join(stored.select(*key).distinct(), key, "left_anti")
+        self._store(load, new.withColumn("received_s", F.lit(None).cast("bigint")))
+
+    def _store(self, load: int, reports: DataFrame) -> None:
+        self.reports.append(load, reports.withColumn("day", storage_day("time_s")), ["day"])
 
     def _set_aside(self, rejected: DataFrame) -> None:
         load = self.quarantine.next_load()

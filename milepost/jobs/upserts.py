@@ -41,7 +41,8 @@ class CurrentTable(ABC):
         self.stored.upsert(batch_no, changes.drop("batch_no"), self._merge)
 
     def apply_all(self, reports: DataFrame) -> None:
-        """Merge in every batch of the reports, one after the other, reading the reports once."""
+        """Merge in every new batch of the reports, one after the other, reading them once."""
+        reports = reports.where(~F.col("batch_no").isin(self.stored.batches))
         path = scratch_path(self._spark, "changes")
         changes = write_table(self._changes(reports), path, partition_by=["batch_no"])
         touched = changes.groupBy("batch_no").agg(F.collect_set(self.stored.part_of))

@@ -1,4 +1,4 @@
-"""What a vehicle's speeds and lanes say about it: its class, its style and whether it will speed."""
+"""What a vehicle's speeds and lanes reveal: its class, its style and whether it will speed."""
 
 from collections.abc import Sequence
 
@@ -110,7 +110,7 @@ def _nearest(point: Sequence[str], centres: Sequence[Sequence[float]]) -> Column
 
 
 def score_speeders(reports: DataFrame, check: SpeedCheck, cutoff_s: int) -> DataFrame:
-    """How likely each vehicle known before ``cutoff_s``, a midnight, is to speed on a stretch after.
+    """How likely each known vehicle is to speed on a stretch after ``cutoff_s``, a midnight.
 
     Every earlier day on which a vehicle was checked is an example: its profile up to that morning,
     and whether it sped. Only vehicles that are checked after the cutoff get a row.
@@ -134,7 +134,8 @@ def score_speeders(reports: DataFrame, check: SpeedCheck, cutoff_s: int) -> Data
     )
     features = ["int(n = 0)", *(f"IF(n = 0, 0, {trait})" for trait in _TRAITS.values())]
     score = fit_probability(mornings.where(F.col("day") < cutoff_s), features, "is_speeder")
-    return mornings.where(F.col("day") == cutoff_s).select("vid", "is_speeder", score.alias("score"))
+    checked = mornings.where(F.col("day") == cutoff_s)
+    return checked.select("vid", "is_speeder", score.alias("score"))
 
 
 def classify_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:

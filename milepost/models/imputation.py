@@ -11,6 +11,11 @@ from milepost.sources.scratch import materialize
 from milepost.sources.tables import read_reports
 
 _TRAFFIC_SECONDS = 900
+# Stands for a missing direction, segment or position, so that such reports still find a match.
+_UNKNOWN = -1
+_TRACK = ["vid", "xway", "side"]
+_SPOT = ["xway", "side", "mile", "on_ramp"]
+_GAP = [*_TRACK, "mile", "on_ramp", "window_start", "time_s", "feet"]
 
 
 def estimate_speeds(reports: DataFrame, hide: Column | None = None) -> DataFrame:
@@ -27,26 +32,23 @@ def estimate_speeds(reports: DataFrame, hide: Column | None = None) -> DataFrame
         *named(
             held_out=held_out,
             known=F.when(usable & ~held_out, F.col("spd")),
-            # Keys are structs so that a null direction or segment joins like any other value.
-            track="struct(vid, xway, dir)",
-            spot=f"struct(xway, dir, seg, {ON_RAMP} AS on_ramp)",
-            feet=f"IF({PLAUSIBLE_POSITION}, pos, NULL)",
+            side=f"coalesce(dir, {_UNKNOWN})",
+            mile=f"coalesce(seg, {_UNKNOWN})",
+            feet=f"IF({PLAUSIBLE_POSITION}, pos, {_UNKNOWN})",
+            on_ramp=f"({ON_RAMP}) IS TRUE",
         ),
         window_start(_TRAFFIC_SECONDS),
     )
-    gaps = judged.where("known IS NULL").selectExpr(
-        "*", "struct(track, time_s, feet, spot, window_start) AS gap"
-    )
-    blend = f"""coalesce((near_sum + traffic_speed) / (n_near + 1), try_divide(near_sum, n_near),
-                         {TOP_SPEED / 2}D)"""
+    gaps = judged.where("known IS NULL")
+    estimate = f"""coalesce(travelled, (near_sum + traffic_speed) / (n_near + 1),
+                            try_divide(near_sum, n_near), {TOP_SPEED / 2}D)"""
     estimates = (
-        _own_evidence(gaps.select("gap").distinct(), judged)
-        .selectExpr("*", "gap.spot", "gap.window_start")
-        .join(_traffic_speeds(judged), ["spot", "window_start"], "left")
-        .selectExpr("gap", f"coalesce(travelled, {blend}) AS estimate")
+        _own_evidence(gaps.select(_GAP).distinct(), judged)
+        .join(_traffic_speeds(judged), [*_SPOT, "window_start"], "left")
+        .selectExpr(*_GAP, f"{estimate} AS estimate")
     )
     # Against stored estimates, adaptive execution can split a flood of copies over many tasks.
-    return gaps.join(materialize(estimates), "gap").select(
+    return gaps.join(materialize(estimates), _GAP).select(
         "time_s", "vid", "xway", "pos", "spd", "held_out", "estimate"
     )
 
@@ -57,19 +59,19 @@ def _own_evidence(gaps: DataFrame, judged: DataFrame) -> DataFrame:
     A second in which the id was in several places, or out of the gap's reach, is another unit's.
     """
     sightings = (
-        judged.groupBy("track", "time_s")
-        .agg(*named(speed="avg(known)", feet="min(feet)", furthest="max(feet)"))
-        .where("feet <=> furthest")
+        judged.groupBy(*_TRACK, F.col("time_s").alias("seen_s"))
+        .agg(*named(speed="avg(known)", seen_feet="min(feet)", furthest="max(feet)"))
+        .where("seen_feet = furthest")
     )
     offsets = f"sequence({-2 * REPORT_INTERVAL}, {2 * REPORT_INTERVAL}, {REPORT_INTERVAL})"
-    mph = f"abs(feet - gap.feet) / greatest(abs(offset), 1) * {HOUR} / {FEET_PER_MILE}"
+    feet = f"abs(nullif(seen_feet, {_UNKNOWN}) - nullif(feet, {_UNKNOWN}))"
     near = f"IF(mph > {TOP_SPEED}, NULL, speed)"
     return (
-        gaps.selectExpr("gap", f"explode({offsets}) AS offset")
-        .selectExpr("*", "gap.track", "try_add(gap.time_s, offset) AS time_s")
-        .join(sightings, ["track", "time_s"], "left")
-        .selectExpr("*", f"{mph} AS mph")
-        .groupBy("gap")
+        gaps.selectExpr("*", f"explode({offsets}) AS offset")
+        .selectExpr("*", "try_add(time_s, offset) AS seen_s")
+        .join(sightings, [*_TRACK, "seen_s"], "left")
+        .selectExpr("*", f"{feet} / greatest(abs(offset), 1) * {HOUR} / {FEET_PER_MILE} AS mph")
+        .groupBy(_GAP)
         .agg(
             *named(
                 travelled=f"min(IF(offset = {REPORT_INTERVAL} AND mph <= {TOP_SPEED}, mph, NULL))",
@@ -82,13 +84,13 @@ def _own_evidence(gaps: DataFrame, judged: DataFrame) -> DataFrame:
 
 def _traffic_speeds(judged: DataFrame) -> DataFrame:
     """The speed at each spot and window, with the spot's usual speed counted as one more report."""
-    spot = Window.partitionBy("spot")
+    spot = Window.partitionBy(_SPOT)
     usual = F.try_divide(F.sum("speed_sum").over(spot), F.sum("n").over(spot))
     speed = (F.col("speed_sum") + usual) / (F.col("n") + 1)
     return (
-        judged.groupBy("spot", "window_start")
+        judged.groupBy(*_SPOT, "window_start")
         .agg(*named(speed_sum="coalesce(sum(known), 0)", n="count(known)"))
-        .select("spot", "window_start", speed.alias("traffic_speed"))
+        .select(*_SPOT, "window_start", speed.alias("traffic_speed"))
     )
 
 

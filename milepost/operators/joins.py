@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Settings are a handful of numbers each, so this many take some tens of megabytes.
 BROADCAST_ROWS = 500_000
-_SALTS = 256
+_SALTS = 64
 _BLOCKS = 32
 
 

@@ -59,24 +59,46 @@ class Ordering:
         return rows.selectExpr("*", f"{self.position} div {self.slice_width} AS slice")
 
 
-def neighbour_pairs(rows: DataFrame, order: Ordering) -> DataFrame:
-    """Each two distinct places that directly follow each other, as ``earlier`` and ``later``.
+def neighbour_pairs(rows: DataFrame, order: Ordering, within: int) -> DataFrame:
+    """Each two distinct places that directly follow each other, at most ``within`` apart.
 
-    A place is a struct of the position and ties. Repeated rows count once.
+    ``earlier`` and ``later`` are structs of the position and ties, and ``distance`` is the
+    difference of their positions. Repeated rows count once.
     """
-    places = rows.select(*order.keys, order.position, *order.ties).distinct()
-    # Both branches below read this one shuffle.
-    sliced = order.cut(places).repartition(*order.keys, "slice")
+    require_positive(within=within)
+    sliced = order.cut(rows.select(*order.keys, order.position, *order.ties).distinct())
+    if 4 * within <= order.slice_width:
+        pairs = _pairs_by_overlap(sliced, order, within)
+    else:
+        pairs = _pairs_by_summary(sliced, order)
+    distance = F.try_subtract(f"later.{order.position}", f"earlier.{order.position}")
+    return pairs.withColumn("distance", distance).where(F.col("distance") <= within)
+
+
+def _pairs_in_slice(sliced: DataFrame, order: Ordering) -> DataFrame:
     place = F.expr(order.place)
-    inside = sliced.select(
-        *order.keys, F.lag(place).over(order.within_slice).alias("earlier"), place.alias("later")
+    return sliced.select("*", *named(earlier=F.lag(place).over(order.within_slice), later=place))
+
+
+def _pairs_by_overlap(sliced: DataFrame, order: Ordering, within: int) -> DataFrame:
+    """For a short reach it is cheapest to lend each slice's last few rows to the next."""
+    next_slice = f"coalesce(try_add({order.position}, {within}) div {order.slice_width}, slice)"
+    lent = sliced.selectExpr(
+        "* EXCEPT (slice)", f"posexplode(sequence(slice, {next_slice})) AS (on_loan, slice)"
     )
+    return _pairs_in_slice(lent, order).where("on_loan = 0").select(*order.keys, "earlier", "later")
+
+
+def _pairs_by_summary(sliced: DataFrame, order: Ordering) -> DataFrame:
+    """For any reach, each slice's first row is paired with the last of the slice before it."""
+    # Both branches read this one shuffle.
+    sliced = sliced.repartition(*order.keys, "slice")
     across = (
         sliced.groupBy(*order.keys, "slice")
-        .agg(F.min(place).alias("later"), F.max(place).alias("last"))
+        .agg(*named(later=f"min({order.place})", last=f"max({order.place})"))
         .select(*order.keys, F.lag("last").over(order.across_slices).alias("earlier"), "later")
     )
-    return inside.union(across).where("earlier IS NOT NULL")
+    return _pairs_in_slice(sliced, order).select(across.columns).union(across)
 
 
 def with_earlier(rows: DataFrame, order: Ordering, **measures: Measure) -> DataFrame:

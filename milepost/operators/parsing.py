@@ -4,12 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from milepost.functions.fields import field_fault, is_integer, is_sound_line
+from milepost.functions.fields import field_fault, is_integer, is_unpadded
 from milepost.functions.predicates import present
 from milepost.road import REPORT_FIELDS, REQUIRED_FIELDS
 
-_SPLIT_LINE = f"split(line, ',', {len(REPORT_FIELDS) + 1}) AS texts"
-
 
 def parse_lines(
     lines: DataFrame, fields: Sequence[str] = REPORT_FIELDS, *, insist_on: Sequence[str] = ()
@@ -22,7 +20,7 @@ def parse_lines(
     """
     kept = lines.columns
     values = [
-        f"IF(is_sound OR {is_integer(_text(name))}, try_cast({_text(name)} AS BIGINT), NULL)"
+        f"IF(unpadded OR {is_integer(_text(name))}, try_cast({_text(name)} AS BIGINT), NULL)"
         f" AS {name}"
         for name in fields
     ]
@@ -33,7 +31,7 @@ def parse_lines(
     # Filters are not pushed through a generator. Without the inline, each condition on a field
     # would be rewritten to split and match the line again.
     return (
-        lines.selectExpr(*kept, _SPLIT_LINE, f"{is_sound_line('line')} AS is_sound")
+        lines.selectExpr(*kept, _split(fields), f"{is_unpadded('line')} AS unpadded")
         .selectExpr(*kept, *values)
         .selectExpr(*kept, f"inline({record})")
     )
@@ -53,7 +51,7 @@ def explain_rejections(lines: DataFrame, fields: Sequence[str] = REQUIRED_FIELDS
     return (
         parse_lines(lines, fields)
         .where(f"NOT ({present(*fields)})")
-        .selectExpr(*kept, _SPLIT_LINE)
+        .selectExpr(*kept, _split(fields))
         .selectExpr(*kept, f"filter(array({verdicts}), v -> v.reason IS NOT NULL) AS faults")
         .selectExpr(
             *kept,
@@ -64,5 +62,10 @@ def explain_rejections(lines: DataFrame, fields: Sequence[str] = REQUIRED_FIELDS
     )
 
 
+def _split(fields: Sequence[str]) -> str:
+    """SQL: the line cut at its commas, but no further than the last of these fields."""
+    return f"split(line, ',', {max(map(REPORT_FIELDS.index, fields)) + 2}) AS texts"
+
+
 def _text(name: str) -> str:
     return f"get(texts, {REPORT_FIELDS.index(name)})"

@@ -50,10 +50,11 @@ def top_speeds(averages: DataFrame, seconds: int, keys: Sequence[str] = ()) -> D
     ``vid``, ``winner_xway`` and ``first_time`` describe the winner. ``xway`` is the expressway of
     the window's earliest average, winner or not, and ``n_groups`` counts the averages compared.
     """
+    winner = f"min(struct({FASTEST_FIRST} AS rank, xway))"
     aggregates = named(
-        vid=f"min({FASTEST_FIRST}).vid",
-        first_time=f"min({FASTEST_FIRST}).first_time",
-        winner_xway=f"min_by(xway, {FASTEST_FIRST})",
+        vid=f"{winner}.rank.vid",
+        first_time=f"{winner}.rank.first_time",
+        winner_xway=f"{winner}.xway",
         xway=f"min_by(xway, {_EARLIEST_FIRST})",
         max_avg_speed="max(avg_speed)",
         n_groups="count(*)",
@@ -65,4 +66,4 @@ def _averages(tallies: DataFrame, mean: str) -> DataFrame:
     keys = tallies.columns
     first = [f"first_report.{name}" for name in ("first_time", "xway", "seg") if name not in keys]
     unpacked = tallies.selectExpr("*", *first, f"{mean} AS avg_speed")
-    return unpacked.drop("first_report", "speed_sum")
+    return unpacked.drop("first_report", "speed_low", "speed_high")

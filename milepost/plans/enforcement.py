@@ -10,7 +10,7 @@ from milepost.functions.predicates import PLAUSIBLE_POSITION, all_of, heading, p
 from milepost.operators.joins import join_settings
 from milepost.operators.ordered import Ordering, neighbour_pairs
 from milepost.operators.windows import aggregate_windows
-from milepost.parameters import require_integers, require_positive
+from milepost.parameters import require_integers
 from milepost.road import EASTBOUND, FEET_PER_MILE, HOUR, SEGMENTS
 from milepost.sources.scratch import scratch_path
 from milepost.sources.tables import read_reports, read_table, write_table
@@ -29,7 +29,9 @@ def unusable_zones(zones: DataFrame) -> DataFrame:
     return zones.selectExpr("*", f"{_ZONE_FAULT} AS fault").where(present("fault"))
 
 
-def check_zones(reports: DataFrame, zones: DataFrame, unusable_path: str | None = None) -> DataFrame:
+def check_zones(
+    reports: DataFrame, zones: DataFrame, unusable_path: str | None = None
+) -> DataFrame:
     """The eastbound speeders of every zone, each with its own range, window length and limit.
 
     All zones are served by one pass over the reports, and overlapping ones are independent.
@@ -45,17 +47,21 @@ def check_zones(reports: DataFrame, zones: DataFrame, unusable_path: str | None
     eastbound = reports.where(
         all_of(heading(EASTBOUND), present("time_s", "vid", "spd", "xway", "seg"))
     ).selectExpr("time_s", "vid", "spd", "xway", "seg", f"{_on_road('seg')} AS mile")
+    checked = ("zone_id", "window_start", "vid", "speed_limit")
     return (
         join_settings(eastbound, covered, ["mile"])
         .where("seg BETWEEN start_segment AND end_segment")
         .selectExpr("*", "try_subtract(time_s, pmod(time_s, window_seconds)) AS window_start")
-        .groupBy("zone_id", "window_start", "vid", "speed_limit")
+        # The minimum of a struct needs a sort; this first step leaves far fewer rows for it.
+        .groupBy(*checked, "xway")
+        .agg(*named(since="min(time_s)", speed_sum="sum(double(spd))", n="count(*)"))
+        .groupBy(*checked)
         .agg(
             *named(
-                first_time="min(time_s)",
-                xway="min(struct(time_s, xway)).xway",
-                avg_speed="avg(spd)",
-                n_reports="count(*)",
+                first_time="min(since)",
+                xway="min(struct(since, xway)).xway",
+                avg_speed="sum(speed_sum) / sum(n)",
+                n_reports="sum(n)",
             )
         )
         .where("avg_speed > speed_limit")
@@ -113,7 +119,6 @@ def time_passages(
     A passage is a vehicle's last report at the first checkpoint and its next, at the second.
     """
     require_integers(from_seg=from_seg, to_seg=to_seg, speed_limit=speed_limit)
-    require_positive(within_seconds=within_seconds)
     at_checkpoint = all_of(
         heading(EASTBOUND),
         f"seg IN ({from_seg}, {to_seg})",
@@ -122,9 +127,9 @@ def time_passages(
     )
     order = Ordering(("vid", "xway"), "time_s", ("seg", "pos"))
     return (
-        neighbour_pairs(reports.where(at_checkpoint), order)
+        neighbour_pairs(reports.where(at_checkpoint), order, within_seconds)
         .where(f"earlier.seg = {from_seg} AND later.seg = {to_seg} AND later.pos > earlier.pos")
-        .where(f"try_subtract(later.time_s, earlier.time_s) BETWEEN 1 AND {within_seconds}")
+        .where("later.time_s > earlier.time_s")
         .selectExpr(
             "vid",
             "xway",

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from milepost.functions.expressions import named
 from milepost.functions.predicates import any_of, present
-from milepost.functions.times import window_start
 from milepost.operators.folds import Fold, fold_windows
 from milepost.operators.ordered import Ordering, with_earlier
 from milepost.operators.windows import aggregate_windows
@@ -157,7 +156,8 @@ def find_heavy_reporters(reports: DataFrame, share: float = 0.002) -> DataFrame:
         # With a constant key an empty feed gives no row, and so no empty sketch to be read.
         .groupBy(F.lit(True))
         .agg(*named(n_total="sum(n)", sketch=f"approx_top_k_combine(sketch, {tracked})"))
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {tracked})) AS (vid, n_reports)", "n_total")
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {tracked}))", "n_total")
+        .toDF("vid", "n_reports", "n_total")
         .where(F.col("n_reports") >= 0.75 * share * F.col("n_total"))
     )
 

@@ -79,11 +79,10 @@ def _trip_pieces(reports: DataFrame, gap_seconds: int) -> DataFrame:
 
 def find_journeys(reports: DataFrame, within_seconds: int = LONGEST_JOURNEY) -> DataFrame:
     """Each entry whose next ramp report, on any expressway, is an exit soon enough after it."""
-    require_positive(within_seconds=within_seconds)
     on_ramps = reports.where(all_of(ON_RAMP, present("vid", "time_s", "xway", "seg")))
     return (
-        neighbour_pairs(on_ramps, _RAMP_ORDER)
-        .where(f"earlier.lane = {ENTRY_LANE} AND later.lane = {EXIT_LANE}")
+        neighbour_pairs(on_ramps, _RAMP_ORDER, within_seconds)
+        .where(f"earlier.lane = {ENTRY_LANE} AND later.lane = {EXIT_LANE} AND distance > 0")
         .selectExpr(
             "vid",
             "earlier.time_s AS entry_s",
@@ -91,9 +90,8 @@ def find_journeys(reports: DataFrame, within_seconds: int = LONGEST_JOURNEY) ->
             "earlier.seg AS entry_seg",
             "later.xway AS exit_xway",
             "later.seg AS exit_seg",
-            "try_subtract(later.time_s, earlier.time_s) AS duration_s",
+            "distance AS duration_s",
         )
-        .where(f"duration_s BETWEEN 1 AND {within_seconds}")
     )
 
 

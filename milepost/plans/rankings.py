@@ -51,8 +51,9 @@ def rank_vehicles(reports: DataFrame, places: int = 10) -> DataFrame:
         best_hour,
         time="window_start",
     ).select("window_start", "xway", "vid", "best.*")
-    return leaders(contenders).selectExpr(
-        "window_start", "xway", "bigint(place) AS place", "vid", "avg_speed", "first_time", "n_reports"
+    place = F.col("place").cast("bigint")
+    return leaders(contenders).select(
+        "window_start", "xway", place, "vid", "avg_speed", "first_time", "n_reports"
     )
 
 

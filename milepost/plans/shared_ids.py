@@ -20,6 +20,7 @@ from milepost.functions.predicates import (
 from milepost.operators.chains import find_heads
 from milepost.operators.joins import join_settings
 from milepost.operators.windows import aggregate_windows
+from milepost.parameters import require_positive
 from milepost.road import EASTBOUND, FEET_PER_MILE, HOUR, REPORT_INTERVAL, TOP_SPEED
 from milepost.sources.scratch import materialize
 from milepost.sources.tables import read_reports
@@ -39,23 +40,26 @@ def find_shared_ids(reports: DataFrame, min_clashes: int = 3, min_share: float =
         aggregate_windows(known, REPORT_INTERVAL, ["vid"], clash)
         .groupBy("vid")
         .agg(*named(n_clashes="count_if(clash)", n_intervals="count(*)"))
-        .where(F.col("n_clashes") >= F.greatest(F.lit(min_clashes), min_share * F.col("n_intervals")))
+        .where(F.col("n_clashes") >= min_clashes)
+        .where(F.col("n_clashes") >= min_share * F.col("n_intervals"))
         .select("vid")
     )
 
 
 def assign_tracks(reports: DataFrame, tolerance_mph: int = 30, max_steps: int = 3) -> DataFrame:
-    """Each distinct sighting with its ``track``, which is the first sighting of its vehicle's run.
+    """Each distinct sighting of an id, with a ``track`` number that one vehicle's sightings share.
 
     A link may span ``max_steps`` intervals, to bridge lost reports, and may imply a speed up to
     ``tolerance_mph`` off the reported one. A track begins anew on an entry ramp or on another
     expressway. Reports without a believable place cannot be assigned and are left out.
     """
+    require_positive(tolerance_mph=tolerance_mph, max_steps=max_steps)
     located = all_of(present("time_s", *_ROAD), PLAUSIBLE_DIRECTION, PLAUSIBLE_POSITION)
     speed = f"IF({PLAUSIBLE_SPEED}, spd, NULL)"
+    # The numbers are arbitrary, but fixed from here on because the rows are stored with them.
     sightings = materialize(
         reports.where(located)
-        .groupBy(F.struct(*_ROAD, "time_s", "pos").alias("node"))
+        .groupBy(*_ROAD, "time_s", "pos")
         .agg(
             *named(
                 n_reports="count(*)",
@@ -64,46 +68,46 @@ def assign_tracks(reports: DataFrame, tolerance_mph: int = 30, max_steps: int =
                 enters=f"bool_or({ON_ENTRY_RAMP}) IS TRUE",
             )
         )
+        .withColumn("node", F.monotonically_increasing_id())
     )
+    # Each sighting picks its best parent, and each parent then keeps its best child.
     parents = (
-        _candidate_links(sightings, max_steps)
-        .where(f"miss <= steps * {tolerance_mph * _FEET_PER_MPH}")
-        # Each sighting picks its best parent, and each parent then keeps its best child.
-        .groupBy("node")
-        .agg(*named(best="min(struct(steps, miss, parent))"))
-        .groupBy("best.parent")
-        .agg(*named(node="min(struct(best.steps, best.miss, node)).node"))
+        _best_forecasts(sightings, tolerance_mph, max_steps)
+        .groupBy("parent")
+        .agg(*named(node="min(struct(steps, miss, pos, node)).node"))
     )
     heads = find_heads(sightings.select("node").join(parents, "node", "left"))
-    return sightings.join(heads, "node").selectExpr(
-        "node.*", "n_reports", "n_speeds", "speed_sum", "head AS track"
-    )
+    return sightings.join(heads, "node").drop("node", "enters").withColumnRenamed("head", "track")
 
 
-def _candidate_links(sightings: DataFrame, max_steps: int) -> DataFrame:
-    """For each sighting and number of steps, the nearest forecasts on either side of it."""
+def _best_forecasts(sightings: DataFrame, tolerance_mph: int, max_steps: int) -> DataFrame:
+    """For each sighting that was foretold, the most recent and then the closest forecast."""
     speed = f"coalesce(try_divide(speed_sum, n_speeds), {TOP_SPEED // 2})"
-    advance = f"IF(node.dir = {EASTBOUND}, 1, -1) * steps * {speed} * {_FEET_PER_MPH}"
-    stepped = sightings.selectExpr("*", "node.*", f"explode(sequence(1, {max_steps:d})) AS steps")
-    forecasts = stepped.selectExpr(
+    advance = f"IF(dir = {EASTBOUND}, 1, -1) * steps * {speed} * {_FEET_PER_MPH}"
+    forecasts = sightings.selectExpr("*", f"explode(sequence(1, {max_steps})) AS steps").selectExpr(
         *_ROAD,
         "steps",
+        "pos AS from_pos",
+        "node AS parent",
         f"try_add(time_s, steps * {REPORT_INTERVAL}) AS time_s",
         f"bigint(pos + {advance}) AS pos",
-        "node AS parent",
-    ).selectExpr("* EXCEPT (parent)", "struct(pos, parent) AS forecast")
-    arrivals = stepped.where("NOT enters").select(*_ROAD, "steps", "time_s", "pos", "node")
-    moment = Window.partitionBy(*_ROAD, "steps", "time_s").rowsBetween(Window.unboundedPreceding, 0)
+    )
+    arrivals = sightings.where("NOT enters").select(*_ROAD, "time_s", "pos", "node")
+    along_the_road = Window.partitionBy(*_ROAD, "time_s").orderBy("pos", "steps", "from_pos")
+    forecast = "struct(steps, pos, from_pos, parent)"
     nearest = [
-        F.last("forecast", ignorenulls=True).over(moment.orderBy(sense("pos"), sense("forecast")))
-        for sense in (F.asc, F.desc)
+        F.expr(f"{side}(IF(steps = {steps}, {forecast}, NULL)) IGNORE NULLS").over(along_the_road)
+        for steps in range(1, max_steps + 1)
+        for side in ("lag", "lead")
     ]
+    links = "transform(nearest, f -> (f.steps, abs(f.pos - pos) AS miss, f.from_pos, f.parent))"
+    believable = f"link.miss <= link.steps * {tolerance_mph * _FEET_PER_MPH}"
     return (
         arrivals.unionByName(forecasts, allowMissingColumns=True)
-        .select("node", "steps", F.array(*nearest).alias("nearest"))
+        .select("node", "pos", F.array(*nearest).alias("nearest"))
         .where(present("node"))
-        .selectExpr("node", "steps", "inline(nearest)")
-        .selectExpr("node", "steps", "abs(node.pos - pos) AS miss", "parent")
+        .selectExpr("node", "pos", f"sort_array(filter({links}, link -> {believable})) AS links")
+        .selectExpr("node", "pos", "inline(slice(links, 1, 1))")
     )
 
 
@@ -112,15 +116,18 @@ def untangle(reports: DataFrame) -> DataFrame:
     shared = join_settings(reports, materialize(find_shared_ids(reports)), ["vid"])
     return (
         assign_tracks(shared)
-        .groupBy(*_ROAD, *named(start_s="track.time_s", start_pos="track.pos"))
+        .groupBy(*_ROAD, "track")
         .agg(
             *named(
+                start_s="min(time_s)",
+                start_pos="min_by(pos, time_s)",
                 end_s="max(time_s)",
                 end_pos="max_by(pos, time_s)",
                 n_reports="sum(n_reports)",
                 avg_speed="try_divide(sum(speed_sum), sum(n_speeds))",
             )
         )
+        .drop("track")
     )
 
 

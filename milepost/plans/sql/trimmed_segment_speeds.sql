@@ -8,7 +8,8 @@ WITH RECURSIVE trimming AS (
     FROM (
         SELECT *,
                [v FOR v IN kept
-                IF (n * v - total) * (n * v - total) <= 9 * (n * squares - total * total)] AS inliers
+                IF (n * v - total) * (n * v - total) <= 9 * (n * squares - total * total)]
+                   AS inliers
         FROM (
             SELECT *, len(kept) AS n, list_sum(kept) AS total,
                    list_sum([v * v FOR v IN kept]) AS squares

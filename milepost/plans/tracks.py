@@ -82,24 +82,22 @@ def count_lane_changes(reports: DataFrame, seconds: int = HOUR) -> DataFrame:
     return fold_windows(travelling, LANE_CHANGES, Ordering(("vid",), "time_s", ("lane",)), seconds)
 
 
-def find_track_faults(reports: DataFrame, top_mph: int = 150, within_seconds: int = 60) -> DataFrame:
+def find_track_faults(
+    reports: DataFrame, top_mph: int = 150, within_seconds: int = 60
+) -> DataFrame:
     """The ids whose tracks jump faster than ``top_mph`` or run against their direction.
 
     A move joins two reports that follow each other on one expressway within ``within_seconds``.
     Faults betray cloned or broken units, whose averages mean nothing.
     """
-    require_positive(top_mph=top_mph, within_seconds=within_seconds)
+    require_positive(top_mph=top_mph)
     located = reports.where(all_of(present("vid", "xway", "time_s", "dir"), PLAUSIBLE_POSITION))
+    order = Ordering(("vid", "xway"), "time_s", ("pos", "dir"))
     against_traffic = f"""earlier.dir = later.dir
         AND (later.dir = {EASTBOUND} AND feet < 0 OR later.dir = {WESTBOUND} AND feet > 0)"""
     return (
-        neighbour_pairs(located, Ordering(("vid", "xway"), "time_s", ("pos", "dir")))
-        .selectExpr(
-            "*",
-            "try_subtract(later.time_s, earlier.time_s) AS seconds",
-            "later.pos - earlier.pos AS feet",
-        )
-        .where(F.col("seconds") <= within_seconds)
+        neighbour_pairs(located, order, within_seconds)
+        .selectExpr("*", "distance AS seconds", "later.pos - earlier.pos AS feet")
         .selectExpr(
             "*",
             f"abs(feet) * {HOUR} > seconds * {top_mph * FEET_PER_MILE} AS jumps",

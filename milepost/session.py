@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every Column costs several JVM round trips each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

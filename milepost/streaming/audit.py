@@ -58,7 +58,7 @@ class LateReportStream(StreamJob):
 
 
 class WindowClosingStream(StreamJob):
-    """Records each of a job's windows once, with its reports and the batch after which it closed."""
+    """Records each window of a job once, with its reports and the batch that closed it."""
 
     def __init__(self, stream: DataFrame, folder: str, job: WindowPlan = EXIT_JOB) -> None:
         super().__init__(stream, folder)
@@ -82,7 +82,7 @@ class WindowClosingStream(StreamJob):
         )
 
     def finish(self) -> Self:
-        """Process what has arrived, declare that the input has ended and release the open window."""
+        """Process what has arrived and, since the input has ended, release the open window."""
         self.catch_up()
         if loads := self._windows.loads():
             self._flushed.append(0, self._still_open(loads[-1]))

@@ -24,7 +24,7 @@ def report_stream(
 def line_stream(
     spark: SparkSession, path: str, max_bytes_per_trigger: int | None = None
 ) -> DataFrame:
-    """The raw lines under ``path``: an archive as it is, or text files as ``with_origin`` has them."""
+    """The raw lines under ``path``: the rows of an archive, or of ``with_origin`` for text."""
     reader = _reader(spark, max_bytes_per_trigger)
     if is_archive(path):
         return reader.schema(LINE_SCHEMA).parquet(_watchable(spark, path)).drop("batch_no")

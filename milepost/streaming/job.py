@@ -82,9 +82,9 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         checkpoint = SharedPath(self.spark, self.folder) / f"checkpoints/{name}"
         defaults = _DEFAULTS | (_MOUNTED_DISK_DEFAULTS if checkpoint.scheme == "file" else {})
-        unset = {key: value for key, value in defaults.items() if not self.spark.conf.get(key, None)}
+        chosen = {key: self.spark.conf.get(key, None) or value for key, value in defaults.items()}
         # A query copies the session's settings when it starts, so they can be put back at once.
-        with _session_settings(self.spark, {**unset, **self.settings, **(settings or {})}):
+        with _session_settings(self.spark, {**chosen, **self.settings, **(settings or {})}):
             return writer.option("checkpointLocation", str(checkpoint)).start()
 
 

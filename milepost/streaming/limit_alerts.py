@@ -20,7 +20,9 @@ class LimitAlertStream(StreamJob):
     dropped after the check, so the state store remembers alerts only.
     """
 
-    def __init__(self, stream: DataFrame, folder: str, limits: DataFrame, tolerance: int = 20) -> None:
+    def __init__(
+        self, stream: DataFrame, folder: str, limits: DataFrame, tolerance: int = 20
+    ) -> None:
         super().__init__(stream, folder)
         reports = stream.where(all_of(present(*_REPORT), PLAUSIBLE_SPEED)).select(*_REPORT)
         judged = with_posted_limit(reports, limits)

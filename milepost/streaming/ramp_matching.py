@@ -28,7 +28,9 @@ _LATEST_FIRST = Ordering(("vid",), "age")
 class RampMatchStream(StreamJob):
     """Keeps every distinct ramp report in a table, each entry with its vehicle's next exit."""
 
-    def __init__(self, stream: DataFrame, folder: str, within_seconds: int = LONGEST_JOURNEY) -> None:
+    def __init__(
+        self, stream: DataFrame, folder: str, within_seconds: int = LONGEST_JOURNEY
+    ) -> None:
         require_positive(within_seconds=within_seconds)
         super().__init__(stream, folder)
         self._within_seconds = within_seconds

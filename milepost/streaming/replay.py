@@ -13,7 +13,7 @@ from milepost.sources.files import SharedPath
 
 # A text reader takes these for line ends or drops them. The replacement character stands in for
 # them, which leaves a field that held one just as unreadable.
-_NOT_IN_TEXT = "\r\n﻿"
+_NOT_IN_TEXT = "\r\n\N{BYTE ORDER MARK}"
 
 
 class Replay:
@@ -43,23 +43,15 @@ class Replay:
         for batch_no in self._waiting.partition_numbers("batch_no"):
             if until_batch is not None and batch_no > until_batch:
                 return
-            done_before = _offsets_read(query)
             (self._waiting / f"batch_no={batch_no}").move_to(self._inbox / f"delivery_{batch_no}")
-            # A look into the inbox from just before the move can end the wait too early.
-            while _offsets_read(query) == done_before:
-                query.processAllAvailable()
-
-
-def _offsets_read(query: StreamingQuery) -> list[str]:
-    """How far the query has read each source; empty before it has read anything."""
-    progress = query.lastProgress
-    offsets = [source.endOffset for source in progress.sources] if progress else []
-    return [offset for offset in offsets if offset not in (None, "None", "null")]
+            # A look into the inbox that began just before the move can end the first wait.
+            query.processAllAvailable()
+            query.processAllAvailable()
 
 
 def _write_deliveries(recorded: DataFrame, path: str) -> None:
     if "line" in recorded.columns:
-        text = F.translate("line", _NOT_IN_TEXT, "�" * len(_NOT_IN_TEXT))
+        text = F.translate("line", _NOT_IN_TEXT, "\N{REPLACEMENT CHARACTER}" * len(_NOT_IN_TEXT))
         recorded.select("batch_no", text).write.partitionBy("batch_no").text(path)
     else:
         recorded.write.partitionBy("batch_no").parquet(path)

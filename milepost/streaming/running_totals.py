@@ -22,6 +22,10 @@ from milepost.streaming.job import StreamJob
 _SPEEDS = Tally(n_reports=N_REPORTS, speed_sum=("sum", "spd"), min_speed=("min", "spd"))
 
 
+def _window_table(spark: SparkSession, path: str, *columns: str) -> StoredTable:
+    return StoredTable(spark, path, bigints("window_start", *columns), storage_day("window_start"))
+
+
 class SlidingSpeedStream(StreamJob):
     """Keeps each place's mean and least speed over windows that start every ``step_seconds``."""
 
@@ -31,8 +35,7 @@ class SlidingSpeedStream(StreamJob):
         require_multiple(step_seconds, window_seconds=window_seconds)
         super().__init__(stream, folder)
         self._window_seconds, self._step_seconds = window_seconds, step_seconds
-        schema = bigints("window_start", *PLACE, *_SPEEDS.names)
-        self.table = StoredTable(self.spark, f"{folder}/speeds", schema, storage_day("window_start"))
+        self.table = _window_table(self.spark, f"{folder}/speeds", *PLACE, *_SPEEDS.names)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         """The one query, over the reports from travel lanes."""
@@ -65,8 +68,7 @@ class DistinctExitStream(StreamJob):
 
     def __init__(self, stream: DataFrame, folder: str) -> None:
         super().__init__(stream, folder)
-        schema = bigints("window_start", "xway", *REPORT_COUNT.names)
-        self.table = StoredTable(self.spark, f"{folder}/counts", schema, storage_day("window_start"))
+        self.table = _window_table(self.spark, f"{folder}/counts", "xway", *REPORT_COUNT.names)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         """The one query, over the exit reports that were not seen before."""

@@ -65,7 +65,7 @@ class StandardStream(StreamJob):
             rows = plan.finish(resume_windows(self._closed.read_stream()))
             writers[plan.name] = rows.writeStream.foreachBatch(partial(self._publish, index))
         if self._is_raw:
-            rejected = self._reports.where(f"NOT ({self._job.readable})").select(self.stream.columns)
+            rejected = self._reports.where(f"NOT ({self._job.readable})").drop(*self._job.fields)
             writers["quarantine"] = self._append_to("quarantine", rejected)
         return writers
 
@@ -101,7 +101,8 @@ class StandardStream(StreamJob):
 
     def _table(self, output: int) -> AppendTable:
         plan, _ = self._outputs[output]
-        return AppendTable(self.spark, f"{self.folder}/{plan.name}", plan.finish(self._tallies).schema)
+        schema = plan.finish(self._tallies).schema
+        return AppendTable(self.spark, f"{self.folder}/{plan.name}", schema)
 
     def _publish(self, output: int, rows: DataFrame, load: int) -> None:
         table = self._table(output)
@@ -135,7 +136,8 @@ def replay_job(
     else:
         # Reports that the job's filter drops have no effect on it, so they need not be copied.
         job = outputs[0][0].windows
-        replay = Replay(recorded.where(job.kept).select("batch_no", *job.fields), f"{folder}/replay")
+        kept = recorded.where(job.kept).select("batch_no", *job.fields)
+        replay = Replay(kept, f"{folder}/replay")
         stream = report_stream(recorded.sparkSession, replay.inbox)
     return StandardStream(stream, folder, outputs, delay_seconds).play(replay).finish()
 

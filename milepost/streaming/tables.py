@@ -23,7 +23,9 @@ from milepost.streaming.job import StreamJob
 class ResultTableStream(StreamJob):
     """Appends each row of a result once the watermark, ``delay_seconds`` behind, has passed it."""
 
-    def __init__(self, stream: DataFrame, folder: str, plan: ResultPlan, delay_seconds: int = 0) -> None:
+    def __init__(
+        self, stream: DataFrame, folder: str, plan: ResultPlan, delay_seconds: int = 0
+    ) -> None:
         super().__init__(stream, folder)
         self._name = plan.name
         self._rows = plan.run(stream, delay_seconds)

@@ -70,9 +70,8 @@ class SessionStream(SpellStream):
 
     def result(self) -> DataFrame:
         """All sessions so far, including those that may still grow."""
-        return self.table.read().selectExpr(
-            "vid", "start_s", "end_s", "n_reports", "speed_sum / n_reports AS avg_speed", "max_speed"
-        )
+        sessions = self.table.read().withColumn("avg_speed", F.expr("speed_sum / n_reports"))
+        return sessions.select("vid", "start_s", "end_s", "n_reports", "avg_speed", "max_speed")
 
 
 class StandstillStream(SpellStream):

@@ -70,7 +70,8 @@ def _reports(chance: random.Random, trips: int) -> list[dict]:
 
 
 def _trip(chance: random.Random) -> list[dict]:
-    vehicle = {"vid": chance.choice(_IDS), "xway": chance.choice((0, 0, 1)), "dir": chance.choice((0, 0, 1))}
+    choices = {"vid": _IDS, "xway": (0, 0, 1), "dir": (0, 0, 1)}
+    vehicle = {name: chance.choice(values) for name, values in choices.items()}
     time = chance.choice(_MOMENTS) + 30 * chance.randint(-20, 5)
     lanes = [0, *chance.choices((1, 2, 3), k=chance.randint(0, 9)), *[4] * chance.randint(0, 3)]
     stalled, pace = chance.random() < 0.2, chance.randrange(len(_SPEEDS) - 2)

@@ -99,7 +99,9 @@ def test_an_existing_output_is_refused_before_the_input_is_read(spark, tmp_path)
     assert kept.read_text() == "precious\n"
 
 
-@pytest.mark.parametrize("values", [(1, 2, 0, 60), (1, 2, -5, 60), (1, "2", 60, 60), (1, 2, 60, 0.5)])
+@pytest.mark.parametrize(
+    "values", [(1, 2, 0, 60), (1, 2, -5, 60), (1, "2", 60, 60), (1, 2, 60, 0.5)]
+)
 def test_parameters_are_checked_when_given(values):
     with pytest.raises(ValueError):
         SpeedCheck(*values)

@@ -35,8 +35,8 @@ def data_dir(request):
 
 
 def known(data_dir, *columns):
-    reports = pd.read_parquet(table_path(data_dir, "position_reports"), dtype_backend="numpy_nullable")
-    return reports.dropna(subset=list(columns))
+    path = table_path(data_dir, "position_reports")
+    return pd.read_parquet(path, dtype_backend="numpy_nullable").dropna(subset=list(columns))
 
 
 def test_vehicle_counts_are_close_at_every_grain(spark, data_dir):

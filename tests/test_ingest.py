@@ -72,13 +72,15 @@ def test_a_stop_before_the_manifest_loads_nothing_twice(spark, tmp_path, monkeyp
 
 def test_a_time_range_reads_only_its_days(spark, tmp_path, capsys):
     times = [-DAY - 1, -1, DAY - 1, DAY, 2 * DAY - 1, 2 * DAY, 2**62]
-    store = run_ingest(spark, write_lines(tmp_path / "a.csv", map(line, times)), str(tmp_path / "s"))
+    path = write_lines(tmp_path / "a.csv", map(line, times))
+    store = run_ingest(spark, path, str(tmp_path / "store"))
     second_day = store.reports(DAY, 2 * DAY)
     assert rows_of(second_day.select("time_s")) == [(DAY,), (2 * DAY - 1,)]
     assert rows_of(store.reports(until_s=-1).select("time_s")) == [(-DAY - 1,)]
     assert rows_of(store.reports(from_s=2**61).select("time_s")) == [(2**62,)]
     second_day.explain("formatted")
-    (pruning,) = (text for text in capsys.readouterr().out.splitlines() if "PartitionFilters" in text)
+    plan = capsys.readouterr().out.splitlines()
+    (pruning,) = (text for text in plan if "PartitionFilters" in text)
     assert ">= 1)" in pruning and "<= 1)" in pruning
 
 

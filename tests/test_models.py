@@ -61,10 +61,10 @@ def test_speed_forecasts_beat_each_place_s_mean(spark, large_dir):
 def test_a_speed_forecast_ignores_its_own_window_and_later_ones(reports):
     rush_hour = CUTOFF + 8 * HOUR
     before, after = (
-        forecasts.forecast_speeds(rows, CUTOFF).where(f"window_start <= {rush_hour}").drop("avg_speed")
+        forecasts.forecast_speeds(rows, CUTOFF).where(f"window_start <= {rush_hour}")
         for rows in (reports, altered(reports, f"time_s >= {rush_hour}", spd="100 - spd"))
     )
-    assert_same_rows(after, before)
+    assert_same_rows(after.drop("avg_speed"), before.drop("avg_speed"))
 
 
 def test_a_new_place_is_forecast_from_the_whole_network(spark):
@@ -112,9 +112,10 @@ def test_every_known_vehicle_that_is_checked_gets_a_score(spark, awkward_dir):
 
 
 def test_speeder_scores_rest_on_the_past_alone(reports):
+    faster = altered(reports, f"time_s >= {CUTOFF}", spd="spd + 20")
     before, after = (
         behaviour.score_speeders(rows, CENTRE_CHECK, CUTOFF).drop("is_speeder")
-        for rows in (reports, altered(reports, f"time_s >= {CUTOFF}", spd="spd + 20").repartition(5))
+        for rows in (reports, faster.repartition(5))
     )
     assert rows_of(after) == rows_of(before)
 
@@ -126,7 +127,8 @@ def test_classes_beat_the_commonest_one(spark, large_dir):
 
 
 def test_held_out_labels_do_not_move_any_class(spark, medium_dir, reports):
-    vehicles, profiles = read_table(spark, medium_dir, "vehicles"), behaviour.profile_vehicles(reports)
+    vehicles = read_table(spark, medium_dir, "vehicles")
+    profiles = behaviour.profile_vehicles(reports)
     before, after = (
         behaviour.infer_classes(profiles, registry, F.expr("vid % 5 = 0")).drop("label")
         for registry in (vehicles, altered(vehicles, "vid % 5 = 0", vehicle_class="'tank'"))
@@ -160,7 +162,8 @@ def test_styles_are_tight_and_repeatable(spark, large_dir):
 
 
 def test_vehicles_that_drive_alike_share_a_style(spark):
-    rows = [report(0, vid=vid, spd=spd, lane=lane) for vid in (1, 2) for spd, lane in ((40, 1), (60, 2))]
+    habit = ((40, 1), (60, 2))
+    rows = [report(0, vid=vid, spd=spd, lane=lane) for vid in (1, 2) for spd, lane in habit]
     styles = behaviour.group_styles(behaviour.profile_vehicles(frame(spark, rows)))
     assert rows_of(styles) == [(vid, 50.0, 10.0, 0.5, 0.0, 0) for vid in (1, 2)]
 

@@ -33,13 +33,15 @@ def by_key(rows):
     return tracks.items()
 
 
+@pytest.mark.parametrize("width, within", [(1, 50), (5, 50), (7, 3), (8, 2), (12, 3)])
 @few_examples
-@given(ROWS, WIDTHS)
-def test_neighbours_are_found_across_slices(spark, rows, width):
+@given(rows=ROWS)
+def test_neighbours_are_found_across_slices(spark, rows, width, within):
     order = Ordering(("key",), "time_s", ("value",), width)
-    pairs = neighbour_pairs(frame(spark, rows, SCHEMA), order).select("key", "earlier.*", "later.*")
-    expected = [(key, *a, *b) for key, track in by_key(set(rows)) for a, b in pairwise(track)]
-    assert rows_of(pairs) == expected
+    pairs = neighbour_pairs(frame(spark, rows, SCHEMA), order, within)
+    adjacent = [(key, a, b) for key, track in by_key(set(rows)) for a, b in pairwise(track)]
+    expected = [(key, *a, *b) for key, a, b in adjacent if b[0] - a[0] <= within]
+    assert rows_of(pairs.select("key", "earlier.*", "later.*")) == expected
 
 
 @few_examples

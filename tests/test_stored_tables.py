@@ -69,7 +69,9 @@ def test_rows_cannot_displace_a_part_that_was_not_named(spark, open_table):
         (upserts.LastPositionTable, (), upserts.upsert_last_position),
     ],
 )
-def test_batches_may_come_in_any_order_and_twice(spark, awkward_dir, tmp_path, kind, arguments, query):
+def test_batches_may_come_in_any_order_and_twice(
+    spark, awkward_dir, tmp_path, kind, arguments, query
+):
     reports = read_reports(spark, awkward_dir)
     for batch_no in (BATCHES[-1], BATCHES[1], BATCHES[-1]):
         kind(spark, str(tmp_path), *arguments).apply_batch(batch_no, reports)

@@ -105,7 +105,8 @@ def test_matches_are_corrected_but_not_forgotten(spark, tmp_path):
 
 def wait_for_board(monitor, expected):
     deadline = time.monotonic() + 120
-    while (board := rows_of(monitor.result().select("n_reports", "n_late", "is_final"))) != expected:
+    shown = ["n_reports", "n_late", "is_final"]
+    while (board := rows_of(monitor.result().select(shown))) != expected:
         assert time.monotonic() < deadline, board
         time.sleep(0.1)
 
