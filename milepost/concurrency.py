@@ -12,7 +12,7 @@ def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> None:
 
     Each action gets its own copy of the caller's job group and scheduler pool.
     """
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+    with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for action in running:
         action.result()

@@ -3,9 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from milepost.road import DAY
-
-_LAST_DAY = 50_000
 _LAST_INSTANT = 2**63 // 1_000_000
 
 
@@ -29,12 +26,3 @@ def event_time(time: str = "time_s") -> Column:
     """
     fits = f"{time} BETWEEN -{_LAST_INSTANT} AND {_LAST_INSTANT}"
     return F.expr(f"timestamp_seconds(IF({fits}, {time}, NULL)) AS event_time")
-
-
-def storage_day(time: str) -> Column:
-    """The day under which a row of this time is stored.
-
-    Times before the feed began share day -1 and absurdly late ones share a last day, so broken
-    clocks cannot create folders without end. The day never falls as time rises.
-    """
-    return F.expr(f"IF(({time}) < 0, -1L, least(({time}) div {DAY}, {_LAST_DAY}L))")

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.functions.expressions import named
 from milepost.functions.predicates import any_of
-from milepost.functions.times import storage_day
 from milepost.operators.lateness import LATEST_TIME, mark_late
 from milepost.operators.speeds import list_vehicles
 from milepost.operators.tallies import LAST_TIME, SPEED_SUM
 from milepost.operators.windows import aggregate_windows
 from milepost.parameters import CENTRE_CHECK, SpeedCheck
 from milepost.plans.standard import speeder_list_plan
+from milepost.sources.days import storage_day
 from milepost.sources.scratch import materialize, scratch_path
 from milepost.sources.stored_table import StoredTable
 from milepost.sources.tables import bigints, read_reports

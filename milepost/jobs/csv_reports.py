@@ -17,22 +17,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from milepost.concurrency import side_by_side
 from milepost.functions.expressions import named
-from milepost.functions.predicates import any_of, present
 from milepost.functions.times import window_start
-from milepost.operators.parsing import parse_lines
 from milepost.parameters import CENTRE_CHECK, SpeedCheck
+from milepost.plans.one_pass import OnePass
 from milepost.plans.standard import (
     Output,
-    WindowPlan,
     exit_count_plan,
     fastest_vehicle_plan,
     speeder_list_plan,
     vehicle_speed_plan,
 )
-from milepost.road import CENTRE_SEGMENT, EXIT_LANE, HOUR, PERIOD, REPORT_FIELDS
+from milepost.road import CENTRE_SEGMENT, EXIT_LANE, HOUR, PERIOD
 from milepost.sources.files import SharedPath
 from milepost.sources.lines import read_lines
-from milepost.sources.scratch import materialize, scratch_path
+from milepost.sources.scratch import scratch_path
 from milepost.sources.tables import table_path
 
 logger = logging.getLogger(__name__)
@@ -142,31 +140,21 @@ class CsvRun:
         jobs = list(dict.fromkeys(plan.windows for plan, _ in outputs))
         quarantine = None if self.strict else self._quarantine_path()
         wanted = [(path, plan.description) for plan, path in outputs]
-        wanted.append((quarantine, f"lines rejected by {[job.job for job in jobs]}"))
+        wanted.append((quarantine, f"lines rejected by {[job.name for job in jobs]}"))
         receipts = self._still_to_write(wanted)
 
-        screened = materialize(self._screen(jobs))
-        results = {}
-
-        def set_rejects_aside() -> None:
-            if quarantine in receipts:
-                logger.info("rejected lines of %s go to %s", self.input_path, quarantine)
-                write = _rejected(screened, jobs).write.parquet
-                self._publish(quarantine, receipts[quarantine], write)
-
-        def complete(job: WindowPlan) -> None:
-            own = [(plan, path) for plan, path in outputs if plan.windows == job]
-            tallies = job.tallies(screened)
-            if len(own) > 1:
-                tallies = materialize(tallies)
-            for plan, path in own:
-                rows = plan.finish(tallies)
-                results[plan] = rows if len(own) > 1 else materialize(rows)
-                if path in receipts:
-                    self._publish(path, receipts[path], partial(plan.layout.write, results[plan]))
-
-        side_by_side(self.spark, set_rejects_aside, *(partial(complete, job) for job in jobs))
-        return [results[plan] for plan, _ in outputs]
+        lines = OnePass(read_lines(self.spark, self.input_path, numbered=False), jobs, self.strict)
+        results = [plan.finish(lines.tallies(plan.windows)) for plan, _ in outputs]
+        writers = {quarantine: lines.rejected().write.parquet}
+        for (plan, path), result in zip(outputs, results, strict=True):
+            writers[path] = partial(plan.layout.write, result)
+        if quarantine in receipts:
+            logger.info("rejected lines of %s go to %s", self.input_path, quarantine)
+        side_by_side(
+            self.spark,
+            *(partial(self._publish, path, receipts[path], writers[path]) for path in receipts),
+        )
+        return results
 
     def _quarantine_path(self) -> str:
         return self.quarantine_path or scratch_path(self.spark, "quarantine")
@@ -193,24 +181,6 @@ class CsvRun:
             write(str(draft))
             (draft / _RECEIPT).write_json(receipt)
 
-    def _screen(self, jobs: Sequence[WindowPlan]) -> DataFrame:
-        """The small share of lines that some job keeps or rejects; only rejects keep their text."""
-        fields = [name for name in REPORT_FIELDS if any(name in job.fields for job in jobs)]
-        unreadable = f"NOT ({present(*fields)})"
-        lines = read_lines(self.spark, self.input_path, numbered=False)
-        return (
-            parse_lines(lines, fields, insist_on=fields if self.strict else ())
-            .where(any_of(unreadable, *(job.condition for job in jobs)))
-            .selectExpr(*fields, f"IF({unreadable}, struct(file_name, line_no, line), NULL) AS raw")
-        )
-
-
-def _rejected(screened: DataFrame, jobs: Sequence[WindowPlan]) -> DataFrame:
-    verdicts = ", ".join(f"IF({job.readable}, NULL, '{job.job}')" for job in jobs)
-    return screened.where("raw IS NOT NULL").selectExpr(
-        "raw.*", f"array_compact(array({verdicts})) AS rejected_by"
-    )
-
 
 def _hourly_digest(exits: DataFrame, speeders: DataFrame, speeds: DataFrame) -> DataFrame:
     return (

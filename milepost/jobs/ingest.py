@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.predicates import present
-from milepost.functions.times import storage_day, window_start
+from milepost.functions.times import window_start
 from milepost.operators.parsing import explain_rejections, parse_lines
 from milepost.operators.tallies import Tally
 from milepost.road import HOUR, REPORT_FIELDS, REQUIRED_FIELDS
 from milepost.sources.append_table import AppendTable
+from milepost.sources.days import storage_day
 from milepost.sources.lines import read_lines
 from milepost.sources.scratch import scratch_path
 from milepost.sources.tables import bigints, table_path, write_table

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from milepost.concurrency import side_by_side
 from milepost.functions.expressions import named
 from milepost.functions.predicates import present
-from milepost.functions.times import storage_day
 from milepost.operators.parsing import parse_lines
 from milepost.road import REPORT_FIELDS, REQUIRED_FIELDS
 from milepost.sources.append_table import AppendTable
+from milepost.sources.days import days_within_reach, storage_day
 from milepost.sources.scratch import materialize, scratch_path
 from milepost.sources.tables import LINE_SCHEMA, REPORT_SCHEMA, read_reports, read_table
 
@@ -50,7 +50,7 @@ class MergedReports:
 
     def _insert(self, load: int, reports: DataFrame) -> None:
         key = list(REQUIRED_FIELDS)
-        days = [day for (day,) in reports.select(storage_day("time_s")).distinct().collect()]
+        days = days_within_reach(reports)
         offered = reports.groupBy(*key).agg(*named(pos="min(pos)", batch_no="min(batch_no)"))
         stored = self.reports.read().where(F.col("day").isin(days)).where(_READABLE)
         # Collapsing stored copies first keeps a flood of them out of any one task of the join,

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from milepost.functions.expressions import named
 from milepost.functions.predicates import ON_EXIT_RAMP, all_of, in_segment, present
-from milepost.functions.times import floor_to, storage_day, window_start
+from milepost.functions.times import floor_to, window_start
 from milepost.operators.speeds import FASTEST_FIRST
 from milepost.operators.tallies import REPORT_COUNT, TIMED_SPEED, WHOLE_MEAN_SPEED, Tally
 from milepost.parameters import require_integers
 from milepost.road import CENTRE_SEGMENT, HOUR, PERIOD, PLACE
+from milepost.sources.days import storage_day
 from milepost.sources.scratch import scratch_path
 from milepost.sources.stored_table import StoredTable
 from milepost.sources.tables import REPORT_SCHEMA, no_rows, read_reports, write_table

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from milepost.functions.expressions import named
 from milepost.functions.predicates import in_traffic
-from milepost.functions.times import window_start
 from milepost.models.fitting import STANDARD_CUTOFF, clamp, fit_value
+from milepost.operators.joins import with_group_measures
 from milepost.operators.windows import aggregate_windows
 from milepost.parameters import require_multiple
 from milepost.plans.journeys import find_journeys
@@ -105,30 +105,20 @@ def forecast_durations(journeys: DataFrame, cutoff_s: int, prior_seconds: int =
     journeys compared with theirs, starting from ``prior_seconds`` of driving at the usual pace.
     """
     journeys = materialize(journeys)
-    finished = F.expr(f"entry_s + duration_s < {cutoff_s:d}")
+    finished = f"entry_s + duration_s < {cutoff_s:d}"
     city = (CENTRE_SEGMENT - _CITY_RADIUS, CENTRE_SEGMENT + _CITY_RADIUS)
     route = [_miles_within(0, SEGMENTS - 1), _miles_within(*city), "int(entry_xway != exit_xway)"]
     usual = fit_value(journeys.where(finished), route, "duration_s")
-    timed = journeys.where(usual.isNotNull()).select(
-        "*", window_start(600, "entry_s"), clamp(usual, 1, LONGEST_JOURNEY).alias("usual_s")
-    )
-    # A vehicle's pace is repeated for each ten minutes, to spread a shared id over the join.
-    vehicle = Window.partitionBy("vid")
-    taken, expected = (prior_seconds + F.sum(name).over(vehicle) for name in ("taken", "expected"))
-    paces = (
-        timed.groupBy("vid", "window_start")
-        .agg(
-            F.sum(F.when(finished, F.col("duration_s")).otherwise(0)).alias("taken"),
-            F.sum(F.when(finished, F.round("usual_s")).otherwise(0)).alias("expected"),
-        )
-        .select("vid", "window_start", (taken / expected).alias("pace"))
-    )
-    predicted = clamp(F.col("usual_s") * F.col("pace"), 1, LONGEST_JOURNEY)
-    return (
-        timed.where(F.col("entry_s") >= cutoff_s)
-        .join(paces, ["vid", "window_start"])
-        .select("vid", "entry_s", "duration_s", predicted.alias("predicted_s"))
+    paced = with_group_measures(
+        journeys.where(usual.isNotNull()).withColumn("usual_s", clamp(usual, 1, LONGEST_JOURNEY)),
+        ["vid"],
+        spread_by="entry_s",
+        taken=("sum", f"IF({finished}, duration_s, 0)"),
+        expected=("sum", f"IF({finished}, round(usual_s), 0)"),
     )
+    pace = (prior_seconds + F.col("taken")) / (prior_seconds + F.col("expected"))
+    predicted = clamp(F.col("usual_s") * pace, 1, LONGEST_JOURNEY).alias("predicted_s")
+    return paced.where(f"entry_s >= {cutoff_s}").select("vid", "entry_s", "duration_s", predicted)
 
 
 def _miles_within(first_seg: int, last_seg: int) -> str:

@@ -2,12 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Settings are a handful of numbers each, so this many take some tens of megabytes.
+from milepost.operators.tallies import Measure, Tally
+
+# A setting is a handful of numbers or a name, so this many take some tens of megabytes.
 BROADCAST_ROWS = 500_000
 _SALTS = 64
+_SHARES = 1_024
 _BLOCKS = 32
 
 
@@ -27,6 +30,21 @@ def join_settings(
     return salted.join(copies.hint("merge"), [*on, "salt"]).drop("salt")
 
 
+def with_group_measures(
+    rows: DataFrame, keys: Sequence[str], spread_by: str, **measures: Measure
+) -> DataFrame:
+    """Add each measure, taken over all rows with the same keys, which must not be null.
+
+    A window function would gather a heavy group in one task. Here a group is salted by the
+    ``spread_by`` column, measured in shares, and each share is joined to the group's result.
+    """
+    salted = rows.selectExpr("*", f"pmod(hash({spread_by}), {_SHARES}) AS salt")
+    group = Window.partitionBy(*keys)
+    overall = {name: F.expr(f"{how}({name})").over(group) for name, (how, _) in measures.items()}
+    shares = salted.groupBy(*keys, "salt").agg(*Tally(**measures).aggregates())
+    return salted.join(shares.withColumns(overall), [*keys, "salt"]).drop("salt")
+
+
 def grid(rows: DataFrame, columns: DataFrame) -> DataFrame:
     """The cells of a report that has a line for every label of one list with every one of another.
 

@@ -110,7 +110,8 @@ def with_earlier(rows: DataFrame, order: Ordering, **measures: Measure) -> DataF
     earlier_slices = order.across_slices.rowsBetween(Window.unboundedPreceding, -1)
     earlier_rows = (
         Window.partitionBy(*order.keys, "slice")
-        .orderBy(order.position)
+        # Unlike the position itself, its remainder cannot overflow when Spark subtracts 1.
+        .orderBy(F.col(order.position) % order.slice_width)
         .rangeBetween(Window.unboundedPreceding, -1)
     )
     far, near, combined = {}, {}, {}

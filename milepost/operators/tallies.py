@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,11 @@ class Tally:
     def __init__(self, **measures: Measure) -> None:
         self._measures = measures
 
+    @classmethod
+    def union(cls, tallies: Iterable[Tally]) -> Tally:
+        """All the measures of several tallies, in which one name must mean one measure."""
+        return cls(**{name: what for tally in tallies for name, what in tally._measures.items()})
+
     @property
     def names(self) -> list[str]:
         """The names of the measures."""

@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from milepost.functions.times import window_start
 from milepost.parameters import require_positive
 
-# A stream tells apart the feed times within this distance of zero, some three thousand years.
-STREAM_HORIZON = 100_000_000_000
-# A Spark watermark starts at the Unix epoch and would drop negative feed times at once, so on
-# streams feed time is counted from this much later instant.
+# A stream tells apart the feed times within this distance of zero.
+STREAM_HORIZON = 2 * 10**15
+# Broken clocks give negative and enormous times, while a Spark watermark starts at the Unix epoch
+# and a timestamp has a limited range. So ``stream_time`` is feed time on a scale of its own: one
+# millisecond for each second, counted from this origin.
 _ORIGIN = STREAM_HORIZON + 1
 # Instants past every window of real reports, to which the end of the input moves the watermark.
-_END = f"timestamp_seconds({3 * STREAM_HORIZON})"
-_PAST_THE_END = f"timestamp_seconds({4 * STREAM_HORIZON})"
+_END = f"timestamp_millis({3 * STREAM_HORIZON})"
+_PAST_THE_END = f"timestamp_millis({4 * STREAM_HORIZON})"
 
 
 def with_watermark(
@@ -33,11 +34,11 @@ def with_watermark(
     for good, and adds a final window with null keys, which ``resume_windows`` takes out again.
     """
     time = f"greatest(-{STREAM_HORIZON}, least(time_s, {STREAM_HORIZON}))"
-    stamped = stream.selectExpr("*", f"timestamp_seconds({time} + {_ORIGIN}) AS stream_time")
+    stamped = stream.selectExpr("*", f"timestamp_millis({time} + {_ORIGIN}) AS stream_time")
     if end_signal is not None:
         ends = end_signal.selectExpr(f"explode(array({_END}, {_PAST_THE_END})) AS stream_time")
         stamped = stamped.unionByName(ends, allowMissingColumns=True)
-    return stamped.withWatermark("stream_time", f"{delay_seconds:d} seconds")
+    return stamped.withWatermark("stream_time", f"{delay_seconds:d} milliseconds")
 
 
 def resume_windows(closed: DataFrame) -> DataFrame:
@@ -72,6 +73,6 @@ def aggregate_windows(
     groups = [*keys, window_start(seconds, time)]
     if rows.isStreaming:
         instant = "window" if "window" in rows.columns else "stream_time"
-        offset = f"{_ORIGIN % seconds} seconds"
-        groups.append(F.window(instant, f"{seconds} seconds", startTime=offset))
+        offset = f"{_ORIGIN % seconds} milliseconds"
+        groups.append(F.window(instant, f"{seconds} milliseconds", startTime=offset))
     return rows.groupBy(*groups).agg(*aggregates)

@@ -72,7 +72,7 @@ def count_lost_reports(
     )
     order = Ordering(("job",), "received_s", slice_width=3_600)
     outcomes = ", ".join(
-        f"""struct('{job.job}' AS job, {allowance:d}L AS allowance_s,
+        f"""struct('{job.name}' AS job, {allowance:d}L AS allowance_s,
                    coalesce(sum(IF(job = {index}, n, 0)), 0) AS n_reports,
                    coalesce(sum(IF(job = {index} AND overdue >= {allowance:d}, n, 0)), 0)
                        AS n_lost)"""

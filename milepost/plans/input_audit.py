@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.functions.expressions import named
+from milepost.operators.joins import join_settings, with_group_measures
 from milepost.operators.ordered import Ordering, with_earlier
 from milepost.operators.parsing import parse_lines
 from milepost.plans.standard import STANDARD_JOBS, WindowPlan
@@ -28,7 +29,7 @@ def check_files(lines: DataFrame, jobs: Sequence[WindowPlan] = STANDARD_JOBS) ->
         measures[f"n_bad_{index}"] = f"count_if(NOT ({job.readable}))"
         measures[f"first_bad_{index}"] = f"min(IF({job.readable}, NULL, line_no))"
         verdicts.append(
-            f"""struct('{job.job}' AS job, n_lines, n_bad_{index} AS n_bad,
+            f"""struct('{job.name}' AS job, n_lines, n_bad_{index} AS n_bad,
                        first_bad_{index} AS first_bad_line_no, n_bad_{index} = 0 AS passes)"""
         )
     return (
@@ -66,8 +67,7 @@ def find_redeliveries(archive: DataFrame) -> DataFrame:
     name. One cheap pass that ignores order rules out nearly all files; only the lines of the
     rest are shuffled, numbered and hashed with SHA-256.
     """
-    suspects = materialize(_files_with_a_lookalike(archive))
-    lines = archive.join(suspects, "file_name", "left_semi")
+    lines = join_settings(archive, materialize(_files_with_a_lookalike(archive)), ["file_name"])
     words = [
         f"sum(CAST(conv(substr(hash, {1 + word * _WORD_DIGITS}, {_WORD_DIGITS}), 16, 10)"
         " AS DECIMAL(28, 0)))"
@@ -79,14 +79,11 @@ def find_redeliveries(archive: DataFrame) -> DataFrame:
         .groupBy("file_name")
         .agg(*named(n_lines="count(*)", batch="min(batch_no)", digest=f"array({', '.join(words)})"))
     )
-    contents = materialize(contents)
-    originals = contents.groupBy("digest").agg(
-        *named(original_file="min(struct(batch, file_name)).file_name")
-    )
+    earliest = ("min", "struct(batch, file_name)")
     return (
-        contents.join(originals, "digest")
+        with_group_measures(materialize(contents), ["digest"], "file_name", original=earliest)
+        .selectExpr("file_name", "original.file_name AS original_file", "n_lines")
         .where("file_name != original_file")
-        .select("file_name", "original_file", "n_lines")
     )
 
 
@@ -94,8 +91,8 @@ def _files_with_a_lookalike(archive: DataFrame) -> DataFrame:
     prints = archive.groupBy("file_name").agg(
         *named(fingerprint="xxhash64(count(*), bit_xor(xxhash64(line)))")
     )
-    shared = prints.groupBy("fingerprint").count().where("count > 1")
-    return prints.join(shared, "fingerprint", "left_semi").select("file_name")
+    counted = with_group_measures(prints, ["fingerprint"], "file_name", n_alike=("sum", "1L"))
+    return counted.where("n_alike > 1").select("file_name")
 
 
 def strict_input_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,7 +36,7 @@ from milepost.sources.csv_output import CsvLayout
 class WindowPlan:
     """The first stage of a job: the fields it needs, the reports it keeps and how it sums them."""
 
-    job: str
+    name: str
     fields: tuple[str, ...]
     condition: str
     keys: tuple[str, ...]
@@ -97,7 +97,7 @@ def exit_count_plan(lane: int = EXIT_LANE, window_seconds: int = HOUR) -> Result
         name="exit_counts",
         description=f"reports in lane {lane} per {window_seconds} s",
         windows=WindowPlan(
-            job="exit_counts",
+            name="exit_counts",
             fields=("time_s", "xway", "lane"),
             condition=in_lane(lane),
             keys=("xway", "lane"),
@@ -128,7 +128,7 @@ def speeder_list_plan(check: SpeedCheck = CENTRE_CHECK) -> ResultPlan:
         name="speeders",
         description=f"speeders of {check}",
         windows=WindowPlan(
-            job="speeders",
+            name="speeders",
             fields=("time_s", "vid", "spd", "xway", "dir", "seg"),
             condition=on_stretch(check),
             keys=("vid",),
@@ -151,7 +151,7 @@ def vehicle_speed_plan(segment: int = CENTRE_SEGMENT, window_seconds: int = HOUR
         name="vehicle_speeds",
         description=f"vehicle speeds in segment {segment} per {window_seconds} s",
         windows=WindowPlan(
-            job="segment_speeds",
+            name="segment_speeds",
             fields=("time_s", "vid", "spd", "xway", "seg"),
             condition=in_segment(segment),
             keys=("vid",),

@@ -1,11 +1,15 @@
-"""A Parquet table that grows by whole loads, each of which appears exactly once."""
+"""Parquet tables that grow by whole loads, each of which appears exactly once."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from milepost.sources.days import days_within_reach, storage_day
 from milepost.sources.files import SharedPath
+from milepost.sources.scratch import cached
+from milepost.sources.tables import bigints
 
 
 class AppendTable:
@@ -47,3 +51,35 @@ class AppendTable:
         """The rows as a stream, in which no load is split between micro-batches."""
         reader = self._spark.readStream.schema(self._schema)
         return reader.parquet(str(self._root), recursiveFileLookup=True)
+
+
+class DistinctTable:
+    """An ``AppendTable`` of 64-bit columns, among them ``time_s``, that takes each row only once.
+
+    On a stream ``dropDuplicates`` would send a flood of copies to one task, and without a watermark
+    its state could never shrink. Here copies collapse before the shuffle, and a load is compared
+    only with the stored rows of the days it touches.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: Sequence[str]) -> None:
+        self._columns = list(columns)
+        self._table = AppendTable(spark, path, bigints(*columns, "day"))
+
+    def add(self, load: int, rows: DataFrame) -> DataFrame:
+        """Store and return the rows not seen before, nulls being equal; the same on a retry."""
+        loads = self._table.loads()
+        if not loads:
+            self._store(load, rows.select(self._columns).distinct())
+        elif load not in loads:
+            with cached(rows.select(self._columns).distinct()) as offered:
+                seen = self._table.read().where(F.col("day").isin(days_within_reach(offered)))
+                same = [offered[name].eqNullSafe(seen[name]) for name in self._columns]
+                self._store(load, offered.join(seen, same, "left_anti"))
+        return self._table.read(load).drop("day")
+
+    def read(self) -> DataFrame:
+        """All rows so far."""
+        return self._table.read().drop("day")
+
+    def _store(self, load: int, rows: DataFrame) -> None:
+        self._table.append(load, rows.withColumn("day", storage_day("time_s")), ["day"])

@@ -7,7 +7,6 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from milepost.functions.times import storage_day
 from milepost.sources.files import SharedPath
 from milepost.sources.scratch import cached
 from milepost.sources.tables import no_rows
@@ -106,13 +105,16 @@ class StoredTable:
         """Replace the parts that ``changes`` touch by ``merge`` of their rows and the changes.
 
         ``merge`` sees the columns of ``changes``; it may add derived ones. A caller who knows the
-        touched ``parts`` saves the job that finds them. Without them the changes are evaluated
-        even for a batch that was applied before, which a stream with state relies on.
+        touched ``parts`` saves the job that finds them.
         """
-        if parts is None:
+        if batch in self.batches:
+            return
+        if not self.parts:
+            self.replace(batch, (), merge(changes))
+        elif parts is None:
             with cached(changes):
                 self.upsert(batch, changes, merge, self.parts_of(changes))
-        elif batch not in self.batches:
+        else:
             stored = self.read(parts).selectExpr(*changes.columns)
             self.replace(batch, parts, merge(changes.union(stored)))
 
@@ -124,9 +126,3 @@ class StoredTable:
         data, used = self._root / "data", set(self._version.folders.values())
         found = (f"data/{run}/{part}" for run in data.names() for part in (data / run).names())
         return [str(self._root / folder) for folder in found if folder not in used]
-
-
-def days_within_reach(rows: DataFrame, first: str, last: str, seconds: int) -> set[int]:
-    """The storage days that come within ``seconds`` of a row's span from ``first`` to ``last``."""
-    spans = rows.select(storage_day(f"{first} - {seconds}BD"), storage_day(f"{last} + {seconds}BD"))
-    return {day for low, high in spans.distinct().collect() for day in range(low, high + 1)}

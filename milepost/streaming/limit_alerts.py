@@ -5,6 +5,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from milepost.functions.predicates import PLAUSIBLE_SPEED, all_of, present
 from milepost.plans.enforcement import with_posted_limit
+from milepost.sources.append_table import DistinctTable
 from milepost.sources.scratch import scratch_path
 from milepost.sources.tables import read_table
 from milepost.streaming.feeds import live_feed
@@ -17,7 +18,7 @@ class LimitAlertStream(StreamJob):
     """Appends each distinct report that is over ``tolerance`` mph above its limit, once.
 
     The limit is the one in force at the report's own time, however late it arrives. Repeats are
-    dropped after the check, so the state store remembers alerts only.
+    dropped after the check, so only the alerts themselves need to be remembered.
     """
 
     def __init__(
@@ -25,16 +26,19 @@ class LimitAlertStream(StreamJob):
     ) -> None:
         super().__init__(stream, folder)
         reports = stream.where(all_of(present(*_REPORT), PLAUSIBLE_SPEED)).select(*_REPORT)
-        judged = with_posted_limit(reports, limits)
-        self._alerts = judged.where(f"excess > {tolerance:d}").dropDuplicates(list(_REPORT))
+        self._offences = with_posted_limit(reports, limits).where(f"excess > {tolerance:d}")
+        self._alerts = DistinctTable(self.spark, f"{folder}/alerts", self._offences.columns)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        """The one query, which appends to the table of alerts."""
-        return {"alerts": self._append_to("alerts", self._alerts)}
+        """The one query, which joins the stream to the limits and appends the new alerts."""
+        return {"alerts": self._offences.writeStream.foreachBatch(self._raise_alerts)}
 
     def result(self) -> DataFrame:
         """The alerts so far."""
-        return self._appended("alerts", self._alerts)
+        return self._alerts.read()
+
+    def _raise_alerts(self, offences: DataFrame, load: int) -> None:
+        self._alerts.add(load, offences)
 
 
 def stream_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

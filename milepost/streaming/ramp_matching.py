@@ -10,12 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from milepost.functions.expressions import named
 from milepost.functions.predicates import ON_ENTRY_RAMP, ON_EXIT_RAMP, ON_RAMP, all_of, present
-from milepost.functions.times import storage_day
 from milepost.operators.ordered import Ordering, with_earlier
 from milepost.parameters import require_positive
 from milepost.road import LONGEST_JOURNEY
+from milepost.sources.days import days_within_reach, storage_day
 from milepost.sources.scratch import cached, scratch_path
-from milepost.sources.stored_table import StoredTable, days_within_reach
+from milepost.sources.stored_table import StoredTable
 from milepost.sources.tables import bigints
 from milepost.streaming.feeds import live_feed
 from milepost.streaming.job import StreamJob
@@ -60,7 +60,7 @@ class RampMatchStream(StreamJob):
 
     def _match(self, events: DataFrame, batch: int) -> None:
         with cached(events):
-            days = days_within_reach(events, "time_s", "time_s", self._within_seconds)
+            days = days_within_reach(events, seconds=self._within_seconds)
             parts = [str(day) for day in days]
             known = (
                 self.table.read(parts)

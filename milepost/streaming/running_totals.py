@@ -7,12 +7,14 @@ instead, of which a micro-batch reads and rewrites only the days that it touches
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from milepost.functions.predicates import ON_EXIT_RAMP, all_of, in_traffic, present
-from milepost.functions.times import storage_day
+from milepost.functions.predicates import in_traffic
 from milepost.operators.tallies import N_REPORTS, REPORT_COUNT, Tally
 from milepost.operators.windows import aggregate_windows
 from milepost.parameters import require_multiple
-from milepost.road import HOUR, PLACE
+from milepost.plans.standard import EXIT_JOB
+from milepost.road import HOUR, PLACE, REPORT_FIELDS
+from milepost.sources.append_table import DistinctTable
+from milepost.sources.days import storage_day
 from milepost.sources.scratch import scratch_path
 from milepost.sources.stored_table import StoredTable
 from milepost.sources.tables import bigints
@@ -63,28 +65,26 @@ class SlidingSpeedStream(StreamJob):
 class DistinctExitStream(StreamJob):
     """Keeps hourly exit counts per expressway in which a report that is sent again counts once.
 
-    A copy is recognised at any distance, so the state store remembers every distinct exit report.
+    A copy is recognised at any distance, so a second table remembers every distinct exit report.
     """
 
     def __init__(self, stream: DataFrame, folder: str) -> None:
         super().__init__(stream, folder)
+        self._seen = DistinctTable(self.spark, f"{folder}/seen", REPORT_FIELDS)
         self.table = _window_table(self.spark, f"{folder}/counts", "xway", *REPORT_COUNT.names)
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        """The one query, over the exit reports that were not seen before."""
-        fresh = (
-            self.stream.where(all_of(ON_EXIT_RAMP, present("time_s", "xway")))
-            .select("time_s", "vid", "spd", *PLACE, "pos")
-            .dropDuplicates()
-        )
-        return {"counts": fresh.writeStream.foreachBatch(self._add)}
+        """The one query, over the exit reports."""
+        exits = self.stream.where(EXIT_JOB.kept).select(*REPORT_FIELDS)
+        return {"counts": exits.writeStream.foreachBatch(self._add)}
 
     def result(self) -> DataFrame:
         """The current count of every hour."""
         return self.table.read()
 
     def _add(self, reports: DataFrame, batch: int) -> None:
-        changes = aggregate_windows(reports, HOUR, ["xway"], REPORT_COUNT.aggregates())
+        fresh = self._seen.add(batch, reports)
+        changes = aggregate_windows(fresh, HOUR, ["xway"], REPORT_COUNT.aggregates())
         self.table.upsert(batch, changes, REPORT_COUNT.merge)
 
 

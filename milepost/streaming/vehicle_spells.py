@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from milepost.functions.predicates import IN_TRAVEL_LANE, all_of, present
-from milepost.functions.times import storage_day
 from milepost.operators.spells import Spells
 from milepost.parameters import require_positive
+from milepost.sources.append_table import DistinctTable
+from milepost.sources.days import days_within_reach, storage_day
 from milepost.sources.scratch import cached, scratch_path
-from milepost.sources.stored_table import StoredTable, days_within_reach
+from milepost.sources.stored_table import StoredTable
 from milepost.sources.tables import no_rows
 from milepost.streaming.feeds import live_feed
 from milepost.streaming.job import StreamJob
@@ -92,9 +93,10 @@ class StandstillStream(SpellStream):
             earliest.format("flatten(collect_list(first_times))"),
         )
         standing = all_of("spd = 0", IN_TRAVEL_LANE, present("time_s", *_SPOT))
-        reports = stream.where(standing).select(*_SPOT, "time_s").dropDuplicates()
+        reports = stream.where(standing).select(*_SPOT, "time_s")
         measures = {"n_reports": _N_REPORTS, "first_times": first_times}
         super().__init__(reports, folder, Spells(_SPOT, gap_seconds, measures))
+        self._seen = DistinctTable(self.spark, f"{folder}/seen", reports.columns)
 
     def result(self) -> DataFrame:
         """The alerts so far, including those whose standstills may still grow."""
@@ -105,6 +107,9 @@ class StandstillStream(SpellStream):
             .selectExpr(*_SPOT, "start_s", alert, "end_s", "n_reports")
         )
 
+    def _extend(self, reports: DataFrame, batch: int) -> None:
+        super()._extend(self._seen.add(batch, reports), batch)
+
 
 def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vehicle's sessions in the live feed, ended by pauses of over five minutes."""

@@ -112,13 +112,13 @@ def test_a_rerun_completes_what_a_stop_left_out(spark, golden_input, tmp_path, m
     paths = {f"{name}_path": str(tmp_path / name) for name in (*names, "quarantine")}
     write = CsvLayout.write
 
-    def stop_after_writing_speeds(layout, rows, path):
+    def stop_before_publishing_speeds(layout, rows, path):
         write(layout, rows, path)
-        if "avg_speed" in layout.columns:
+        if "vid" in layout.columns:
             raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(CsvLayout, "write", stop_after_writing_speeds)
+        patch.setattr(CsvLayout, "write", stop_before_publishing_speeds)
         run_all(spark, golden_input, golden.CHECK, golden.SEGMENT, **paths)
     assert [(tmp_path / name).exists() for name in names] == [True, True, False, False]
     finished = set((tmp_path / "exits").iterdir())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from milepost.operators.chains import find_heads
 from milepost.operators.folds import Fold, fold_windows
-from milepost.operators.joins import grid, join_settings
+from milepost.operators.joins import grid, join_settings, with_group_measures
 from milepost.operators.ordered import Ordering, neighbour_pairs, with_earlier
 from milepost.operators.parsing import parse_lines
 from milepost.operators.regions import label_regions
@@ -130,6 +130,15 @@ def test_settings_join_alike_whether_broadcast_or_salted(spark, broadcast_rows):
     assert rows_of(joined) == sorted(expected)
 
 
+@few_examples
+@given(ROWS)
+def test_every_row_gets_the_measures_of_its_whole_group(spark, rows):
+    total = ("sum", "value")
+    measured = with_group_measures(frame(spark, rows, SCHEMA), ["key"], "time_s", total=total)
+    totals = {key: sum(value for _, value in track) for key, track in by_key(rows)}
+    assert rows_of(measured) == sorted((*row, totals[row[0]]) for row in rows)
+
+
 def test_a_grid_holds_each_cell_once(spark):
     cells = grid(spark.range(70).toDF("hour"), spark.range(3).toDF("xway"))
     assert rows_of(cells) == list(product(range(70), range(3)))
