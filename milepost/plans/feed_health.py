@@ -7,11 +7,21 @@ from pyspark.sql import functions as F
 
 from milepost.functions.expressions import named
 from milepost.functions.predicates import any_of, present
+from milepost.functions.times import floor_to
 from milepost.operators.folds import Fold, fold_windows
-from milepost.operators.ordered import Ordering, with_earlier
+from milepost.operators.ordered import Ordering, neighbour_pairs, with_earlier
 from milepost.operators.windows import aggregate_windows
 from milepost.plans.standard import STANDARD_JOBS, WindowPlan
-from milepost.road import EXIT_LANE, HOUR, ROAD_FEET, SEGMENTS, TOP_SPEED, WESTBOUND
+from milepost.road import (
+    DAY,
+    EXIT_LANE,
+    HOUR,
+    REPORT_INTERVAL,
+    ROAD_FEET,
+    SEGMENTS,
+    TOP_SPEED,
+    WESTBOUND,
+)
 from milepost.sources.tables import read_reports
 
 # The greatest believable value of each field, where there is one. The least is always 0.
@@ -162,6 +172,44 @@ def find_heavy_reporters(reports: DataFrame, share: float = 0.002) -> DataFrame:
     )
 
 
+def find_faulty_clocks(reports: DataFrame) -> DataFrame:
+    """The vehicles that date reports after their arrival, or before the feed began.
+
+    A clock that runs ahead does the most harm: one such report closes windows for everyone.
+    """
+    return (
+        reports.where(present("vid", "time_s"))
+        .groupBy("vid")
+        .agg(
+            *named(
+                n_reports="count(*)",
+                n_ahead="count_if(time_s > received_s)",
+                max_lead_s="greatest(max(try_subtract(time_s, received_s)), 0)",
+                n_reset="count_if(time_s < 0)",
+            )
+        )
+        .where("n_ahead + n_reset > 0")
+    )
+
+
+def measure_losses(reports: DataFrame, longest_run: int = 3) -> DataFrame:
+    """How many reports never arrived, per expressway and day, read from holes in their rhythm.
+
+    A unit reports at a fixed interval, so two of its reports that follow each other some intervals
+    apart have lost those between. More than ``longest_run`` in a row are taken for a break.
+    """
+    beats = reports.where(present("vid", "xway", "time_s")).selectExpr(
+        "*", f"pmod(time_s, {REPORT_INTERVAL}) AS beat"
+    )
+    order = Ordering(("vid", "xway", "beat"), "time_s")
+    return (
+        neighbour_pairs(beats, order, within=(longest_run + 1) * REPORT_INTERVAL)
+        .groupBy(floor_to("later.time_s", DAY).alias("day_start"), "xway")
+        .agg(*named(n_due=f"sum(distance div {REPORT_INTERVAL})", n_arrived="count(*)"))
+        .selectExpr("*", "(n_due - n_arrived) / n_due AS loss_rate")
+    )
+
+
 def report_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing and impossible values in each batch of the live feed."""
     return profile_fields(read_reports(spark, data_dir))
@@ -190,3 +238,13 @@ def approx_feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_reporters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids behind one report in five hundred or more, such as factory defaults and clones."""
     return find_heavy_reporters(read_reports(spark, data_dir))
+
+
+def faulty_clocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicles of the live feed whose clocks run ahead or were reset."""
+    return find_faulty_clocks(read_reports(spark, data_dir))
+
+
+def report_loss_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each expressway's reports that the live feed loses, day by day."""
+    return measure_losses(read_reports(spark, data_dir))

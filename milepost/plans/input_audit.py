@@ -95,6 +95,46 @@ def _files_with_a_lookalike(archive: DataFrame) -> DataFrame:
     return counted.where("n_alike > 1").select("file_name")
 
 
+def find_broken_off_files(lines: DataFrame) -> DataFrame:
+    """The files whose lines are the beginning of a longer file, as an interrupted upload leaves.
+
+    ``longer_file`` is the longest such file, then the one with the least name. Only files that
+    open with the same line are examined. Each of their beginnings gets a 128-bit digest, so files
+    are matched by an equi-join and never compared in pairs.
+    """
+    openings = lines.groupBy("file_name").agg(
+        *named(opening="min_by(xxhash64(line), line_no)", n_lines="count(*)")
+    )
+    related = with_group_measures(
+        openings, ["opening"], "file_name", shortest=("min", "n_lines"), longest=("max", "n_lines")
+    )
+    suspects = materialize(related.where("shortest < longest").select("file_name", "n_lines"))
+    beginnings = materialize(_beginnings(join_settings(lines, suspects, ["file_name"])))
+    continued = (
+        beginnings.where("NOT is_whole")
+        .groupBy("digest")
+        .agg(*named(longer_file="min(struct(-n_lines, file_name)).file_name"))
+    )
+    return (
+        beginnings.where("is_whole")
+        .join(continued, "digest")
+        .select("file_name", "longer_file", "n_lines")
+    )
+
+
+def _beginnings(lines: DataFrame) -> DataFrame:
+    """For each line, a digest of its file up to and including it."""
+    numbered = with_earlier(lines, _FILE_ORDER, n_above=("sum", "1L"))
+    hashes = (f"1BD * xxhash64('{half}', n_above, line) AS {half}" for half in "ab")
+    hashed = materialize(numbered.selectExpr("file_name", "line_no", "n_lines", "n_above", *hashes))
+    return with_earlier(hashed, _FILE_ORDER, sum_a=("sum", "a"), sum_b=("sum", "b")).selectExpr(
+        "file_name",
+        "n_lines",
+        "n_above + 1 = n_lines AS is_whole",
+        "array(sum_a + a, sum_b + b) AS digest",
+    )
+
+
 def strict_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which archived uploads each of the three standard jobs would accept in strict mode."""
     return check_files(read_table(spark, data_dir, "report_lines"))
@@ -108,3 +148,8 @@ def arrival_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived uploads that repeat another and would inflate every count."""
     return find_redeliveries(read_table(spark, data_dir, "report_lines"))
+
+
+def broken_off_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived uploads that repeat only the beginning of another."""
+    return find_broken_off_files(read_table(spark, data_dir, "report_lines"))

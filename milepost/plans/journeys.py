@@ -1,12 +1,13 @@
-"""Where vehicles go: their trips, and their journeys from ramp to ramp."""
+"""Where vehicles go: their trips, their journeys from ramp to ramp and their changes of road."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.functions.expressions import named
-from milepost.functions.predicates import ON_ENTRY_RAMP, ON_RAMP, all_of, present
+from milepost.functions.predicates import IN_TRAVEL_LANE, ON_ENTRY_RAMP, ON_RAMP, all_of, present
 from milepost.operators.ordered import Ordering, neighbour_pairs
 from milepost.parameters import require_positive
+from milepost.plans.shared_ids import find_shared_ids
 from milepost.road import ENTRY_LANE, EXIT_LANE, LONGEST_JOURNEY
 from milepost.sources.scratch import materialize, scratch_path
 from milepost.sources.tables import read_reports, write_table
@@ -107,6 +108,23 @@ def tabulate_routes(journeys: DataFrame) -> DataFrame:
     )
 
 
+def count_interchanges(reports: DataFrame, within_seconds: int = 60) -> DataFrame:
+    """How often vehicles go from the travel lanes of one expressway straight to those of another.
+
+    Ramp counts miss this traffic. Shared ids would seem to change all the time, and are left out.
+    """
+    travelling = reports.where(all_of(IN_TRAVEL_LANE, present("vid", "time_s", "xway")))
+    return (
+        neighbour_pairs(travelling, Ordering(("vid",), "time_s", ("xway",)), within_seconds)
+        .where("earlier.xway != later.xway AND distance > 0")
+        .groupBy("vid", *named(from_xway="earlier.xway", to_xway="later.xway"))
+        .count()
+        .join(find_shared_ids(reports), "vid", "left_anti")
+        .groupBy("from_xway", "to_xway")
+        .agg(*named(n_changes="sum(count)", n_vehicles="count(*)"))
+    )
+
+
 def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the trips of the live feed as a table, and return that table."""
     return write_table(cut_trips(read_reports(spark, data_dir)), scratch_path(spark, "trips"))
@@ -115,3 +133,8 @@ def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def origin_destination_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The journeys of the live feed between every entry ramp and exit ramp."""
     return tabulate_routes(find_journeys(read_reports(spark, data_dir)))
+
+
+def interchange_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The traffic of the live feed that changes from each expressway to each other in mid-trip."""
+    return count_interchanges(read_reports(spark, data_dir))

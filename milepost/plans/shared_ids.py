@@ -29,21 +29,15 @@ _ROAD = ("vid", "xway", "dir")
 _FEET_PER_MPH = FEET_PER_MILE * REPORT_INTERVAL // HOUR
 
 
-def find_shared_ids(reports: DataFrame, min_clashes: int = 3, min_share: float = 0.1) -> DataFrame:
-    """The ids that often send different reports within one reporting interval.
+def find_shared_ids(reports: DataFrame, min_clashes: int = 3) -> DataFrame:
+    """The ids that sent different reports within one reporting interval ``min_clashes`` times.
 
-    A single unit does so now and then, when its clock is set; hence the two thresholds.
+    A single unit may do so once, when its clock is set.
     """
     clash = named(clash="min(time_s) != max(time_s) OR min(pos) != max(pos)")
     known = reports.where(present("vid", "time_s"))
-    return (
-        aggregate_windows(known, REPORT_INTERVAL, ["vid"], clash)
-        .groupBy("vid")
-        .agg(*named(n_clashes="count_if(clash)", n_intervals="count(*)"))
-        .where(F.col("n_clashes") >= min_clashes)
-        .where(F.col("n_clashes") >= min_share * F.col("n_intervals"))
-        .select("vid")
-    )
+    clashes = aggregate_windows(known, REPORT_INTERVAL, ["vid"], clash).where("clash")
+    return clashes.groupBy("vid").count().where(F.col("count") >= min_clashes).select("vid")
 
 
 def assign_tracks(reports: DataFrame, tolerance_mph: int = 30, max_steps: int = 3) -> DataFrame:

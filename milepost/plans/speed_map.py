@@ -8,7 +8,7 @@ from milepost.functions.expressions import named
 from milepost.functions.predicates import PLAUSIBLE_SEGMENT, in_traffic, present
 from milepost.operators.windows import aggregate_windows
 from milepost.parameters import require_positive
-from milepost.road import HOUR, PLACE, SEGMENTS
+from milepost.road import HOUR, PLACE, REPORT_INTERVAL, SEGMENTS
 from milepost.sources.tables import bigints, read_reports
 
 
@@ -22,26 +22,30 @@ def _speed_histogram(reports: DataFrame) -> DataFrame:
     return reports.groupBy(*PLACE, "spd").agg(*named(n="count(*)"))
 
 
+def _running_histogram(reports: DataFrame) -> DataFrame:
+    place = Window.partitionBy(*PLACE)
+    return _speed_histogram(reports.where(in_traffic(*PLACE))).withColumns(
+        {
+            "n_so_far": F.sum("n").over(place.orderBy("spd")),
+            "n_all": F.sum("n").over(place),
+            "speed_sum": F.expr("sum(n * spd)").over(place),
+        }
+    )
+
+
+def _percentile(percent: int) -> Column:
+    return F.expr(f"min(IF(100 * n_so_far >= {percent:d} * n_all, spd, NULL))")
+
+
 def measure_percentiles(reports: DataFrame, percents: tuple[int, ...] = (15, 50, 85)) -> DataFrame:
     """Exact percentile speeds of each place's travel lanes, with their mean and deviation.
 
     A percentile is the least speed that so many percent of the reports do not exceed. Speeds are
     whole numbers, so it is read from a histogram of at most 101 rows and no report is sorted.
     """
-    place = Window.partitionBy(*PLACE)
-    percentiles = {
-        f"p{percent}": f"min(IF(100 * n_so_far >= {percent:d} * n_all, spd, NULL))"
-        for percent in percents
-    }
+    percentiles = {f"p{percent}": _percentile(percent) for percent in percents}
     return (
-        _speed_histogram(reports.where(in_traffic(*PLACE)))
-        .withColumns(
-            {
-                "n_so_far": F.sum("n").over(place.orderBy("spd")),
-                "n_all": F.sum("n").over(place),
-                "speed_sum": F.expr("sum(n * spd)").over(place),
-            }
-        )
+        _running_histogram(reports)
         .groupBy(*PLACE)
         .agg(
             *named(
@@ -54,6 +58,22 @@ def measure_percentiles(reports: DataFrame, percents: tuple[int, ...] = (15, 50,
     )
 
 
+def measure_delays(reports: DataFrame, free_flow_percent: int = 85) -> DataFrame:
+    """The hours that vehicles spend at each place, and how many they lose to slow traffic there.
+
+    ``free_speed`` is the place's own percentile speed. Each report stands for one interval of
+    driving, and loses the share of it by which it falls short of that speed.
+    """
+    hours = F.lit(REPORT_INTERVAL / HOUR)
+    lost = F.expr("sum(IF(spd < free_speed, n * (free_speed - spd) / free_speed, 0))")
+    return (
+        _running_histogram(reports)
+        .withColumn("free_speed", _percentile(free_flow_percent).over(Window.partitionBy(*PLACE)))
+        .groupBy(*PLACE, "free_speed")
+        .agg(*named(vehicle_hours=F.sum("n") * hours, delay_hours=lost * hours))
+    )
+
+
 def trim_outliers(reports: DataFrame) -> DataFrame:
     """Each place's speeds after outliers beyond three deviations are removed until none is left.
 
@@ -127,6 +147,11 @@ def segment_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_percentiles(read_reports(spark, data_dir))
 
 
+def segment_delay_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicle-hours that every segment costs its traffic, which shows the bottlenecks."""
+    return measure_delays(read_reports(spark, data_dir))
+
+
 def trimmed_segment_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """A mean speed for every segment that faulty sensors cannot distort."""
     return trim_outliers(read_reports(spark, data_dir))

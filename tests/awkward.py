@@ -36,7 +36,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
     reports = _reports(chance, trips=170)
     uploaded = chance.sample(reports, 200) + _reports(chance, trips=70)
     return {
-        "position_reports": reports,
+        "position_reports": reports + _lone_vehicle(chance),
         "report_lines": _files(chance, [_line(chance, report) for report in uploaded]),
         "vehicles": [(2, " Car "), (3, "TRUCK"), (5, "car"), (9, "  "), (10, None), (11, "\tvan")],
         "speed_zones": [
@@ -85,6 +85,13 @@ def _trip(chance: random.Random) -> list[dict]:
     return trip
 
 
+def _lone_vehicle(chance: random.Random) -> list[dict]:
+    """The one id that only a single unit uses; it changes expressway after waits of all lengths."""
+    vehicle = {"vid": 77, "spd": 55, "lane": 2, "dir": 0, "seg": 20, "pos": 20 * FEET_PER_MILE}
+    roads = {0: 0, 30: 1, 90: 0, 151: 1, 181: 1, 211: 0}
+    return [_delivered(chance, vehicle | {"time_s": time, "xway": roads[time]}) for time in roads]
+
+
 def _delivered(chance: random.Random, report: dict) -> dict:
     received = (report["time_s"] or 0) + chance.choice((0, 0, 0, 0, 60, -600, HOUR, DAY))
     batch = BATCHES[sum(received >= cut for cut in (HOUR + 30, DAY - 60, 3 * DAY))]

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from milepost.jobs.exports import describe_tracks, sample_vehicle_tracks, sample_vehicles
 from milepost.plans import congestion, feed_health, shared_ids, vehicle_sketches
@@ -142,6 +143,15 @@ def test_a_crowd_under_one_id_is_split_into_its_vehicles(spark):
     assert rows_of(tracks.select("start_s", "start_pos", "end_pos")) == expected
 
 
+def test_tracks_recover_the_vehicles_of_a_feed_whose_ids_are_hidden(spark, medium_dir):
+    reports = read_reports(spark, medium_dir).where("vid > 0")
+    tracks = shared_ids.assign_tracks(reports.withColumn("vid", F.lit(0))).drop("vid")
+    truth = tracks.join(reports, ["xway", "dir", "time_s", "pos"]).toPandas()
+    sizes = truth.groupby(["track", "vid"]).size()
+    assert sizes.groupby("track").max().sum() > 0.99 * len(truth)
+    assert sizes[sizes >= 10].sum() > 0.95 * len(truth)
+
+
 @pytest.mark.parametrize("direction, upstream", [(0, -1), (1, 1)])
 def test_a_tail_that_grows_a_mile_per_slot_moves_at_twelve_mph(spark, direction, upstream):
     lengths = [1, 2, 3, 4, 4, 2]
