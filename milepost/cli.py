@@ -5,6 +5,8 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
+
 from milepost.catalog import ready_made_queries
 from milepost.jobs.csv_reports import CsvRun
 from milepost.jobs.ingest import run_ingest
@@ -32,7 +34,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     try:
         options.run(options)
-    except (ValueError, FileExistsError) as refusal:
+    except (ValueError, FileExistsError, AnalysisException) as refusal:
         parser.error(str(refusal))
 
 

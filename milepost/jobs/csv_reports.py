@@ -9,7 +9,7 @@ never over an existing one.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -138,35 +138,33 @@ class CsvRun:
     def produce(self, outputs: Sequence[Output]) -> list[DataFrame]:
         """The result of each plan, written as CSV where a path comes with it."""
         jobs = list(dict.fromkeys(plan.windows for plan, _ in outputs))
-        quarantine = None if self.strict else self._quarantine_path()
-        wanted = [(path, plan.description) for plan, path in outputs]
-        wanted.append((quarantine, f"lines rejected by {[job.name for job in jobs]}"))
-        receipts = self._still_to_write(wanted)
+        plans = {path: plan for plan, path in outputs if path}
+        contents = [(path, plan.description) for plan, path in outputs if path]
+        if not self.strict:
+            quarantine = self.quarantine_path or scratch_path(self.spark, "quarantine")
+            contents.append((quarantine, f"lines rejected by {[job.name for job in jobs]}"))
+        receipts = self._still_to_write(contents)
 
         lines = OnePass(read_lines(self.spark, self.input_path, numbered=False), jobs, self.strict)
-        results = [plan.finish(lines.tallies(plan.windows)) for plan, _ in outputs]
-        writers = {quarantine: lines.rejected().write.parquet}
-        for (plan, path), result in zip(outputs, results, strict=True):
-            writers[path] = partial(plan.layout.write, result)
-        if quarantine in receipts:
-            logger.info("rejected lines of %s go to %s", self.input_path, quarantine)
-        side_by_side(
-            self.spark,
-            *(partial(self._publish, path, receipts[path], writers[path]) for path in receipts),
-        )
-        return results
+        results = {plan: plan.finish(lines.tallies(plan.windows)) for plan, _ in outputs}
+
+        def publish(path: str) -> None:
+            with SharedPath(self.spark, path).publishing() as draft:
+                if plan := plans.get(path):
+                    plan.layout.write(results[plan], str(draft))
+                else:
+                    lines.rejected().write.parquet(str(draft))
+                (draft / _RECEIPT).publish_json(receipts[path])
+            logger.info("wrote the %s to %s", receipts[path]["content"], path)
 
-    def _quarantine_path(self) -> str:
-        return self.quarantine_path or scratch_path(self.spark, "quarantine")
+        side_by_side(self.spark, *(partial(publish, path) for path in receipts))
+        return [results[plan] for plan, _ in outputs]
 
-    def _still_to_write(self, wanted: Sequence[tuple[str | None, str]]) -> dict[str, dict]:
+    def _still_to_write(self, contents: Sequence[tuple[str, str]]) -> dict[str, dict]:
         """The receipt for each path that is to be written. Refuses paths that are taken."""
-        paths = [path for path, _ in wanted if path]
-        if len(set(paths)) < len(paths):
-            raise ValueError(f"every output needs a path of its own, not {paths}")
-        receipts = {
-            path: {"input": self.input_path, "content": content} for path, content in wanted if path
-        }
+        receipts = {path: {"input": self.input_path, "content": text} for path, text in contents}
+        if len(receipts) < len(contents):
+            raise ValueError("every output needs a path of its own")
         missing = {path: paper for path, paper in receipts.items() if not self._kept(path, paper)}
         for path in missing:
             SharedPath(self.spark, path).refuse_existing()
@@ -176,11 +174,6 @@ class CsvRun:
         found = SharedPath(self.spark, path) / _RECEIPT
         return self.resume and found.exists() and found.read_json() == receipt
 
-    def _publish(self, path: str, receipt: dict, write: Callable[[str], None]) -> None:
-        with SharedPath(self.spark, path).publishing() as draft:
-            write(str(draft))
-            (draft / _RECEIPT).write_json(receipt)
-
 
 def _hourly_digest(exits: DataFrame, speeders: DataFrame, speeds: DataFrame) -> DataFrame:
     return (

@@ -10,6 +10,7 @@ from milepost.operators.tallies import Tally
 from milepost.road import HOUR, REPORT_FIELDS, REQUIRED_FIELDS
 from milepost.sources.append_table import AppendTable
 from milepost.sources.days import storage_day
+from milepost.sources.files import SharedPath
 from milepost.sources.lines import read_lines
 from milepost.sources.scratch import scratch_path
 from milepost.sources.tables import bigints, table_path, write_table
@@ -100,6 +101,7 @@ def run_ingest(
     spark: SparkSession, input_path: str, store_path: str, *, strict: bool = False
 ) -> ReportStore:
     """Load the files under ``input_path`` that the store at ``store_path`` does not hold yet."""
+    SharedPath(spark, store_path).dedicate(job="run_ingest")
     store = ReportStore(spark, store_path)
     store.load_new_files(read_lines(spark, input_path), strict=strict)
     return store

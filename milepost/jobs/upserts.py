@@ -18,6 +18,7 @@ from milepost.operators.tallies import REPORT_COUNT, TIMED_SPEED, WHOLE_MEAN_SPE
 from milepost.parameters import require_integers
 from milepost.road import CENTRE_SEGMENT, HOUR, PERIOD, PLACE
 from milepost.sources.days import storage_day
+from milepost.sources.files import SharedPath
 from milepost.sources.scratch import scratch_path
 from milepost.sources.stored_table import StoredTable
 from milepost.sources.tables import REPORT_SCHEMA, no_rows, read_reports, write_table
@@ -31,7 +32,8 @@ class CurrentTable(ABC):
     tally: ClassVar[Tally]
     columns: ClassVar[tuple[str, ...]]
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, **parameters: int) -> None:
+        SharedPath(spark, path).dedicate(table=type(self).__name__, **parameters)
         self._spark = spark
         nothing = self._changes(no_rows(spark, REPORT_SCHEMA)).drop("batch_no")
         self.stored = StoredTable(spark, path, self._merge(nothing).schema, self._part())
@@ -107,7 +109,7 @@ class SegmentSpeedTable(CurrentTable):
     def __init__(self, spark: SparkSession, path: str, segment: int) -> None:
         require_integers(segment=segment)
         self._segment = segment
-        super().__init__(spark, path)
+        super().__init__(spark, path, segment=segment)
 
     def _changes(self, reports: DataFrame) -> DataFrame:
         period = floor_to("time_s", PERIOD).alias("period_start")

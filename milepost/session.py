@@ -8,6 +8,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A task writes to a few days at a time, and need not sort its rows by day first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
     # Recording a Python call site for every Column costs several JVM round trips each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

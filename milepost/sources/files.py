@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from functools import cached_property
 from typing import Any
 
@@ -86,18 +86,23 @@ class SharedPath:
         yield draft
         draft.move_to(self)
 
+    def dedicate(self, **purpose: Any) -> None:
+        """Note in this folder what it is for, or raise ``ValueError`` if it serves something else.
+
+        State that is resumed by another job, or with other parameters, would be silently wrong.
+        """
+        note = self / "_purpose.json"
+        if not note.exists():
+            note.publish_json(purpose)
+        elif (found := note.read_json()) != purpose:
+            raise ValueError(f"{self} was begun with {found} and cannot go on with {purpose}")
+
     def read_json(self) -> Any:
         """The content of a small JSON file."""
-        stream = self._system.open(self._path)
-        try:
+        with closing(self._system.open(self._path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
-    def write_json(self, content: Any) -> None:
-        """Create a small JSON file, which must not exist."""
-        stream = self._system.create(self._path, False)
-        try:
+    def publish_json(self, content: Any) -> None:
+        """Create a small JSON file, which must not exist, whole or not at all."""
+        with self.publishing() as draft, closing(self._system.create(draft._path)) as stream:
             stream.write(json.dumps(content).encode())
-        finally:
-            stream.close()

@@ -91,8 +91,7 @@ class StoredTable:
         if clashes := sorted(kept.keys() & written.keys()):
             raise ValueError(f"rows would overwrite parts that were not to be replaced: {clashes}")
         new = _Version(old.number + 1, kept | written, [*old.batches, batch])
-        with (self._root / f"versions/{new.number:010d}.json").publishing() as draft:
-            draft.write_json(asdict(new))
+        (self._root / f"versions/{new.number:010d}.json").publish_json(asdict(new))
         self._version = new
 
     def upsert(

@@ -30,7 +30,7 @@ class LateReportStream(StreamJob):
     """Appends every report that a job drops as late to a side table, with the watermark it met."""
 
     def __init__(self, stream: DataFrame, folder: str, job: WindowPlan = EXIT_JOB) -> None:
-        super().__init__(stream, folder)
+        super().__init__(stream, folder, kept=job.kept, window_seconds=job.seconds)
         self._job = job
         self._clock = AppendTable(self.spark, f"{folder}/clock", bigints("batch_no", "last_time"))
         self._late = AppendTable(self.spark, f"{folder}/late_reports", bigints(*_LATE_COLUMNS))
@@ -61,7 +61,7 @@ class WindowClosingStream(StreamJob):
     """Records each window of a job once, with its reports and the batch that closed it."""
 
     def __init__(self, stream: DataFrame, folder: str, job: WindowPlan = EXIT_JOB) -> None:
-        super().__init__(stream, folder)
+        super().__init__(stream, folder, kept=job.kept, window_seconds=job.seconds)
         self._job = job
         # Each load holds the windows that it closed, and the open one for the next load.
         self._windows = AppendTable(self.spark, f"{folder}/windows", _WINDOW_SCHEMA)

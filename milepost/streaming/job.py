@@ -1,5 +1,6 @@
 """What all streaming jobs share: one folder for checkpoints and tables, and two ways to run."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -22,21 +23,24 @@ _MOUNTED_DISK_DEFAULTS = {
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
     """One or more streaming queries whose whole memory lies in ``folder``.
 
-    To resume after a stop, build the job again with the same stream, folder and parameters.
+    To resume after a stop, build the job again with the same stream and folder. The folder refuses
+    other ``parameters`` than those it was begun with.
     """
 
     # Session settings that the job's results depend on.
     settings: ClassVar[Mapping[str, str]] = {}
 
-    def __init__(self, stream: DataFrame, folder: str) -> None:
+    def __init__(self, stream: DataFrame, folder: str, **parameters: object) -> None:
         self.spark = stream.sparkSession
         self.stream = stream
         self.folder = folder
+        SharedPath(self.spark, folder).dedicate(job=type(self).__name__, **parameters)
 
     @abstractmethod
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -83,8 +87,9 @@ class StreamJob(ABC):
         checkpoint = SharedPath(self.spark, self.folder) / f"checkpoints/{name}"
         defaults = _DEFAULTS | (_MOUNTED_DISK_DEFAULTS if checkpoint.scheme == "file" else {})
         chosen = {key: self.spark.conf.get(key, None) or value for key, value in defaults.items()}
+        chosen |= {**self.settings, **(settings or {})}
         # A query copies the session's settings when it starts, so they can be put back at once.
-        with _session_settings(self.spark, {**chosen, **self.settings, **(settings or {})}):
+        with _STARTING, _session_settings(self.spark, chosen):
             return writer.option("checkpointLocation", str(checkpoint)).start()
 
 

@@ -32,7 +32,7 @@ class RampMatchStream(StreamJob):
         self, stream: DataFrame, folder: str, within_seconds: int = LONGEST_JOURNEY
     ) -> None:
         require_positive(within_seconds=within_seconds)
-        super().__init__(stream, folder)
+        super().__init__(stream, folder, within_seconds=within_seconds)
         self._within_seconds = within_seconds
         self.table = StoredTable(self.spark, f"{folder}/ramps", _SCHEMA, storage_day("time_s"))
 

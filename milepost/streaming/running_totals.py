@@ -35,7 +35,7 @@ class SlidingSpeedStream(StreamJob):
         self, stream: DataFrame, folder: str, window_seconds: int = 900, step_seconds: int = 300
     ) -> None:
         require_multiple(step_seconds, window_seconds=window_seconds)
-        super().__init__(stream, folder)
+        super().__init__(stream, folder, window_seconds=window_seconds, step_seconds=step_seconds)
         self._window_seconds, self._step_seconds = window_seconds, step_seconds
         self.table = _window_table(self.spark, f"{folder}/speeds", *PLACE, *_SPEEDS.names)
 

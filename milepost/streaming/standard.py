@@ -44,10 +44,17 @@ class StandardStream(StreamJob):
     def __init__(
         self, stream: DataFrame, folder: str, outputs: Sequence[Output], delay_seconds: int = 0
     ) -> None:
-        super().__init__(stream, folder)
         jobs = {plan.windows for plan, _ in outputs}
         if len(jobs) != 1:
             raise ValueError("the outputs must be results of one job with one set of parameters")
+        if delay_seconds < 0:
+            raise ValueError(f"delay_seconds must not be negative, but is {delay_seconds}")
+        for plan, csv_path in outputs:
+            has_run = SharedPath(stream.sparkSession, f"{folder}/{plan.name}").exists()
+            if csv_path and not has_run:
+                SharedPath(stream.sparkSession, csv_path).refuse_existing()
+        results = [plan.description for plan, _ in outputs]
+        super().__init__(stream, folder, results=results, delay_seconds=delay_seconds)
         (self._job,) = jobs
         self._outputs = outputs
         self._is_raw = "line" in stream.columns
@@ -90,10 +97,8 @@ class StandardStream(StreamJob):
 
         The job's queries must not be running.
         """
-        signal = self._end / "signal"
-        if not signal.exists():
-            with signal.publishing() as draft:
-                draft.write_json("end of input")
+        # Every call signals anew: a restarted query emits nothing until something arrives.
+        (self._end / f"signal-{len(self._end.names())}").publish_json("end of input")
         return self.catch_up()
 
     def _window_writer(self) -> DataStreamWriter:

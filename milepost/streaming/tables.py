@@ -26,7 +26,7 @@ class ResultTableStream(StreamJob):
     def __init__(
         self, stream: DataFrame, folder: str, plan: ResultPlan, delay_seconds: int = 0
     ) -> None:
-        super().__init__(stream, folder)
+        super().__init__(stream, folder, result=plan.description, delay_seconds=delay_seconds)
         self._name = plan.name
         self._rows = plan.run(stream, delay_seconds)
 

@@ -29,8 +29,8 @@ class SpellStream(StreamJob):
     A micro-batch rewrites only the parts whose days come within the gap of one of its reports.
     """
 
-    def __init__(self, stream: DataFrame, folder: str, spells: Spells) -> None:
-        super().__init__(stream, folder)
+    def __init__(self, stream: DataFrame, folder: str, spells: Spells, **parameters: int) -> None:
+        super().__init__(stream, folder, gap_seconds=spells.gap_seconds, **parameters)
         self._spells = spells
         schema = spells.pieces(no_rows(self.spark, stream.schema)).schema
         days = F.concat_ws("_", storage_day("start_s"), storage_day("end_s"))
@@ -95,7 +95,8 @@ class StandstillStream(SpellStream):
         standing = all_of("spd = 0", IN_TRAVEL_LANE, present("time_s", *_SPOT))
         reports = stream.where(standing).select(*_SPOT, "time_s")
         measures = {"n_reports": _N_REPORTS, "first_times": first_times}
-        super().__init__(reports, folder, Spells(_SPOT, gap_seconds, measures))
+        spells = Spells(_SPOT, gap_seconds, measures)
+        super().__init__(reports, folder, spells, alert_after=alert_after)
         self._seen = DistinctTable(self.spark, f"{folder}/seen", reports.columns)
 
     def result(self) -> DataFrame:

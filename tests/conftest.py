@@ -20,7 +20,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # No result may depend on the time zone, so tests use one with an odd offset.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = local_session(4, settings)
+    session = local_session(settings=settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -1,5 +1,7 @@
 """Every ready-made query gives the rows of its plain SQL statement, and copes with any input."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from milepost.catalog import ready_made_queries
@@ -11,13 +13,15 @@ EXACT = [name for name, query in QUERIES.items() if has_equivalent_sql(query)]
 ESTIMATED = [name for name in QUERIES if name not in EXACT]
 
 
-@pytest.mark.parametrize("folder", ["awkward_dir", "small_dir", "empty_dir"])
 @pytest.mark.parametrize("name", EXACT)
-def test_query_gives_the_rows_of_its_sql(spark, request, name, folder):
-    data_dir, query = request.getfixturevalue(folder), QUERIES[name]
-    expected = run_sql(data_dir, equivalent_sql(query))
-    assert expected.num_rows or folder != "awkward_dir", "the awkward tables must exercise it"
-    assert_same_rows(query(spark, data_dir), expected)
+def test_query_gives_the_rows_of_its_sql(spark, awkward_dir, small_dir, empty_dir, name):
+    query, folders = QUERIES[name], (awkward_dir, small_dir, empty_dir)
+    with ThreadPoolExecutor() as pool:
+        results = pool.map(lambda folder: query(spark, folder).toArrow(), folders)
+    for folder, result in zip(folders, results):
+        expected = run_sql(folder, equivalent_sql(query))
+        assert expected.num_rows or folder != awkward_dir, "the awkward tables must exercise it"
+        assert_same_rows(result, expected)
 
 
 @pytest.mark.parametrize("name", ESTIMATED)

@@ -54,6 +54,7 @@ def test_a_listed_query_can_be_stored(run, spark, small_dir, tmp_path, capsys):
         ("exits --input @/in --exits-output @/in", "already exists"),
         (f"speeders --input @/in {STRETCH.replace('3600', '0')}", "above zero"),
         ("exits --input @/in --until end", "need a --stream-folder"),
+        ("exits --input @/missing", "does not exist"),
         ("query nonsense --data-dir @", "no query"),
     ],
 )

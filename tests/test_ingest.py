@@ -101,6 +101,12 @@ def test_a_stream_loads_each_line_once_across_restarts(spark, tmp_path):
     assert rows_of(job.store.reports().select("line_no", "time_s")) == [(1, 9), (3, 3)]
 
 
+def test_a_store_is_fed_by_runs_or_by_a_stream_but_not_both(spark, tmp_path):
+    run_ingest(spark, write_lines(tmp_path / "in" / "a.csv", [line(1)]), str(tmp_path / "store"))
+    with pytest.raises(ValueError, match="was begun with"):
+        IngestStream(line_stream(spark, str(tmp_path / "in")), str(tmp_path / "store"))
+
+
 def test_merging_again_inserts_nothing(spark, tmp_path):
     merged = MergedReports(spark, str(tmp_path))
     feed = frame(spark, [report(1), report(1), report(2, spd=None)])

@@ -139,6 +139,31 @@ def test_an_interrupted_replay_gives_the_same_result(spark, awkward_dir, tmp_pat
     assert_same_rows(resume().finish().result(), expected)
 
 
+def test_a_stop_just_before_the_last_windows_are_emitted_is_made_good(spark, tmp_path):
+    job = TextJob(spark, tmp_path, fastest_vehicle_plan(golden.SEGMENT))
+    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
+    try:
+        job.deliver(golden.LINES).finish()
+    finally:
+        spark.conf.unset("spark.sql.streaming.noDataMicroBatches.enabled")
+    assert job.csv() == []
+    job.build().finish()
+    assert job.csv() == golden.FASTEST
+
+
+def test_a_folder_cannot_be_resumed_with_other_parameters(spark, awkward_dir, tmp_path):
+    reports = live_feed(spark, awkward_dir)
+    StandardStream(reports, str(tmp_path), [(vehicle_speed_plan(1), None)])
+    with pytest.raises(ValueError, match="was begun with"):
+        StandardStream(reports, str(tmp_path), [(vehicle_speed_plan(2), None)])
+
+
+def test_a_new_job_refuses_an_existing_output(spark, tmp_path):
+    write_lines(tmp_path / "exit_counts" / "load=1" / "old.csv", ["1,2,4,3"])
+    with pytest.raises(FileExistsError):
+        TextJob(spark, tmp_path, exit_count_plan()).build()
+
+
 def test_outputs_must_belong_to_one_job(spark, tmp_path):
     with pytest.raises(ValueError, match="one job"):
         TextJob(spark, tmp_path, vehicle_speed_plan(1), fastest_vehicle_plan(2)).build()
