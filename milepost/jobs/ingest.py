@@ -11,7 +11,7 @@ from milepost.road import HOUR, REPORT_FIELDS, REQUIRED_FIELDS
 from milepost.sources.append_table import AppendTable
 from milepost.sources.days import storage_day
 from milepost.sources.files import SharedPath
-from milepost.sources.lines import read_lines
+from milepost.sources.lines import read_lines, steady_splits
 from milepost.sources.scratch import scratch_path
 from milepost.sources.tables import bigints, table_path, write_table
 
@@ -103,13 +103,15 @@ def run_ingest(
     """Load the files under ``input_path`` that the store at ``store_path`` does not hold yet."""
     SharedPath(spark, store_path).dedicate(job="run_ingest")
     store = ReportStore(spark, store_path)
-    store.load_new_files(read_lines(spark, input_path), strict=strict)
+    with steady_splits(spark):
+        store.load_new_files(read_lines(spark, input_path), strict=strict)
     return store
 
 
 def run_rejection_report(spark: SparkSession, input_path: str, quarantine_path: str) -> DataFrame:
     """Write and return a table of the lines that cannot be loaded, each with its first fault."""
-    return write_table(explain_rejections(read_lines(spark, input_path)), quarantine_path)
+    with steady_splits(spark):
+        return write_table(explain_rejections(read_lines(spark, input_path)), quarantine_path)
 
 
 def ingest_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Joins that hold up when one side is large and crowded on a few keys."""
 
 from collections.abc import Sequence
+from typing import Literal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,19 +16,23 @@ _BLOCKS = 32
 
 
 def join_settings(
-    rows: DataFrame, settings: DataFrame, on: Sequence[str], broadcast_rows: int = BROADCAST_ROWS
+    rows: DataFrame,
+    settings: DataFrame,
+    on: Sequence[str],
+    how: Literal["inner", "left"] = "inner",
+    broadcast_rows: int = BROADCAST_ROWS,
 ) -> DataFrame:
-    """Inner-join a large table or a stream to a table of narrow rows that is usually small.
+    """Join a large table or a stream to a table of narrow rows that is usually small.
 
     The settings are counted first. Up to ``broadcast_rows`` they are broadcast, and the large
     side is not shuffled. Beyond that both sides are, with each key salted over many tasks.
     """
     if settings.count() <= broadcast_rows:
-        return rows.join(F.broadcast(settings), list(on))
+        return rows.join(F.broadcast(settings), list(on), how)
     # The partition id separates exact copies. A retried task gives its rows the same salts.
     salted = rows.selectExpr("*", f"pmod(hash(spark_partition_id(), *), {_SALTS}) AS salt")
     copies = settings.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
-    return salted.join(copies.hint("merge"), [*on, "salt"]).drop("salt")
+    return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
 def with_group_measures(

@@ -69,9 +69,9 @@ def _join_records(earlier: Column, later: Column) -> Column:
     return F.struct(*named(n=earlier["n"] + later["n"], records=records))
 
 
-# The rows whose avg_speed is strictly above that of all rows before them.
+# The rows whose avg_speed is strictly above that of all rows before them, and the sum of n.
 SPEED_RECORDS = Fold(
-    start=lambda row: F.struct(*named(n="1L", records=F.array(row))),
+    start=lambda row: F.struct(*named(n=row["n"], records=F.array(row))),
     join=_join_records,
     finish=lambda state: {
         "n_groups": state["n"],
@@ -84,11 +84,19 @@ SPEED_RECORDS = Fold(
 def trace_records(reports: DataFrame, segment: int, period_seconds: int = PERIOD) -> DataFrame:
     """The succession of record hourly averages in a segment, within each period.
 
-    Averages are taken in the order of their first reports, then of ids. A tie sets no record.
+    Averages are taken in the order of their first reports, then of ids. A tie sets no record, so
+    only the earliest of equal averages goes into the fold, standing for all of them.
     """
     passing = reports.where(all_of(in_segment(segment), present("time_s", "vid", "spd")))
-    order = Ordering((), "first_time", ("vid", "avg_speed"), slice_width=60)
-    return fold_windows(_hourly_averages(passing, "vid"), SPEED_RECORDS, order, period_seconds)
+    contenders = aggregate_windows(
+        _hourly_averages(passing, "vid"),
+        period_seconds,
+        ["avg_speed"],
+        named(earliest="min(struct(first_time, vid))", n="count(*)"),
+        time="first_time",
+    ).select("earliest.*", "avg_speed", "n")
+    order = Ordering((), "first_time", ("vid", "avg_speed", "n"))
+    return fold_windows(contenders, SPEED_RECORDS, order, period_seconds)
 
 
 def max_speed_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:

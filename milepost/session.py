@@ -1,6 +1,7 @@
 """Spark sessions for the command line, tests and notebooks. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,3 +27,19 @@ def local_session(cores: int = 8, settings: Mapping[str, str] | None = None) ->
     merged = {**_SETTINGS, **local, **(settings or {})}
     builder = SparkSession.builder.master(f"local[{cores}]").appName("milepost")
     return builder.config(map=merged).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings for the length of a block, and then put back what was there."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -5,9 +5,15 @@ a large upload may come in parts: the files in a folder ``upload=NAME.parts``, t
 of their names, are read as the single file ``NAME``.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from contextlib import AbstractContextManager
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from milepost.functions.expressions import named
+from milepost.operators.joins import join_settings
+from milepost.session import session_settings
+from milepost.sources.scratch import materialize
 from milepost.sources.tables import LINE_SCHEMA
 
 
@@ -20,8 +26,8 @@ def read_lines(spark: SparkSession, path: str, *, numbered: bool = True) -> Data
     """``file_name``, ``line_no`` and ``line`` of everything under ``path``.
 
     A path ending in ``.parquet`` is an archive; any other is a text file, a folder of them or a
-    glob. Numbering text lines takes a second pass over them. With ``numbered=False`` that pass
-    is saved and their ``line_no`` is null.
+    glob. Numbering text lines takes a second pass over them, so on a cluster read and use them
+    within ``steady_splits``. With ``numbered=False`` that pass is saved and ``line_no`` is null.
     """
     if is_archive(path):
         return spark.read.schema(LINE_SCHEMA).parquet(path).drop("batch_no")
@@ -41,26 +47,32 @@ def with_origin(text: DataFrame) -> DataFrame:
 def number_lines(lines: DataFrame) -> DataFrame:
     """Name the file of each row of ``with_origin``, and number its lines from 1.
 
-    A task reads a split in order, so row ids count its lines. Only one row per split is sorted to
-    find how many lines come before it, which leaves a huge file spread over many tasks. The
-    rows must come straight from the scan, not yet filtered or shuffled.
+    A task reads a split in order, so row ids count its lines. A first pass leaves one row per
+    split, which tells the second how many lines come before it; a huge file thus stays spread
+    over many tasks. The rows must come straight from the scan, not yet filtered or shuffled.
     """
     placed = lines.selectExpr("*", "monotonically_increasing_id() AS row_id")
-    splits = (
+    in_file = Window.partitionBy("file_name").orderBy("path", "split_start")
+    splits = materialize(
         placed.groupBy("path", "split_start")
         .agg(*named(first_id="min(row_id)", n_lines="count(*)"))
         .selectExpr("*", f"{_file_name('path')} AS file_name")
-        .selectExpr(
-            "*",
-            "sum(n_lines) OVER (PARTITION BY file_name ORDER BY path, split_start) - n_lines"
-            " AS n_before",
-        )
+        .withColumn("n_before", F.sum("n_lines").over(in_file) - F.col("n_lines"))
     )
-    return placed.join(splits, ["path", "split_start"]).selectExpr(
-        "file_name", "n_before + row_id - first_id + 1 AS line_no", "line"
+    line_no = """IF(row_id - first_id BETWEEN 0 AND n_lines - 1, n_before + row_id - first_id + 1,
+                    raise_error('two passes split the input differently; use steady_splits'))"""
+    return join_settings(placed, splits, ["path", "split_start"], "left").select(
+        "file_name", *named(line_no=line_no), "line"
     )
 
 
+def steady_splits(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which Spark splits files alike in every pass, even as executors come and go."""
+    setting = "spark.sql.files.minPartitionNum"
+    partitions = spark.conf.get(setting, None) or str(spark.sparkContext.defaultParallelism)
+    return session_settings(spark, {setting: partitions})
+
+
 def restore_files(archive: DataFrame, path: str) -> None:
     """Write an archive out as text again, into ``batch_no=N/upload=NAME.parts`` folders."""
     order = ["batch_no", "upload", "line_no"]

@@ -6,9 +6,10 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import ClassVar, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from milepost.session import session_settings
 from milepost.sources.files import SharedPath
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -89,7 +90,7 @@ class StreamJob(ABC):
         chosen = {key: self.spark.conf.get(key, None) or value for key, value in defaults.items()}
         chosen |= {**self.settings, **(settings or {})}
         # A query copies the session's settings when it starts, so they can be put back at once.
-        with _STARTING, _session_settings(self.spark, chosen):
+        with _STARTING, session_settings(self.spark, chosen):
             return writer.option("checkpointLocation", str(checkpoint)).start()
 
 
@@ -100,18 +101,3 @@ def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
         yield query
     finally:
         query.stop()
-
-
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -6,6 +6,7 @@ from pyspark.errors import SparkRuntimeException
 from milepost.jobs.ingest import ReportStore, run_ingest
 from milepost.jobs.merge import MergedReports
 from milepost.road import DAY
+from milepost.session import session_settings
 from milepost.sources.lines import read_lines, restore_files
 from milepost.sources.tables import read_table
 from milepost.streaming.feeds import line_stream
@@ -13,6 +14,7 @@ from milepost.streaming.ingest import IngestStream
 from tests.support import assert_same_rows, forget_last_commits, frame, report, rows_of, write_lines
 
 FILE = "substring_index(file_name, '/', -1)"
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "4096"}
 
 
 def line(time_s, pos="5"):
@@ -22,13 +24,16 @@ def line(time_s, pos="5"):
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     for name in ("one.csv", "two and 100%+.csv"):
         write_lines(tmp_path / name, [f"{name}:{number}" for number in range(1, 2_001)])
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    try:
+    with session_settings(spark, SMALL_SPLITS):
         lines = read_lines(spark, str(tmp_path))
         verdicts = lines.selectExpr(f"line = concat({FILE}, ':', line_no)")
         assert rows_of(verdicts) == [(True,)] * 4_000
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_lines_are_never_numbered_by_the_wrong_splits(spark, tmp_path):
+    lines = read_lines(spark, write_lines(tmp_path / "a.csv", map(line, range(2_000))))
+    with session_settings(spark, SMALL_SPLITS), pytest.raises(SparkRuntimeException, match="split"):
+        lines.collect()
 
 
 def test_an_archive_survives_a_round_trip_through_text(spark, small_dir, tmp_path):

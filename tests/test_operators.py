@@ -124,7 +124,7 @@ def test_settings_join_alike_whether_broadcast_or_salted(spark, broadcast_rows):
         frame(spark, rows, SCHEMA),
         frame(spark, lookup, "key BIGINT, setting BIGINT"),
         ["key"],
-        broadcast_rows,
+        broadcast_rows=broadcast_rows,
     )
     expected = [(*row, value) for row in rows for key, value in lookup if key and key == row[0]]
     assert rows_of(joined) == sorted(expected)

@@ -10,6 +10,7 @@ from milepost.plans.standard import (
     speeder_list_plan,
     vehicle_speed_plan,
 )
+from milepost.session import session_settings
 from milepost.sources.tables import read_reports
 from milepost.sql_text import equivalent_sql
 from milepost.streaming.feeds import line_stream, live_feed, report_stream
@@ -141,11 +142,8 @@ def test_an_interrupted_replay_gives_the_same_result(spark, awkward_dir, tmp_pat
 
 def test_a_stop_just_before_the_last_windows_are_emitted_is_made_good(spark, tmp_path):
     job = TextJob(spark, tmp_path, fastest_vehicle_plan(golden.SEGMENT))
-    spark.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", "false")
-    try:
+    with session_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
         job.deliver(golden.LINES).finish()
-    finally:
-        spark.conf.unset("spark.sql.streaming.noDataMicroBatches.enabled")
     assert job.csv() == []
     job.build().finish()
     assert job.csv() == golden.FASTEST
