@@ -1,5 +1,7 @@
 """Helpers that let an expression be given either as a Column or as Spark SQL text."""
 
+from collections.abc import Iterable, Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,3 +19,16 @@ def named(**expressions: Expression) -> list[Column]:
         F.expr(f"{value} AS `{name}`") if isinstance(value, str) else value.alias(name)
         for name, value in expressions.items()
     ]
+
+
+def records(rows: Iterable[Mapping[str, Expression]]) -> Column:
+    """An array with a struct for each mapping, which ``inline`` turns into rows.
+
+    Inside one aggregate this gives a fixed set of result rows, even where nothing was counted.
+    """
+    return F.array(*(F.struct(*named(**row)) for row in rows))
+
+
+def wide(number: str) -> str:
+    """SQL: a 64-bit number as a decimal, so that its sums and products are exact and fit."""
+    return f"CAST({number} AS DECIMAL(20, 0))"

@@ -8,7 +8,7 @@ from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.expressions import named
+from milepost.functions.expressions import named, records, wide
 from milepost.functions.predicates import in_traffic, present
 from milepost.functions.times import floor_to
 from milepost.functions.vehicles import declared_class
@@ -35,7 +35,7 @@ _HABITS = Tally(
 )
 _STYLE_TRAITS = {
     "avg_speed": "speed_sum / n",
-    "sd_speed": "sqrt(1BD * n * square_sum - 1BD * speed_sum * speed_sum) / n",
+    "sd_speed": f"sqrt({wide('n')} * square_sum - {wide('speed_sum')} * speed_sum) / n",
     "lane1_share": "n_lane1 / n",
     "lane3_share": "n_lane3 / n",
 }
@@ -84,7 +84,7 @@ def group_styles(profiles: DataFrame, styles: int = 4, seed: int = 1) -> DataFra
     moments = (f"array(avg({trait}), stddev_pop({trait}))" for trait in _STYLE_TRAITS)
     n_vehicles, *scales = profiles.selectExpr("count(*)", *moments).first()
     standardised = [
-        f"({trait} - {repeatable(mean)}D) / {repeatable(deviation)}D"
+        (F.col(trait) - repeatable(mean)) / repeatable(deviation)
         for trait, (mean, deviation) in zip(_STYLE_TRAITS, scales)
         if n_vehicles and deviation > 1e-12
     ]
@@ -99,14 +99,16 @@ def group_styles(profiles: DataFrame, styles: int = 4, seed: int = 1) -> DataFra
     return profiles.withColumn("style", style)
 
 
-def _nearest(point: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
-    """The number of the centre nearest to a point that is given as SQL expressions."""
-    distances = (
-        " + ".join(f"pow({axis} - {repeatable(at)}D, 2)" for axis, at in zip(point, centre))
-        for centre in centres
+def _nearest(point: Sequence[Column], centres: Sequence[Sequence[float]]) -> Column:
+    """The number of the centre that is nearest to the point."""
+    choices = records(
+        {
+            "distance": sum((axis - repeatable(at)) ** 2 for axis, at in zip(point, centre)),
+            "number": F.lit(number).cast("bigint"),
+        }
+        for number, centre in enumerate(centres)
     )
-    choices = (f"({distance} AS distance, {no}L AS no)" for no, distance in enumerate(distances))
-    return F.expr(f"array_min(array({', '.join(choices)})).no")
+    return F.array_min(choices)["number"]
 
 
 def score_speeders(reports: DataFrame, check: SpeedCheck, cutoff_s: int) -> DataFrame:

@@ -8,17 +8,17 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.expressions import named
+from milepost.functions.expressions import Expression, as_column, named
 from milepost.road import DAY
 
 # The ready-made queries learn from the feed's first three days.
 STANDARD_CUTOFF = 3 * DAY
 
 
-def as_vector(features: Sequence[str]) -> Column:
-    """The SQL expressions, which must not be null, as MLlib's ``features`` column."""
-    values = ", ".join(f"double({feature})" for feature in features)
-    return array_to_vector(F.expr(f"array({values})")).alias("features")
+def as_vector(features: Sequence[Expression]) -> Column:
+    """The expressions, which must not be null, as MLlib's ``features`` column."""
+    values = F.array(*(as_column(feature).cast("double") for feature in features))
+    return array_to_vector(values).alias("features")
 
 
 def repeatable(value: float) -> float:

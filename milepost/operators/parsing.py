@@ -2,8 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from milepost.functions.expressions import named, records
 from milepost.functions.fields import field_fault, is_integer, is_unpadded
 from milepost.functions.predicates import present
 from milepost.road import REPORT_FIELDS, REQUIRED_FIELDS
@@ -18,22 +20,20 @@ def parse_lines(
     null. Other fields are not inspected. If a field in ``insist_on`` is unreadable the run fails
     and names the ``file_name`` and line, even if a later filter would have dropped that line.
     """
-    kept = lines.columns
-    values = [
-        f"IF(unpadded OR {is_integer(_text(name))}, try_cast({_text(name)} AS BIGINT), NULL)"
-        f" AS {name}"
+    values = {
+        name: f"IF(unpadded OR {is_integer(_text(name))}, try_cast({_text(name)} AS BIGINT), NULL)"
         for name in fields
-    ]
-    record = f"array(struct({', '.join(fields)}))"
+    }
+    record = F.array(F.struct(*fields))
     if insist_on:
-        complaint = "concat('unreadable report line in ', file_name, ': ', line)"
-        record = f"IF({present(*insist_on)}, {record}, raise_error({complaint}))"
+        complaint = F.format_string("unreadable report line in %s: %s", "file_name", "line")
+        record = F.when(F.expr(present(*insist_on)), record).otherwise(F.raise_error(complaint))
     # Filters are not pushed through a generator. Without the inline, each condition on a field
     # would be rewritten to split and match the line again.
     return (
-        lines.selectExpr(*kept, _split(fields), f"{is_unpadded('line')} AS unpadded")
-        .selectExpr(*kept, *values)
-        .selectExpr(*kept, f"inline({record})")
+        lines.select("*", *named(texts=_split(fields), unpadded=is_unpadded("line")))
+        .select("*", *named(**values))
+        .select(*lines.columns, F.inline(record))
     )
 
 
@@ -42,29 +42,27 @@ def explain_rejections(lines: DataFrame, fields: Sequence[str] = REQUIRED_FIELDS
 
     ``field_name`` and ``reason`` describe the leftmost fault, and ``n_faults`` counts them all.
     """
-    kept = lines.columns
-    verdicts = ", ".join(
-        f"struct('{name.removesuffix('_s')}' AS field_name, {field_fault(_text(name))} AS reason)"
-        for name in REPORT_FIELDS
-        if name in fields
+    verdicts = records(
+        {"field_name": F.lit(name.removesuffix("_s")), "reason": field_fault(_text(name))}
+        for name in sorted(fields, key=REPORT_FIELDS.index)
+    )
+    summary = named(
+        field_name="faults[0].field_name",
+        reason="faults[0].reason",
+        n_faults="bigint(size(faults))",
     )
     return (
         parse_lines(lines, fields)
         .where(f"NOT ({present(*fields)})")
-        .selectExpr(*kept, _split(fields))
-        .selectExpr(*kept, f"filter(array({verdicts}), v -> v.reason IS NOT NULL) AS faults")
-        .selectExpr(
-            *kept,
-            "faults[0].field_name AS field_name",
-            "faults[0].reason AS reason",
-            "CAST(size(faults) AS BIGINT) AS n_faults",
-        )
+        .withColumn("texts", _split(fields))
+        .withColumn("faults", F.filter(verdicts, lambda verdict: verdict["reason"].isNotNull()))
+        .select(*lines.columns, *summary)
     )
 
 
-def _split(fields: Sequence[str]) -> str:
-    """SQL: the line cut at its commas, but no further than the last of these fields."""
-    return f"split(line, ',', {max(map(REPORT_FIELDS.index, fields)) + 2}) AS texts"
+def _split(fields: Sequence[str]) -> Column:
+    """The line cut at its commas, but no further than the last of these fields."""
+    return F.split("line", ",", max(map(REPORT_FIELDS.index, fields)) + 2)
 
 
 def _text(name: str) -> str:

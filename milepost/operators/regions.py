@@ -8,9 +8,10 @@ the passes grow with the logarithm of the grid's size and no task sees a whole r
 from collections.abc import Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from milepost.functions.expressions import wide
 from milepost.parameters import require_positive
 from milepost.sources.scratch import materialize
 
@@ -41,20 +42,19 @@ def label_regions(cells: DataFrame, keys: Sequence[str], tile: int = 256) -> Dat
     return labelled.select(*cells.columns, *_ROOT)
 
 
-def _tile_of(coordinate: str, tile: int) -> str:
-    """SQL: the division truncates, so that a large enough tile holds both sides of zero."""
-    return f"CAST({coordinate} AS DECIMAL(20, 0)) div {tile}"
+def _tile_of(axis: str, tile: int, shift: int = 0) -> Column:
+    """The division truncates, so that a large enough tile holds both sides of zero."""
+    return F.expr(f"({wide(axis)} + {shift}) div {tile}")
 
 
-def _on_border(tile: int) -> str:
-    return " OR ".join(
-        f"{_tile_of(f'{axis} - 1BD', tile)} != {_tile_of(f'{axis} + 1BD', tile)}" for axis in "xy"
-    )
+def _on_border(tile: int) -> Column:
+    across_x, across_y = (_tile_of(axis, tile, -1) != _tile_of(axis, tile, 1) for axis in "xy")
+    return across_x | across_y
 
 
 def _search_tiles(cells: DataFrame, keys: Sequence[str], tile: int) -> DataFrame:
     schema = ", ".join(f"{name} {kind}" for name, kind in cells.dtypes)
-    tiles = cells.groupBy(*keys, *(F.expr(_tile_of(axis, tile)) for axis in "xy"))
+    tiles = cells.groupBy(*keys, _tile_of("x", tile), _tile_of("y", tile))
     return tiles.applyInArrow(_find_new_roots, f"{schema}, new_x BIGINT, new_y BIGINT")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.expressions import named
+from milepost.functions.expressions import named, wide
 from milepost.functions.predicates import (
     ON_RAMP,
     PLAUSIBLE_DIRECTION,
@@ -75,7 +75,7 @@ def find_unusual_hours(reports: DataFrame) -> DataFrame:
             }
         )
         # Multiplied out in decimals, so that exactly half is not mistaken for less.
-        .where("2BD * speed_sum * n_usual < 1BD * usual_sum * n_reports")
+        .where(f"{wide('2 * speed_sum')} * n_usual < {wide('usual_sum')} * n_reports")
         .selectExpr(
             "window_start",
             *PLACE,

@@ -1,151 +1,53 @@
-"""The health of the live feed: impossible values, delays, silences and ids that flood it."""
+"""The health of the live feed: impossible values, flooding ids, bad clocks and lost reports."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from milepost.functions.expressions import named
-from milepost.functions.predicates import any_of, present
-from milepost.functions.times import floor_to
-from milepost.operators.folds import Fold, fold_windows
-from milepost.operators.ordered import Ordering, neighbour_pairs, with_earlier
-from milepost.operators.windows import aggregate_windows
-from milepost.plans.standard import STANDARD_JOBS, WindowPlan
-from milepost.road import (
-    DAY,
-    EXIT_LANE,
-    HOUR,
-    REPORT_INTERVAL,
-    ROAD_FEET,
-    SEGMENTS,
-    TOP_SPEED,
-    WESTBOUND,
+from milepost.functions.expressions import named, records
+from milepost.functions.predicates import (
+    IN_TRAVEL_LANE,
+    ON_RAMP,
+    PLAUSIBLE_DIRECTION,
+    PLAUSIBLE_POSITION,
+    PLAUSIBLE_SEGMENT,
+    PLAUSIBLE_SPEED,
+    any_of,
+    present,
 )
+from milepost.functions.times import floor_to
+from milepost.operators.ordered import Ordering, neighbour_pairs
+from milepost.road import DAY, REPORT_INTERVAL
 from milepost.sources.tables import read_reports
 
-# The greatest believable value of each field, where there is one. The least is always 0.
-_GREATEST_VALUES = {
-    "time_s": None,
-    "vid": None,
-    "spd": TOP_SPEED,
-    "xway": None,
-    "lane": EXIT_LANE,
-    "dir": WESTBOUND,
-    "seg": SEGMENTS - 1,
-    "pos": ROAD_FEET - 1,
+# What each field of a sound report holds.
+_BELIEVABLE = {
+    "time_s": "time_s >= 0",
+    "vid": "vid >= 0",
+    "spd": PLAUSIBLE_SPEED,
+    "xway": "xway >= 0",
+    "lane": any_of(IN_TRAVEL_LANE, ON_RAMP),
+    "dir": PLAUSIBLE_DIRECTION,
+    "seg": PLAUSIBLE_SEGMENT,
+    "pos": PLAUSIBLE_POSITION,
 }
-# Waiting times worth comparing, in seconds: from none to twelve hours.
-ALLOWANCES = (0, 60, 600, 3_600, 14_400, 43_200)
 _SKETCH_GROUPS = 256
 
 
 def profile_fields(reports: DataFrame) -> DataFrame:
     """For each batch and field, how many values are missing or impossible, and their extremes."""
-    profiles = []
-    for name, greatest in _GREATEST_VALUES.items():
-        impossible = f"{name} < 0" if greatest is None else f"{name} NOT BETWEEN 0 AND {greatest}"
-        profiles.append(
-            f"""struct('{name}' AS field_name, count(*) AS n_reports,
-                       count(*) - count({name}) AS n_null, count_if({impossible}) AS n_out_of_range,
-                       min({name}) AS min_value, max({name}) AS max_value)"""
-        )
-    return (
-        reports.groupBy("batch_no")
-        .agg(*named(profiles=f"array({', '.join(profiles)})"))
-        .selectExpr("batch_no", "inline(profiles)")
-    )
-
-
-def count_lost_reports(
-    reports: DataFrame,
-    allowances: Sequence[int] = ALLOWANCES,
-    jobs: Sequence[WindowPlan] = STANDARD_JOBS,
-) -> DataFrame:
-    """How many reports each job would lose if its windows waited each of the allowances.
-
-    A report is lost if one that the same job kept in an earlier second of ``received_s`` lay at
-    least the allowance past the end of its window. Every job and allowance gets a row.
-    """
-    windows = ", ".join(
-        f"struct({index} AS job, IF({job.condition}, {job.seconds}L, NULL) AS seconds)"
-        for index, job in enumerate(jobs)
-    )
-    arrivals = (
-        reports.where(present("time_s"))
-        .where(any_of(*(job.condition for job in jobs)))
-        .selectExpr("received_s", "time_s", f"inline(array({windows}))")
-        .where(present("seconds"))
-        .selectExpr("*", "try_add(time_s, seconds - pmod(time_s, seconds)) AS window_end")
-        .groupBy("job", "received_s", "window_end")
-        .agg(*named(n="count(*)", last_time="max(time_s)"))
-    )
-    order = Ordering(("job",), "received_s", slice_width=3_600)
-    outcomes = ", ".join(
-        f"""struct('{job.name}' AS job, {allowance:d}L AS allowance_s,
-                   coalesce(sum(IF(job = {index}, n, 0)), 0) AS n_reports,
-                   coalesce(sum(IF(job = {index} AND overdue >= {allowance:d}, n, 0)), 0)
-                       AS n_lost)"""
-        for index, job in enumerate(jobs)
-        for allowance in allowances
-    )
-    return (
-        with_earlier(arrivals, order, clock=("max", "last_time"))
-        .selectExpr("job", "n", "CAST(clock AS DECIMAL(20, 0)) - window_end AS overdue")
-        .agg(*named(outcomes=f"array({outcomes})"))
-        .selectExpr("inline(outcomes)")
-    )
-
-
-def find_silences(reports: DataFrame, longer_than: int = 1_800) -> DataFrame:
-    """The spans of more than ``longer_than`` seconds between two reports of an expressway.
-
-    No such span fits inside a window of that length, so only each window's ends are compared.
-    """
-    ends = named(next_time="min(time_s)", latest="max(time_s)")
-    heard = aggregate_windows(reports.where(present("time_s", "xway")), longer_than, ["xway"], ends)
-    last_time = F.lag("latest").over(Window.partitionBy("xway").orderBy("next_time"))
-    return (
-        heard.select("xway", last_time.alias("last_time"), "next_time")
-        .where(f"next_time > try_add(last_time, {longer_than})")
-        .selectExpr("*", "try_subtract(next_time, last_time) AS gap_s")
-    )
-
-
-def _join_pauses(earlier: Column, later: Column) -> Column:
-    pause = F.greatest(earlier["pause"], later["first"] - earlier["last"], later["pause"])
-    return F.struct(*named(first=earlier["first"], last=later["last"], pause=pause))
-
-
-# The longest time from one row to the next.
-LONGEST_PAUSE = Fold(
-    start=lambda row: F.struct(*named(first=row["time_s"], last=row["time_s"], pause="0L")),
-    join=_join_pauses,
-    finish=lambda state: {"longest_pause_s": state["pause"]},
-)
-
-
-def measure_collector_pauses(reports: DataFrame, seconds: int = HOUR) -> DataFrame:
-    """The longest wait between two arrivals in each window, which tells of a stalled collector."""
-    arrivals = reports.selectExpr("received_s AS time_s").distinct()
-    return fold_windows(arrivals, LONGEST_PAUSE, Ordering((), "time_s"), seconds)
-
-
-def estimate_delays(reports: DataFrame, accuracy: int = 2_000) -> DataFrame:
-    """Quantiles of the delivery delay per batch and expressway, and its exact maximum.
-
-    Each quantile is a delay that occurred, off by at most ``1 / accuracy`` in rank.
-    """
-    quantiles = F.percentile_approx("delay", [0.5, 0.9, 0.99], accuracy)
-    return (
-        reports.where(present("time_s", "xway"))
-        .selectExpr("batch_no", "xway", "try_subtract(received_s, time_s) AS delay")
-        .groupBy("batch_no", "xway")
-        .agg(
-            *named(n_reports="count(*)", max_delay_s="max(delay)"),
-            *named(p50=quantiles[0], p90=quantiles[1], p99=quantiles[2]),
-        )
+    profiles = records(
+        {
+            "field_name": F.lit(name),
+            "n_reports": "count(*)",
+            "n_null": f"count(*) - count({name})",
+            "n_out_of_range": f"count_if(NOT ({believable}))",
+            "min_value": f"min({name})",
+            "max_value": f"max({name})",
+        }
+        for name, believable in _BELIEVABLE.items()
     )
+    batches = reports.groupBy("batch_no").agg(profiles.alias("profiles"))
+    return batches.select("batch_no", F.inline("profiles"))
 
 
 def find_heavy_reporters(reports: DataFrame, share: float = 0.002) -> DataFrame:
@@ -215,26 +117,6 @@ def report_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_fields(read_reports(spark, data_dir))
 
 
-def lateness_allowance_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the three standard jobs would lose by waiting from no time to twelve hours."""
-    return count_lost_reports(read_reports(spark, data_dir))
-
-
-def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each expressway was silent for over half an hour."""
-    return find_silences(read_reports(spark, data_dir))
-
-
-def hourly_collector_pauses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The longest time in each hour for which the live feed brought nothing at all."""
-    return measure_collector_pauses(read_reports(spark, data_dir))
-
-
-def approx_feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and tail of delivery delays in the live feed."""
-    return estimate_delays(read_reports(spark, data_dir))
-
-
 def approx_heavy_reporters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids behind one report in five hundred or more, such as factory defaults and clones."""
     return find_heavy_reporters(read_reports(spark, data_dir))

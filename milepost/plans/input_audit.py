@@ -1,21 +1,18 @@
-"""Checks on uploaded files: would the jobs accept them, are they in order, are they repeats?"""
+"""Checks on uploaded files: would the jobs accept them, and are their lines in order?"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from milepost.functions.expressions import named
-from milepost.operators.joins import join_settings, with_group_measures
+from milepost.functions.expressions import named, records
 from milepost.operators.ordered import Ordering, with_earlier
 from milepost.operators.parsing import parse_lines
 from milepost.plans.standard import STANDARD_JOBS, WindowPlan
 from milepost.road import REQUIRED_FIELDS
-from milepost.sources.scratch import materialize
 from milepost.sources.tables import read_table
 
-_FILE_ORDER = Ordering(("file_name",), "line_no", slice_width=4_096)
-# Fifteen hexadecimal digits are the most that always fit a 64-bit integer.
-_WORD_DIGITS = 15
+FILE_ORDER = Ordering(("file_name",), "line_no", slice_width=4_096)
 
 
 def check_files(lines: DataFrame, jobs: Sequence[WindowPlan] = STANDARD_JOBS) -> DataFrame:
@@ -23,20 +20,21 @@ def check_files(lines: DataFrame, jobs: Sequence[WindowPlan] = STANDARD_JOBS) ->
 
     A line is bad for a job if a field that the job needs is unreadable, whatever its filter keeps.
     """
-    measures = {"n_lines": "count(*)"}
-    verdicts = []
-    for index, job in enumerate(jobs):
-        measures[f"n_bad_{index}"] = f"count_if(NOT ({job.readable}))"
-        measures[f"first_bad_{index}"] = f"min(IF({job.readable}, NULL, line_no))"
-        verdicts.append(
-            f"""struct('{job.name}' AS job, n_lines, n_bad_{index} AS n_bad,
-                       first_bad_{index} AS first_bad_line_no, n_bad_{index} = 0 AS passes)"""
-        )
+    verdicts = records(
+        {
+            "job": F.lit(job.name),
+            "n_lines": "count(*)",
+            "n_bad": f"count_if(NOT ({job.readable}))",
+            "first_bad_line_no": f"min(IF({job.readable}, NULL, line_no))",
+        }
+        for job in jobs
+    )
     return (
         parse_lines(lines, REQUIRED_FIELDS)
         .groupBy("file_name")
-        .agg(*named(**measures))
-        .selectExpr("file_name", f"inline(array({', '.join(verdicts)}))")
+        .agg(verdicts.alias("verdicts"))
+        .select("file_name", F.inline("verdicts"))
+        .withColumn("passes", F.col("n_bad") == 0)
     )
 
 
@@ -48,7 +46,7 @@ def measure_disorder(lines: DataFrame) -> DataFrame:
     """
     timed = parse_lines(lines, ["time_s"]).select("file_name", "line_no", "time_s")
     return (
-        with_earlier(timed, _FILE_ORDER, latest=("max", "time_s"))
+        with_earlier(timed, FILE_ORDER, latest=("max", "time_s"))
         .groupBy("file_name")
         .agg(
             *named(
@@ -60,81 +58,6 @@ def measure_disorder(lines: DataFrame) -> DataFrame:
     )
 
 
-def find_redeliveries(archive: DataFrame) -> DataFrame:
-    """The files whose lines equal, in text and order, those of a file that was delivered before.
-
-    Of equal files the ``original_file`` is the one from the earliest batch, then with the least
-    name. One cheap pass that ignores order rules out nearly all files; only the lines of the
-    rest are shuffled, numbered and hashed with SHA-256.
-    """
-    lines = join_settings(archive, materialize(_files_with_a_lookalike(archive)), ["file_name"])
-    words = [
-        f"sum(CAST(conv(substr(hash, {1 + word * _WORD_DIGITS}, {_WORD_DIGITS}), 16, 10)"
-        " AS DECIMAL(28, 0)))"
-        for word in range(4)
-    ]
-    contents = (
-        with_earlier(lines, _FILE_ORDER, n_above=("sum", "1L"))
-        .selectExpr("file_name", "batch_no", "sha2(concat(n_above, ':', line), 256) AS hash")
-        .groupBy("file_name")
-        .agg(*named(n_lines="count(*)", batch="min(batch_no)", digest=f"array({', '.join(words)})"))
-    )
-    earliest = ("min", "struct(batch, file_name)")
-    return (
-        with_group_measures(materialize(contents), ["digest"], "file_name", original=earliest)
-        .selectExpr("file_name", "original.file_name AS original_file", "n_lines")
-        .where("file_name != original_file")
-    )
-
-
-def _files_with_a_lookalike(archive: DataFrame) -> DataFrame:
-    prints = archive.groupBy("file_name").agg(
-        *named(fingerprint="xxhash64(count(*), bit_xor(xxhash64(line)))")
-    )
-    counted = with_group_measures(prints, ["fingerprint"], "file_name", n_alike=("sum", "1L"))
-    return counted.where("n_alike > 1").select("file_name")
-
-
-def find_broken_off_files(lines: DataFrame) -> DataFrame:
-    """The files whose lines are the beginning of a longer file, as an interrupted upload leaves.
-
-    ``longer_file`` is the longest such file, then the one with the least name. Only files that
-    open with the same line are examined. Each of their beginnings gets a 128-bit digest, so files
-    are matched by an equi-join and never compared in pairs.
-    """
-    openings = lines.groupBy("file_name").agg(
-        *named(opening="min_by(xxhash64(line), line_no)", n_lines="count(*)")
-    )
-    related = with_group_measures(
-        openings, ["opening"], "file_name", shortest=("min", "n_lines"), longest=("max", "n_lines")
-    )
-    suspects = materialize(related.where("shortest < longest").select("file_name", "n_lines"))
-    beginnings = materialize(_beginnings(join_settings(lines, suspects, ["file_name"])))
-    continued = (
-        beginnings.where("NOT is_whole")
-        .groupBy("digest")
-        .agg(*named(longer_file="min(struct(-n_lines, file_name)).file_name"))
-    )
-    return (
-        beginnings.where("is_whole")
-        .join(continued, "digest")
-        .select("file_name", "longer_file", "n_lines")
-    )
-
-
-def _beginnings(lines: DataFrame) -> DataFrame:
-    """For each line, a digest of its file up to and including it."""
-    numbered = with_earlier(lines, _FILE_ORDER, n_above=("sum", "1L"))
-    hashes = (f"1BD * xxhash64('{half}', n_above, line) AS {half}" for half in "ab")
-    hashed = materialize(numbered.selectExpr("file_name", "line_no", "n_lines", "n_above", *hashes))
-    return with_earlier(hashed, _FILE_ORDER, sum_a=("sum", "a"), sum_b=("sum", "b")).selectExpr(
-        "file_name",
-        "n_lines",
-        "n_above + 1 = n_lines AS is_whole",
-        "array(sum_a + a, sum_b + b) AS digest",
-    )
-
-
 def strict_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which archived uploads each of the three standard jobs would accept in strict mode."""
     return check_files(read_table(spark, data_dir, "report_lines"))
@@ -143,13 +66,3 @@ def strict_input_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def arrival_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each archived upload departs from ascending time."""
     return measure_disorder(read_table(spark, data_dir, "report_lines"))
-
-
-def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived uploads that repeat another and would inflate every count."""
-    return find_redeliveries(read_table(spark, data_dir, "report_lines"))
-
-
-def broken_off_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived uploads that repeat only the beginning of another."""
-    return find_broken_off_files(read_table(spark, data_dir, "report_lines"))

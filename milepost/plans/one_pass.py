@@ -33,10 +33,10 @@ class OnePass:
         parsed = parse_lines(lines, fields, insist_on=fields if strict else ())
         uses = {index: job.kept for index, job in enumerate(jobs)}
         uses[_REJECTED] = f"NOT ({present(*fields)})"
-        choices = ", ".join(f"IF({condition}, {use}, NULL)" for use, condition in uses.items())
+        choices = F.array(*(F.when(F.expr(condition), use) for use, condition in uses.items()))
         self._groups = materialize(
             parsed.where(any_of(*uses.values()))
-            .selectExpr("*", f"explode(array({choices})) AS use")
+            .withColumn("use", F.explode(choices))
             .where(present("use"))
             .groupBy(*self._group_columns())
             .agg(*Tally.union(job.tally for job in jobs).aggregates())

@@ -77,12 +77,12 @@ def balance_ramps(reports: DataFrame, seconds: int = HOUR) -> DataFrame:
         reports.where(all_of(ON_RAMP, present("time_s", "vid", "xway"))),
         seconds,
         ["xway", "vid"],
-        named(entered=f"bool_or({ON_ENTRY_RAMP})", left=f"bool_or({ON_EXIT_RAMP})"),
+        named(entered=f"bool_or({ON_ENTRY_RAMP})", exited=f"bool_or({ON_EXIT_RAMP})"),
     )
     so_far = Window.partitionBy("xway").orderBy("window_start")
     return (
         visits.groupBy("window_start", "xway")
-        .agg(*named(n_entering=F.count_if("entered"), n_leaving=F.count_if("left")))
+        .agg(*named(n_entering="count_if(entered)", n_leaving="count_if(exited)"))
         .selectExpr("*", "n_entering - n_leaving AS net_flow")
         .withColumn("running_balance", F.sum("net_flow").over(so_far))
     )

@@ -134,12 +134,17 @@ def fill_gaps(reports: DataFrame, steps: int = 5) -> DataFrame:
 
 
 def _spread(step: int) -> Column:
-    places = ("cells, seg - 1", "cells, seg + 1", "before, seg", "after, seg")
-    speeds = [f"get({place}).avg_speed" for place in places]
-    total = " + ".join(f"coalesce({speed}, 0)" for speed in speeds)
-    count = " + ".join(f"int({speed} IS NOT NULL)" for speed in speeds)
-    filled = f"struct(({total}) / nullif({count}, 0) AS avg_speed, {step}L AS filled_round)"
-    return F.expr(f"transform(cells, (cell, seg) -> IF(cell.avg_speed IS NULL, {filled}, cell))")
+    """The row's cells after one step, given the cells of the hours ``before`` and ``after``."""
+
+    def fill(cell: Column, seg: Column) -> Column:
+        around = (("cells", seg - 1), ("cells", seg + 1), ("before", seg), ("after", seg))
+        speeds = [F.get(hour, index)["avg_speed"] for hour, index in around]
+        total = sum(F.coalesce(speed, F.lit(0.0)) for speed in speeds)
+        count = sum(speed.isNotNull().cast("int") for speed in speeds)
+        filled = named(avg_speed=F.try_divide(total, count), filled_round=f"bigint({step})")
+        return F.when(cell["avg_speed"].isNull(), F.struct(*filled)).otherwise(cell)
+
+    return F.transform("cells", fill)
 
 
 def segment_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from milepost.functions.expressions import named
+from milepost.functions.expressions import named, records
 from milepost.functions.predicates import (
     PLAUSIBLE_DIRECTION,
     all_of,
@@ -89,21 +89,24 @@ def sweep_limits(speeds: DataFrame, limits: Sequence[int] = range(40, 101, 5)) -
     A vehicle or a window is listed exactly if its highest speed is, so one aggregation by vehicle,
     by window and by whole speed answers all limits without a distinct count for each.
     """
+    # All speeds of one band, above a whole number and up to the next, exceed the same limits.
     peaks = (
-        speeds.selectExpr("*", "floor(-avg_speed) AS band")
+        speeds.withColumn("band", F.ceil("avg_speed"))
         .groupingSets([["vid"], ["window_start"], ["band"]], "vid", "window_start", "band")
         .agg(*named(avg_speed="max(avg_speed)", n="IF(grouping(band) = 0, count(*), 0)"))
     )
-    outcomes = ", ".join(
-        f"""struct({limit:d}L AS speed_limit,
-                   coalesce(sum(IF({faster_than(limit)}, n, 0)), 0) AS n_speeding,
-                   count(IF({faster_than(limit)}, vid, NULL)) AS n_speeders,
-                   count(IF({faster_than(limit)}, window_start, NULL)) AS n_windows)"""
+    outcomes = records(
+        {
+            "speed_limit": f"bigint({limit:d})",
+            "n_speeding": f"coalesce(sum(IF({faster_than(limit)}, n, 0)), 0)",
+            "n_speeders": f"count(IF({faster_than(limit)}, vid, NULL))",
+            "n_windows": f"count(IF({faster_than(limit)}, window_start, NULL))",
+        }
         for limit in limits
     )
     return (
-        peaks.agg(*named(n_checked="sum(n)", outcomes=f"array({outcomes})"))
-        .selectExpr("n_checked", "inline(outcomes)")
+        peaks.agg(*named(n_checked="sum(n)", outcomes=outcomes))
+        .select("n_checked", F.inline("outcomes"))
         .withColumn("speeding_share", F.try_divide("n_speeding", "n_checked"))
         .drop("n_checked")
     )

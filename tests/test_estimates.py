@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from milepost.jobs.exports import describe_tracks, sample_vehicle_tracks, sample_vehicles
-from milepost.plans import congestion, feed_health, shared_ids, vehicle_sketches
+from milepost.plans import congestion, feed_health, feed_timing, shared_ids, vehicle_sketches
 from milepost.road import HOUR, PERIOD
 from milepost.sources.tables import read_reports, table_path
 from tests.support import assert_same_rows, frame, report, rows_of
@@ -81,7 +81,7 @@ def test_heavy_reporters_are_all_found_and_light_ones_are_not(spark, data_dir):
 
 def test_delay_quantiles_are_close_in_rank(spark, data_dir):
     groups = known(data_dir, "time_s", "xway").groupby(["batch_no", "xway"])
-    rows = rows_of(feed_health.approx_feed_delays(spark, data_dir))
+    rows = rows_of(feed_timing.approx_feed_delays(spark, data_dir))
     assert len(rows) == len(groups)
     for batch_no, xway, n_reports, longest, *quantiles in rows:
         group = groups.get_group((batch_no, xway))
