@@ -125,6 +125,8 @@ class SegmentSpeedTable(CurrentTable):
     def _merge(self, tallies: DataFrame) -> DataFrame:
         averages = self.tally.merge(tallies).selectExpr("*", f"{WHOLE_MEAN_SPEED} AS avg_speed")
         winners = averages.groupBy("period_start").agg(*named(winner=f"min({FASTEST_FIRST})"))
+        # There is one winner per period touched. Adaptive execution measures and broadcasts them,
+        # so a period's averages do not meet in one task.
         return (
             averages.join(winners, "period_start", "left")
             .selectExpr("*", f"winner <=> {FASTEST_FIRST} AS is_fastest")

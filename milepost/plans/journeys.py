@@ -1,6 +1,8 @@
 """Where vehicles go: their trips, their journeys from ramp to ramp and their changes of road."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.expressions import named
@@ -67,14 +69,20 @@ def _trip_pieces(reports: DataFrame, gap_seconds: int) -> DataFrame:
     """The parts of trips that lie in each slice, numbered from 1 within it."""
     order = _TRACK_ORDER
     columns = (*order.keys, order.position, *order.ties)
-    breaks = f"{ON_ENTRY_RAMP} AND previous_s IS NOT NULL OR time_s - previous_s > {gap_seconds}"
-    place = F.expr(order.place)
+    breaks = f"{ON_ENTRY_RAMP} AND step > 1 OR time_s - previous_s > {gap_seconds}"
+    steps = {"step": F.row_number(), "previous_s": F.lag("time_s")}
+    so_far = order.within_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def end(pick: Callable[[str, str], Column]) -> Column:
+        # Picked field by field, because the minimum of a struct would need another sort.
+        return F.struct(*(pick(name, "step").alias(name) for name in (order.position, *order.ties)))
+
     return (
         order.cut(reports.where(present(*columns)).select(*columns).distinct())
-        .withColumn("previous_s", F.lag("time_s").over(order.within_slice))
-        .withColumn("piece", 1 + F.count_if(F.expr(breaks)).over(order.within_slice))
+        .withColumns({name: step.over(order.within_slice) for name, step in steps.items()})
+        .withColumn("piece", 1 + F.count_if(F.expr(breaks)).over(so_far))
         .groupBy("vid", "slice", "piece")
-        .agg(*named(first=F.min(place), last=F.max(place), n_reports="count(*)"))
+        .agg(*named(first=end(F.min_by), last=end(F.max_by), n_reports="count(*)"))
     )
 
 

@@ -116,6 +116,8 @@ def fill_gaps(reports: DataFrame, steps: int = 5) -> DataFrame:
         cell_speeds(reports.where(PLAUSIBLE_SEGMENT), HOUR)
         .groupBy("window_start", "xway", "dir")
         .agg(*named(observed=observed))
+        # The steps need this shuffle anyway. Here it keeps the map from being rebuilt per cell.
+        .repartition("xway", "dir")
         .selectExpr("*", f"transform(sequence(0L, {SEGMENTS - 1}L), seg -> observed[seg]) AS cells")
         .drop("observed")
     )
