@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.concurrency import side_by_side
-from milepost.functions.expressions import named
 from milepost.functions.predicates import present
+from milepost.operators.joins import unseen
 from milepost.operators.parsing import parse_lines
 from milepost.road import REPORT_FIELDS, REQUIRED_FIELDS
 from milepost.sources.append_table import AppendTable
@@ -43,19 +43,14 @@ class MergedReports:
         load = self.reports.next_load()
         side_by_side(
             archive.sparkSession,
-            lambda: self._insert(load, parsed.where(_READABLE)),
+            lambda: self._insert(load, parsed.where(_READABLE).drop("raw")),
             lambda: self._set_aside(parsed.where(present("raw")).select("raw.*")),
         )
         return self.reports.read(load).drop("received_s", "day")
 
     def _insert(self, load: int, reports: DataFrame) -> None:
-        key = list(REQUIRED_FIELDS)
-        days = days_within_reach(reports)
-        offered = reports.groupBy(*key).agg(*named(pos="min(pos)", batch_no="min(batch_no)"))
-        stored = self.reports.read().where(F.col("day").isin(days)).where(_READABLE)
-        # Collapsing stored copies first keeps a flood of them out of any one task of the join,
-        # which then needs no shuffle of its own.
-        new = offered.join(stored.select(*key).distinct(), key, "left_anti")
+        stored = self.reports.read().where(F.col("day").isin(days_within_reach(reports)))
+        new = unseen(reports, stored, REQUIRED_FIELDS)
         self._store(load, new.withColumn("received_s", F.lit(None).cast("bigint")))
 
     def _store(self, load: int, reports: DataFrame) -> None:

@@ -14,8 +14,8 @@ def find_heads(links: DataFrame) -> DataFrame:
     known = materialize(
         links.selectExpr("node", "coalesce(parent, node) AS head", "parent IS NULL AS settled")
     )
-    while not (searching := known.where("NOT settled")).isEmpty():
+    while not known.where("NOT settled").isEmpty():
         ancestors = known.withColumnRenamed("node", "ancestor")
-        advanced = searching.selectExpr("node", "head AS ancestor").join(ancestors, "ancestor")
-        known = materialize(known.where("settled").unionByName(advanced.drop("ancestor")))
+        advanced = known.selectExpr("node", "head AS ancestor").join(ancestors, "ancestor")
+        known = materialize(advanced.drop("ancestor"))
     return known.drop("settled")

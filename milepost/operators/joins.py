@@ -50,6 +50,23 @@ def with_group_measures(
     return salted.join(shares.withColumns(overall), [*keys, "salt"]).drop("salt")
 
 
+def unseen(rows: DataFrame, seen: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row for each key that ``seen`` lacks, with the least value of every other column.
+
+    Null keys are equal. As one aggregation, unlike an anti-join, this collapses the copies on
+    both sides before the shuffle and needs no sort.
+    """
+    others = [F.min(name).alias(name) for name in rows.columns if name not in keys]
+    marks = seen.select(*keys, F.lit(True).alias("is_seen"))
+    return (
+        rows.unionByName(marks, allowMissingColumns=True)
+        .groupBy(*keys)
+        .agg(F.max("is_seen").alias("is_seen"), *others)
+        .where("is_seen IS NULL")
+        .drop("is_seen")
+    )
+
+
 def grid(rows: DataFrame, columns: DataFrame) -> DataFrame:
     """The cells of a report that has a line for every label of one list with every one of another.
 

@@ -1,15 +1,15 @@
 """How fast each segment is: percentiles, a fault-proof mean and a map with its gaps filled."""
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.expressions import named
 from milepost.functions.predicates import PLAUSIBLE_SEGMENT, in_traffic, present
+from milepost.operators.trimming import mark_outliers
 from milepost.operators.windows import aggregate_windows
 from milepost.parameters import require_positive
 from milepost.road import HOUR, PLACE, REPORT_INTERVAL, SEGMENTS
-from milepost.sources.tables import bigints, read_reports
+from milepost.sources.tables import read_reports
 
 
 def cell_speeds(reports: DataFrame, seconds: int) -> DataFrame:
@@ -77,29 +77,24 @@ def measure_delays(reports: DataFrame, free_flow_percent: int = 85) -> DataFrame
 def trim_outliers(reports: DataFrame) -> DataFrame:
     """Each place's speeds after outliers beyond three deviations are removed until none is left.
 
-    ``n_rounds`` counts the removals. They work on the place's histogram, which has a row per
-    distinct speed however many reports there are, in whole numbers so that ties are exact.
+    ``n_rounds`` counts the removals. A speed at exactly three deviations stays.
     """
-    counts = bigints(*PLACE, "n_reports", "n_kept", "n_rounds")
-    schema = f"{counts}, avg_speed DOUBLE, {bigints('min_speed', 'max_speed')}"
     histogram = _speed_histogram(reports.where(present("spd", *PLACE)))
-    return histogram.groupBy(*PLACE).applyInArrow(_trim, schema)
-
-
-def _trim(histogram: pa.Table) -> pa.Table:
-    kept = dict(zip(histogram["spd"].to_pylist(), histogram["n"].to_pylist()))
-    result = {name: histogram[name][0].as_py() for name in PLACE}
-    result |= {"n_reports": sum(kept.values()), "n_rounds": 0}
-    while True:
-        n, total, squares = (sum(c * spd**power for spd, c in kept.items()) for power in range(3))
-        reach = 9 * (n * squares - total**2)
-        inliers = {spd: count for spd, count in kept.items() if (n * spd - total) ** 2 <= reach}
-        if len(inliers) == len(kept):
-            break
-        kept = inliers
-        result["n_rounds"] += 1
-    result |= {"n_kept": n, "avg_speed": total / n, "min_speed": min(kept), "max_speed": max(kept)}
-    return pa.Table.from_pylist([result])
+    return (
+        mark_outliers(histogram.withColumnRenamed("spd", "value"), PLACE)
+        .selectExpr("*", "IF(removed_in IS NULL, value, NULL) AS speed")
+        .groupBy(*PLACE)
+        .agg(
+            *named(
+                n_reports="sum(n)",
+                n_kept="sum(IF(speed IS NULL, 0, n))",
+                n_rounds="coalesce(max(removed_in), 0)",
+                avg_speed="sum(n * double(speed)) / sum(IF(speed IS NULL, 0, n))",
+                min_speed="min(speed)",
+                max_speed="max(speed)",
+            )
+        )
+    )
 
 
 def fill_gaps(reports: DataFrame, steps: int = 5) -> DataFrame:

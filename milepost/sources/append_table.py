@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from milepost.operators.joins import unseen
 from milepost.sources.days import days_within_reach, storage_day
 from milepost.sources.files import SharedPath
-from milepost.sources.scratch import cached
 from milepost.sources.tables import bigints
 
 
@@ -68,18 +68,13 @@ class DistinctTable:
     def add(self, load: int, rows: DataFrame) -> DataFrame:
         """Store and return the rows not seen before, nulls being equal; the same on a retry."""
         loads = self._table.loads()
-        if not loads:
-            self._store(load, rows.select(self._columns).distinct())
-        elif load not in loads:
-            with cached(rows.select(self._columns).distinct()) as offered:
-                seen = self._table.read().where(F.col("day").isin(days_within_reach(offered)))
-                same = [offered[name].eqNullSafe(seen[name]) for name in self._columns]
-                self._store(load, offered.join(seen, same, "left_anti"))
+        if load not in loads:
+            days = days_within_reach(rows) if loads else set()
+            seen = self._table.read().where(F.col("day").isin(days))
+            fresh = unseen(rows.select(self._columns), seen, self._columns)
+            self._table.append(load, fresh.withColumn("day", storage_day("time_s")), ["day"])
         return self._table.read(load).drop("day")
 
     def read(self) -> DataFrame:
         """All rows so far."""
         return self._table.read().drop("day")
-
-    def _store(self, load: int, rows: DataFrame) -> None:
-        self._table.append(load, rows.withColumn("day", storage_day("time_s")), ["day"])

@@ -9,7 +9,7 @@ from typing import ClassVar, Self
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from milepost.session import session_settings
+from milepost.session import is_local, session_settings
 from milepost.sources.files import SharedPath
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -24,6 +24,7 @@ _MOUNTED_DISK_DEFAULTS = {
         f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
     ),
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = threading.Lock()
 
 
@@ -88,6 +89,10 @@ class StreamJob(ABC):
         checkpoint = SharedPath(self.spark, self.folder) / f"checkpoints/{name}"
         defaults = _DEFAULTS | (_MOUNTED_DISK_DEFAULTS if checkpoint.scheme == "file" else {})
         chosen = {key: self.spark.conf.get(key, None) or value for key, value in defaults.items()}
+        if is_local(self.spark):
+            # Each state partition costs a task and a commit in every micro-batch, even when empty.
+            cores = self.spark.sparkContext.defaultParallelism
+            chosen[_PARTITIONS] = str(min(int(self.spark.conf.get(_PARTITIONS)), cores))
         chosen |= {**self.settings, **(settings or {})}
         # A query copies the session's settings when it starts, so they can be put back at once.
         with _STARTING, session_settings(self.spark, chosen):

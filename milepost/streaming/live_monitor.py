@@ -118,7 +118,7 @@ class ExitMonitor(StreamJob):
 
         A query with timers never runs out of work, so Spark would not end it by itself.
         """
-        (running,) = self.start()
+        (running,) = self.start(interval="1 second")
         with stopping(running) as query:
             batch_id = _wait_for_idle_batch(query, after=-1)
             while not self.result().where("NOT is_final").isEmpty():

@@ -2,7 +2,9 @@
 
 import random
 from collections import defaultdict
+from fractions import Fraction
 from itertools import pairwise, product
+from statistics import mean, pvariance
 
 import pytest
 from hypothesis import given, settings
@@ -11,11 +13,12 @@ from pyspark.sql import functions as F
 
 from milepost.operators.chains import find_heads
 from milepost.operators.folds import Fold, fold_windows
-from milepost.operators.joins import grid, join_settings, with_group_measures
+from milepost.operators.joins import grid, join_settings, unseen, with_group_measures
 from milepost.operators.ordered import Ordering, neighbour_pairs, with_earlier
 from milepost.operators.parsing import parse_lines
 from milepost.operators.regions import label_regions
 from milepost.operators.spells import Spells
+from milepost.operators.trimming import mark_outliers
 from tests.support import frame, rows_of
 
 SCHEMA = "key BIGINT, time_s BIGINT, value BIGINT"
@@ -109,6 +112,26 @@ def test_regions_match_a_flood_fill(spark, tile):
     assert rows_of(label_regions(cells, ["key"], tile)) == sorted(expected)
 
 
+@pytest.mark.parametrize("task_rows", [0, 3, 100])
+def test_outliers_fall_alike_in_one_task_or_in_passes(spark, task_rows):
+    histograms = {
+        0: {60: 40, 61: 30, 90: 1, 255: 2, 10**12: 1, 2**63 - 1: 2, -(2**63): 1},
+        # The lone value lies at exactly three deviations, which floating point cannot tell.
+        1: {2**62: 9, 2**62 + 1: 1},
+        2: {-(2**62): 10, -(2**62) - 1: 1},
+        3: {5: 1},
+    }
+    expected = []
+    for key, counts in histograms.items():
+        kept, removed_in = [Fraction(value) for value, n in counts.items() for _ in range(n)], {}
+        while outliers := {v for v in kept if (v - mean(kept)) ** 2 > 9 * pvariance(kept)}:
+            removed_in |= dict.fromkeys(outliers, max(removed_in.values(), default=0) + 1)
+            kept = [value for value in kept if value not in outliers]
+        expected += [(key, value, n, removed_in.get(value)) for value, n in counts.items()]
+    histogram = frame(spark, expected, "key BIGINT, value BIGINT, n BIGINT")
+    assert rows_of(mark_outliers(histogram, ["key"], task_rows)) == sorted(expected)
+
+
 def test_every_node_finds_the_head_of_its_chain(spark):
     heads = {0, 1, 3, 40}
     links = [(node, None if node in heads else node - 1) for node in range(45)]
@@ -139,6 +162,12 @@ def test_every_row_gets_the_measures_of_its_whole_group(spark, rows):
     assert rows_of(measured) == sorted((*row, totals[row[0]]) for row in rows)
 
 
+def test_only_unseen_keys_remain_and_nulls_are_equal(spark):
+    rows = frame(spark, [(1, 1, 5), (1, None, 6), (2, None, 8), (2, None, 7), (2, 2, None)], SCHEMA)
+    seen = frame(spark, [(1, 1, 0), (1, 1, 0), (1, None, 0), (3, 3, 0)], SCHEMA)
+    assert rows_of(unseen(rows, seen, ["key", "time_s"])) == [(2, 2, None), (2, None, 7)]
+
+
 def test_a_grid_holds_each_cell_once(spark):
     cells = grid(spark.range(70).toDF("hour"), spark.range(3).toDF("xway"))
     assert rows_of(cells) == list(product(range(70), range(3)))
