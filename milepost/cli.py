@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 
 from milepost.catalog import ready_made_queries
 from milepost.jobs.csv_reports import CsvRun
@@ -60,7 +61,7 @@ def _run_job(options: argparse.Namespace) -> None:
     outputs = options.outputs(options)
     _check_mode(options)
     if options.stream_folder:
-        lines = line_stream(cluster_session(), options.input)
+        lines = _arriving_lines(options)
         job = StandardStream(lines, options.stream_folder, outputs, options.delay_seconds)
         _run_stream(job, options)
     else:
@@ -86,14 +87,20 @@ def _run_ingest(options: argparse.Namespace) -> None:
 
 
 def _run_stream_ingest(options: argparse.Namespace) -> None:
-    _run_stream(IngestStream(line_stream(cluster_session(), options.input), options.store), options)
+    _run_stream(IngestStream(_arriving_lines(options), options.store), options)
+
+
+def _arriving_lines(options: argparse.Namespace) -> DataFrame:
+    limit = {"maxFilesPerTrigger": options.files_per_batch} if options.files_per_batch else {}
+    return line_stream(cluster_session(), options.input, **limit)
 
 
 def _check_mode(options: argparse.Namespace) -> None:
     if options.stream_folder and (options.strict or options.quarantine):
         raise ValueError("a stream always sets rejected lines aside in its --stream-folder")
-    if not options.stream_folder and (options.until or options.delay_seconds):
-        raise ValueError("--until and --delay-seconds need a --stream-folder")
+    for_streams = options.until or options.delay_seconds or options.files_per_batch
+    if for_streams and not options.stream_folder:
+        raise ValueError("--until, --delay-seconds and --files-per-batch need a --stream-folder")
 
 
 def _run_stream(job: StreamJob, options: argparse.Namespace) -> None:
@@ -189,6 +196,7 @@ def _window_stream_options(parser: argparse.ArgumentParser) -> None:
 
 def _stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--interval", default="10 seconds", help="how often to look for new files")
+    parser.add_argument("--files-per-batch", type=int, help="take a backlog in steps, oldest first")
     parser.add_argument(
         "--until",
         choices=("caught-up", "end"),

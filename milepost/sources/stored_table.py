@@ -99,23 +99,24 @@ class StoredTable:
         batch: int,
         changes: DataFrame,
         merge: Callable[[DataFrame], DataFrame],
-        parts: Collection[str] | None = None,
+        touched: Collection[str] | Callable[[DataFrame], Collection[str]] | None = None,
     ) -> None:
         """Replace the parts that ``changes`` touch by ``merge`` of their rows and the changes.
 
-        ``merge`` sees the columns of ``changes``; it may add derived ones. A caller who knows the
-        touched ``parts`` saves the job that finds them.
+        ``merge`` sees the columns of ``changes``; it may add derived ones. A change touches its
+        own part, unless the caller names the ``touched`` parts or a function that finds them.
         """
         if batch in self.batches:
             return
+        touched = self.parts_of if touched is None else touched
         if not self.parts:
             self.replace(batch, (), merge(changes))
-        elif parts is None:
+        elif callable(touched):
             with cached(changes):
-                self.upsert(batch, changes, merge, self.parts_of(changes))
+                self.upsert(batch, changes, merge, touched(changes))
         else:
-            stored = self.read(parts).selectExpr(*changes.columns)
-            self.replace(batch, parts, merge(changes.union(stored)))
+            stored = self.read(touched).selectExpr(*changes.columns)
+            self.replace(batch, touched, merge(changes.union(stored)))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced parts and abandoned writes, for a retention job to remove.

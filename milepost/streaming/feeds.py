@@ -1,31 +1,26 @@
 """Streams of the files that arrive in a folder.
 
-Move a finished file, or a whole folder of them, into place: Spark takes what it sees. Pass
-``max_bytes_per_trigger`` to work off a backlog in steps, but only for jobs that let every report
-count however late, since it may split a delivery.
+Move a finished file, or a whole folder of them, into place: Spark takes what it sees. Further
+``options`` go to its file source. ``maxBytesPerTrigger`` works a backlog off in steps. Where each
+delivery is one file, ``maxFilesPerTrigger=1`` makes lateness independent of stops and timing.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader
 
 from milepost.sources.files import SharedPath
 from milepost.sources.lines import is_archive, with_origin
 from milepost.sources.tables import LINE_SCHEMA, REPORT_SCHEMA, table_path
 
 
-def report_stream(
-    spark: SparkSession, path: str, max_bytes_per_trigger: int | None = None
-) -> DataFrame:
+def report_stream(spark: SparkSession, path: str, **options: int | str) -> DataFrame:
     """The typed reports in the Parquet files under ``path``."""
-    reader = _reader(spark, max_bytes_per_trigger).schema(REPORT_SCHEMA)
-    return reader.parquet(_watchable(spark, path))
+    reader = spark.readStream.options(recursiveFileLookup=True, **options)
+    return reader.schema(REPORT_SCHEMA).parquet(_watchable(spark, path))
 
 
-def line_stream(
-    spark: SparkSession, path: str, max_bytes_per_trigger: int | None = None
-) -> DataFrame:
+def line_stream(spark: SparkSession, path: str, **options: int | str) -> DataFrame:
     """The raw lines under ``path``: the rows of an archive, or of ``with_origin`` for text."""
-    reader = _reader(spark, max_bytes_per_trigger)
+    reader = spark.readStream.options(recursiveFileLookup=True, **options)
     if is_archive(path):
         return reader.schema(LINE_SCHEMA).parquet(_watchable(spark, path)).drop("batch_no")
     return with_origin(reader.text(_watchable(spark, path)))
@@ -36,13 +31,6 @@ def live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_stream(spark, table_path(data_dir, "position_reports"))
 
 
-def _reader(spark: SparkSession, max_bytes_per_trigger: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    if max_bytes_per_trigger:
-        return reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
-    return reader
-
-
 def _watchable(spark: SparkSession, path: str) -> str:
     """Spark watches folders and patterns only, so a single file becomes a pattern for itself."""
     if not SharedPath(spark, path).is_file():

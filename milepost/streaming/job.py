@@ -62,8 +62,7 @@ class StreamJob(ABC):
     def catch_up(self) -> Self:
         """Process what has arrived so far, and stop."""
         for name, writer in self.writers().items():
-            with stopping(self._start(name, writer.trigger(availableNow=True))) as query:
-                query.awaitTermination()
+            self._drain(name, writer)
         return self
 
     def finish(self) -> Self:
@@ -83,6 +82,10 @@ class StreamJob(ABC):
         path.make_folder()
         return str(path)
 
+    def _drain(self, name: str, writer: DataStreamWriter) -> None:
+        with stopping(self._start(name, writer.trigger(availableNow=True))) as query:
+            query.awaitTermination()
+
     def _start(
         self, name: str, writer: DataStreamWriter, settings: Mapping[str, str] | None = None
     ) -> StreamingQuery:

@@ -6,6 +6,7 @@ and a stored table holds the best match so far.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from milepost.functions.expressions import named
@@ -14,14 +15,16 @@ from milepost.operators.ordered import Ordering, with_earlier
 from milepost.parameters import require_positive
 from milepost.road import LONGEST_JOURNEY
 from milepost.sources.days import days_within_reach, storage_day
-from milepost.sources.scratch import cached, scratch_path
+from milepost.sources.scratch import scratch_path
 from milepost.sources.stored_table import StoredTable
 from milepost.sources.tables import bigints
 from milepost.streaming.feeds import live_feed
 from milepost.streaming.job import StreamJob
 
 _EVENT = ("vid", "time_s", "lane", "xway", "seg")
-_SCHEMA = f"{bigints(*_EVENT)}, next_exit STRUCT<{bigints('time_s', 'xway', 'seg')}>"
+_EXIT_TYPE = f"STRUCT<{bigints('time_s', 'xway', 'seg')}>"
+_SCHEMA = f"{bigints(*_EVENT)}, next_exit {_EXIT_TYPE}"
+# A report's age is its time negated bit by bit, which reverses the order and cannot overflow.
 _LATEST_FIRST = Ordering(("vid",), "age")
 
 
@@ -39,7 +42,7 @@ class RampMatchStream(StreamJob):
     def writers(self) -> dict[str, DataStreamWriter]:
         """The one query, over the reports from ramps."""
         events = self.stream.where(all_of(ON_RAMP, present(*_EVENT))).select(*_EVENT)
-        return {"matches": events.writeStream.foreachBatch(self._match)}
+        return {"matches": events.writeStream.foreachBatch(self._add)}
 
     def result(self) -> DataFrame:
         """One row per entry so far; the exit's columns are null while it has none."""
@@ -58,22 +61,21 @@ class RampMatchStream(StreamJob):
             )
         )
 
-    def _match(self, events: DataFrame, batch: int) -> None:
-        with cached(events):
-            days = days_within_reach(events, seconds=self._within_seconds)
-            parts = [str(day) for day in days]
-            known = (
-                self.table.read(parts)
-                .unionByName(events, allowMissingColumns=True)
-                .groupBy(*_EVENT)
-                .agg(*named(stored_exit="min(next_exit)", age="~time_s"))
-            )
-            exit_report = f"IF({ON_EXIT_RAMP}, struct(time_s, xway, seg), NULL)"
-            in_reach = f"try_subtract(found.time_s, time_s) <= {self._within_seconds}"
-            # A stored match may lie in a day that was not read, so it stays in the running.
-            best = f"least(stored_exit, IF({ON_ENTRY_RAMP} AND {in_reach}, found, NULL))"
-            matched = with_earlier(known, _LATEST_FIRST, found=("min", exit_report))
-            self.table.replace(batch, parts, matched.selectExpr(*_EVENT, f"{best} AS next_exit"))
+    def _add(self, events: DataFrame, batch: int) -> None:
+        unmatched = events.withColumn("next_exit", F.lit(None).cast(_EXIT_TYPE))
+        self.table.upsert(batch, unmatched, self._match, self._touched)
+
+    def _touched(self, events: DataFrame) -> list[str]:
+        return [str(day) for day in days_within_reach(events, seconds=self._within_seconds)]
+
+    def _match(self, events: DataFrame) -> DataFrame:
+        known = events.groupBy(*_EVENT).agg(*named(stored_exit="min(next_exit)", age="~time_s"))
+        exit_report = f"IF({ON_EXIT_RAMP}, struct(time_s, xway, seg), NULL)"
+        in_reach = f"try_subtract(found.time_s, time_s) <= {self._within_seconds}"
+        # A stored match may lie in a day that was not read, so it stays in the running.
+        best = f"least(stored_exit, IF({ON_ENTRY_RAMP} AND {in_reach}, found, NULL))"
+        matched = with_earlier(known, _LATEST_FIRST, found=("min", exit_report))
+        return matched.select(*_EVENT, *named(next_exit=best))
 
 
 def stream_entry_exit_match(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -97,6 +97,8 @@ class StandardStream(StreamJob):
 
         The job's queries must not be running.
         """
+        # The signal must not overtake a backlog that is taken in steps.
+        self._drain("windows", self._window_writer())
         # Every call signals anew: a restarted query emits nothing until something arrives.
         (self._end / f"signal-{len(self._end.names())}").publish_json("end of input")
         return self.catch_up()

@@ -13,7 +13,7 @@ from milepost.operators.spells import Spells
 from milepost.parameters import require_positive
 from milepost.sources.append_table import DistinctTable
 from milepost.sources.days import days_within_reach, storage_day
-from milepost.sources.scratch import cached, scratch_path
+from milepost.sources.scratch import scratch_path
 from milepost.sources.stored_table import StoredTable
 from milepost.sources.tables import no_rows
 from milepost.streaming.feeds import live_feed
@@ -45,10 +45,11 @@ class SpellStream(StreamJob):
         return self.table.read()
 
     def _extend(self, reports: DataFrame, batch: int) -> None:
-        with cached(self._spells.pieces(reports)) as pieces:
-            days = days_within_reach(pieces, "start_s", "end_s", self._spells.gap_seconds)
-            parts = [part for part in self.table.parts if _covers_any(part, days)]
-            self.table.upsert(batch, pieces, self._spells.join, parts)
+        self.table.upsert(batch, self._spells.pieces(reports), self._spells.join, self._touched)
+
+    def _touched(self, pieces: DataFrame) -> list[str]:
+        days = days_within_reach(pieces, "start_s", "end_s", self._spells.gap_seconds)
+        return [part for part in self.table.parts if _covers_any(part, days)]
 
 
 def _covers_any(part: str, days: set[int]) -> bool:
@@ -87,10 +88,9 @@ class StandstillStream(SpellStream):
     ) -> None:
         require_positive(alert_after=alert_after)
         self._alert_after = alert_after
-        earliest = f"slice(sort_array({{}}), 1, {alert_after})"
         first_times = (
-            earliest.format("collect_list(time_s)"),
-            earliest.format("flatten(collect_list(first_times))"),
+            f"slice(sort_array(collect_list(time_s)), 1, {alert_after})",
+            f"slice(sort_array(flatten(collect_list(first_times))), 1, {alert_after})",
         )
         standing = all_of("spd = 0", IN_TRAVEL_LANE, present("time_s", *_SPOT))
         reports = stream.where(standing).select(*_SPOT, "time_s")

@@ -1,5 +1,7 @@
 """The command line."""
 
+import os
+
 import pytest
 
 from milepost.cli import main
@@ -35,6 +37,15 @@ def test_a_job_as_a_stream_to_the_end(run, tmp_path):
     assert csv_lines(tmp_path / "out") == golden.EXITS
 
 
+def test_a_backlog_taken_file_by_file_loses_just_its_late_reports(run, tmp_path):
+    for age, times in enumerate([(10,), (3_700,), (20, 3_800), (7_200, 3_650)]):
+        path = write_lines(tmp_path / "backlog" / f"{age}.csv", [f"{t},1,50,0,4" for t in times])
+        os.utime(path, (age, age))
+    stream = "--stream-folder @/state --files-per-batch 1 --until end"
+    run(f"exits --input @/backlog --exits-output @/out {stream}")
+    assert csv_lines(tmp_path / "out") == ["10,0,4,1", "3650,0,4,3", "7200,0,4,1"]
+
+
 @pytest.mark.parametrize("command", ["ingest", "watch --until caught-up"])
 def test_loading_gives_an_ordinary_parquet_table(run, spark, tmp_path, command):
     run(f"{command} --input @/in --store @/store")

@@ -168,6 +168,13 @@ def test_vehicles_that_drive_alike_share_a_style(spark):
     assert rows_of(styles) == [(vid, 50.0, 10.0, 0.5, 0.0, 0) for vid in (1, 2)]
 
 
+@pytest.mark.parametrize("kinds", [2, 3])
+def test_fewer_kinds_than_styles(spark, kinds):
+    rows = [report(0, vid=vid, spd=10 * (vid % kinds)) for vid in range(6)]
+    styles = behaviour.group_styles(behaviour.profile_vehicles(frame(spark, rows)))
+    assert rows_of(styles.select("vid", "style")) == [(vid, vid % kinds) for vid in range(6)]
+
+
 def test_incidents_score_above_ordinary_traffic(spark, large_dir):
     rows = incidents.detect_incidents(spark, large_dir).toPandas()
     assert rows.score.between(0, 1).all()
