@@ -12,6 +12,7 @@ from milepost.operators.tallies import Measure, Tally
 BROADCAST_ROWS = 500_000
 _SALTS = 64
 _SHARES = 1_024
+_SLOTS = 32
 _BLOCKS = 32
 
 
@@ -35,6 +36,26 @@ def join_settings(
     return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
+def join_ranges(
+    rows: DataFrame, ranges: DataFrame, on: Sequence[str], position: str, step: int
+) -> DataFrame:
+    """Join each row to the settings whose ``low`` to ``high``, inclusive, holds its ``position``.
+
+    Positions are dealt onto a ring of slots, ``step`` to each, and a range is copied to the slots
+    it covers. That makes an equi-join in which a row meets few of its key's ranges, while even an
+    endless range is copied only once around the ring. A reversed range holds nothing.
+    """
+    further_slots = f"least(try_subtract(high div {step}, low div {step}), {_SLOTS - 1})"
+    covered = (
+        ranges.where("low <= high")
+        .selectExpr("*", f"explode(sequence(0, {further_slots})) AS slot")
+        .withColumn("slot", F.expr(f"pmod(low div {step} % {_SLOTS} + slot, {_SLOTS})"))
+    )
+    placed = rows.withColumn("slot", F.expr(f"pmod({position} div {step}, {_SLOTS})"))
+    joined = join_settings(placed, covered, [*on, "slot"])
+    return joined.where(f"{position} BETWEEN low AND high").drop("slot", "low", "high")
+
+
 def with_group_measures(
     rows: DataFrame, keys: Sequence[str], spread_by: str, **measures: Measure
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from milepost.functions.predicates import (
     all_of,
     present,
 )
-from milepost.operators.joins import join_settings
+from milepost.operators.joins import join_ranges
 from milepost.operators.regions import label_regions
 from milepost.parameters import require_positive
 from milepost.plans.speed_map import cell_speeds
@@ -35,13 +35,14 @@ def compare_incidents(
     """
     require_positive(reach_segments=reach_segments, lead_seconds=lead_seconds)
     logged = incidents.where(all_of(present(*PLACE), "end_s > start_s"))
-    surroundings = logged.selectExpr(
-        "*", f"explode(sequence(-{reach_segments}, {reach_segments})) AS step"
-    ).selectExpr("incident_id", "xway", "dir", "try_add(seg, step) AS seg", "start_s", "end_s")
+    surroundings = (
+        logged.selectExpr("*", f"explode(sequence(-{reach_segments}, {reach_segments})) AS away")
+        .withColumn("seg", F.try_add("seg", "away"))
+        .select("*", *named(low=f"try_subtract(start_s, {lead_seconds})", high="end_s - 1"))
+    )
     traffic = reports.where(PLAUSIBLE_SPEED).select(*PLACE, "time_s", "vid", "spd")
     measured = (
-        join_settings(traffic, surroundings, PLACE)
-        .where(f"time_s >= try_subtract(start_s, {lead_seconds}) AND time_s < end_s")
+        join_ranges(traffic, surroundings, PLACE, "time_s", step=HOUR)
         .selectExpr("*", "time_s >= start_s AS during")
         .groupBy("incident_id", "during", F.expr("IF(during, vid, NULL) AS vid"))
         .agg(*named(n="count(*)", speed_sum="sum(spd)"))

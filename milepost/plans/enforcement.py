@@ -7,16 +7,17 @@ from pyspark.sql import functions as F
 
 from milepost.functions.expressions import named
 from milepost.functions.predicates import PLAUSIBLE_POSITION, all_of, heading, present
-from milepost.operators.joins import join_settings
+from milepost.operators.joins import join_ranges
 from milepost.operators.ordered import Ordering, neighbour_pairs
 from milepost.operators.windows import aggregate_windows
 from milepost.parameters import require_integers
-from milepost.road import EASTBOUND, FEET_PER_MILE, HOUR, SEGMENTS
+from milepost.road import EASTBOUND, FEET_PER_MILE, HOUR
 from milepost.sources.scratch import scratch_path
 from milepost.sources.tables import read_reports, read_table, write_table
 
 logger = logging.getLogger(__name__)
 
+_FOREVER = 2**63 - 1
 _ZONE_FAULT = f"""
     CASE WHEN NOT ({present("start_segment", "end_segment", "window_seconds", "speed_limit")})
          THEN 'missing_parameter'
@@ -40,17 +41,14 @@ def check_zones(
     if unusable_path:
         write_table(unusable_zones(zones), unusable_path)
         logger.info("zones that cannot be checked are listed at %s", unusable_path)
-    # One row per zone and segment turns the range condition into an equi-join.
-    covered = zones.where(f"{_ZONE_FAULT} IS NULL").selectExpr(
-        "*", f"explode(sequence({_on_road('start_segment')}, {_on_road('end_segment')})) AS mile"
+    stretches = zones.where(f"{_ZONE_FAULT} IS NULL").withColumnsRenamed(
+        {"start_segment": "low", "end_segment": "high"}
     )
-    eastbound = reports.where(
-        all_of(heading(EASTBOUND), present("time_s", "vid", "spd", "xway", "seg"))
-    ).selectExpr("time_s", "vid", "spd", "xway", "seg", f"{_on_road('seg')} AS mile")
+    needed = ("time_s", "vid", "spd", "xway", "seg")
+    eastbound = reports.where(all_of(heading(EASTBOUND), present(*needed))).select(*needed)
     checked = ("zone_id", "window_start", "vid", "speed_limit")
     return (
-        join_settings(eastbound, covered, ["mile"])
-        .where("seg BETWEEN start_segment AND end_segment")
+        join_ranges(eastbound, stretches, (), "seg", step=4)
         .selectExpr("*", "try_subtract(time_s, pmod(time_s, window_seconds)) AS window_start")
         # The minimum of a struct needs a sort; this first step leaves far fewer rows for it.
         .groupBy(*checked, "xway")
@@ -69,28 +67,21 @@ def check_zones(
     )
 
 
-def _on_road(segment: str) -> str:
-    """SQL: all segments beyond one end of the road share a number, which bounds a zone's rows."""
-    return f"greatest(-1L, least({segment}, {SEGMENTS}L))"
-
-
 def with_posted_limit(reports: DataFrame, limits: DataFrame) -> DataFrame:
     """Add the ``speed_limit`` in force at each report's place and time, and the ``excess`` over it.
 
     A setting holds until the segment's next one; of settings for the same instant the lowest
     counts. Reports that no setting covers are left out. The reports may be a stream.
     """
-    next_change = F.lead("from_s").over(Window.partitionBy("xway", "seg").orderBy("from_s"))
+    in_order = Window.partitionBy("xway", "seg").orderBy("low")
     periods = (
         limits.where(present("from_s", "speed_limit"))
-        .groupBy("xway", "seg", "from_s")
+        .groupBy("xway", "seg", *named(low="from_s"))
         .agg(*named(speed_limit="min(speed_limit)"))
-        .withColumn("until_s", next_change)
+        .withColumn("high", F.coalesce(F.lead("low").over(in_order) - 1, F.lit(_FOREVER)))
     )
-    return (
-        join_settings(reports, periods, ["xway", "seg"])
-        .where("time_s >= from_s AND (until_s IS NULL OR time_s < until_s)")
-        .selectExpr(*reports.columns, "speed_limit", "try_subtract(spd, speed_limit) AS excess")
+    return join_ranges(reports, periods, ["xway", "seg"], "time_s", step=3 * HOUR).selectExpr(
+        *reports.columns, "speed_limit", "try_subtract(spd, speed_limit) AS excess"
     )
 
 

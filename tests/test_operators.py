@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from milepost.operators.chains import find_heads
 from milepost.operators.folds import Fold, fold_windows
-from milepost.operators.joins import grid, join_settings, unseen, with_group_measures
+from milepost.operators.joins import grid, join_ranges, join_settings, unseen, with_group_measures
 from milepost.operators.ordered import Ordering, neighbour_pairs, with_earlier
 from milepost.operators.parsing import parse_lines
 from milepost.operators.regions import label_regions
@@ -162,6 +162,22 @@ def test_every_row_gets_the_measures_of_its_whole_group(spark, rows):
     assert rows_of(measured) == sorted((*row, totals[row[0]]) for row in rows)
 
 
+@pytest.mark.parametrize("step", [1, 7])
+def test_each_row_meets_each_of_its_ranges_once(spark, step):
+    ends = (-(2**63), -300, -7, -1, 0, 6, 7, 31, 32, 224, 2**63 - 1)
+    ranges = [(no, *span) for no, span in enumerate(product(ends, repeat=2))]
+    positions = sorted({*ends, *range(-310, 310, 3)})
+    joined = join_ranges(
+        frame(spark, [(position,) for position in (*positions, None)], "time_s BIGINT"),
+        frame(spark, [*ranges, (-1, None, 5)], "no BIGINT, low BIGINT, high BIGINT"),
+        (),
+        "time_s",
+        step,
+    )
+    expected = [(at, no) for at in positions for no, low, high in ranges if low <= at <= high]
+    assert rows_of(joined) == expected
+
+
 def test_only_unseen_keys_remain_and_nulls_are_equal(spark):
     rows = frame(spark, [(1, 1, 5), (1, None, 6), (2, None, 8), (2, None, 7), (2, 2, None)], SCHEMA)
     seen = frame(spark, [(1, 1, 0), (1, 1, 0), (1, None, 0), (3, 3, 0)], SCHEMA)
