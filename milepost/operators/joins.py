@@ -10,10 +10,12 @@ from milepost.operators.tallies import Measure, Tally
 
 # A setting is a handful of numbers or a name, so this many take some tens of megabytes.
 BROADCAST_ROWS = 500_000
+# How often the small side is copied, at most, in a salted join, a range join and a grid.
 _SALTS = 64
-_SHARES = 1_024
 _SLOTS = 32
 _BLOCKS = 32
+# Into how many shares a group is cut to be measured; this copies nothing.
+_SHARES = 1_024
 
 
 def join_settings(

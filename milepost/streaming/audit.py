@@ -2,7 +2,8 @@
 
 Spark counts the rows that its watermark drops but does not hand them out. These jobs work the
 watermark out from the ``batch_no`` of the reports, so their answers are the same whether
-deliveries are taken one at a time or a backlog at once. Deliveries must arrive whole and in order.
+deliveries are taken one at a time or a backlog at once. Deliveries must arrive whole and in order;
+one that does not, and could change what was already stored, fails the stream.
 """
 
 from typing import Self
@@ -49,9 +50,10 @@ class LateReportStream(StreamJob):
     def _set_aside(self, reports: DataFrame, load: int) -> None:
         deliveries = reports.groupBy("batch_no").agg(*LATEST_TIME.aggregates())
         if load:
+            before = self._clock.read(load - 1)
+            _require_after(before, reports)
             # One row stands for all the deliveries of earlier micro-batches.
-            before = self._clock.read(load - 1).selectExpr("max(batch_no)", "max(last_time)")
-            deliveries = deliveries.union(before)
+            deliveries = deliveries.union(before.selectExpr("max(batch_no)", "max(last_time)"))
         self._clock.append(load, deliveries)
         judged = mark_late(reports, self._clock.read(load), self._job.seconds)
         self._late.append(load, judged.where("is_late").select(*_LATE_COLUMNS))
@@ -95,18 +97,26 @@ class WindowClosingStream(StreamJob):
         seconds = self._job.seconds
         counts = aggregate_windows(reports, seconds, ["batch_no"], named(n_reports="count(*)"))
         if load:
-            counts = counts.unionByName(self._still_open(load - 1).drop("closed_batch_no"))
+            carried = self._still_open(load - 1).drop("closed_batch_no")
+            _require_after(carried, reports)
+            counts = counts.unionByName(carried)
         counts = materialize(counts.selectExpr("*", f"~(window_start div {seconds}) AS age"))
         # A window closes after the first batch that holds a report of any later window.
         windows = (
             with_earlier(counts, Ordering((), "age"), closed_batch_no=("min", "batch_no"))
             .where("closed_batch_no IS NULL OR batch_no <= closed_batch_no")
             .groupBy("window_start", "closed_batch_no")
-            .agg(*named(batch_no="min(batch_no)", n_reports="sum(n_reports)"))
+            .agg(*named(batch_no="max(batch_no)", n_reports="sum(n_reports)"))
         )
         self._windows.append(load, windows)
 
 
+def _require_after(earlier: DataFrame, arrived: DataFrame) -> None:
+    (last,) = earlier.selectExpr("max(batch_no)").first()
+    if last is not None and not arrived.where(f"batch_no <= {last}").isEmpty():
+        raise ValueError(f"reports of batch {last} or before came after that batch was audited")
+
+
 def stream_late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports of the live feed that come too late for the streaming exit count."""
     job = LateReportStream(live_feed(spark, data_dir), scratch_path(spark, "late-reports"))

@@ -5,6 +5,7 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from milepost.road import DAY, HOUR
 from milepost.sources.tables import REPORT_SCHEMA, read_table, table_path
@@ -76,6 +77,13 @@ def test_the_watermark_carries_over(spark, awkward_dir, reports, tmp_path, build
     assert_same_rows(job.result(), run_sql(awkward_dir, equivalent_sql(query)))
 
 
+@pytest.mark.parametrize("build", [audit.LateReportStream, audit.WindowClosingStream])
+def test_an_audit_refuses_the_rest_of_a_delivery_it_has_done(spark, tmp_path, build):
+    halves = [[report(HOUR, lane=4, batch_no=1)], [report(0, lane=4, batch_no=1)]]
+    with pytest.raises(StreamingQueryException, match="batch 1 or before"):
+        run_with_crashes(spark, tmp_path, build, halves)
+
+
 def test_a_report_sent_again_raises_no_second_alert(spark, awkward_dir, reports, tmp_path):
     limits = read_table(spark, awkward_dir, "posted_limits")
     build = partial(limit_alerts.LimitAlertStream, limits=limits)
