@@ -55,13 +55,15 @@ def _converted(
     rows: DataFrame, convert: Callable[[pa.Array], pa.Array], source: str, target: str, kind: str
 ) -> DataFrame:
     rows, shared = rows.drop(target), share(rows.sparkSession, convert)
+    plain = rows.toDF(*(f"column_{number}" for number in range(len(rows.columns))))
+    given = plain.columns[rows.columns.index(source)]
 
     def with_target(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches, source, _BATCH_SIZE):
-            yield batch.append_column(target, shared.value(batch[source]))
+        for batch in sliced(batches, given, _BATCH_SIZE):
+            yield batch.append_column("target", shared.value(batch[given]))
 
-    schema = rows.selectExpr("*", f"CAST(NULL AS {kind}) AS `{target}`").schema
-    return rows.mapInArrow(with_target, schema)
+    schema = plain.selectExpr("*", f"CAST(NULL AS {kind}) AS target").schema
+    return plain.mapInArrow(with_target, schema).toDF(*rows.columns, target)
 
 
 class PieceCodec:

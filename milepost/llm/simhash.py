@@ -117,7 +117,7 @@ def near_links(prints: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
 def _groups(docs: DataFrame, simhash: SimHash) -> DataFrame:
     """Each key with its ``fingerprint`` and the least key of its component as ``leader``."""
     prints = docs.select(row_key().alias("key"), fingerprint(simhash).alias("fingerprint"))
-    prints = stored(prints, "simhashes")
+    prints = stored(prints.distinct(), "simhashes")
     distinct = stored(prints.groupBy("fingerprint").agg(F.min("key").alias("first")), "simhashes")
     labels = label_components(near_links(distinct, simhash))
     labelled = distinct.join(labels, F.expr("fingerprint = node"), "left").selectExpr(
