@@ -14,8 +14,10 @@ def find_heads(links: DataFrame) -> DataFrame:
     known = materialize(
         links.selectExpr("node", "coalesce(parent, node) AS head", "parent IS NULL AS settled")
     )
-    while not known.where("NOT settled").isEmpty():
+    advanced = known
+    while not (unsettled := advanced.where("NOT settled")).isEmpty():
         ancestors = known.withColumnRenamed("node", "ancestor")
-        advanced = known.selectExpr("node", "head AS ancestor").join(ancestors, "ancestor")
-        known = materialize(advanced.drop("ancestor"))
+        jumps = unsettled.selectExpr("node", "head AS ancestor").join(ancestors, "ancestor")
+        advanced = materialize(jumps.drop("ancestor"))
+        known = known.where("settled").unionByName(advanced)
     return known.drop("settled")

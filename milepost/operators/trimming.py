@@ -5,27 +5,28 @@ with few distinct values is trimmed in one task. Any other stays spread over the
 price of a pass for each removal.
 """
 
+import math
 from collections.abc import Sequence
+from decimal import Decimal
 from itertools import count
 
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.expressions import wide
-from milepost.operators.joins import join_settings, with_group_measures
+from milepost.functions.expressions import named, wide
+from milepost.operators.joins import join_settings
 from milepost.sources.scratch import materialize
 
 # Values are cut in halves, because a sum of whole squares could overflow even a decimal.
 _HALF = 2**32
 _HIGH, _LOW = wide(f"value div {_HALF}"), wide(f"value % {_HALF}")
 _MOMENTS = {
-    "n_kept": ("sum", "kept"),
-    "total": ("sum", f"kept * {wide('value')}"),
-    "high_high": ("sum", f"kept * {_HIGH} * {_HIGH}"),
-    "high_low": ("sum", f"kept * {_HIGH} * {_LOW}"),
-    "low_low": ("sum", f"kept * {_LOW} * {_LOW}"),
+    "n": "sum(n)",
+    "total": f"sum(n * {wide('value')})",
+    "high_high": f"sum(n * {_HIGH} * {_HIGH})",
+    "high_low": f"sum(n * {_HIGH} * {_LOW})",
+    "low_low": f"sum(n * {_LOW} * {_LOW})",
 }
 
 
@@ -43,8 +44,10 @@ def mark_outliers(histogram: DataFrame, keys: Sequence[str], task_rows: int = 10
     return _mark_in_tasks(few, keys).unionByName(_mark_in_passes(many, keys))
 
 
-def _is_outlier(value: int, n: int, total: int, squares: int) -> bool:
-    return (n * value - total) ** 2 > 9 * (n * squares - total**2)
+def _kept_range(n: int, total: int, squares: int) -> tuple[int, int]:
+    """The least and the greatest 64-bit value within three standard deviations of the mean."""
+    reach = math.isqrt(9 * (n * squares - total**2))
+    return max(-((reach - total) // n), -(2**63)), min((total + reach) // n, 2**63 - 1)
 
 
 def _mark_in_tasks(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -57,7 +60,8 @@ def _mark_group(group: pa.Table) -> pa.Table:
     kept, removed_in = dict(zip(values, group["n"].to_pylist())), {}
     for removal in count(1):
         moments = [sum(n * value**power for value, n in kept.items()) for power in range(3)]
-        outliers = [value for value in kept if _is_outlier(value, *moments)]
+        low, high = _kept_range(*moments)
+        outliers = [value for value in kept if not low <= value <= high]
         if not outliers:
             break
         for value in outliers:
@@ -67,12 +71,14 @@ def _mark_group(group: pa.Table) -> pa.Table:
 
 
 def _mark_in_passes(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
-    is_outlier = F.pandas_udf(_are_outliers, "boolean")(F.struct("value", *_MOMENTS))
+    kept_range = F.udf(_range_of_moments, "low BIGINT, high BIGINT", useArrow=True)
     marked = histogram.withColumn("removed_in", F.lit(None).cast("bigint"))
     for removal in count(1):
-        weighted = marked.selectExpr("*", "IF(removed_in IS NULL, n, 0) AS kept")
+        moments = marked.where("removed_in IS NULL").groupBy(*keys).agg(*named(**_MOMENTS))
+        ranges = materialize(moments.select(*keys, kept_range(*_MOMENTS).alias("kept")))
+        is_outlier = F.expr("value NOT BETWEEN kept.low AND kept.high")
         marked = materialize(
-            with_group_measures(weighted, keys, "value", **_MOMENTS)
+            join_settings(marked, ranges, keys)
             .withColumn("removed_in", F.coalesce("removed_in", F.when(is_outlier, removal)))
             .select(marked.columns)
         )
@@ -81,8 +87,6 @@ def _mark_in_passes(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     return marked
 
 
-def _are_outliers(rows: pd.DataFrame) -> pd.Series:
-    def check(value: int, n: int, total: int, high_high: int, high_low: int, low_low: int) -> bool:
-        return _is_outlier(value, n, total, (high_high * _HALF + 2 * high_low) * _HALF + low_low)
-
-    return pd.Series([check(*map(int, row)) for row in rows.itertuples(index=False)], dtype=bool)
+def _range_of_moments(*moments: Decimal) -> tuple[int, int]:
+    n, total, high_high, high_low, low_low = map(int, moments)
+    return _kept_range(n, total, (high_high * _HALF + 2 * high_low) * _HALF + low_low)

@@ -12,18 +12,17 @@ from milepost.functions.predicates import (
     all_of,
     present,
 )
+from milepost.functions.roads import UPSTREAM
 from milepost.operators.joins import join_ranges
 from milepost.operators.regions import label_regions
 from milepost.parameters import require_positive
 from milepost.plans.speed_map import cell_speeds
-from milepost.road import DAY, EASTBOUND, HOUR, PLACE
+from milepost.road import DAY, HOUR, PLACE
 from milepost.sources.tables import read_reports, read_table
 
 # Jams are traced in steps of this many seconds.
 SLOT = 300
 _JAM = ("xway", "dir", "start_s", "first_seg")
-# Multiplied by this, a segment number rises against the direction of travel.
-_UPSTREAM = f"IF(dir = {EASTBOUND}, -1, 1)"
 
 
 def compare_incidents(
@@ -124,58 +123,60 @@ def measure_jams(cells: DataFrame) -> DataFrame:
     )
 
 
-def track_waves(
-    cells: DataFrame, reports: DataFrame, ramps_ahead: int = 3, min_slots: int = 3
-) -> DataFrame:
-    """How fast each growing jam's tail moves upstream, and when it would reach the next ramps.
+def track_waves(cells: DataFrame, reports: DataFrame, memory_slots: int = 4) -> DataFrame:
+    """For each jam, slot and upstream ramp: when the jam's tail is expected, and when it came.
+
+    At every slot a line is fitted to the tail's place in that slot and those just before it,
+    ``memory_slots`` in all; ``wave_mph`` is its slope and ``fit`` its R squared. The ``outlook`` is
+    'growing', 'steady' or 'receding', or 'new' or 'off the road' where nothing can be fitted. A
+    growing jam has a ``predicted_s``, which uses no later slot. ``actual_s`` is the first later
+    slot in which the tail had reached the ramp, or null.
 
-    A line is fitted to the tail's place, slot by slot, up to the time it first stood furthest
-    upstream; ``fit`` is that line's R squared. Jams that grew for fewer than ``min_slots`` are no
-    waves. There is one row per wave and ramp, ramps being the segments in which ``reports`` show
-    vehicles entering or leaving, or a single row with a null ramp if none lies upstream.
+    Ramps are the segments in which ``reports`` show vehicles entering or leaving. A slot without
+    any upstream has a single row with a null ramp, so every jam appears.
     """
-    require_positive(ramps_ahead=ramps_ahead, min_slots=min_slots)
+    require_positive(memory_slots=memory_slots)
     ramps = (
         reports.where(all_of(ON_RAMP, PLAUSIBLE_DIRECTION, PLAUSIBLE_SEGMENT))
         .groupBy("xway", "dir")
-        .agg(*named(ramps=f"sort_array(collect_set(seg * {_UPSTREAM}))"))
+        .agg(*named(ramps=f"collect_set(seg * {UPSTREAM})"))
     )
-    next_ramps = f"slice(filter(ramps, ramp -> ramp > tail), 1, {ramps_ahead})"
+    from_the_end = Window.partitionBy(*_JAM, "ramp").orderBy(F.desc("slot_s"))
+    ramp_or_none = "explode_outer(IF(array_max(ramps) > tail, ramps, ramps || array(NULL)))"
+    travel_seconds = f"bigint(round((ramp - tail) * {HOUR} / wave_mph))"
     return (
-        _fit_tails(cells.where(all_of(PLAUSIBLE_DIRECTION, PLAUSIBLE_SEGMENT)))
-        .where(f"n_slots >= {min_slots} AND wave_mph > 0")
+        _fit_tails(cells, memory_slots)
         .join(ramps, ["xway", "dir"], "left")
-        .selectExpr("*", f"explode_outer({next_ramps}) AS ramp")
+        .withColumn("ramp", F.expr(ramp_or_none))
+        .withColumn("actual_s", F.expr("min(IF(tail >= ramp, slot_s, NULL))").over(from_the_end))
+        .where("ramp > tail OR ramp IS NULL")
         .selectExpr(
             *_JAM,
-            "n_slots",
+            "slot_s",
+            f"tail * {UPSTREAM} AS tail_seg",
+            "outlook",
             "wave_mph",
             "fit",
-            "tail_s",
-            f"tail * {_UPSTREAM} AS tail_seg",
-            f"ramp * {_UPSTREAM} AS ramp_seg",
-            f"tail_s + bigint(round((ramp - tail) * {HOUR} / wave_mph)) AS arrival_s",
+            f"ramp * {UPSTREAM} AS ramp_seg",
+            f"IF(outlook = 'growing', try_add(slot_s, {travel_seconds}), NULL) AS predicted_s",
+            "actual_s",
         )
     )
 
 
-def _fit_tails(cells: DataFrame) -> DataFrame:
-    furthest_first = Window.partitionBy(*_JAM).orderBy(F.desc("tail"), "window_start")
+def _fit_tails(cells: DataFrame, memory_slots: int) -> DataFrame:
+    recent = Window.partitionBy(*_JAM).orderBy("slot_s").rowsBetween(1 - memory_slots, 0)
+    on_the_road = all_of(PLAUSIBLE_DIRECTION, PLAUSIBLE_SEGMENT)
+    outlook = """CASE WHEN tail IS NULL THEN 'off the road' WHEN wave_mph IS NULL THEN 'new'
+                      WHEN wave_mph > 0 THEN 'growing' WHEN wave_mph < 0 THEN 'receding'
+                      ELSE 'steady' END"""
     return (
-        cells.groupBy(*_JAM, "window_start")
-        .agg(*named(tail=f"max(seg * {_UPSTREAM})"))
-        .withColumn("tail_s", F.first("window_start").over(furthest_first))
-        .where("window_start <= tail_s")
-        .selectExpr("*", f"(window_start - start_s) / {HOUR} AS hours")
-        .groupBy(*_JAM, "tail_s")
-        .agg(
-            *named(
-                n_slots="count(*)",
-                tail="max(tail)",
-                wave_mph="round(regr_slope(tail, hours), 6)",
-                fit="regr_r2(tail, hours)",
-            )
-        )
+        cells.groupBy(*_JAM, F.col("window_start").alias("slot_s"))
+        .agg(*named(tail=f"max(IF({on_the_road}, seg * {UPSTREAM}, NULL))"))
+        .selectExpr("*", f"(slot_s - start_s) / {HOUR} AS hours")
+        .withColumn("wave_mph", F.round(F.regr_slope("tail", "hours").over(recent), 6))
+        .withColumn("fit", F.regr_r2("tail", "hours").over(recent))
+        .withColumn("outlook", F.expr(outlook))
     )
 
 
@@ -196,6 +197,6 @@ def congestion_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def congestion_wave_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When the tail of each growing jam in the live feed would reach the next three ramps."""
+    """When the tail of each jam in the live feed was expected at each ramp, and when it came."""
     reports = read_reports(spark, data_dir)
     return track_waves(jam_cells(reports), reports)

@@ -16,7 +16,7 @@ from milepost.functions.predicates import (
 )
 from milepost.functions.times import floor_to
 from milepost.operators.ordered import Ordering, neighbour_pairs
-from milepost.road import DAY, REPORT_INTERVAL
+from milepost.road import DAY, ENTRY_LANE, EXIT_LANE, REPORT_INTERVAL
 from milepost.sources.tables import read_reports
 
 # What each field of a sound report holds.
@@ -94,20 +94,32 @@ def find_faulty_clocks(reports: DataFrame) -> DataFrame:
     )
 
 
-def measure_losses(reports: DataFrame, longest_run: int = 3) -> DataFrame:
+def measure_losses(reports: DataFrame, outage_reports: int = 4) -> DataFrame:
     """How many reports never arrived, per expressway and day, read from holes in their rhythm.
 
     A unit reports at a fixed interval, so two of its reports that follow each other some intervals
-    apart have lost those between. More than ``longest_run`` in a row are taken for a break.
+    apart have lost those between, unless the first was on an exit ramp or the second on an entry
+    ramp. A hole counts where it ends. Holes of ``outage_reports`` or more count like any other, and
+    are also shown apart as ``n_outages`` and ``n_lost_in_outages``.
     """
     beats = reports.where(present("vid", "xway", "time_s")).selectExpr(
         "*", f"pmod(time_s, {REPORT_INTERVAL}) AS beat"
     )
-    order = Ordering(("vid", "xway", "beat"), "time_s")
+    order = Ordering(("vid", "beat"), "time_s", ("xway", "lane"))
+    between_trips = f"earlier.lane <=> {EXIT_LANE} OR later.lane <=> {ENTRY_LANE}"
     return (
-        neighbour_pairs(beats, order, within=(longest_run + 1) * REPORT_INTERVAL)
-        .groupBy(floor_to("later.time_s", DAY).alias("day_start"), "xway")
-        .agg(*named(n_due=f"sum(distance div {REPORT_INTERVAL})", n_arrived="count(*)"))
+        neighbour_pairs(beats, order, within=2**63 - 1)
+        .where(f"distance > 0 AND NOT ({between_trips})")
+        .selectExpr("later.*", f"distance div {REPORT_INTERVAL} - 1 AS n_lost")
+        .groupBy(floor_to("time_s", DAY).alias("day_start"), "xway")
+        .agg(
+            *named(
+                n_due="try_sum(n_lost + 1)",
+                n_arrived="count(*)",
+                n_outages=f"count_if(n_lost >= {outage_reports:d})",
+                n_lost_in_outages=f"try_sum(IF(n_lost >= {outage_reports:d}, n_lost, 0))",
+            )
+        )
         .selectExpr("*", "(n_due - n_arrived) / n_due AS loss_rate")
     )
 

@@ -10,6 +10,7 @@ from milepost.operators.ordered import Ordering, with_earlier
 from milepost.operators.parsing import parse_lines
 from milepost.plans.standard import STANDARD_JOBS, WindowPlan
 from milepost.road import REQUIRED_FIELDS
+from milepost.sources.scratch import materialize
 from milepost.sources.tables import read_table
 
 FILE_ORDER = Ordering(("file_name",), "line_no", slice_width=4_096)
@@ -46,7 +47,7 @@ def measure_disorder(lines: DataFrame) -> DataFrame:
     """
     timed = parse_lines(lines, ["time_s"]).select("file_name", "line_no", "time_s")
     return (
-        with_earlier(timed, FILE_ORDER, latest=("max", "time_s"))
+        with_earlier(materialize(timed), FILE_ORDER, latest=("max", "time_s"))
         .groupBy("file_name")
         .agg(
             *named(

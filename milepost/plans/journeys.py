@@ -127,7 +127,7 @@ def count_interchanges(reports: DataFrame, within_seconds: int = 60) -> DataFram
         .where("earlier.xway != later.xway AND distance > 0")
         .groupBy("vid", *named(from_xway="earlier.xway", to_xway="later.xway"))
         .count()
-        .join(find_shared_ids(reports), "vid", "left_anti")
+        .join(find_shared_ids(reports, min_clashes=3), "vid", "left_anti")
         .groupBy("from_xway", "to_xway")
         .agg(*named(n_changes="sum(count)", n_vehicles="count(*)"))
     )

@@ -27,12 +27,14 @@ from milepost.sources.tables import read_reports
 
 _ROAD = ("vid", "xway", "dir")
 _FEET_PER_MPH = FEET_PER_MILE * REPORT_INTERVAL // HOUR
+_LOCATED = all_of(present("time_s", *_ROAD), PLAUSIBLE_DIRECTION, PLAUSIBLE_POSITION)
+_SPEED = f"IF({PLAUSIBLE_SPEED}, spd, NULL)"
 
 
-def find_shared_ids(reports: DataFrame, min_clashes: int = 3) -> DataFrame:
+def find_shared_ids(reports: DataFrame, min_clashes: int = 1) -> DataFrame:
     """The ids that sent different reports within one reporting interval ``min_clashes`` times.
 
-    A single unit may do so once, when its clock is set.
+    A single unit may do so once, when its clock is set; splitting it into tracks does no harm.
     """
     clash = named(clash="min(time_s) != max(time_s) OR min(pos) != max(pos)")
     known = reports.where(present("vid", "time_s"))
@@ -45,20 +47,18 @@ def assign_tracks(reports: DataFrame, tolerance_mph: int = 30, max_steps: int =
 
     A link may span ``max_steps`` intervals, to bridge lost reports, and may imply a speed up to
     ``tolerance_mph`` off the reported one. A track begins anew on an entry ramp or on another
-    expressway. Reports without a believable place cannot be assigned and are left out.
+    expressway. A report without a time or a believable place is no sighting.
     """
     require_positive(tolerance_mph=tolerance_mph, max_steps=max_steps)
-    located = all_of(present("time_s", *_ROAD), PLAUSIBLE_DIRECTION, PLAUSIBLE_POSITION)
-    speed = f"IF({PLAUSIBLE_SPEED}, spd, NULL)"
     # The numbers are arbitrary, but fixed from here on because the rows are stored with them.
     sightings = materialize(
-        reports.where(located)
+        reports.where(_LOCATED)
         .groupBy(*_ROAD, "time_s", "pos")
         .agg(
             *named(
                 n_reports="count(*)",
-                n_speeds=f"count({speed})",
-                speed_sum=f"sum({speed})",
+                n_speeds=f"count({_SPEED})",
+                speed_sum=f"sum({_SPEED})",
                 enters=f"bool_or({ON_ENTRY_RAMP}) IS TRUE",
             )
         )
@@ -105,9 +105,18 @@ def _best_forecasts(sightings: DataFrame, tolerance_mph: int, max_steps: int) ->
     )
 
 
-def untangle(reports: DataFrame) -> DataFrame:
-    """One row per track of a shared id, with its ends, its reports and their mean speed."""
-    shared = join_settings(reports, materialize(find_shared_ids(reports)), ["vid"])
+def untangle(reports: DataFrame, min_clashes: int = 1) -> DataFrame:
+    """One row per track of a shared id, with its ends, its reports and their mean speed.
+
+    An id's reports that have no time or no believable place make one more row, without a road or
+    ends and with ``is_track`` false. So ``n_reports`` adds up to all reports of the shared ids.
+    """
+    shared = join_settings(reports, materialize(find_shared_ids(reports, min_clashes)), ["vid"])
+    unassigned = (
+        shared.where(f"({_LOCATED}) IS NOT TRUE")
+        .groupBy("vid")
+        .agg(*named(n_reports="count(*)", avg_speed=f"avg({_SPEED})", is_track="false"))
+    )
     return (
         assign_tracks(shared)
         .groupBy(*_ROAD, "track")
@@ -119,9 +128,11 @@ def untangle(reports: DataFrame) -> DataFrame:
                 end_pos="max_by(pos, time_s)",
                 n_reports="sum(n_reports)",
                 avg_speed="try_divide(sum(speed_sum), sum(n_speeds))",
+                is_track="true",
             )
         )
         .drop("track")
+        .unionByName(unassigned, allowMissingColumns=True)
     )
 
 

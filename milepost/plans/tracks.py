@@ -9,7 +9,7 @@ from milepost.operators.folds import Fold, fold_windows
 from milepost.operators.ordered import Ordering, neighbour_pairs
 from milepost.operators.speeds import mean_speeds, tally_speeds
 from milepost.parameters import require_positive
-from milepost.road import EASTBOUND, FEET_PER_MILE, HOUR, WESTBOUND
+from milepost.road import EASTBOUND, FEET_PER_MILE, HOUR, REPORT_INTERVAL, WESTBOUND
 from milepost.sources.tables import read_reports
 
 
@@ -33,7 +33,8 @@ def speed_smoothing(weight: float) -> Fold:
     def start(report: Column) -> Column:
         speed = report["spd"]
         kept, added = F.lit(1.0 - weight), speed * float(weight)
-        return F.struct(*named(n="1L", first=speed, last=speed, kept=kept, added=added, drop="0L"))
+        ends = dict.fromkeys(("first", "last", "least", "greatest"), speed)
+        return F.struct(*named(n="1L", **ends, kept=kept, added=added, drop="0L"))
 
     def join(earlier: Column, later: Column) -> Column:
         drop_between = F.try_subtract(earlier["last"], later["first"])
@@ -42,6 +43,8 @@ def speed_smoothing(weight: float) -> Fold:
                 n=earlier["n"] + later["n"],
                 first=earlier["first"],
                 last=later["last"],
+                least=F.least(earlier["least"], later["least"]),
+                greatest=F.greatest(earlier["greatest"], later["greatest"]),
                 kept=earlier["kept"] * later["kept"],
                 added=earlier["added"] * later["kept"] + later["added"],
                 drop=F.greatest(earlier["drop"], drop_between, later["drop"]),
@@ -50,7 +53,9 @@ def speed_smoothing(weight: float) -> Fold:
 
     def finish(state: Column) -> dict[str, Column]:
         smoothed = state["first"] * state["kept"] + state["added"]
-        return {"n_reports": state["n"], "smoothed_speed": smoothed, "max_drop": state["drop"]}
+        # Rounding must not carry a mean beyond the speeds that it was taken of.
+        bounded = F.greatest(state["least"], F.least(state["greatest"], smoothed))
+        return {"n_reports": state["n"], "smoothed_speed": bounded, "max_drop": state["drop"]}
 
     return Fold(start, join, finish)
 
@@ -92,7 +97,8 @@ def find_track_faults(
     """
     require_positive(top_mph=top_mph)
     located = reports.where(all_of(present("vid", "xway", "time_s", "dir"), PLAUSIBLE_POSITION))
-    order = Ordering(("vid", "xway"), "time_s", ("pos", "dir"))
+    # The positions of a shared id grow with its units, so its slices must be narrow.
+    order = Ordering(("vid", "xway"), "time_s", ("pos", "dir"), slice_width=REPORT_INTERVAL)
     against_traffic = f"""earlier.dir = later.dir
         AND (later.dir = {EASTBOUND} AND feet < 0 OR later.dir = {WESTBOUND} AND feet > 0)"""
     return (

@@ -129,9 +129,22 @@ def test_tracks_that_cross_and_lose_reports_are_told_apart(spark):
         (1, 0, 0, 18, 80.0),
         (1, 0, 9_000, 21, 50.0),
         (1, 7, 60_000, 20, 60.0),
+        (1, None, None, 3, 50.0),
     ]
 
 
+def test_tracks_add_up_to_all_reports_of_the_shared_ids(spark, awkward_dir):
+    reports = read_reports(spark, awkward_dir)
+    expected = reports.join(shared_ids.find_shared_ids(reports), "vid").groupBy("vid").count()
+    totals = shared_ids.untangle(reports).groupBy("vid").sum("n_reports")
+    assert rows_of(totals) == rows_of(expected)
+
+
+def test_one_clash_marks_an_id_as_shared_unless_more_are_asked_for(spark):
+    twins = frame(spark, [report(0, pos=0), report(0, pos=90_000)])
+    assert [shared_ids.untangle(twins, min_clashes).count() for min_clashes in (1, 2)] == [2, 0]
+
+
 def test_a_crowd_under_one_id_is_split_into_its_vehicles(spark):
     chance = random.Random(3)
     trips = [
@@ -152,19 +165,43 @@ def test_tracks_recover_the_vehicles_of_a_feed_whose_ids_are_hidden(spark, mediu
     assert sizes[sizes >= 10].sum() > 0.95 * len(truth)
 
 
-@pytest.mark.parametrize("direction, upstream", [(0, -1), (1, 1)])
-def test_a_tail_that_grows_a_mile_per_slot_moves_at_twelve_mph(spark, direction, upstream):
-    lengths = [1, 2, 3, 4, 4, 2]
+def track_jam(spark, lengths, direction=1):
+    """The waves of a jam of so many miles, slot by slot, with ramps 3 and 9 miles back."""
+    upstream = 2 * direction - 1
     jam = [
         report(300 * slot, spd=5, dir=direction, seg=50 + upstream * mile)
         for slot, length in enumerate(lengths)
         for mile in range(length)
     ]
-    standing = [report(300 * slot, spd=5, dir=direction, seg=90) for slot in range(6)]
-    ramps = [report(0, lane=4, dir=direction, seg=50 + upstream * mile) for mile in (-1, 3, 5, 9)]
-    reports = frame(spark, [*jam, *standing, *ramps, report(None, spd=5), report(0, seg=None)])
+    ramps = [report(0, lane=4, dir=direction, seg=50 + upstream * mile) for mile in (-1, 3, 9)]
+    reports = frame(spark, [*jam, *ramps, report(None, spd=5), report(0, seg=None)])
     waves = congestion.track_waves(congestion.jam_cells(reports), reports)
-    assert rows_of(waves.select("arrival_s", "ramp_seg", "tail_seg", "wave_mph")) == [
-        (1_500, 50 + upstream * 5, 50 + upstream * 3, 12.0),
-        (2_700, 50 + upstream * 9, 50 + upstream * 3, 12.0),
+    shown = ("slot_s", "abs(ramp_seg - 50)", "outlook", "wave_mph", "predicted_s", "actual_s")
+    return rows_of(waves.selectExpr(*shown))
+
+
+@pytest.mark.parametrize("direction", [0, 1])
+def test_a_tail_that_grows_a_mile_per_slot_reaches_its_ramp_as_predicted(spark, direction):
+    assert track_jam(spark, [1, 2, 3, 4, 1], direction) == [
+        (0, 3, "new", None, None, 900),
+        (0, 9, "new", None, None, None),
+        (300, 3, "growing", 12.0, 900, 900),
+        (300, 9, "growing", 12.0, 2_700, None),
+        (600, 3, "growing", 12.0, 900, 900),
+        (600, 9, "growing", 12.0, 2_700, None),
+        (900, 9, "growing", 12.0, 2_700, None),
+        (1_200, 3, "receding", -2.4, None, None),
+        (1_200, 9, "receding", -2.4, None, None),
     ]
+
+
+def test_a_prediction_ignores_what_happens_later(spark):
+    fading, spreading = (track_jam(spark, [1, 1, 2, *later]) for later in ([1], [8, 12]))
+    assert [row[:-1] for row in fading[:6]] == [row[:-1] for row in spreading[:6]]
+    assert spreading[-1] == (1_200, None, "growing", 46.8, None, None)
+
+
+def test_every_jam_is_tracked(spark, awkward_dir):
+    name = ("xway", "dir", "start_s", "first_seg")
+    tracked = congestion.congestion_wave_tracking(spark, awkward_dir).select(*name).distinct()
+    assert_same_rows(tracked, congestion.congestion_regions(spark, awkward_dir).select(*name))
