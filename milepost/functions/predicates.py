@@ -60,3 +60,7 @@ def faster_than(speed_limit: int) -> str:
 def in_traffic(*known: str) -> str:
     """The report gives a believable speed of flowing traffic, and has the ``known`` columns."""
     return all_of(IN_TRAVEL_LANE, PLAUSIBLE_SPEED, present(*known))
+
+
+# A known vehicle gives a believable speed from a travel lane at a place that exists.
+ON_THE_ROAD = all_of(in_traffic("time_s", "vid", "xway"), PLAUSIBLE_DIRECTION, PLAUSIBLE_SEGMENT)

@@ -19,6 +19,11 @@ def window_start(seconds: int, time: str = "time_s") -> Column:
     return floor_to(time, seconds).alias("window_start")
 
 
+def window_number(seconds: int, time: str = "time_s") -> Column:
+    """Which tumbling window holds ``time``, counted from the one at zero. It always fits."""
+    return F.expr(f"{time} div {seconds:d} - int({time} % {seconds:d} < 0)")
+
+
 def event_time(time: str = "time_s") -> Column:
     """The instant ``time`` seconds after the Unix epoch, whatever the session's time zone.
 

@@ -66,7 +66,7 @@ def neighbour_pairs(rows: DataFrame, order: Ordering, within: int) -> DataFrame:
     difference of their positions. Repeated rows count once.
     """
     require_positive(within=within)
-    sliced = order.cut(rows.select(*order.keys, order.position, *order.ties).distinct())
+    sliced = _distinct_places(rows, order)
     if 4 * within <= order.slice_width:
         pairs = _pairs_by_overlap(sliced, order, within)
     else:
@@ -75,6 +75,18 @@ def neighbour_pairs(rows: DataFrame, order: Ordering, within: int) -> DataFrame:
     return pairs.withColumn("distance", distance).where(F.col("distance") <= within)
 
 
+def with_predecessor(rows: DataFrame, order: Ordering, within: int) -> DataFrame:
+    """Each distinct place as ``later``, with the one before as ``earlier`` if it is in reach."""
+    require_positive(within=within)
+    pairs = _pairs_by_overlap(_distinct_places(rows, order), order, within)
+    distance = F.try_subtract(f"later.{order.position}", f"earlier.{order.position}")
+    return pairs.withColumn("earlier", F.when(distance <= within, F.col("earlier")))
+
+
+def _distinct_places(rows: DataFrame, order: Ordering) -> DataFrame:
+    return order.cut(rows.select(*order.keys, order.position, *order.ties).distinct())
+
+
 def _pairs_in_slice(sliced: DataFrame, order: Ordering) -> DataFrame:
     place = F.expr(order.place)
     return sliced.select("*", *named(earlier=F.lag(place).over(order.within_slice), later=place))
@@ -129,3 +141,15 @@ def with_earlier(rows: DataFrame, order: Ordering, **measures: Measure) -> DataF
         .join(carried, [*order.keys, "slice"], "left")
         .select(*rows.columns, *named(**combined))
     )
+
+
+def with_running_sum(rows: DataFrame, order: Ordering, column: str, name: str) -> DataFrame:
+    """Add the sum of a column over the key's rows through each one. ``rows`` is read twice."""
+    sliced = order.cut(rows)
+    totals = sliced.groupBy(*order.keys, "slice").agg(F.sum(column).alias("total"))
+    carried = F.sum("total").over(order.across_slices) - F.col("total")
+    return (
+        sliced.join(totals.withColumn("carried", carried), [*order.keys, "slice"])
+        .withColumn(name, F.col("carried") + F.sum(column).over(order.within_slice))
+        .select(*rows.columns, name)
+    )
