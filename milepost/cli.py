@@ -25,6 +25,7 @@ from milepost.streaming.feeds import line_stream
 from milepost.streaming.ingest import IngestStream
 from milepost.streaming.job import StreamJob
 from milepost.streaming.standard import StandardStream
+from milepost.streaming.strict import StrictStream
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -62,7 +63,10 @@ def _run_job(options: argparse.Namespace) -> None:
     _check_mode(options)
     if options.stream_folder:
         lines = _arriving_lines(options)
-        job = StandardStream(lines, options.stream_folder, outputs, options.delay_seconds)
+        kind, in_parts = StrictStream if options.strict else StandardStream, options.files_per_batch
+        job = kind(lines, options.stream_folder, outputs, options.delay_seconds, bool(in_parts))
+        if options.withdraw:
+            job.withdraw(job.offending_files())
         _run_stream(job, options)
     else:
         _run_batch(options, outputs, resume=False)
@@ -96,7 +100,9 @@ def _arriving_lines(options: argparse.Namespace) -> DataFrame:
 
 
 def _check_mode(options: argparse.Namespace) -> None:
-    if options.stream_folder and (options.strict or options.quarantine):
+    if options.withdraw and not (options.strict and options.stream_folder):
+        raise ValueError("--withdraw needs --strict and a --stream-folder")
+    if options.stream_folder and options.quarantine:
         raise ValueError("a stream always sets rejected lines aside in its --stream-folder")
     for_streams = options.until or options.delay_seconds or options.files_per_batch
     if for_streams and not options.stream_folder:
@@ -192,6 +198,9 @@ def _segment_options(parser: argparse.ArgumentParser) -> None:
 def _window_stream_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--stream-folder", help="follow the input as a stream, with its state here")
     parser.add_argument("--delay-seconds", type=int, default=0, help="wait for late reports")
+    parser.add_argument(
+        "--withdraw", action="store_true", help="leave out the files that halted a strict stream"
+    )
 
 
 def _stream_options(parser: argparse.ArgumentParser) -> None:

@@ -1,34 +1,33 @@
-"""Correcting published speeder lists for the reports that came too late to count in them."""
+"""Correcting the published speeders for the reports that came too late to count."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from milepost.functions.expressions import named
 from milepost.functions.predicates import any_of
+from milepost.operators.joins import join_settings
 from milepost.operators.lateness import LATEST_TIME, mark_late
-from milepost.operators.speeds import list_vehicles
 from milepost.operators.tallies import LAST_TIME, SPEED_SUM
 from milepost.operators.windows import aggregate_windows
 from milepost.parameters import CENTRE_CHECK, SpeedCheck
 from milepost.plans.standard import speeder_list_plan
-from milepost.sources.days import storage_day
+from milepost.sources.days import storage_hour
 from milepost.sources.scratch import materialize, scratch_path
 from milepost.sources.stored_table import StoredTable
 from milepost.sources.tables import bigints, read_reports
 
-_LIST_SCHEMA = f"{bigints('window_start', 'first_time', 'xway', 'n_speeders')}, vids STRING"
+_SPEEDER = ("window_start", "vid", "first_time", "xway")
 _REVISED = "published_speeding != final_speeding"
 
 
 def speeder_table(spark: SparkSession, path: str) -> StoredTable:
-    """The stored speeder lists: one row per window that has speeders, kept by day."""
-    return StoredTable(spark, path, _LIST_SCHEMA, storage_day("window_start"))
+    """One row per window and speeder, with its first report; ``list_vehicles`` makes the lists."""
+    return StoredTable(spark, path, bigints(*_SPEEDER), storage_hour("window_start"))
 
 
 class SpeederBackfill:
     """Every vehicle and window judged twice: as the stream saw it, and with late reports too."""
 
     def __init__(self, reports: DataFrame, check: SpeedCheck) -> None:
-        self._seconds = check.window_seconds
         self._verdicts = materialize(_judge_twice(reports, check))
 
     def revisions(self) -> DataFrame:
@@ -42,27 +41,29 @@ class SpeederBackfill:
             "n_late",
         )
 
-    def published_lists(self) -> DataFrame:
-        """The speeder lists that the stream gave, without its late reports."""
-        return self._lists(self._verdicts, "published")
+    def published_speeders(self) -> DataFrame:
+        """The speeders that the stream listed, without its late reports."""
+        return _speeders(self._verdicts, "published")
 
     def correct(self, table: StoredTable) -> None:
         """Replace the windows of a ``speeder_table`` whose lists change, and no others.
 
         Beside a revision, a late report can change a list's order by being a speeder's first.
-        Days without a change are not rewritten, and correcting twice does no harm.
+        Hours without a change are not rewritten, and correcting twice does no harm.
         """
         reordered = "final_speeding AND published_first != final_first"
         changed = self._verdicts.where(any_of(_REVISED, reordered))
-        affected = changed.select("window_start").distinct()
+        affected = changed.selectExpr("window_start", "true AS is_affected").distinct()
         parts = table.parts_of(affected)
-        unchanged = table.read(parts).join(affected, "window_start", "left_anti")
-        corrected = self._lists(self._verdicts.join(affected, "window_start", "left_semi"), "final")
-        table.replace(max(table.batches, default=0) + 1, parts, unchanged.unionByName(corrected))
+        stored = join_settings(table.read(parts), affected, ["window_start"], "left")
+        unchanged = stored.where("is_affected IS NULL").select(*_SPEEDER)
+        corrected = _speeders(join_settings(self._verdicts, affected, ["window_start"]), "final")
+        next_batch = max((run.stop for run in table.batches), default=0)
+        table.replace(next_batch, parts, unchanged.union(corrected))
 
-    def _lists(self, verdicts: DataFrame, view: str) -> DataFrame:
-        speeders = verdicts.where(f"{view}_speeding").select("*", f"{view}_first.*")
-        return list_vehicles(speeders, self._seconds)
+
+def _speeders(verdicts: DataFrame, view: str) -> DataFrame:
+    return verdicts.where(f"{view}_speeding").select("*", f"{view}_first.*").select(*_SPEEDER)
 
 
 def _judge_twice(reports: DataFrame, check: SpeedCheck) -> DataFrame:
@@ -94,9 +95,9 @@ def _judge_twice(reports: DataFrame, check: SpeedCheck) -> DataFrame:
 
 
 def late_speeder_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the city centre's speeder lists as published, correct them, and return what changed."""
+    """Store the city centre's speeders as published, correct them, and return what changed."""
     backfill = SpeederBackfill(read_reports(spark, data_dir), CENTRE_CHECK)
-    table = speeder_table(spark, scratch_path(spark, "speeder-lists"))
-    table.replace(0, (), backfill.published_lists())
+    table = speeder_table(spark, scratch_path(spark, "speeders"))
+    table.replace(0, (), backfill.published_speeders())
     backfill.correct(table)
     return backfill.revisions()

@@ -29,8 +29,8 @@ from milepost.plans.standard import (
 )
 from milepost.road import CENTRE_SEGMENT, EXIT_LANE, HOUR, PERIOD
 from milepost.sources.files import SharedPath
-from milepost.sources.lines import read_lines
-from milepost.sources.scratch import scratch_path
+from milepost.sources.lines import read_unnumbered
+from milepost.sources.scratch import materialize, scratch_path
 from milepost.sources.tables import table_path
 
 logger = logging.getLogger(__name__)
@@ -145,15 +145,17 @@ class CsvRun:
             contents.append((quarantine, f"lines rejected by {[job.name for job in jobs]}"))
         receipts = self._still_to_write(contents)
 
-        lines = OnePass(read_lines(self.spark, self.input_path, numbered=False), jobs, self.strict)
-        results = {plan: plan.finish(lines.tallies(plan.windows)) for plan, _ in outputs}
+        one_pass = OnePass(jobs)
+        lines = read_unnumbered(self.spark, self.input_path)
+        groups = materialize(one_pass.groups(lines, self.strict))
+        results = {plan: plan.finish(one_pass.tallies(groups, plan.windows)) for plan, _ in outputs}
 
         def publish(path: str) -> None:
             with SharedPath(self.spark, path).publishing() as draft:
                 if plan := plans.get(path):
                     plan.layout.write(results[plan], str(draft))
                 else:
-                    lines.rejected().write.parquet(str(draft))
+                    one_pass.rejected(groups).write.parquet(str(draft))
                 (draft / _RECEIPT).publish_json(receipts[path])
             logger.info("wrote the %s to %s", receipts[path]["content"], path)
 

@@ -11,7 +11,7 @@ from milepost.road import HOUR, REPORT_FIELDS, REQUIRED_FIELDS
 from milepost.sources.append_table import AppendTable
 from milepost.sources.days import storage_day
 from milepost.sources.files import SharedPath
-from milepost.sources.lines import read_lines, steady_splits
+from milepost.sources.lines import read_lines, read_other_files, steady_splits
 from milepost.sources.scratch import scratch_path
 from milepost.sources.tables import bigints, table_path, write_table
 
@@ -35,19 +35,20 @@ class ReportStore:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self._lines = AppendTable(spark, f"{path}/lines", _LINE_SCHEMA)
         self._files = AppendTable(
             spark, f"{path}/manifest", f"file_name STRING, {bigints(*_FILE_TALLY.names)}"
         )
 
-    def load_new_files(self, lines: DataFrame, *, strict: bool = False) -> None:
-        """Load the lines of all files that the manifest does not list yet."""
-        load = self._lines.next_load()
-        if load:
-            lines = lines.join(self.manifest(), "file_name", "left_anti")
-            if lines.isEmpty():
-                return
-        self.load(load, lines, strict=strict)
+    def load_new_files(self, input_path: str, *, strict: bool = False) -> None:
+        """Load the files under the path that the manifest does not list yet."""
+        spark, load = self._spark, self._lines.next_load()
+        with steady_splits(spark):
+            if not load:
+                self.load(load, read_lines(spark, input_path), strict=strict)
+            elif not (lines := read_other_files(spark, input_path, self.manifest())).isEmpty():
+                self.load(load, lines, strict=strict)
 
     def load(self, load: int, lines: DataFrame, *, strict: bool = False) -> None:
         """Store the lines under a load number, unless it is taken.
@@ -103,8 +104,7 @@ def run_ingest(
     """Load the files under ``input_path`` that the store at ``store_path`` does not hold yet."""
     SharedPath(spark, store_path).dedicate(job="run_ingest")
     store = ReportStore(spark, store_path)
-    with steady_splits(spark):
-        store.load_new_files(read_lines(spark, input_path), strict=strict)
+    store.load_new_files(input_path, strict=strict)
     return store
 
 

@@ -9,7 +9,7 @@ from milepost.operators.joins import unseen
 from milepost.operators.parsing import parse_lines
 from milepost.road import REPORT_FIELDS, REQUIRED_FIELDS
 from milepost.sources.append_table import AppendTable
-from milepost.sources.days import days_within_reach, storage_day
+from milepost.sources.days import days_of, storage_day
 from milepost.sources.scratch import materialize, scratch_path
 from milepost.sources.tables import LINE_SCHEMA, REPORT_SCHEMA, read_reports, read_table
 
@@ -49,7 +49,7 @@ class MergedReports:
         return self.reports.read(load).drop("received_s", "day")
 
     def _insert(self, load: int, reports: DataFrame) -> None:
-        stored = self.reports.read().where(F.col("day").isin(days_within_reach(reports)))
+        stored = self.reports.read().where(F.col("day").isin(days_of(reports)))
         new = unseen(reports, stored, REQUIRED_FIELDS)
         self._store(load, new.withColumn("received_s", F.lit(None).cast("bigint")))
 

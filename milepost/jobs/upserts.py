@@ -1,10 +1,11 @@
 """Stored tables that are kept current batch by batch, so that late reports correct old rows.
 
-A batch is reduced to one tally per key and merged into the parts of the table that it touches.
+A batch is reduced to one tally per key, and only those are written; reading merges them.
 Batches may come in any order, and one that was applied before changes nothing.
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Collection
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,50 +13,47 @@ from pyspark.sql import functions as F
 
 from milepost.functions.expressions import named
 from milepost.functions.predicates import ON_EXIT_RAMP, all_of, in_segment, present
-from milepost.functions.times import floor_to, window_start
+from milepost.functions.times import window_number, window_start
+from milepost.operators.joins import join_settings
 from milepost.operators.speeds import FASTEST_FIRST
 from milepost.operators.tallies import REPORT_COUNT, TIMED_SPEED, WHOLE_MEAN_SPEED, Tally
 from milepost.parameters import require_integers
 from milepost.road import CENTRE_SEGMENT, HOUR, PERIOD, PLACE
-from milepost.sources.days import storage_day
+from milepost.sources.days import storage_day, storage_hour
 from milepost.sources.files import SharedPath
 from milepost.sources.scratch import scratch_path
 from milepost.sources.stored_table import StoredTable
 from milepost.sources.tables import REPORT_SCHEMA, no_rows, read_reports, write_table
 
-_VEHICLE_BUCKETS = 8
-
 
 class CurrentTable(ABC):
     """A stored tally of all batches applied so far. Subclasses say of what, and how it is kept."""
 
     tally: ClassVar[Tally]
-    columns: ClassVar[tuple[str, ...]]
 
     def __init__(self, spark: SparkSession, path: str, **parameters: int) -> None:
         SharedPath(spark, path).dedicate(table=type(self).__name__, **parameters)
         self._spark = spark
-        nothing = self._changes(no_rows(spark, REPORT_SCHEMA)).drop("batch_no")
-        self.stored = StoredTable(spark, path, self._merge(nothing).schema, self._part())
+        schema = self._changes(no_rows(spark, REPORT_SCHEMA)).drop("batch_no").schema
+        self.stored = StoredTable(spark, path, schema, self._part(), self.tally.merge)
 
     def apply_batch(self, batch_no: int, reports: DataFrame) -> None:
         """Merge in the reports that have this ``batch_no``."""
         changes = self._changes(reports.where(f"batch_no = {batch_no:d}"))
-        self.stored.upsert(batch_no, changes.drop("batch_no"), self._merge)
+        self._apply(batch_no, changes.drop("batch_no"))
 
     def apply_all(self, reports: DataFrame) -> None:
         """Merge in every new batch of the reports, one after the other, reading them once."""
-        reports = reports.where(~F.col("batch_no").isin(self.stored.batches))
+        for run in self._applied():
+            reports = reports.where(~F.col("batch_no").between(run[0], run[-1]))
         path = scratch_path(self._spark, "changes")
         changes = write_table(self._changes(reports), path, partition_by=["batch_no"])
-        touched = changes.groupBy("batch_no").agg(F.collect_set(self.stored.part_of))
-        for batch_no, parts in sorted(touched.collect()):
-            batch = changes.where(f"batch_no = {batch_no}").drop("batch_no")
-            self.stored.upsert(batch_no, batch, self._merge, parts)
+        for batch_no in SharedPath(self._spark, path).partition_numbers("batch_no"):
+            self._apply(batch_no, changes.where(f"batch_no = {batch_no}").drop("batch_no"))
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.stored.read().selectExpr(*self.columns)
 
     @abstractmethod
     def _changes(self, reports: DataFrame) -> DataFrame:
@@ -65,91 +63,111 @@ class CurrentTable(ABC):
     def _part(self) -> Column:
         """The part of the table in which a row is kept."""
 
-    def _merge(self, tallies: DataFrame) -> DataFrame:
-        return self.tally.merge(tallies)
+    def _apply(self, batch_no: int, changes: DataFrame) -> None:
+        self.stored.add(batch_no, changes)
+
+    def _applied(self) -> list[range]:
+        return self.stored.batches
 
 
 class ExitCountTable(CurrentTable):
     """Exit reports per expressway and hour, with the batches that contributed to each count."""
 
-    tally = REPORT_COUNT.plus(first_batch_no=("min", "batch_no"), last_batch_no=("max", "batch_no"))
-    columns = ("window_start", "xway", *tally.names, "n_batches - 1 AS n_revisions")
+    _shown = REPORT_COUNT.plus(
+        first_batch_no=("min", "batch_no"), last_batch_no=("max", "batch_no")
+    )
+    tally = _shown.plus(n_batches=("sum", "n_batches"))
+
+    def read(self) -> DataFrame:
+        """The current counts, each with how often it was revised."""
+        return self.stored.read().selectExpr("* EXCEPT (n_batches)", "n_batches - 1 AS n_revisions")
 
     def _changes(self, reports: DataFrame) -> DataFrame:
         return (
             reports.where(all_of(ON_EXIT_RAMP, present("time_s", "xway")))
             .groupBy("batch_no", window_start(HOUR), "xway")
-            .agg(*self.tally.aggregates(), *named(n_batches="1L"))
+            .agg(*self._shown.aggregates(), *named(n_batches="1L"))
         )
 
     def _part(self) -> Column:
         return storage_day("window_start")
 
-    def _merge(self, tallies: DataFrame) -> DataFrame:
-        return self.tally.plus(n_batches=("sum", "n_batches")).merge(tallies)
-
 
 class SegmentSpeedTable(CurrentTable):
     """Each vehicle's whole hourly average in one segment, with each period's fastest marked.
 
-    A ten-hour period is kept in one part, so its winner is chosen anew whenever a row changes.
+    A small second table holds the leader of every hour. A batch revises only the leaders of the
+    hours that it touches, and a period's winner is the best of its ten.
     """
 
     tally = TIMED_SPEED.plus(last_batch_no=("max", "batch_no"))
-    columns = (
-        "window_start",
-        "vid",
-        "first_time",
-        "n_reports",
-        "avg_speed",
-        "last_batch_no",
-        "is_fastest",
-    )
 
     def __init__(self, spark: SparkSession, path: str, segment: int) -> None:
         require_integers(segment=segment)
         self._segment = segment
         super().__init__(spark, path, segment=segment)
+        schema, latest = self._lead((), 0).schema, Tally(lead=("max", "lead")).merge
+        day = storage_day("window_start")
+        self._leaders = StoredTable(spark, f"{path}/leaders", schema, day, latest)
+
+    def read(self) -> DataFrame:
+        """The current averages, of which one in each period ``is_fastest``."""
+        period = window_number(PERIOD, "first_time").alias("period")
+        leaders = self._leaders.read().selectExpr("lead.rank", "lead.rank.first_time")
+        winners = leaders.groupBy(period).agg(*named(winner="min(rank)"))
+        averages = self._averages(None).select("*", period)
+        return join_settings(averages, winners, ["period"], "left").selectExpr(
+            "window_start",
+            "vid",
+            "first_time",
+            "n_reports",
+            "avg_speed",
+            "last_batch_no",
+            f"winner <=> {FASTEST_FIRST} AS is_fastest",
+        )
 
     def _changes(self, reports: DataFrame) -> DataFrame:
-        period = floor_to("time_s", PERIOD).alias("period_start")
         return (
             reports.where(all_of(in_segment(self._segment), present("time_s", "vid", "spd")))
-            .groupBy("batch_no", period, window_start(HOUR), "vid")
+            .groupBy("batch_no", window_start(HOUR), "vid")
             .agg(*self.tally.aggregates())
         )
 
     def _part(self) -> Column:
-        return storage_day("period_start")
+        return storage_hour("window_start")
 
-    def _merge(self, tallies: DataFrame) -> DataFrame:
-        averages = self.tally.merge(tallies).selectExpr("*", f"{WHOLE_MEAN_SPEED} AS avg_speed")
-        winners = averages.groupBy("period_start").agg(*named(winner=f"min({FASTEST_FIRST})"))
-        # There is one winner per period touched. Adaptive execution measures and broadcasts them,
-        # so a period's averages do not meet in one task.
-        return (
-            averages.join(winners, "period_start", "left")
-            .selectExpr("*", f"winner <=> {FASTEST_FIRST} AS is_fastest")
-            .drop("winner")
-        )
+    def _apply(self, batch_no: int, changes: DataFrame) -> None:
+        super()._apply(batch_no, changes)
+        revision = sum(map(len, self._applied()))
+        self._leaders.add(batch_no, self._lead(self.stored.parts_of(changes), revision))
+
+    def _applied(self) -> list[range]:
+        return self._leaders.batches
+
+    def _averages(self, hours: Collection[str] | None) -> DataFrame:
+        return self.stored.read(hours).selectExpr("*", f"{WHOLE_MEAN_SPEED} AS avg_speed")
+
+    def _lead(self, hours: Collection[str], revision: int) -> DataFrame:
+        lead = f"struct({revision}L AS revision, min({FASTEST_FIRST}) AS rank)"
+        return self._averages(hours).groupBy("window_start").agg(*named(lead=lead))
 
 
 class LastPositionTable(CurrentTable):
     """Each vehicle's latest report by its own clock, which no late report can overwrite."""
 
     tally = REPORT_COUNT.plus(latest=("max", "struct(time_s, received_s, xway, dir, seg, spd)"))
-    columns = (
-        "vid",
-        *(f"latest.{name}" for name in ("time_s", *PLACE, "spd")),
-        *REPORT_COUNT.names,
-    )
+
+    def read(self) -> DataFrame:
+        """One row per vehicle."""
+        latest = (f"latest.{name}" for name in ("time_s", *PLACE, "spd"))
+        return self.stored.read().select("vid", *latest, *REPORT_COUNT.names)
 
     def _changes(self, reports: DataFrame) -> DataFrame:
         located = reports.where(present("vid", "time_s", *PLACE))
         return located.groupBy("batch_no", "vid").agg(*self.tally.aggregates())
 
     def _part(self) -> Column:
-        return F.expr(f"pmod(hash(vid), {_VEHICLE_BUCKETS})")
+        return F.lit("fleet")
 
 
 def _replayed(table: CurrentTable, reports: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ from milepost.functions.times import window_start
 from milepost.operators.ordered import Ordering
 from milepost.parameters import require_positive
 
+_CHUNK_ROWS = 4_096
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -32,16 +34,26 @@ class Fold:
 
 
 def fold_windows(
-    rows: DataFrame, fold: Fold, order: Ordering, seconds: int, chunk_rows: int = 4_096
+    rows: DataFrame, fold: Fold, order: Ordering, seconds: int, chunk_rows: int = _CHUNK_ROWS
 ) -> DataFrame:
     """Fold the rows of each key and tumbling window in the given order.
 
     The ordering's position is the event time. Every column that the fold reads must be among the
     ties, which makes the result independent of the input's order. Repeated rows are all folded.
+    For a stream, make the fold a plan with ``plans.folds`` and give that to a ``StandardStream``.
     """
+    if rows.isStreaming:
+        raise ValueError("fold a stream with a StandardStream and a plan from milepost.plans.folds")
+    steps = rows.groupBy(*order.keys, order.position, *order.ties).agg(*named(n_copies="count(*)"))
+    return fold_counted(steps, fold, order, seconds, chunk_rows)
+
+
+def fold_counted(
+    steps: DataFrame, fold: Fold, order: Ordering, seconds: int, chunk_rows: int = _CHUNK_ROWS
+) -> DataFrame:
+    """Like ``fold_windows``, for distinct rows of which each stands for ``n_copies``."""
     require_positive(seconds=seconds, chunk_rows=chunk_rows)
     group = [*order.keys, "window_start"]
-    steps = rows.groupBy(*order.keys, order.position, *order.ties).agg(*named(n_copies="count(*)"))
     states = order.cut(steps).select(
         *order.keys,
         window_start(seconds, order.position),

@@ -38,6 +38,17 @@ def join_settings(
     return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
+def only_keys(rows: DataFrame, keys: DataFrame, broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+    """The rows that agree with some row of ``keys`` in all its columns.
+
+    Up to ``broadcast_rows`` distinct keys are broadcast, so that the other rows are dropped where
+    they are read. Beyond that both sides are shuffled, and adaptive execution splits a heavy key.
+    """
+    distinct = keys.distinct()
+    wanted = F.broadcast(distinct) if distinct.count() <= broadcast_rows else distinct
+    return rows.join(wanted, keys.columns, "left_semi")
+
+
 def join_ranges(
     rows: DataFrame, ranges: DataFrame, on: Sequence[str], position: str, step: int
 ) -> DataFrame:

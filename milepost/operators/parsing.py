@@ -18,7 +18,7 @@ def parse_lines(
 
     A field is an optional sign and ASCII digits, with no quoting or padding; anything else gives
     null. Other fields are not inspected. If a field in ``insist_on`` is unreadable the run fails
-    and names the ``file_name`` and line, even if a later filter would have dropped that line.
+    and names the file and line, even if a later filter would have dropped that line.
     """
     values = {
         name: f"IF(unpadded OR {is_integer(_text(name))}, try_cast({_text(name)} AS BIGINT), NULL)"
@@ -26,7 +26,8 @@ def parse_lines(
     }
     record = F.array(F.struct(*fields))
     if insist_on:
-        complaint = F.format_string("unreadable report line in %s: %s", "file_name", "line")
+        source = "file_name" if "file_name" in lines.columns else "path"
+        complaint = F.format_string("unreadable report line in %s: %s", source, "line")
         record = F.when(F.expr(present(*insist_on)), record).otherwise(F.raise_error(complaint))
     # Filters are not pushed through a generator. Without the inline, each condition on a field
     # would be rewritten to split and match the line again.

@@ -3,56 +3,37 @@
 Windows are half-open and start at multiples of their length. An empty window gives no row.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.functions.times import window_start
+from milepost.functions.times import floor_to, window_number, window_start
 from milepost.parameters import require_positive
 
-# A stream tells apart the feed times within this distance of zero.
-STREAM_HORIZON = 2 * 10**15
 # Broken clocks give negative and enormous times, while a Spark watermark starts at the Unix epoch
 # and a timestamp has a limited range. So ``stream_time`` is feed time on a scale of its own: one
-# millisecond for each second, counted from this origin.
-_ORIGIN = STREAM_HORIZON + 1
-# Instants past every window of real reports, to which the end of the input moves the watermark.
-_END = f"timestamp_millis({3 * STREAM_HORIZON})"
-_PAST_THE_END = f"timestamp_millis({4 * STREAM_HORIZON})"
+# millisecond for each tick, counted from the middle of that range.
+_ORIGIN = 4_600_000_000_000_000
+_TICK = "tick_seconds"
 
 
-def with_watermark(
-    stream: DataFrame, delay_seconds: int = 0, end_signal: DataFrame | None = None
-) -> DataFrame:
-    """Let windows on the stream close ``delay_seconds`` after a report has passed their end.
-
-    Filter first: only the rows that remain move the watermark. Reports beyond ``STREAM_HORIZON``
-    keep their own windows, but these close as if they lay on the horizon.
-
-    Spark never closes a stream's last windows. Any row on the ``end_signal`` stream closes them
-    for good, and adds a final window with null keys, which ``resume_windows`` takes out again.
-    """
-    time = f"greatest(-{STREAM_HORIZON}, least(time_s, {STREAM_HORIZON}))"
-    stamped = stream.selectExpr("*", f"timestamp_millis({time} + {_ORIGIN}) AS stream_time")
-    if end_signal is not None:
-        ends = end_signal.selectExpr(f"explode(array({_END}, {_PAST_THE_END})) AS stream_time")
-        stamped = stamped.unionByName(ends, allowMissingColumns=True)
-    return stamped.withWatermark("stream_time", f"{delay_seconds:d} milliseconds")
-
-
-def resume_windows(closed: DataFrame) -> DataFrame:
-    """Give a watermark to closed windows that one query has stored and another reads as a stream.
+def with_watermark(stream: DataFrame, seconds: int, delay_seconds: int = 0) -> DataFrame:
+    """Let windows of this length close ``delay_seconds`` after a report has passed their end.
 
-    A closed window proves that time has reached its end. A copy of each row carries that instant
-    to the watermark, so a longer window closes together with its last part.
+    Filter first: only the rows that remain move the watermark. It counts in ticks, the longest that
+    divide both the length and the delay. Ticks of 34 minutes or more hold every 64-bit time
+    exactly. With shorter ones, a time that is millions of years off fails the stream.
     """
+    tick = math.gcd(seconds, delay_seconds)
+    ticks = window_number(tick)
+    complaint = F.format_string("time %d is beyond the watermark; use a StandardStream", "time_s")
+    fitting = F.when(ticks.between(1 - _ORIGIN, _ORIGIN), ticks).otherwise(F.raise_error(complaint))
     return (
-        closed.selectExpr("*", "explode(array(window.start, window.end)) AS stream_time")
-        .withWatermark("stream_time", "0 seconds")
-        # Spark would move a condition that lacks stream_time ahead of the watermark.
-        .where(f"stream_time = IF(window.end <= {_END}, window.start, NULL)")
-        .drop("window")
+        stream.withMetadata("time_s", {_TICK: tick})
+        .withColumn("stream_time", F.timestamp_millis(fitting + _ORIGIN))
+        .withWatermark("stream_time", f"{delay_seconds // tick} milliseconds")
     )
 
 
@@ -70,9 +51,14 @@ def aggregate_windows(
     module; its result also has the ``window`` column that such a second stage builds on.
     """
     require_positive(seconds=seconds)
-    groups = [*keys, window_start(seconds, time)]
-    if rows.isStreaming:
-        instant = "window" if "window" in rows.columns else "stream_time"
-        offset = f"{_ORIGIN % seconds} milliseconds"
-        groups.append(F.window(instant, f"{seconds} milliseconds", startTime=offset))
-    return rows.groupBy(*groups).agg(*aggregates)
+    if not rows.isStreaming:
+        return rows.groupBy(*keys, window_start(seconds, time)).agg(*aggregates)
+    tick = rows.schema[time].metadata.get(_TICK)
+    if not tick or seconds % tick:
+        raise ValueError(f"the stream has no watermark that fits windows of {seconds} seconds")
+    ticks, instant = seconds // tick, "window" if "window" in rows.columns else "stream_time"
+    return rows.groupBy(
+        *keys,
+        floor_to(time, seconds).alias("window_start", metadata={_TICK: tick}),
+        F.window(instant, f"{ticks} milliseconds", startTime=f"{_ORIGIN % ticks} milliseconds"),
+    ).agg(*aggregates)

@@ -2,7 +2,8 @@
 
 Parsing is most of a job's cost, so it must not be repeated, and parsed lines are too many to store.
 Each line is therefore given a group for every job that keeps it, or one of its own if it is
-rejected. A single aggregation serves all of these, and only its small result is stored.
+rejected. A line of a text file also counts in a group for its split, by which the rejected ones are
+numbered afterwards. A single aggregation serves all of these, and its result is small.
 """
 
 from collections import defaultdict
@@ -15,60 +16,79 @@ from milepost.functions.expressions import named
 from milepost.functions.predicates import any_of, present
 from milepost.functions.times import floor_to
 from milepost.operators.parsing import parse_lines
-from milepost.operators.tallies import Tally
+from milepost.operators.tallies import N_REPORTS, Tally
 from milepost.plans.standard import WindowPlan
 from milepost.road import REPORT_FIELDS
-from milepost.sources.scratch import materialize
+from milepost.sources.lines import SPLIT, locate_lines
 
-_RAW = ("file_name", "line_no", "line")
 _REJECTED = -1
+_SPLITS = -2
 
 
 class OnePass:
-    """Reads the lines at once. With ``strict`` a line that any job cannot read fails the pass."""
+    """``groups`` makes the pass, and the other methods read from its stored result.
 
-    def __init__(self, lines: DataFrame, jobs: Sequence[WindowPlan], strict: bool = False) -> None:
-        self._jobs = list(jobs)
-        fields = [name for name in REPORT_FIELDS if any(name in job.fields for job in jobs)]
-        parsed = parse_lines(lines, fields, insist_on=fields if strict else ())
-        uses = {index: job.kept for index, job in enumerate(jobs)}
+    All groups are also kept apart by the columns ``by``, which every method returns.
+    """
+
+    def __init__(self, jobs: Sequence[WindowPlan], by: Sequence[str] = ()) -> None:
+        self._jobs, self._by = list(jobs), list(by)
+
+    def groups(self, lines: DataFrame, strict: bool = False) -> DataFrame:
+        """Aggregate unnumbered lines. With ``strict``, one that any job cannot read is an error."""
+        fields = [name for name in REPORT_FIELDS if any(name in job.fields for job in self._jobs)]
+        uses = {index: job.kept for index, job in enumerate(self._jobs)}
         uses[_REJECTED] = f"NOT ({present(*fields)})"
+        keys = {index: job.keys for index, job in enumerate(self._jobs)}
+        tally = Tally.union([Tally(n_reports=N_REPORTS), *(job.tally for job in self._jobs)])
+        if "line_no" in lines.columns:
+            keys[_REJECTED] = ("file_name", "line_no", "line")
+        else:
+            lines = lines.withColumn("row_id", F.monotonically_increasing_id())
+            keys |= {_REJECTED: (*SPLIT, "row_id", "line"), _SPLITS: SPLIT}
+            uses[_SPLITS], tally = "true", tally.plus(first_id=("min", "row_id"))
         choices = F.array(*(F.when(F.expr(condition), use) for use, condition in uses.items()))
-        self._groups = materialize(
-            parsed.where(any_of(*uses.values()))
+        return (
+            parse_lines(lines, fields, insist_on=fields if strict else ())
+            .where(any_of(*uses.values()))
             .withColumn("use", F.explode(choices))
             .where(present("use"))
-            .groupBy(*self._group_columns())
-            .agg(*Tally.union(job.tally for job in jobs).aggregates())
+            .groupBy(*self._by, *self._group_columns(keys))
+            .agg(*tally.aggregates())
         )
 
-    def tallies(self, job: WindowPlan) -> DataFrame:
-        """What ``job.tallies`` gives for the readable lines."""
-        own = self._groups.where(f"use = {self._jobs.index(job)}")
-        keys = (f"key_{key} AS {key}" for key in job.keys)
-        return own.selectExpr(*keys, "window_start", *job.tally.names)
+    def tallies(self, groups: DataFrame, job: WindowPlan, *others: str) -> DataFrame:
+        """What ``job.tallies`` gives for the readable lines, and any ``others`` of the groups."""
+        index = self._jobs.index(job)
+        return self._of_use(groups, index, job.keys, "window_start", *job.tally.names, *others)
 
-    def rejected(self) -> DataFrame:
-        """The unreadable lines, with the jobs they were ``rejected_by``.
+    def rejected(self, groups: DataFrame) -> DataFrame:
+        """Each unreadable line, with its file, its number and the jobs it was ``rejected_by``."""
+        verdict = "split(rejected_by, ',') AS rejected_by"
+        if "key_line_no" in groups.columns:
+            return self._of_use(groups, _REJECTED, ("file_name", "line_no", "line"), verdict)
+        lines = self._of_use(groups, _REJECTED, (*SPLIT, "row_id", "line"), verdict)
+        located = locate_lines(lines, self.splits(groups))
+        return located.select(*self._by, "file_name", "line_no", "line", "rejected_by")
 
-        Equal lines of a file whose lines were not numbered share a row and count in ``n_copies``.
-        """
-        return self._groups.where(f"use = {_REJECTED}").selectExpr(
-            *(f"key_{name} AS {name}" for name in _RAW),
-            "split(rejected_by, ',') AS rejected_by",
-            "n_reports AS n_copies",
-        )
+    def splits(self, groups: DataFrame) -> DataFrame:
+        """The ``first_id`` and ``n_lines`` of each split of the text files."""
+        return self._of_use(groups, _SPLITS, SPLIT, "first_id", "n_reports AS n_lines")
 
-    def _group_columns(self) -> list[Column]:
-        """Every job's keys and window, and the raw line; each is null in the other uses."""
+    def _of_use(self, groups: DataFrame, use: int, keys: Sequence[str], *others: str) -> DataFrame:
+        own_keys = (f"key_{key} AS {key}" for key in keys if key not in self._by)
+        return groups.where(f"use = {use}").selectExpr(*self._by, *own_keys, *others)
+
+    def _group_columns(self, keys: dict[int, Sequence[str]]) -> list[Column]:
+        """The keys and window of every use; each is null in the other uses."""
         use = F.col("use")
         users, windows, verdicts = defaultdict(list), [], []
-        for index, job in enumerate(self._jobs):
-            for key in job.keys:
+        for index, own_keys in keys.items():
+            for key in own_keys:
                 users[key].append(index)
+        for index, job in enumerate(self._jobs):
             windows.append(F.when(use == index, floor_to("time_s", job.seconds)))
             verdicts.append(F.when(~F.expr(job.readable), job.name))
-        users.update(dict.fromkeys(_RAW, [_REJECTED]))
         return named(
             **{f"key_{key}": F.when(use.isin(uses), F.col(key)) for key, uses in users.items()},
             window_start=F.coalesce(*windows),

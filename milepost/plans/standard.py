@@ -53,13 +53,11 @@ class WindowPlan:
         """SQL: the report counts in the job."""
         return all_of(self.readable, self.condition)
 
-    def tallies(
-        self, reports: DataFrame, delay_seconds: int = 0, end_signal: DataFrame | None = None
-    ) -> DataFrame:
-        """One tally per key and window. The other arguments are for a stream's watermark."""
+    def tallies(self, reports: DataFrame, delay_seconds: int = 0) -> DataFrame:
+        """One tally per key and window. The delay is that of a stream's watermark."""
         kept = reports.where(self.kept)
         if kept.isStreaming:
-            kept = with_watermark(kept, delay_seconds, end_signal)
+            kept = with_watermark(kept, self.seconds, delay_seconds)
         return aggregate_windows(kept, self.seconds, self.keys, self.tally.aggregates())
 
 

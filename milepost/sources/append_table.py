@@ -3,13 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from milepost.operators.joins import unseen
-from milepost.sources.days import days_within_reach, storage_day
 from milepost.sources.files import SharedPath
-from milepost.sources.tables import bigints
 
 
 class AppendTable:
@@ -42,39 +38,8 @@ class AppendTable:
             rows.write.partitionBy(*partition_by).parquet(str(draft))
         return True
 
-    def read(self, load: int | None = None) -> DataFrame:
-        """The rows of one load, or of all."""
-        folder = self._root if load is None else self._root / f"load={load}"
-        return self._spark.read.schema(self._schema).parquet(str(folder)).drop("load")
-
-    def read_stream(self) -> DataFrame:
-        """The rows as a stream, in which no load is split between micro-batches."""
-        reader = self._spark.readStream.schema(self._schema)
-        return reader.parquet(str(self._root), recursiveFileLookup=True)
-
-
-class DistinctTable:
-    """An ``AppendTable`` of 64-bit columns, among them ``time_s``, that takes each row only once.
-
-    On a stream ``dropDuplicates`` would send a flood of copies to one task, and without a watermark
-    its state could never shrink. Here copies collapse before the shuffle, and a load is compared
-    only with the stored rows of the days it touches.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, columns: Sequence[str]) -> None:
-        self._columns = list(columns)
-        self._table = AppendTable(spark, path, bigints(*columns, "day"))
-
-    def add(self, load: int, rows: DataFrame) -> DataFrame:
-        """Store and return the rows not seen before, nulls being equal; the same on a retry."""
-        loads = self._table.loads()
-        if load not in loads:
-            days = days_within_reach(rows) if loads else set()
-            seen = self._table.read().where(F.col("day").isin(days))
-            fresh = unseen(rows.select(self._columns), seen, self._columns)
-            self._table.append(load, fresh.withColumn("day", storage_day("time_s")), ["day"])
-        return self._table.read(load).drop("day")
-
-    def read(self) -> DataFrame:
-        """All rows so far."""
-        return self._table.read().drop("day")
+    def read(self, *loads: int) -> DataFrame:
+        """The rows of the given loads, or of all."""
+        folders = [str(self._root / f"load={load}") for load in loads] or [str(self._root)]
+        reader = self._spark.read.schema(self._schema).option("basePath", str(self._root))
+        return reader.parquet(*folders).drop("load")

@@ -1,11 +1,11 @@
-"""The days by which stored tables are partitioned."""
+"""The days and hours by which stored tables are partitioned."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from milepost.road import DAY
+from milepost.road import DAY, HOUR
 
-_LAST_DAY = 50_000
+_LAST_SECOND = 50_000 * DAY
 
 
 def storage_day(time: str) -> Column:
@@ -14,17 +14,32 @@ def storage_day(time: str) -> Column:
     Times before the feed began share day -1 and absurdly late ones share a last day, so broken
     clocks cannot create folders without end. The day never falls as time rises.
     """
-    return F.expr(f"IF(({time}) < 0, -1L, least(({time}) div {DAY}, {_LAST_DAY}L))")
+    return _storage_unit(time, DAY)
 
 
-def days_within_reach(
-    rows: DataFrame, first: str = "time_s", last: str = "time_s", seconds: int = 0
+def storage_hour(time: str) -> Column:
+    """Like ``storage_day``, for tables that are kept by the hour."""
+    return _storage_unit(time, HOUR)
+
+
+def days_of(rows: DataFrame) -> set[int]:
+    """The storage days of the rows' times."""
+    return {day for (day,) in rows.select(storage_day("time_s")).distinct().collect()}
+
+
+def hours_within_reach(
+    rows: DataFrame, first: str = "time_s", last: str = "time_s", before: int = 0, after: int = 0
 ) -> set[int]:
-    """The storage days that come within ``seconds`` of a row's span from ``first`` to ``last``.
+    """The storage hours from so many seconds ``before`` a row's first time to ``after`` its last.
 
-    Only distinct days are collected, and ``storage_day`` bounds their number.
+    Only distinct hours are collected, and ``storage_hour`` bounds their number.
     """
-    earliest = f"coalesce(try_subtract({first}, {seconds:d}), {first})"
-    latest = f"coalesce(try_add({last}, {seconds:d}), {last})"
-    spans = rows.select(storage_day(earliest), storage_day(latest)).distinct().collect()
-    return {day for low, high in spans for day in range(low, high + 1)}
+    earliest = f"coalesce(try_subtract({first}, {before:d}), {first})"
+    latest = f"coalesce(try_add({last}, {after:d}), {last})"
+    spans = rows.select(storage_hour(earliest), storage_hour(latest)).distinct().collect()
+    return {hour for low, high in spans for hour in range(low, high + 1)}
+
+
+def _storage_unit(time: str, seconds: int) -> Column:
+    last = _LAST_SECOND // seconds
+    return F.expr(f"IF(({time}) < 0, -1L, least(({time}) div {seconds}, {last}L))")

@@ -42,6 +42,11 @@ class SharedPath:
         """The kind of file system, such as ``hdfs`` or ``file``."""
         return self._system.getUri().getScheme()
 
+    @property
+    def uri(self) -> str:
+        """The absolute path, with its scheme and host."""
+        return self._system.makeQualified(self._path).toString().rstrip("/")
+
     def exists(self) -> bool:
         """Whether anything lies at this path."""
         return self._system.exists(self._path)

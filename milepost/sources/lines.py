@@ -2,19 +2,29 @@
 
 An archive has one row per line with ``file_name``, ``line_no``, ``batch_no`` and ``line``. As text,
 a large upload may come in parts: the files in a folder ``upload=NAME.parts``, taken in the order
-of their names, are read as the single file ``NAME``.
+of their names, are read as the single file ``NAME``. A line ends with LF or CR LF; a carriage
+return anywhere else is part of it.
 """
 
+import re
 from contextlib import AbstractContextManager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.expressions import named
 from milepost.operators.joins import join_settings
 from milepost.session import session_settings
 from milepost.sources.scratch import materialize
-from milepost.sources.tables import LINE_SCHEMA
+from milepost.sources.tables import LINE_SCHEMA, no_rows
+
+TEXT_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
+# The columns that name the stretch of a text file that one task reads.
+SPLIT = ("path", "split_start")
+# SQL: the line as a text file can hold it. A line feed would end it and a leading byte order mark
+# be dropped; the replacement character leaves a field that held one just as unreadable.
+AS_TEXT = r"""IF(contains(line, '\n') OR startswith(line, '﻿'),
+                 regexp_replace(line, '\n|^﻿', '�'), line)"""
 
 
 def is_archive(path: str) -> bool:
@@ -22,25 +32,47 @@ def is_archive(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def read_lines(spark: SparkSession, path: str, *, numbered: bool = True) -> DataFrame:
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name``, ``line_no`` and ``line`` of everything under ``path``.
 
     A path ending in ``.parquet`` is an archive; any other is a text file, a folder of them or a
     glob. Numbering text lines takes a second pass over them, so on a cluster read and use them
-    within ``steady_splits``. With ``numbered=False`` that pass is saved and ``line_no`` is null.
+    within ``steady_splits``.
     """
+    return number_lines(read_unnumbered(spark, path))
+
+
+def read_unnumbered(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of an archive, or of ``with_origin`` for text, without any pass over them."""
     if is_archive(path):
         return spark.read.schema(LINE_SCHEMA).parquet(path).drop("batch_no")
-    lines = with_origin(spark.read.text(path, recursiveFileLookup=True))
-    if numbered:
-        return number_lines(lines)
-    return lines.selectExpr("path AS file_name", "CAST(NULL AS BIGINT) AS line_no", "line")
+    return with_origin(spark.read.options(**TEXT_OPTIONS).text(path))
+
+
+def read_other_files(spark: SparkSession, path: str, known: DataFrame) -> DataFrame:
+    """Like ``read_lines``, without the files whose ``file_name`` is known.
+
+    Known text files are only listed, never opened.
+    """
+    known = known.select("file_name", F.lit(True).alias("is_known"))
+    if is_archive(path):
+        lines = join_settings(read_lines(spark, path), known, ["file_name"], "left")
+        return lines.where("is_known IS NULL").drop("is_known")
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    files = listing.select("path", file_name_of("_metadata.file_path").alias("file_name"))
+    others = files.join(known, "file_name", "left_anti").select("path").collect()
+    if not others:
+        return no_rows(spark, LINE_SCHEMA).drop("batch_no")
+    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", other) for (other,) in others]
+    return number_lines(with_origin(spark.read.options(**TEXT_OPTIONS).text(literal_paths)))
 
 
 def with_origin(text: DataFrame) -> DataFrame:
     """Rows of the text source as ``line``, with the ``path`` and ``split_start`` they came from."""
     return text.selectExpr(
-        "_metadata.file_path AS path", "_metadata.file_block_start AS split_start", "value AS line"
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS split_start",
+        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
     )
 
 
@@ -50,20 +82,23 @@ def number_lines(lines: DataFrame) -> DataFrame:
     A task reads a split in order, so row ids count its lines. A first pass leaves one row per
     split, which tells the second how many lines come before it; a huge file thus stays spread
     over many tasks. The rows must come straight from the scan, not yet filtered or shuffled.
+    Rows of an archive have their numbers already.
     """
-    placed = lines.selectExpr("*", "monotonically_increasing_id() AS row_id")
-    in_file = Window.partitionBy("file_name").orderBy("path", "split_start")
-    splits = materialize(
-        placed.groupBy("path", "split_start")
-        .agg(*named(first_id="min(row_id)", n_lines="count(*)"))
-        .selectExpr("*", f"{_file_name('path')} AS file_name")
-        .withColumn("n_before", F.sum("n_lines").over(in_file) - F.col("n_lines"))
-    )
+    if "line_no" not in lines.columns:
+        placed = lines.selectExpr("*", "monotonically_increasing_id() AS row_id")
+        splits = placed.groupBy(*SPLIT).agg(*named(first_id="min(row_id)", n_lines="count(*)"))
+        lines = locate_lines(placed, materialize(splits))
+    return lines.select("file_name", "line_no", "line")
+
+
+def locate_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
+    """Add ``file_name`` and ``line_no`` by ``row_id``, given each split's first id and size."""
+    in_file = Window.partitionBy("file_name").orderBy(*SPLIT)
+    splits = splits.select(*SPLIT, "first_id", "n_lines", file_name_of("path").alias("file_name"))
+    splits = splits.withColumn("n_before", F.sum("n_lines").over(in_file) - F.col("n_lines"))
     line_no = """IF(row_id - first_id BETWEEN 0 AND n_lines - 1, n_before + row_id - first_id + 1,
                     raise_error('two passes split the input differently; use steady_splits'))"""
-    return join_settings(placed, splits, ["path", "split_start"], "left").select(
-        "file_name", *named(line_no=line_no), "line"
-    )
+    return join_settings(lines, splits, SPLIT, "left").withColumn("line_no", F.expr(line_no))
 
 
 def steady_splits(spark: SparkSession) -> AbstractContextManager[None]:
@@ -80,16 +115,17 @@ def restore_files(archive: DataFrame, path: str) -> None:
         archive.selectExpr("batch_no", "concat(file_name, '.parts') AS upload", "line_no", "line")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .drop("line_no")
+        .selectExpr("batch_no", "upload", f"{AS_TEXT} AS line")
         .write.partitionBy("batch_no", "upload")
-        .text(path)
+        .text(path, lineSep="\r\n")
     )
 
 
-def _file_name(uri: str) -> str:
+def file_name_of(uri: str) -> Column:
+    """The name of the file, or of the upload in parts, that the URI in this column belongs to."""
     path = _unescaped(uri)
-    upload = rf"regexp_extract({path}, r'/upload=([^/]*)\.parts/[^/]+$', 1)"
-    return rf"IF({path} RLIKE r'/upload=[^/]*\.parts/[^/]+$', {_unescaped(upload)}, {path})"
+    upload = _unescaped(rf"regexp_extract({path}, r'/upload=([^/]*)\.parts/[^/]+$', 1)")
+    return F.expr(rf"IF({path} RLIKE r'/upload=[^/]*\.parts/[^/]+$', {upload}, {path})")
 
 
 def _unescaped(text: str) -> str:

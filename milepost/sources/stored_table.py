@@ -1,15 +1,16 @@
-"""A Parquet table that is corrected batch by batch, each batch exactly once."""
+"""Parquet tables that are corrected batch by batch, each batch exactly once."""
 
 import uuid
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from milepost.operators.joins import only_keys, unseen
+from milepost.sources.days import hours_within_reach, storage_hour
 from milepost.sources.files import SharedPath
-from milepost.sources.scratch import cached
-from milepost.sources.tables import no_rows
+from milepost.sources.tables import bigints, no_rows
 
 _PART = "stored_part"
 
@@ -17,28 +18,38 @@ _PART = "stored_part"
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
-    folders: dict[str, str] = field(default_factory=dict)
-    batches: list[int] = field(default_factory=list)
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    # The first and last number of each run of batches, so an endless stream needs only one pair.
+    batches: list[list[int]] = field(default_factory=list)
 
 
 class StoredTable:
-    """A table divided into parts, such as days, of which a batch rewrites only those it touches.
+    """A table to which a batch adds only its own changes, and which is merged when it is read.
 
-    Overwriting Parquet partitions in place is not safe against a stop: a retry could not tell
-    whether its batch is already counted. So new parts go to new folders, and one small version
-    file then names the current folders together with the batches they hold. Until that file
-    exists, nothing has happened. There must be one writer at a time.
+    ``merge`` reduces stored rows and changes, in any grouping and order, to the current rows.
+    ``part_of`` gives a row's part, such as its hour; rows that merge must share it. A part that has
+    gathered more than ``most_folders`` batches is compacted into one folder.
 
-    ``part_of`` gives a row's part, and must take few values.
+    Changes go to new folders, and one small version file then names the current folders together
+    with the batches they hold. Until that file exists, nothing has happened, so a retry after a
+    stop counts nothing twice. There must be one writer at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, part_of: Column
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        part_of: Column,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        most_folders: int = 24,
     ) -> None:
         self._spark = spark
         self._root = SharedPath(spark, path)
         self._schema = schema
-        self.part_of = part_of.cast("string")
+        self._part_of = part_of.cast("string")
+        self._merge = merge
+        self._most_folders = most_folders
         self._version = _Version()
         self.refresh()
 
@@ -54,75 +65,89 @@ class StoredTable:
         return sorted(self._version.folders)
 
     @property
-    def batches(self) -> list[int]:
-        """The batches that the table holds, in the order in which they were applied."""
-        return self._version.batches
+    def batches(self) -> list[range]:
+        """The runs of batch numbers that the table holds, in ascending order."""
+        return [range(first, last + 1) for first, last in self._version.batches]
+
+    def holds(self, batch: int) -> bool:
+        """Whether the batch was applied."""
+        return any(batch in run for run in self.batches)
 
     def parts_of(self, rows: DataFrame) -> set[str]:
         """The parts to which the rows belong."""
-        return {part for (part,) in rows.select(self.part_of).distinct().collect()}
-
-    def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The current rows of the given parts, or of all."""
-        paths = [
-            str(self._root / folder)
-            for part, folder in self._version.folders.items()
-            if parts is None or part in parts
-        ]
-        if not paths:
+        return {part for (part,) in rows.select(self._part_of).distinct().collect()}
+
+    def read(
+        self, parts: Collection[str | int] | None = None, keys: DataFrame | None = None
+    ) -> DataFrame:
+        """The current rows of the given parts, or of all; with ``keys``, only of those keys."""
+        wanted = self.parts if parts is None else sorted(map(str, parts))
+        folders = [folder for part in wanted for folder in self._version.folders.get(part, ())]
+        if not folders:
             return no_rows(self._spark, self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+        paths = (str(self._root / folder) for folder in folders)
+        rows = self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+        return self._merge(rows if keys is None else only_keys(rows, keys)).select(rows.columns)
 
-    def replace(self, batch: int, parts: Collection[str], rows: DataFrame) -> None:
-        """Empty ``parts`` and store the rows, all or nothing, unless the batch was applied before.
-
-        Rows may go to the emptied parts or to new ones.
-        """
-        old = self._version
-        if batch in old.batches:
-            return
-        data = f"data/{old.number + 1:010d}-{uuid.uuid4().hex}"
-        labelled = rows.withColumn(_PART, self.part_of)
-        labelled.write.partitionBy(_PART).parquet(str(self._root / data))
-        written = {
-            name.removeprefix(f"{_PART}="): f"{data}/{name}" for name in (self._root / data).names()
-        }
-        kept = {part: folder for part, folder in old.folders.items() if part not in parts}
-        if clashes := sorted(kept.keys() & written.keys()):
-            raise ValueError(f"rows would overwrite parts that were not to be replaced: {clashes}")
-        new = _Version(old.number + 1, kept | written, [*old.batches, batch])
-        (self._root / f"versions/{new.number:010d}.json").publish_json(asdict(new))
-        self._version = new
-
-    def upsert(
-        self,
-        batch: int,
-        changes: DataFrame,
-        merge: Callable[[DataFrame], DataFrame],
-        touched: Collection[str] | Callable[[DataFrame], Collection[str]] | None = None,
-    ) -> None:
-        """Replace the parts that ``changes`` touch by ``merge`` of their rows and the changes.
+    def add(self, batch: int, changes: DataFrame) -> None:
+        """Store the changes, all or nothing, unless the batch was applied before."""
+        self.replace(batch, (), changes)
+        folders = self._version.folders
+        if crowded := [part for part in folders if len(folders[part]) > self._most_folders]:
+            self._commit(crowded, self.read(crowded), self._version.batches)
 
-        ``merge`` sees the columns of ``changes``; it may add derived ones. A change touches its
-        own part, unless the caller names the ``touched`` parts or a function that finds them.
-        """
-        if batch in self.batches:
-            return
-        touched = self.parts_of if touched is None else touched
-        if not self.parts:
-            self.replace(batch, (), merge(changes))
-        elif callable(touched):
-            with cached(changes):
-                self.upsert(batch, changes, merge, touched(changes))
-        else:
-            stored = self.read(touched).selectExpr(*changes.columns)
-            self.replace(batch, touched, merge(changes.union(stored)))
+    def replace(self, batch: int, parts: Collection[str], rows: DataFrame) -> None:
+        """Empty ``parts`` and store the rows, all or nothing, unless the batch was applied."""
+        if not self.holds(batch):
+            self._commit(parts, rows, _with_batch(self._version.batches, batch))
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced parts and abandoned writes, for a retention job to remove.
 
         Ask while no writer is at work, and leave them until readers of older versions are done.
         """
-        data, used = self._root / "data", set(self._version.folders.values())
+        data, used = self._root / "data", set().union(*self._version.folders.values())
         found = (f"data/{run}/{part}" for run in data.names() for part in (data / run).names())
         return [str(self._root / folder) for folder in found if folder not in used]
+
+    def _commit(self, emptied: Collection[str], rows: DataFrame, batches: list[list[int]]) -> None:
+        number = self._version.number + 1
+        data = f"data/{number:010d}-{uuid.uuid4().hex}"
+        labelled = rows.withColumn(_PART, self._part_of)
+        labelled.write.partitionBy(_PART).parquet(str(self._root / data))
+        folders = {part: own for part, own in self._version.folders.items() if part not in emptied}
+        for name in (self._root / data).names():
+            part = name.removeprefix(f"{_PART}=")
+            folders[part] = [*folders.get(part, ()), f"{data}/{name}"]
+        version = _Version(number, folders, batches)
+        (self._root / f"versions/{number:010d}.json").publish_json(asdict(version))
+        self._version = version
+
+
+class DistinctTable(StoredTable):
+    """Rows of 64-bit columns, kept by the hour of ``time_s``, that are meant to be added only once.
+
+    On a stream ``dropDuplicates`` would send a flood of copies to one task, and without a watermark
+    its state could never shrink. Here copies collapse before the shuffle, and a batch is compared
+    only with the stored rows of the very seconds that it holds.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], others: Sequence[str] = ()
+    ) -> None:
+        super().__init__(spark, path, bigints(*keys, *others), storage_hour("time_s"))
+        self._keys = keys
+
+    def new_among(self, rows: DataFrame) -> DataFrame:
+        """A row for each key that is not stored, nulls being equal, with its least other values."""
+        hours = hours_within_reach(rows) if self.parts else ()
+        return unseen(rows, self.read(hours, rows.select("time_s")), self._keys)
+
+
+def _with_batch(runs: list[list[int]], batch: int) -> list[list[int]]:
+    joined: list[list[int]] = []
+    for first, last in sorted([*runs, [batch, batch]]):
+        if joined and joined[-1][1] + 1 == first:
+            first = joined.pop()[0]
+        joined.append([first, last])
+    return joined

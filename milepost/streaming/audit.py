@@ -2,13 +2,14 @@
 
 Spark counts the rows that its watermark drops but does not hand them out. These jobs work the
 watermark out from the ``batch_no`` of the reports, so their answers are the same whether
-deliveries are taken one at a time or a backlog at once. Deliveries must arrive whole and in order;
-one that does not, and could change what was already stored, fails the stream.
+deliveries are taken in parts, one at a time or as a backlog. Deliveries must arrive in order; a
+report that comes after a later delivery could change what was already stored, and fails the stream.
 """
 
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from milepost.functions.expressions import named
@@ -18,13 +19,17 @@ from milepost.operators.ordered import Ordering, with_earlier
 from milepost.operators.windows import aggregate_windows
 from milepost.plans.standard import EXIT_JOB, WindowPlan
 from milepost.sources.append_table import AppendTable
-from milepost.sources.scratch import materialize, scratch_path
-from milepost.sources.tables import bigints
-from milepost.streaming.feeds import live_feed
+from milepost.sources.scratch import materialize
+from milepost.sources.tables import bigints, read_reports
 from milepost.streaming.job import StreamJob
+from milepost.streaming.replay import replayed
 
 _LATE_COLUMNS = ("batch_no", "time_s", "vid", "xway", "window_start", "watermark")
-_WINDOW_SCHEMA = bigints("window_start", "batch_no", "n_reports", "closed_batch_no")
+_WINDOW_SCHEMA = bigints(
+    "window_start", "batch_no", "n_reports", "closed_batch_no", "latest_batch_no"
+)
+# The latest delivery may go on, and still add to the windows that it closes.
+_IS_FINAL = "(closed_batch_no < latest_batch_no) IS TRUE"
 
 
 class LateReportStream(StreamJob):
@@ -51,10 +56,11 @@ class LateReportStream(StreamJob):
         deliveries = reports.groupBy("batch_no").agg(*LATEST_TIME.aggregates())
         if load:
             before = self._clock.read(load - 1)
-            _require_after(before, reports)
-            # One row stands for all the deliveries of earlier micro-batches.
-            deliveries = deliveries.union(before.selectExpr("max(batch_no)", "max(last_time)"))
-        self._clock.append(load, deliveries)
+            if (latest := _require_order(before.select("batch_no"), reports)) is not None:
+                # The latest delivery may go on, and one row stands for all those before it.
+                merged = f"greatest(batch_no, try_subtract({latest}L, 1))"
+                deliveries = deliveries.union(before.selectExpr(merged, "last_time"))
+        self._clock.append(load, LATEST_TIME.merge(deliveries))
         judged = mark_late(reports, self._clock.read(load), self._job.seconds)
         self._late.append(load, judged.where("is_late").select(*_LATE_COLUMNS))
 
@@ -65,7 +71,7 @@ class WindowClosingStream(StreamJob):
     def __init__(self, stream: DataFrame, folder: str, job: WindowPlan = EXIT_JOB) -> None:
         super().__init__(stream, folder, kept=job.kept, window_seconds=job.seconds)
         self._job = job
-        # Each load holds the windows that it closed, and the open one for the next load.
+        # Each load holds the windows that became final in it, and the others for the next load.
         self._windows = AppendTable(self.spark, f"{folder}/windows", _WINDOW_SCHEMA)
         self._flushed = AppendTable(self.spark, f"{folder}/flushed", _WINDOW_SCHEMA)
 
@@ -75,30 +81,31 @@ class WindowClosingStream(StreamJob):
         return {"closings": kept.writeStream.foreachBatch(self._close)}
 
     def result(self) -> DataFrame:
-        """The windows that are final so far; those released by ``finish`` are ``flushed``."""
+        """The windows that are final so far; one that no batch closed is ``flushed``."""
         return (
             self._windows.read()
-            .where("closed_batch_no IS NOT NULL")
+            .where(_IS_FINAL)
             .union(self._flushed.read())
-            .selectExpr("* EXCEPT (batch_no)", "closed_batch_no IS NULL AS flushed")
+            .selectExpr("* EXCEPT (batch_no, latest_batch_no)", "closed_batch_no IS NULL flushed")
         )
 
     def finish(self) -> Self:
-        """Process what has arrived and, since the input has ended, release the open window."""
+        """Process what has arrived and, since the input has ended, release the other windows."""
         self.catch_up()
         if loads := self._windows.loads():
             self._flushed.append(0, self._still_open(loads[-1]))
         return self
 
     def _still_open(self, load: int) -> DataFrame:
-        return self._windows.read(load).where("closed_batch_no IS NULL")
+        return self._windows.read(load).where(f"NOT ({_IS_FINAL})")
 
     def _close(self, reports: DataFrame, load: int) -> None:
         seconds = self._job.seconds
-        counts = aggregate_windows(reports, seconds, ["batch_no"], named(n_reports="count(*)"))
+        measures = named(n_reports="count(*)", latest_batch_no="batch_no")
+        counts = aggregate_windows(reports, seconds, ["batch_no"], measures)
         if load:
             carried = self._still_open(load - 1).drop("closed_batch_no")
-            _require_after(carried, reports)
+            _require_order(carried.select("latest_batch_no"), reports)
             counts = counts.unionByName(carried)
         counts = materialize(counts.selectExpr("*", f"~(window_start div {seconds}) AS age"))
         # A window closes after the first batch that holds a report of any later window.
@@ -106,24 +113,26 @@ class WindowClosingStream(StreamJob):
             with_earlier(counts, Ordering((), "age"), closed_batch_no=("min", "batch_no"))
             .where("closed_batch_no IS NULL OR batch_no <= closed_batch_no")
             .groupBy("window_start", "closed_batch_no")
-            .agg(*named(batch_no="max(batch_no)", n_reports="sum(n_reports)"))
+            .agg(*named(batch_no="min(batch_no)", n_reports="sum(n_reports)"))
         )
-        self._windows.append(load, windows)
+        (latest,) = counts.select(F.max("latest_batch_no")).first()
+        stamp = F.lit(latest).cast("bigint")
+        self._windows.append(load, windows.withColumn("latest_batch_no", stamp))
 
 
-def _require_after(earlier: DataFrame, arrived: DataFrame) -> None:
-    (last,) = earlier.selectExpr("max(batch_no)").first()
-    if last is not None and not arrived.where(f"batch_no <= {last}").isEmpty():
-        raise ValueError(f"reports of batch {last} or before came after that batch was audited")
+def _require_order(audited: DataFrame, arrived: DataFrame) -> int | None:
+    """The latest of the audited batch numbers, before which no report may arrive."""
+    (latest,) = audited.select(F.max(*audited.columns)).first()
+    if latest is not None and not arrived.where(F.col("batch_no") < latest).isEmpty():
+        raise ValueError(f"reports of a batch before {latest} came after that one was audited")
+    return latest
 
 
 def stream_late_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reports of the live feed that come too late for the streaming exit count."""
-    job = LateReportStream(live_feed(spark, data_dir), scratch_path(spark, "late-reports"))
-    return job.catch_up().result()
+    """The reports of the replayed feed that come too late for the streaming exit count."""
+    return replayed(read_reports(spark, data_dir), LateReportStream)
 
 
 def stream_window_closings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each hour of the streaming exit count over the live feed becomes final."""
-    job = WindowClosingStream(live_feed(spark, data_dir), scratch_path(spark, "closings"))
-    return job.finish().result()
+    """When each hour of the streaming exit count over the replayed feed becomes final."""
+    return replayed(read_reports(spark, data_dir), WindowClosingStream)

@@ -1,14 +1,15 @@
 """Streams of the files that arrive in a folder.
 
 Move a finished file, or a whole folder of them, into place: Spark takes what it sees. Further
-``options`` go to its file source. ``maxBytesPerTrigger`` works a backlog off in steps. Where each
-delivery is one file, ``maxFilesPerTrigger=1`` makes lateness independent of stops and timing.
+``options`` go to its file source. ``maxBytesPerTrigger`` and ``maxFilesPerTrigger`` work a backlog
+off in steps, oldest file first, and may then hand a delivery over in parts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from milepost.sources.files import SharedPath
-from milepost.sources.lines import is_archive, with_origin
+from milepost.sources.lines import TEXT_OPTIONS, is_archive, with_origin
 from milepost.sources.tables import LINE_SCHEMA, REPORT_SCHEMA, table_path
 
 
@@ -19,11 +20,15 @@ def report_stream(spark: SparkSession, path: str, **options: int | str) -> DataF
 
 
 def line_stream(spark: SparkSession, path: str, **options: int | str) -> DataFrame:
-    """The raw lines under ``path``: the rows of an archive, or of ``with_origin`` for text."""
-    reader = spark.readStream.options(recursiveFileLookup=True, **options)
+    """The raw lines under ``path``: the rows of an archive, or of ``with_origin`` for text.
+
+    Text lines also name their ``delivery``: the file or folder right under ``path`` that held them.
+    """
+    reader = spark.readStream.options(**TEXT_OPTIONS, **options)
     if is_archive(path):
-        return reader.schema(LINE_SCHEMA).parquet(_watchable(spark, path)).drop("batch_no")
-    return with_origin(reader.text(_watchable(spark, path)))
+        return reader.schema(LINE_SCHEMA).parquet(_watchable(spark, path))
+    delivery = F.substring_index("path", "/", SharedPath(spark, path).uri.count("/") + 2)
+    return with_origin(reader.text(_watchable(spark, path))).withColumn("delivery", delivery)
 
 
 def live_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,10 +5,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from milepost.jobs.ingest import ReportStore
 from milepost.sources.lines import number_lines
-from milepost.sources.scratch import scratch_path
-from milepost.sources.tables import table_path
-from milepost.streaming.feeds import line_stream
+from milepost.sources.tables import read_table
 from milepost.streaming.job import StreamJob
+from milepost.streaming.replay import replayed
 
 
 class IngestStream(StreamJob):
@@ -27,10 +26,9 @@ class IngestStream(StreamJob):
         return self.store.manifest()
 
     def _load(self, lines: DataFrame, load: int) -> None:
-        self.store.load(load, lines if "line_no" in lines.columns else number_lines(lines))
+        self.store.load(load, number_lines(lines))
 
 
 def stream_ingest_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the archived uploads into a new store and return its manifest."""
-    lines = line_stream(spark, table_path(data_dir, "report_lines"))
-    return IngestStream(lines, scratch_path(spark, "report-store")).catch_up().result()
+    """Load the archived uploads while they arrive again as text files; return the manifest."""
+    return replayed(read_table(spark, data_dir, "report_lines"), IngestStream)

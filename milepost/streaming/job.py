@@ -2,12 +2,13 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import ClassVar, Self
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from milepost.session import is_local, session_settings
 from milepost.sources.files import SharedPath
@@ -35,9 +36,6 @@ class StreamJob(ABC):
     other ``parameters`` than those it was begun with.
     """
 
-    # Session settings that the job's results depend on.
-    settings: ClassVar[Mapping[str, str]] = {}
-
     def __init__(self, stream: DataFrame, folder: str, **parameters: object) -> None:
         self.spark = stream.sparkSession
         self.stream = stream
@@ -62,7 +60,8 @@ class StreamJob(ABC):
     def catch_up(self) -> Self:
         """Process what has arrived so far, and stop."""
         for name, writer in self.writers().items():
-            self._drain(name, writer)
+            with stopping(self._start(name, writer.trigger(availableNow=True))) as query:
+                query.awaitTermination()
         return self
 
     def finish(self) -> Self:
@@ -73,22 +72,16 @@ class StreamJob(ABC):
         """A query that appends a stream to a table in the job's folder, each row exactly once."""
         return rows.writeStream.format("parquet").option("path", self._table_path(table))
 
-    def _appended(self, table: str, rows: DataFrame) -> DataFrame:
-        """What ``_append_to`` has written of that stream so far."""
-        return self.spark.read.schema(rows.schema).parquet(self._table_path(table))
+    def _appended(self, table: str, schema: StructType | str) -> DataFrame:
+        """What ``_append_to`` has written to the table so far."""
+        return self.spark.read.schema(schema).parquet(self._table_path(table))
 
     def _table_path(self, table: str) -> str:
         path = SharedPath(self.spark, self.folder) / table
         path.make_folder()
         return str(path)
 
-    def _drain(self, name: str, writer: DataStreamWriter) -> None:
-        with stopping(self._start(name, writer.trigger(availableNow=True))) as query:
-            query.awaitTermination()
-
-    def _start(
-        self, name: str, writer: DataStreamWriter, settings: Mapping[str, str] | None = None
-    ) -> StreamingQuery:
+    def _start(self, name: str, writer: DataStreamWriter) -> StreamingQuery:
         checkpoint = SharedPath(self.spark, self.folder) / f"checkpoints/{name}"
         defaults = _DEFAULTS | (_MOUNTED_DISK_DEFAULTS if checkpoint.scheme == "file" else {})
         chosen = {key: self.spark.conf.get(key, None) or value for key, value in defaults.items()}
@@ -96,7 +89,6 @@ class StreamJob(ABC):
             # Each state partition costs a task and a commit in every micro-batch, even when empty.
             cores = self.spark.sparkContext.defaultParallelism
             chosen[_PARTITIONS] = str(min(int(self.spark.conf.get(_PARTITIONS)), cores))
-        chosen |= {**self.settings, **(settings or {})}
         # A query copies the session's settings when it starts, so they can be put back at once.
         with _STARTING, session_settings(self.spark, chosen):
             return writer.option("checkpointLocation", str(checkpoint)).start()

@@ -1,15 +1,17 @@
 """Alerts for single reports that are far above the posted limit."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from milepost.functions.predicates import PLAUSIBLE_SPEED, all_of, present
 from milepost.plans.enforcement import with_posted_limit
-from milepost.sources.append_table import DistinctTable
-from milepost.sources.scratch import scratch_path
-from milepost.sources.tables import read_table
-from milepost.streaming.feeds import live_feed
+from milepost.sources.scratch import cached
+from milepost.sources.stored_table import DistinctTable
+from milepost.sources.tables import read_reports, read_table
 from milepost.streaming.job import StreamJob
+from milepost.streaming.replay import replayed
 
 _REPORT = ("vid", "time_s", "xway", "seg", "spd")
 
@@ -24,7 +26,7 @@ class LimitAlertStream(StreamJob):
     def __init__(
         self, stream: DataFrame, folder: str, limits: DataFrame, tolerance: int = 20
     ) -> None:
-        super().__init__(stream, folder)
+        super().__init__(stream, folder, tolerance=tolerance)
         reports = stream.where(all_of(present(*_REPORT), PLAUSIBLE_SPEED)).select(*_REPORT)
         self._offences = with_posted_limit(reports, limits).where(f"excess > {tolerance:d}")
         self._alerts = DistinctTable(self.spark, f"{folder}/alerts", self._offences.columns)
@@ -38,11 +40,11 @@ class LimitAlertStream(StreamJob):
         return self._alerts.read()
 
     def _raise_alerts(self, offences: DataFrame, load: int) -> None:
-        self._alerts.add(load, offences)
+        with cached(offences):
+            self._alerts.add(load, self._alerts.new_among(offences))
 
 
 def stream_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reports of the live feed that are more than 20 mph above the posted limit."""
+    """The reports of the replayed feed that are more than 20 mph above the posted limit."""
     limits = read_table(spark, data_dir, "posted_limits")
-    job = LimitAlertStream(live_feed(spark, data_dir), scratch_path(spark, "alerts"), limits)
-    return job.catch_up().result()
+    return replayed(read_reports(spark, data_dir), partial(LimitAlertStream, limits=limits))

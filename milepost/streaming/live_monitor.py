@@ -2,12 +2,13 @@
 
 A watermark only moves when reports arrive, so in the standard job a silent feed leaves its last
 hour open and unseen. Here each hour shows a provisional count at once, and a timer closes it when
-the rest of the hour and a grace period have passed, whether or not anything arrives.
+the hour and a grace period are over, whether or not anything arrives. No vehicle's clock has a say.
 """
 
+import math
 import time
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 import pandas as pd
@@ -20,25 +21,28 @@ from milepost.functions.predicates import present
 from milepost.functions.times import window_start
 from milepost.plans.standard import EXIT_JOB
 from milepost.road import HOUR
+from milepost.sources.files import SharedPath
 from milepost.sources.scratch import scratch_path
 from milepost.sources.tables import bigints
 from milepost.streaming.feeds import live_feed
 from milepost.streaming.job import StreamJob, stopping
 
 _HOUR_KEY = ["window_start", "xway"]
-_COUNTS = ("revision", "first_time", "n_reports", "n_late")
-_STATE_SCHEMA = f"{bigints(*_COUNTS)}, is_final BOOLEAN, due_ms BIGINT"
-_UPDATE_SCHEMA = f"{bigints(*_HOUR_KEY, *_COUNTS)}, is_final BOOLEAN"
+_COUNTS = ("revision", "first_time", "n_reports")
+_UPDATE_COLUMNS = [*_HOUR_KEY, *_COUNTS, "n_late", "is_final"]
+_UPDATE_SCHEMA = f"{bigints(*_UPDATE_COLUMNS[:-1])}, is_final BOOLEAN"
 _POLL_SECONDS = 0.05
 
 
 @dataclass(frozen=True)
 class WallClock:
-    """When an hour is due: ``grace_seconds`` after its end, judged from its earliest sign of life.
+    """An hour is due ``grace_seconds`` after its end, counted from when the feed began.
 
-    ``speed`` is the feed seconds that pass in a real one: 1 when live, more for a rehearsal.
+    ``origin`` is that moment as a Unix time; without it, the feed begins when the monitor is first
+    started. ``speed`` is the feed seconds that pass in a real one: 1 when live, more to rehearse.
     """
 
+    origin: float | None = None
     grace_seconds: float = 300
     speed: float = 1
 
@@ -46,82 +50,90 @@ class WallClock:
         self, key: tuple[int, int], parts: Iterator[pd.DataFrame], state: GroupState
     ) -> Iterator[pd.DataFrame]:
         """Add new counts to one expressway's hour, or close it; reports after that are late."""
-        now = state.getCurrentProcessingTimeMs()
-        revision, first_time, n_reports, n_late, is_final, due_ms = (
-            state.get if state.exists else (0, None, 0, 0, False, None)
-        )
+        due = self.origin + (int(key[0]) + HOUR) / self.speed + self.grace_seconds
+        wait_ms = round(1_000 * due) - state.getCurrentProcessingTimeMs()
+        revision, first_time, n_reports = state.get if state.exists else (0, math.inf, 0)
         for part in () if state.hasTimedOut else parts:
-            if is_final:
-                n_late += int(part["n"].sum())
-                continue
             n_reports += int(part["n"].sum())
-            first_time = _least(first_time, int(part["first_time"].min()))
-            seconds_left = (int(key[0]) + HOUR - int(part["last_time"].max())) / self.speed
-            due_ms = _least(due_ms, now + round(1_000 * (seconds_left + self.grace_seconds)))
-        is_final = is_final or now >= due_ms
-        counts = (revision + 1, first_time, n_reports, n_late, is_final)
-        state.update((*counts, due_ms))
-        if not is_final:
-            state.setTimeoutDuration(due_ms - now)
-        yield pd.DataFrame([(*key, *counts)], columns=[*_HOUR_KEY, *_COUNTS, "is_final"])
-
-
-def _least(known: int | None, new: int) -> int:
-    return new if known is None else min(known, new)
+            first_time = min(first_time, int(part["first_time"].min()))
+        update = (revision + 1, first_time, n_reports, 0)
+        if wait_ms > 0:
+            state.update(update[:-1])
+            # An hour from a broken clock may be due later than a timer can tell.
+            state.setTimeoutDuration(min(wait_ms, 2**62))
+        elif state.exists:
+            state.remove()
+        else:
+            update = (0, None, 0, n_reports)
+        yield pd.DataFrame([(*key, *update, wait_ms <= 0)], columns=_UPDATE_COLUMNS)
 
 
 def _count_in_place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Reduce reports to counts before the shuffle; Spark allows no aggregate ahead of a timer."""
     for batch in batches:
         hours = batch.groupby(_HOUR_KEY, as_index=False)["time_s"]
-        yield hours.agg(first_time="min", last_time="max", n="count")
+        yield hours.agg(first_time="min", n="count")
 
 
 class ExitMonitor(StreamJob):
     """Appends every change of an hour's count or status to a table of ``updates``.
 
-    The state is one small row per expressway and hour, kept so that no closed hour opens again.
+    The state is one small row per expressway and open hour. The clock alone tells that an hour has
+    closed, so a closed one leaves the state.
     """
 
     def __init__(self, stream: DataFrame, folder: str, clock: WallClock = WallClock()) -> None:
-        super().__init__(stream, folder)
-        self._updates = (
-            stream.where(EXIT_JOB.kept)
-            .select(window_start(HOUR), "xway", "time_s")
-            .where(present("window_start"))
-            .mapInPandas(_count_in_place, bigints(*_HOUR_KEY, "first_time", "last_time", "n"))
-            .groupBy(*_HOUR_KEY)
-            .applyInPandasWithState(
-                clock.update,
-                _UPDATE_SCHEMA,
-                _STATE_SCHEMA,
-                "append",
-                GroupStateTimeout.ProcessingTimeTimeout,
-            )
-        )
+        super().__init__(stream, folder, clock=repr(clock))
+        self._clock = clock
 
     def writers(self) -> dict[str, DataStreamWriter]:
         """The one query. It runs at every trigger, so start it with an interval of some seconds."""
-        return {"updates": self._append_to("updates", self._updates)}
+        counts = (
+            self.stream.where(EXIT_JOB.kept)
+            .select(window_start(HOUR), "xway", "time_s")
+            .where(present("window_start"))
+            .mapInPandas(_count_in_place, bigints(*_HOUR_KEY, "first_time", "n"))
+        )
+        origin = SharedPath(self.spark, self.folder) / "origin.json"
+        if not origin.exists():
+            origin.publish_json(time.time() if self._clock.origin is None else self._clock.origin)
+        updates = counts.groupBy(*_HOUR_KEY).applyInPandasWithState(
+            replace(self._clock, origin=origin.read_json()).update,
+            _UPDATE_SCHEMA,
+            bigints(*_COUNTS),
+            "append",
+            GroupStateTimeout.ProcessingTimeTimeout,
+        )
+        return {"updates": self._append_to("updates", updates)}
 
     def updates(self) -> DataFrame:
-        """Every count that was shown, provisional or final, numbered by ``revision``."""
-        return self._appended("updates", self._updates)
+        """Every count that was shown, by ``revision`` from 1; rows of late reports have 0."""
+        return self._appended("updates", _UPDATE_SCHEMA)
 
     def result(self) -> DataFrame:
         """The board: the latest count of each expressway and hour, and whether it ``is_final``."""
-        latest = named(latest=f"max(struct({', '.join(_COUNTS)}, is_final))")
-        return self.updates().groupBy(*_HOUR_KEY).agg(*latest).select(*_HOUR_KEY, "latest.*")
+        summary = named(
+            latest=f"max(struct({', '.join(_COUNTS)}))",
+            n_late="sum(n_late)",
+            is_final="any(is_final)",
+        )
+        board = self.updates().groupBy(*_HOUR_KEY).agg(*summary)
+        return board.select(*_HOUR_KEY, "latest.*", "n_late", "is_final")
 
     def catch_up(self) -> Self:
-        """Process what has arrived, wait until the timers have closed every hour, and stop.
+        """Process what has arrived, close the hours that are due, and stop."""
+        return self._run(until_closed=False)
+
+    def finish(self) -> Self:
+        """Like ``catch_up``, but wait until the timers have closed every hour."""
+        return self._run(until_closed=True)
 
-        A query with timers never runs out of work, so Spark would not end it by itself.
-        """
+    def _run(self, until_closed: bool) -> Self:
+        """A query with timers never runs out of work, so Spark would not end it by itself."""
         (running,) = self.start(interval="1 second")
         with stopping(running) as query:
             batch_id = _wait_for_idle_batch(query, after=-1)
-            while not self.result().where("NOT is_final").isEmpty():
+            while until_closed and not self.result().where("NOT is_final").isEmpty():
                 batch_id = _wait_for_idle_batch(query, after=batch_id)
         return self
 
@@ -136,7 +148,7 @@ def _wait_for_idle_batch(query: StreamingQuery, after: int) -> int:
 
 
 def live_exit_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse the monitor on the live feed, an hour to the second; return the final board."""
-    clock = WallClock(grace_seconds=0.5, speed=HOUR)
+    """Rehearse the monitor on the live feed, with all hours due in five seconds; give the board."""
+    clock = WallClock(grace_seconds=5, speed=math.inf)
     job = ExitMonitor(live_feed(spark, data_dir), scratch_path(spark, "exit-monitor"), clock)
-    return job.catch_up().result()
+    return job.finish().result()

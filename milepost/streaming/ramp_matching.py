@@ -2,7 +2,8 @@
 
 A stream-stream join would pair an entry with all exits in reach, which for a shared id is most of
 the feed, and could not take a match back. Here each entry looks up its next exit in time order,
-and a stored table holds the best match so far.
+and a stored table holds the best match so far. A micro-batch reads only its own vehicles' events of
+the hours in reach, and writes only what is new or better.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,20 +13,22 @@ from pyspark.sql.streaming import DataStreamWriter
 from milepost.functions.expressions import named
 from milepost.functions.predicates import ON_ENTRY_RAMP, ON_EXIT_RAMP, ON_RAMP, all_of, present
 from milepost.operators.ordered import Ordering, with_earlier
+from milepost.operators.tallies import Tally
 from milepost.parameters import require_positive
 from milepost.road import LONGEST_JOURNEY
-from milepost.sources.days import days_within_reach, storage_day
-from milepost.sources.scratch import scratch_path
+from milepost.sources.days import hours_within_reach, storage_hour
+from milepost.sources.scratch import cached
 from milepost.sources.stored_table import StoredTable
-from milepost.sources.tables import bigints
-from milepost.streaming.feeds import live_feed
+from milepost.sources.tables import bigints, read_reports
 from milepost.streaming.job import StreamJob
+from milepost.streaming.replay import replayed
 
 _EVENT = ("vid", "time_s", "lane", "xway", "seg")
 _EXIT_TYPE = f"STRUCT<{bigints('time_s', 'xway', 'seg')}>"
 _SCHEMA = f"{bigints(*_EVENT)}, next_exit {_EXIT_TYPE}"
 # A report's age is its time negated bit by bit, which reverses the order and cannot overflow.
 _LATEST_FIRST = Ordering(("vid",), "age")
+_BEST_MATCH = Tally(next_exit=("min", "next_exit"))
 
 
 class RampMatchStream(StreamJob):
@@ -37,7 +40,9 @@ class RampMatchStream(StreamJob):
         require_positive(within_seconds=within_seconds)
         super().__init__(stream, folder, within_seconds=within_seconds)
         self._within_seconds = within_seconds
-        self.table = StoredTable(self.spark, f"{folder}/ramps", _SCHEMA, storage_day("time_s"))
+        self.table = StoredTable(
+            self.spark, f"{folder}/ramps", _SCHEMA, storage_hour("time_s"), _BEST_MATCH.merge
+        )
 
     def writers(self) -> dict[str, DataStreamWriter]:
         """The one query, over the reports from ramps."""
@@ -62,23 +67,29 @@ class RampMatchStream(StreamJob):
         )
 
     def _add(self, events: DataFrame, batch: int) -> None:
-        unmatched = events.withColumn("next_exit", F.lit(None).cast(_EXIT_TYPE))
-        self.table.upsert(batch, unmatched, self._match, self._touched)
-
-    def _touched(self, events: DataFrame) -> list[str]:
-        return [str(day) for day in days_within_reach(events, seconds=self._within_seconds)]
+        reach = self._within_seconds
+        with cached(events):
+            hours = hours_within_reach(events, before=reach, after=reach)
+            stored = self.table.read(hours, events.select("vid")).withColumn("is_old", F.lit(True))
+            together = stored.unionByName(events, allowMissingColumns=True)
+            self.table.add(batch, self._changes(together))
 
-    def _match(self, events: DataFrame) -> DataFrame:
-        known = events.groupBy(*_EVENT).agg(*named(stored_exit="min(next_exit)", age="~time_s"))
+    def _changes(self, events: DataFrame) -> DataFrame:
+        known = events.groupBy(*_EVENT).agg(
+            *named(stored_exit="min(next_exit)", is_new="max(is_old) IS NULL", age="~time_s")
+        )
         exit_report = f"IF({ON_EXIT_RAMP}, struct(time_s, xway, seg), NULL)"
         in_reach = f"try_subtract(found.time_s, time_s) <= {self._within_seconds}"
-        # A stored match may lie in a day that was not read, so it stays in the running.
+        # A stored match may lie in an hour that was not read, so it stays in the running.
         best = f"least(stored_exit, IF({ON_ENTRY_RAMP} AND {in_reach}, found, NULL))"
-        matched = with_earlier(known, _LATEST_FIRST, found=("min", exit_report))
-        return matched.select(*_EVENT, *named(next_exit=best))
+        return (
+            with_earlier(known, _LATEST_FIRST, found=("min", exit_report))
+            .withColumn("next_exit", F.expr(best))
+            .where("is_new OR next_exit IS DISTINCT FROM stored_exit")
+            .select(*_EVENT, "next_exit")
+        )
 
 
 def stream_entry_exit_match(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every entry in the live feed with the same vehicle's next exit within two hours."""
-    job = RampMatchStream(live_feed(spark, data_dir), scratch_path(spark, "ramp-matches"))
-    return job.catch_up().result()
+    """Every entry in the replayed feed with the same vehicle's next exit within two hours."""
+    return replayed(read_reports(spark, data_dir), RampMatchStream)

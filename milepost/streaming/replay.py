@@ -1,57 +1,65 @@
-"""Playing a recorded feed to a streaming query, delivery by delivery.
+"""Playing a recorded feed to a streaming job, in the deliveries in which it once arrived."""
 
-What counts as late depends on what arrived together. A replay lets each recorded ``batch_no``
-arrive as exactly one micro-batch, however many files it takes, and so gives the results that the
-job would have given live.
-"""
+from collections.abc import Callable
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from milepost.sources.files import SharedPath
+from milepost.sources.lines import restore_files
+from milepost.sources.scratch import scratch_path
+from milepost.streaming.feeds import line_stream, report_stream
+from milepost.streaming.job import StreamJob
 
-# A text reader takes these for line ends or drops them. The replacement character stands in for
-# them, which leaves a field that held one just as unreadable.
-_NOT_IN_TEXT = "\r\n\N{BYTE ORDER MARK}"
+Job = TypeVar("Job", bound=StreamJob)
 
 
 class Replay:
-    """Recorded deliveries that wait in ``folder`` until they are moved to its ``inbox``.
+    """Recorded deliveries that wait in ``folder`` until they are moved to its inbox.
 
-    Rows with a ``line`` are played as text files and others as Parquet. A replay that is built
-    again on the same folder goes on with the deliveries that are still waiting.
+    Rows with a ``line`` are played as text files and others as Parquet, ``per_step`` deliveries at
+    a time. A replay that is built again on the same folder goes on with those still waiting.
     """
 
-    def __init__(self, recorded: DataFrame, folder: str) -> None:
-        root = SharedPath(recorded.sparkSession, folder)
+    def __init__(self, recorded: DataFrame, folder: str, per_step: int = 4) -> None:
+        self._spark, self._per_step = recorded.sparkSession, per_step
+        self._is_text = "line" in recorded.columns
+        root = SharedPath(self._spark, folder)
         self._waiting, self._inbox = root / "waiting", root / "inbox"
         self._inbox.make_folder()
-        if not self._waiting.exists():
-            with self._waiting.publishing() as draft:
-                _write_deliveries(recorded, str(draft))
-
-    @property
-    def inbox(self) -> str:
-        """The folder that the query must read."""
-        return str(self._inbox)
-
-    def play(self, query: StreamingQuery, until_batch: int | None = None) -> None:
-        """Deliver the waiting batches in order, up to and including ``until_batch`` if given."""
-        # A delivery that was cut short by a stop must not share a micro-batch with the next.
-        query.processAllAvailable()
-        for batch_no in self._waiting.partition_numbers("batch_no"):
-            if until_batch is not None and batch_no > until_batch:
-                return
-            (self._waiting / f"batch_no={batch_no}").move_to(self._inbox / f"delivery_{batch_no}")
-            # A look into the inbox that began just before the move can end the first wait.
-            query.processAllAvailable()
-            query.processAllAvailable()
-
-
-def _write_deliveries(recorded: DataFrame, path: str) -> None:
-    if "line" in recorded.columns:
-        text = F.translate("line", _NOT_IN_TEXT, "\N{REPLACEMENT CHARACTER}" * len(_NOT_IN_TEXT))
-        recorded.select("batch_no", text).write.partitionBy("batch_no").text(path)
-    else:
-        recorded.write.partitionBy("batch_no").parquet(path)
+        if self._waiting.exists():
+            return
+        with self._waiting.publishing() as draft:
+            if self._is_text:
+                restore_files(recorded, str(draft))
+            else:
+                numbered = recorded.withColumn("delivery", recorded["batch_no"])
+                numbered.write.partitionBy("delivery").parquet(str(draft))
+
+    def stream(self) -> DataFrame:
+        """The lines or reports that arrive in the inbox."""
+        return (line_stream if self._is_text else report_stream)(self._spark, str(self._inbox))
+
+    def deliver(self) -> bool:
+        """Move the next deliveries into the inbox. Return ``False`` if none was waiting."""
+        names = self._still_waiting()[: self._per_step]
+        for name in names:
+            (self._waiting / name).move_to(self._inbox / name)
+        return bool(names)
+
+    def play(self, job: Job) -> Job:
+        """Run a job on this replay's ``stream`` to the end, starting it anew for every step."""
+        while self.deliver() and self._still_waiting():
+            job.catch_up()
+        return job.finish()
+
+    def _still_waiting(self) -> list[str]:
+        column = "batch_no" if self._is_text else "delivery"
+        return [f"{column}={number}" for number in self._waiting.partition_numbers(column)]
+
+
+def replayed(reports: DataFrame, build: Callable[[DataFrame, str], StreamJob]) -> DataFrame:
+    """The final result of a job that is built on a new folder and played the recorded reports."""
+    folder = scratch_path(reports.sparkSession, "stream")
+    replay = Replay(reports, f"{folder}/replay")
+    return replay.play(build(replay.stream(), folder)).result()

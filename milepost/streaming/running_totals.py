@@ -1,7 +1,7 @@
 """Windowed totals in which every report counts, however late it comes.
 
 No window ever closes, so Spark's state would never shrink. The totals live in a stored table
-instead, of which a micro-batch reads and rewrites only the days that it touches.
+instead, to which a micro-batch adds its own sums without reading any.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,19 +13,19 @@ from milepost.operators.windows import aggregate_windows
 from milepost.parameters import require_multiple
 from milepost.plans.standard import EXIT_JOB
 from milepost.road import HOUR, PLACE, REPORT_FIELDS
-from milepost.sources.append_table import DistinctTable
 from milepost.sources.days import storage_day
-from milepost.sources.scratch import scratch_path
-from milepost.sources.stored_table import StoredTable
-from milepost.sources.tables import bigints
-from milepost.streaming.feeds import live_feed
+from milepost.sources.scratch import cached
+from milepost.sources.stored_table import DistinctTable, StoredTable
+from milepost.sources.tables import bigints, read_reports
 from milepost.streaming.job import StreamJob
+from milepost.streaming.replay import replayed
 
 _SPEEDS = Tally(n_reports=N_REPORTS, speed_sum=("sum", "spd"), min_speed=("min", "spd"))
 
 
-def _window_table(spark: SparkSession, path: str, *columns: str) -> StoredTable:
-    return StoredTable(spark, path, bigints("window_start", *columns), storage_day("window_start"))
+def _window_table(spark: SparkSession, path: str, tally: Tally, *keys: str) -> StoredTable:
+    schema = bigints("window_start", *keys, *tally.names)
+    return StoredTable(spark, path, schema, storage_day("window_start"), tally.merge)
 
 
 class SlidingSpeedStream(StreamJob):
@@ -37,7 +37,7 @@ class SlidingSpeedStream(StreamJob):
         require_multiple(step_seconds, window_seconds=window_seconds)
         super().__init__(stream, folder, window_seconds=window_seconds, step_seconds=step_seconds)
         self._window_seconds, self._step_seconds = window_seconds, step_seconds
-        self.table = _window_table(self.spark, f"{folder}/speeds", *PLACE, *_SPEEDS.names)
+        self.table = _window_table(self.spark, f"{folder}/speeds", _SPEEDS, *PLACE)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         """The one query, over the reports from travel lanes."""
@@ -59,7 +59,7 @@ class SlidingSpeedStream(StreamJob):
             .selectExpr("*", leads)
             .selectExpr("try_subtract(window_start, lead) AS window_start", *PLACE, *_SPEEDS.names)
         )
-        self.table.upsert(batch, changes, _SPEEDS.merge)
+        self.table.add(batch, _SPEEDS.merge(changes))
 
 
 class DistinctExitStream(StreamJob):
@@ -71,7 +71,7 @@ class DistinctExitStream(StreamJob):
     def __init__(self, stream: DataFrame, folder: str) -> None:
         super().__init__(stream, folder)
         self._seen = DistinctTable(self.spark, f"{folder}/seen", REPORT_FIELDS)
-        self.table = _window_table(self.spark, f"{folder}/counts", "xway", *REPORT_COUNT.names)
+        self.table = _window_table(self.spark, f"{folder}/counts", REPORT_COUNT, "xway")
 
     def writers(self) -> dict[str, DataStreamWriter]:
         """The one query, over the exit reports."""
@@ -83,18 +83,18 @@ class DistinctExitStream(StreamJob):
         return self.table.read()
 
     def _add(self, reports: DataFrame, batch: int) -> None:
-        fresh = self._seen.add(batch, reports)
-        changes = aggregate_windows(fresh, HOUR, ["xway"], REPORT_COUNT.aggregates())
-        self.table.upsert(batch, changes, REPORT_COUNT.merge)
+        with cached(reports), cached(self._seen.new_among(reports)) as fresh:
+            counts = aggregate_windows(fresh, HOUR, ["xway"], REPORT_COUNT.aggregates())
+            # Counts go first: after a stop in between, the same reports are still found to be new.
+            self.table.add(batch, counts)
+            self._seen.add(batch, fresh)
 
 
 def stream_sliding_segment_speed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The moving 15-minute speed of every segment in the live feed, in steps of five minutes."""
-    job = SlidingSpeedStream(live_feed(spark, data_dir), scratch_path(spark, "sliding-speeds"))
-    return job.catch_up().result()
+    """The moving 15-minute speed of every segment in the replayed feed, in five-minute steps."""
+    return replayed(read_reports(spark, data_dir), SlidingSpeedStream)
 
 
 def stream_distinct_exit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly exit counts of the live feed without its retransmissions."""
-    job = DistinctExitStream(live_feed(spark, data_dir), scratch_path(spark, "distinct-exits"))
-    return job.catch_up().result()
+    """Hourly exit counts of the replayed feed without its retransmissions."""
+    return replayed(read_reports(spark, data_dir), DistinctExitStream)

@@ -1,14 +1,19 @@
-"""The standard jobs on a stream: each window is emitted once, when the watermark closes it."""
+"""Windowed jobs on a stream: each window is emitted once, when a later report closes it."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
-from typing import Self
+from typing import ClassVar, Self
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from milepost.operators.parsing import parse_lines
-from milepost.operators.windows import resume_windows
+from milepost.concurrency import side_by_side
+from milepost.operators.joins import join_settings
+from milepost.operators.tallies import LAST_TIME
+from milepost.plans.one_pass import OnePass
 from milepost.plans.standard import (
     Output,
     ResultPlan,
@@ -21,28 +26,38 @@ from milepost.road import HOUR
 from milepost.sources.append_table import AppendTable
 from milepost.sources.files import SharedPath
 from milepost.sources.scratch import scratch_path
-from milepost.sources.tables import read_reports, read_table
-from milepost.streaming.feeds import line_stream, live_feed, report_stream
-from milepost.streaming.job import StreamJob, stopping
+from milepost.sources.tables import no_rows, read_reports, read_table
+from milepost.streaming.clock import BEGINNING, DeliveryClock, Reading
+from milepost.streaming.feeds import live_feed
+from milepost.streaming.job import StreamJob
 from milepost.streaming.replay import Replay
 
+_LIMITS = pa.schema({"arrival": pa.int64(), "delivery": pa.string(), "open_from": pa.int64()})
+
 
 class StandardStream(StreamJob):
-    """One standard job, with any of its results, on a stream of typed reports or of raw lines.
+    """One windowed job, with any of its results, on a stream of typed reports or of raw lines.
+
+    A report is late, and is dropped, if an earlier delivery closed its window. Its delivery is
+    named by a ``delivery`` or ``batch_no`` column, or else is its micro-batch. So a backlog after a
+    stop gives the results of an unbroken run, for any 64-bit times, which Spark's own watermark
+    does not. Say ``in_parts`` if a delivery may be spread over several micro-batches.
 
-    The first query tallies the windows and stores each when it closes. A report is late, and is
-    dropped, if an earlier micro-batch closed its window. One further query per output turns the
-    closed windows into result rows, so all outputs rest on the same reports. Where an output has
-    a path, its rows are also appended there as headerless CSV, in ``load=N`` folders. Raw lines
-    that the job cannot read go to a ``quarantine`` table.
+    A micro-batch is read once and stored as tallies. When windows close, their tallies are merged
+    and turned into result rows, so no state is ever rewritten. Where an output has a path, its rows
+    are also appended there as headerless CSV, in ``load=N`` folders.
     """
 
-    # By default Spark lets late rows in for one more micro-batch, if no idle one comes between,
-    # so results would depend on timing. Each query here has a single stateful step.
-    settings = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+    # The columns by which tallies are kept apart until their window closes.
+    _origin: ClassVar[tuple[str, ...]] = ("delivery",)
 
     def __init__(
-        self, stream: DataFrame, folder: str, outputs: Sequence[Output], delay_seconds: int = 0
+        self,
+        stream: DataFrame,
+        folder: str,
+        outputs: Sequence[Output],
+        delay_seconds: int = 0,
+        in_parts: bool = False,
     ) -> None:
         jobs = {plan.windows for plan, _ in outputs}
         if len(jobs) != 1:
@@ -54,80 +69,116 @@ class StandardStream(StreamJob):
             if csv_path and not has_run:
                 SharedPath(stream.sparkSession, csv_path).refuse_existing()
         results = [plan.description for plan, _ in outputs]
-        super().__init__(stream, folder, results=results, delay_seconds=delay_seconds)
-        (self._job,) = jobs
-        self._outputs = outputs
-        self._is_raw = "line" in stream.columns
-        self._reports = parse_lines(stream, self._job.fields) if self._is_raw else stream
-        self._end = SharedPath(self.spark, folder) / "end"
-        self._end.make_folder()
-        end_signal = self.spark.readStream.text(str(self._end))
-        self._tallies = self._job.tallies(self._reports, delay_seconds, end_signal)
-        self._closed = AppendTable(self.spark, f"{folder}/closed_windows", self._tallies.schema)
+        super().__init__(_with_delivery(stream), folder, results=results, delay=delay_seconds)
+        (job,) = jobs
+        self._job = replace(job, tally=job.tally.plus(last_time=LAST_TIME))
+        self._outputs, self._delay = outputs, delay_seconds
+        self._pass = OnePass([self._job], self._origin) if "line" in stream.columns else None
+        self._clock = DeliveryClock(SharedPath(self.spark, folder) / "clock", in_parts)
+        nothing = self._reduce(no_rows(self.spark, self.stream.schema), 0)
+        self._arrivals = AppendTable(self.spark, f"{folder}/arrivals", nothing.schema)
+        no_tallies = self._merged(self._tallies(nothing))
+        self._results = [
+            AppendTable(self.spark, f"{folder}/{plan.name}", plan.finish(no_tallies).schema)
+            for plan, _ in outputs
+        ]
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        """The window query, a query per output and, for raw lines, one for the quarantine."""
-        writers = {"windows": self._window_writer()}
-        for index, (plan, _) in enumerate(self._outputs):
-            rows = plan.finish(resume_windows(self._closed.read_stream()))
-            writers[plan.name] = rows.writeStream.foreachBatch(partial(self._publish, index))
-        if self._is_raw:
-            rejected = self._reports.where(f"NOT ({self._job.readable})").drop(*self._job.fields)
-            writers["quarantine"] = self._append_to("quarantine", rejected)
-        return writers
+        """The one query, which feeds all outputs and the quarantine."""
+        needed = self.stream if self._pass else self._kept_reports()
+        return {"windows": needed.writeStream.foreachBatch(self._take)}
 
     def result(self, output: int = 0) -> DataFrame:
         """The rows emitted so far for one of the outputs, with their ``window_start``."""
-        return self._table(output).read()
+        return self._results[output].read()
 
     def quarantine(self) -> DataFrame:
-        """The raw lines that were rejected so far, with where they came from."""
-        return self._appended("quarantine", self.stream)
-
-    def play(self, replay: Replay, until_batch: int | None = None) -> Self:
-        """Tally the deliveries of a replay whose inbox is this job's stream."""
-        # The next delivery follows at once and stores what the last one closed.
-        no_idle_batches = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        with stopping(self._start("windows", self._window_writer(), no_idle_batches)) as query:
-            replay.play(query, until_batch)
-        return self
+        """The raw lines that the job could not read, each with its file and line number."""
+        if not self._pass:
+            raise ValueError("only a stream of raw lines has a quarantine")
+        return self._pass.rejected(self._arrivals.read())
 
     def finish(self) -> Self:
         """Declare that the input has ended and emit all open windows. No later report will count.
 
-        The job's queries must not be running.
+        The job's query must not be running.
         """
-        # The signal must not overtake a backlog that is taken in steps.
-        self._drain("windows", self._window_writer())
-        # Every call signals anew: a restarted query emits nothing until something arrives.
-        (self._end / f"signal-{len(self._end.names())}").publish_json("end of input")
-        return self.catch_up()
-
-    def _window_writer(self) -> DataStreamWriter:
-        return self._tallies.writeStream.foreachBatch(partial(_store_once, self._closed))
-
-    def _table(self, output: int) -> AppendTable:
-        plan, _ = self._outputs[output]
-        schema = plan.finish(self._tallies).schema
-        return AppendTable(self.spark, f"{self.folder}/{plan.name}", schema)
-
-    def _publish(self, output: int, rows: DataFrame, load: int) -> None:
-        table = self._table(output)
-        _store_once(table, rows, load)
-        plan, csv_path = self._outputs[output]
+        self.catch_up()
+        self._emit(self._clock.end(), closing_time=None)
+        return self
+
+    def _kept_reports(self) -> DataFrame:
+        return self.stream.where(self._job.kept).select("delivery", *self._job.fields)
+
+    def _reduce(self, rows: DataFrame, load: int) -> DataFrame:
+        by_origin = replace(self._job, keys=(*self._origin, *self._job.keys))
+        groups = self._pass.groups(rows) if self._pass else by_origin.tallies(rows)
+        return groups.withColumn("arrival", F.lit(load).cast("bigint"))
+
+    def _tallies(self, groups: DataFrame) -> DataFrame:
+        return self._pass.tallies(groups, self._job, "arrival") if self._pass else groups
+
+    def _merged(self, tallies: DataFrame) -> DataFrame:
+        job = self._job
+        return job.tally.merge(tallies.select(*job.keys, "window_start", *job.tally.names))
+
+    def _take(self, rows: DataFrame, load: int) -> None:
+        self._arrivals.append(load, self._reduce(rows, load))
+        if self._clock.has_ended:
+            return
+        if not self._clock.has_read(load):
+            self._admit(load)
+        self._emit(load, self._clock.reading(load).closing_time)
+
+    def _admit(self, load: int) -> None:
+        deliveries = self._tallies(self._arrivals.read(load)).groupBy("delivery").max("last_time")
+        self._clock.advance(load, dict(deliveries.collect()))
+
+    def _emit(self, load: int, closing_time: int | None) -> None:
+        """Publish what has closed since the last micro-batch; without a time, all that is open."""
+        outputs = range(len(self._outputs))
+        side_by_side(self.spark, *(partial(self._publish, n, load, closing_time) for n in outputs))
+
+    def _publish(self, output: int, load: int, closing_time: int | None) -> None:
+        (plan, csv_path), table = self._outputs[output], self._results[output]
+        first = self._open_from(self._clock.reading(load - 1).closing_time, plan.span_seconds)
+        is_due = F.col("last_time") >= first
+        if closing_time is not None:
+            if (until := self._open_from(closing_time, plan.span_seconds)) <= first:
+                return
+            is_due &= F.col("last_time") < until
+        readings, earlier = {}, load if self._clock.has_read(load) else load - 1
+        while earlier >= 0 and (reading := self._clock.reading(earlier)).latest_time >= first:
+            readings[earlier] = reading
+            earlier -= 1
+        closed = self._judged(readings).where(is_due & ~F.col("is_late"))
+        table.append(load, plan.finish(self._merged(closed)))
         if csv_path:
             stored, folder = table.read(load), SharedPath(self.spark, csv_path) / f"load={load}"
             if not folder.exists() and not stored.isEmpty():
                 plan.layout.publish(stored, str(folder))
 
+    def _judged(self, readings: Mapping[int, Reading]) -> DataFrame:
+        """The tallies of some micro-batches, each with whether it ``is_late``."""
+        limits = [
+            dict(zip(_LIMITS.names, (load, name, self._open_from(watermark, self._job.seconds))))
+            for load, reading in readings.items()
+            for name, watermark in reading.watermarks.items()
+        ]
+        table = self.spark.createDataFrame(pa.Table.from_pylist(limits, _LIMITS))
+        tallies = self._tallies(self._arrivals.read(*readings))
+        joined = join_settings(tallies, table, ["arrival", "delivery"])
+        return joined.selectExpr("*", "last_time < open_from AS is_late")
 
-def _store_once(table: AppendTable, rows: DataFrame, load: int) -> None:
-    """Store a micro-batch, or just evaluate it if it is a repeat after a stop.
+    def _open_from(self, watermark: int, seconds: int) -> int:
+        """The start of the first window of this length that the watermark leaves open."""
+        return max((watermark - self._delay) // seconds * seconds, BEGINNING)
 
-    Spark's file sink would skip a repeat altogether, and forget how far it moved the watermark.
-    """
-    if not table.append(load, rows):
-        rows.write.format("noop").mode("append").save()
+
+def _with_delivery(stream: DataFrame) -> DataFrame:
+    given = (name for name in ("delivery", "batch_no") if name in stream.columns)
+    names = [F.col(name).cast("string") for name in given]
+    return stream.withColumn("delivery", F.coalesce(*names, F.lit("")))
 
 
 def replay_job(
@@ -137,50 +188,46 @@ def replay_job(
 
     After a stop, the same call goes on where it left off.
     """
-    if "line" in recorded.columns:
-        replay = Replay(recorded, f"{folder}/replay")
-        stream = line_stream(recorded.sparkSession, replay.inbox)
-    else:
+    if "line" not in recorded.columns:
         # Reports that the job's filter drops have no effect on it, so they need not be copied.
-        job = outputs[0][0].windows
-        kept = recorded.where(job.kept).select("batch_no", *job.fields)
-        replay = Replay(kept, f"{folder}/replay")
-        stream = report_stream(recorded.sparkSession, replay.inbox)
-    return StandardStream(stream, folder, outputs, delay_seconds).play(replay).finish()
+        recorded = recorded.where(outputs[0][0].windows.kept)
+    replay = Replay(recorded, f"{folder}/replay")
+    return replay.play(StandardStream(replay.stream(), folder, outputs, delay_seconds))
 
 
-def _replayed(recorded: DataFrame, plan: ResultPlan, delay_seconds: int = 0) -> DataFrame:
+def replay_result(recorded: DataFrame, plan: ResultPlan, delay_seconds: int = 0) -> DataFrame:
+    """One result of a ``replay_job`` in a new folder, where it is also written as CSV."""
     folder = scratch_path(recorded.sparkSession, "stream")
     return replay_job(recorded, folder, [(plan, f"{folder}/csv")], delay_seconds).result()
 
 
 def stream_exit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count exits per hour while the archived uploads arrive again as text files."""
-    return _replayed(read_table(spark, data_dir, "report_lines"), exit_count_plan())
+    return replay_result(read_table(spark, data_dir, "report_lines"), exit_count_plan())
 
 
 def stream_eastbound_speeders(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each hour's speeders in the city centre while the live feed is replayed."""
-    return _replayed(read_reports(spark, data_dir), speeder_list_plan())
+    return replay_result(read_reports(spark, data_dir), speeder_list_plan())
 
 
 def stream_segment_vehicle_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit each vehicle's hourly average in the central segment while the live feed is replayed."""
-    return _replayed(read_reports(spark, data_dir), vehicle_speed_plan())
+    return replay_result(read_reports(spark, data_dir), vehicle_speed_plan())
 
 
 def stream_segment_fastest_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emit the central segment's fastest vehicle per ten hours while the live feed is replayed."""
-    return _replayed(read_reports(spark, data_dir), fastest_vehicle_plan())
+    return replay_result(read_reports(spark, data_dir), fastest_vehicle_plan())
 
 
 def patient_exit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count exits while the live feed is replayed, holding each hour open for four more."""
-    return _replayed(read_reports(spark, data_dir), exit_count_plan(), delay_seconds=4 * HOUR)
+    return replay_result(read_reports(spark, data_dir), exit_count_plan(), delay_seconds=4 * HOUR)
 
 
 def backlog_exit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count exits with the whole live feed as one finite backlog, in which nothing is late."""
-    folder = scratch_path(spark, "stream")
-    job = StandardStream(live_feed(spark, data_dir), folder, [(exit_count_plan(), None)])
+    """Count exits with the whole live feed as one finite delivery, in which nothing is late."""
+    backlog = live_feed(spark, data_dir).drop("batch_no")
+    job = StandardStream(backlog, scratch_path(spark, "stream"), [(exit_count_plan(), None)])
     return job.finish().result()

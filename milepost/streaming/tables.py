@@ -36,7 +36,7 @@ class ResultTableStream(StreamJob):
 
     def result(self) -> DataFrame:
         """The rows of all windows that have closed."""
-        return self._appended(self._name, self._rows)
+        return self._appended(self._name, self._rows.schema)
 
 
 def _closed_so_far(spark: SparkSession, data_dir: str, plan: ResultPlan) -> DataFrame:

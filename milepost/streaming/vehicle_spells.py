@@ -10,31 +10,35 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from milepost.functions.predicates import IN_TRAVEL_LANE, all_of, present
 from milepost.operators.spells import Spells
+from milepost.operators.tallies import Tally
 from milepost.parameters import require_positive
-from milepost.sources.append_table import DistinctTable
-from milepost.sources.days import days_within_reach, storage_day
-from milepost.sources.scratch import scratch_path
-from milepost.sources.stored_table import StoredTable
-from milepost.sources.tables import no_rows
-from milepost.streaming.feeds import live_feed
+from milepost.road import LONGEST_JOURNEY
+from milepost.sources.days import hours_within_reach, storage_hour
+from milepost.sources.scratch import cached
+from milepost.sources.stored_table import DistinctTable, StoredTable
+from milepost.sources.tables import no_rows, read_reports
 from milepost.streaming.job import StreamJob
+from milepost.streaming.replay import replayed
 
 _N_REPORTS = ("count(*)", "sum(n_reports)")
 _SPOT = ("vid", "xway", "dir", "pos")
+_LONG_SPELLS = "long"
 
 
 class SpellStream(StreamJob):
-    """Keeps the spells of a stream in a table whose parts are named by a first and a last day.
+    """Keeps the spells of a stream by the hour of their start, and the few very long ones apart.
 
-    A micro-batch rewrites only the parts whose days come within the gap of one of its reports.
+    A micro-batch reads only its own keys' spells of the hours in reach. It writes the spells that
+    it makes with a ``sign`` of 1, and those that they replace with -1, which cancels them.
     """
 
     def __init__(self, stream: DataFrame, folder: str, spells: Spells, **parameters: int) -> None:
         super().__init__(stream, folder, gap_seconds=spells.gap_seconds, **parameters)
         self._spells = spells
-        schema = spells.pieces(no_rows(self.spark, stream.schema)).schema
-        days = F.concat_ws("_", storage_day("start_s"), storage_day("end_s"))
-        self.table = StoredTable(self.spark, f"{folder}/spells", schema, days)
+        schema = _signed(spells.pieces(no_rows(self.spark, stream.schema)), 1).schema
+        is_short = F.try_subtract("end_s", "start_s") <= LONGEST_JOURNEY
+        part = F.when(is_short, storage_hour("start_s").cast("string")).otherwise(_LONG_SPELLS)
+        self.table = StoredTable(self.spark, f"{folder}/spells", schema, part, _netted)
 
     def writers(self) -> dict[str, DataStreamWriter]:
         """The one query, which joins each micro-batch to the stored spells."""
@@ -42,19 +46,24 @@ class SpellStream(StreamJob):
 
     def result(self) -> DataFrame:
         """All spells so far, including those that may still grow."""
-        return self.table.read()
+        return self.table.read().drop("sign")
 
     def _extend(self, reports: DataFrame, batch: int) -> None:
-        self.table.upsert(batch, self._spells.pieces(reports), self._spells.join, self._touched)
+        gap = self._spells.gap_seconds
+        with cached(self._spells.pieces(reports)) as pieces:
+            hours = hours_within_reach(pieces, "start_s", "end_s", gap + LONGEST_JOURNEY, gap)
+            keys = pieces.select(*self._spells.keys)
+            old = self.table.read([*hours, _LONG_SPELLS], keys).drop("sign")
+            new = self._spells.join(pieces.unionByName(old))
+            self.table.add(batch, _netted(_signed(new, 1).unionByName(_signed(old, -1))))
 
-    def _touched(self, pieces: DataFrame) -> list[str]:
-        days = days_within_reach(pieces, "start_s", "end_s", self._spells.gap_seconds)
-        return [part for part in self.table.parts if _covers_any(part, days)]
 
+def _signed(spells: DataFrame, sign: int) -> DataFrame:
+    return spells.withColumn("sign", F.lit(sign).cast("bigint"))
 
-def _covers_any(part: str, days: set[int]) -> bool:
-    first, last = map(int, part.split("_"))
-    return any(first <= day <= last for day in days)
+
+def _netted(spells: DataFrame) -> DataFrame:
+    return Tally(sign=("sum", "sign")).merge(spells).where("sign != 0")
 
 
 class SessionStream(SpellStream):
@@ -109,16 +118,17 @@ class StandstillStream(SpellStream):
         )
 
     def _extend(self, reports: DataFrame, batch: int) -> None:
-        super()._extend(self._seen.add(batch, reports), batch)
+        with cached(reports), cached(self._seen.new_among(reports)) as fresh:
+            # Spells go first: after a stop in between, the same reports are still found to be new.
+            super()._extend(fresh, batch)
+            self._seen.add(batch, fresh)
 
 
 def stream_vehicle_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every vehicle's sessions in the live feed, ended by pauses of over five minutes."""
-    job = SessionStream(live_feed(spark, data_dir), scratch_path(spark, "sessions"))
-    return job.catch_up().result()
+    """Every vehicle's sessions in the replayed feed, ended by pauses of over five minutes."""
+    return replayed(read_reports(spark, data_dir), SessionStream)
 
 
 def stream_stopped_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vehicles in the live feed that stood in a travel lane for four reports or more."""
-    job = StandstillStream(live_feed(spark, data_dir), scratch_path(spark, "standstills"))
-    return job.catch_up().result()
+    """The vehicles in the replayed feed that stood in a travel lane for four reports or more."""
+    return replayed(read_reports(spark, data_dir), StandstillStream)

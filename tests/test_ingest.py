@@ -1,8 +1,11 @@
 """Loading and merging raw lines. The damaged lines here are made up for the tests."""
 
+import gzip
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from milepost.jobs.csv_reports import run_exit_counts
 from milepost.jobs.ingest import ReportStore, run_ingest
 from milepost.jobs.merge import MergedReports
 from milepost.road import DAY
@@ -59,6 +62,47 @@ def test_a_rerun_loads_only_new_files(spark, tmp_path):
     assert rows_of(rejected) == [("a.csv", 1, "time,vid"), ("b.csv", 2, "")]
 
 
+def test_a_lone_carriage_return_stays_in_its_line(spark, tmp_path):
+    damaged = f"junk\r{line(2)}"
+    path = write_lines(tmp_path / "a.csv", [line(1) + "\r", damaged, line(3), "\r\r"])
+    store = run_ingest(spark, path, str(tmp_path / "store"))
+    assert rows_of(store.reports().select("line_no", "time_s", "pos")) == [(1, 1, 5), (3, 3, 5)]
+    assert rows_of(store.quarantine().select("line_no", "line")) == [(2, damaged), (4, "\r")]
+
+
+def test_carriage_returns_survive_a_round_trip_through_text(spark, tmp_path):
+    archive = frame(spark, [("a", 1, 0, "x\ry"), ("a", 2, 0, "z\r")], "report_lines")
+    restore_files(archive, str(tmp_path / "text"))
+    assert_same_rows(read_lines(spark, str(tmp_path / "text")), archive.drop("batch_no"))
+
+
+def test_a_rerun_does_not_open_loaded_files(spark, tmp_path):
+    paths = str(tmp_path / "in"), str(tmp_path / "store")
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "old.gz").write_bytes(gzip.compress(line(1).encode()))
+    run_ingest(spark, *paths)
+    (tmp_path / "in" / "old.gz").write_bytes(b"reading this would fail")
+    write_lines(tmp_path / "in" / "new {1,2}[3]*.csv", [line(2)])
+    assert rows_of(run_ingest(spark, *paths).reports().select("time_s")) == [(1,), (2,)]
+
+
+def test_a_rerun_on_an_archive_adds_only_new_files(spark, tmp_path):
+    paths = str(tmp_path / "lines.parquet"), str(tmp_path / "store")
+    for time_s, name in enumerate("ab"):
+        frame(spark, [(name, 1, 0, line(time_s))], "report_lines").write.parquet(paths[0], "append")
+        store = run_ingest(spark, *paths)
+    assert rows_of(store.reports().select("file_name", "time_s")) == [("a", 0), ("b", 1)]
+
+
+def test_a_job_s_quarantine_locates_lines_across_splits(spark, tmp_path):
+    lines = [f"bad {number}" if number % 700 == 0 else line(number) for number in range(1, 2_101)]
+    path, quarantine = write_lines(tmp_path / "a.csv", lines), str(tmp_path / "quarantine")
+    with session_settings(spark, SMALL_SPLITS):
+        run_exit_counts(spark, path, quarantine_path=quarantine)
+    located = spark.read.parquet(quarantine).selectExpr(FILE, "line_no", "line")
+    assert rows_of(located) == [("a.csv", no, f"bad {no}") for no in (700, 1_400, 2_100)]
+
+
 def test_a_strict_load_publishes_nothing(spark, tmp_path):
     path = write_lines(tmp_path / "a.csv", [line(1), "1,2"])
     with pytest.raises(SparkRuntimeException, match="unreadable report line"):

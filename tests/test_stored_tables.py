@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from milepost.jobs import upserts
 from milepost.jobs.backfill import SpeederBackfill, speeder_table
+from milepost.operators.joins import only_keys
+from milepost.operators.speeds import list_vehicles
 from milepost.parameters import CENTRE_CHECK
 from milepost.plans.standard import speeder_list_plan
-from milepost.road import DAY, HOUR
+from milepost.road import HOUR
 from milepost.sources.files import SharedPath
 from milepost.sources.stored_table import StoredTable
 from milepost.sources.tables import read_reports
@@ -25,18 +27,26 @@ def totals(rows):
 
 @pytest.fixture
 def open_table(spark, tmp_path):
-    return lambda: StoredTable(spark, str(tmp_path), SCHEMA, F.col("part"))
+    return lambda: StoredTable(spark, str(tmp_path), SCHEMA, F.col("part"), totals, most_folders=2)
 
 
-def test_a_batch_rewrites_only_the_parts_it_touches(spark, open_table):
+def test_batches_add_their_changes_until_a_part_is_compacted(spark, open_table):
     table = open_table()
-    table.upsert(0, frame(spark, [(1, 10), (2, 20)], SCHEMA), totals)
-    untouched, replaced = (table.read([part]).inputFiles() for part in "12")
-    table.upsert(1, frame(spark, [(2, 1), (3, 30)], SCHEMA), totals)
-    assert rows_of(open_table().read()) == [(1, 10), (2, 21), (3, 30)]
-    assert table.read(["1"]).inputFiles() == untouched
-    (unused,) = table.unused_folders()
-    assert unused in replaced[0]
+    table.add(0, frame(spark, [(1, 10), (2, 20)], SCHEMA))
+    first_files, untouched = table.read().inputFiles(), table.read([1]).inputFiles()
+    table.add(2, frame(spark, [(2, 1), (3, 30)], SCHEMA))
+    assert set(first_files) < set(table.read().inputFiles()) and not table.unused_folders()
+    table.add(1, frame(spark, [(2, 1)], SCHEMA))
+    assert rows_of(open_table().read()) == [(1, 10), (2, 22), (3, 30)]
+    assert table.read([1]).inputFiles() == untouched and len(table.read([2]).inputFiles()) == 1
+    assert len(table.unused_folders()) == 3 and table.batches == [range(3)]
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 10])
+def test_only_the_given_keys_are_kept(spark, broadcast_rows):
+    rows = frame(spark, [(1, 1), (1, 2), (2, 3), (None, 4)], SCHEMA)
+    keys = frame(spark, [(1,), (1,), (3,)], "part BIGINT")
+    assert rows_of(only_keys(rows, keys, broadcast_rows)) == [(1, 1), (1, 2)]
 
 
 def test_a_batch_that_stops_before_its_commit_has_no_effect(spark, open_table, monkeypatch):
@@ -44,21 +54,29 @@ def test_a_batch_that_stops_before_its_commit_has_no_effect(spark, open_table, m
         raise InterruptedError
 
     changes = frame(spark, [(1, 1)], SCHEMA)
-    open_table().upsert(0, changes, totals)
+    open_table().add(0, changes)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(SharedPath, "move_to", stop)
-        open_table().upsert(1, changes, totals)
+        open_table().add(1, changes)
     assert rows_of(open_table().read()) == [(1, 1)]
     for _ in range(2):
-        open_table().upsert(1, changes, totals)
+        open_table().add(1, changes)
     assert rows_of(open_table().read()) == [(1, 2)]
 
 
 def test_rows_cannot_displace_a_part_that_was_not_named(spark, open_table):
     table = open_table()
-    table.replace(0, [], frame(spark, [(1, 1)], SCHEMA))
-    with pytest.raises(ValueError, match="overwrite"):
-        table.replace(1, [], frame(spark, [(1, 2)], SCHEMA))
+    table.replace(0, [], frame(spark, [(1, 1), (2, 1)], SCHEMA))
+    table.replace(1, ["2"], frame(spark, [(1, 2), (2, 2)], SCHEMA))
+    assert rows_of(table.read()) == [(1, 3), (2, 2)]
+
+
+def test_a_late_position_leaves_the_rest_of_the_fleet_unwritten(spark, tmp_path):
+    reports = frame(spark, [*(report(50, vid=vid) for vid in range(99)), report(5, batch_no=1)])
+    table = upserts.LastPositionTable(spark, str(tmp_path))
+    table.apply_all(reports)
+    assert spark.read.parquet(str(tmp_path / "data"), recursiveFileLookup=True).count() == 100
+    assert rows_of(table.read().where("n_reports > 1").select("time_s", "first_time")) == [(50, 5)]
 
 
 @pytest.mark.parametrize(
@@ -92,19 +110,20 @@ def test_a_winner_whose_average_falls_loses_the_mark(spark, tmp_path):
 def test_a_backfill_turns_the_stream_s_lists_into_complete_ones(spark, awkward_dir, tmp_path):
     reports, table = read_reports(spark, awkward_dir), speeder_table(spark, str(tmp_path))
     backfill = SpeederBackfill(reports, CENTRE_CHECK)
-    table.replace(0, (), backfill.published_lists())
-    assert_same_rows(table.read(), run_sql(awkward_dir, equivalent_sql(stream_eastbound_speeders)))
+    table.replace(0, (), backfill.published_speeders())
+    streamed = run_sql(awkward_dir, equivalent_sql(stream_eastbound_speeders))
+    assert_same_rows(list_vehicles(table.read(), HOUR), streamed)
     for _ in range(2):
         backfill.correct(table)
-        assert_same_rows(table.read(), speeder_list_plan().run(reports))
+        assert_same_rows(list_vehicles(table.read(), HOUR), speeder_list_plan().run(reports))
 
 
-def test_a_backfill_removes_an_emptied_window_and_spares_other_days(spark, tmp_path):
-    rows = [report(0, spd=70), report(DAY, spd=70), report(30, spd=10, batch_no=1)]
+def test_a_backfill_removes_an_emptied_window_and_spares_other_hours(spark, tmp_path):
+    rows = [report(0, spd=70), report(HOUR, spd=70), report(30, spd=10, batch_no=1)]
     backfill = SpeederBackfill(frame(spark, rows), CENTRE_CHECK)
     table = speeder_table(spark, str(tmp_path))
-    table.replace(0, (), backfill.published_lists())
-    second_day = table.read(["1"]).inputFiles()
+    table.replace(0, (), backfill.published_speeders())
+    second_hour = table.read(["1"]).inputFiles()
     backfill.correct(table)
     assert rows_of(backfill.revisions()) == [(0, 1, "withdrawn", 70.0, 40.0, 1)]
-    assert table.read().inputFiles() == second_day
+    assert table.read().inputFiles() == second_hour

@@ -7,19 +7,26 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from milepost.road import DAY, HOUR
+from milepost.plans import folds, standard
+from milepost.road import DAY, HOUR, PERIOD
 from milepost.sources.tables import REPORT_SCHEMA, read_table, table_path
 from milepost.sql_text import equivalent_sql
 from milepost.streaming import audit, limit_alerts, ramp_matching, running_totals, vehicle_spells
 from milepost.streaming.feeds import report_stream
 from milepost.streaming.job import stopping
 from milepost.streaming.live_monitor import ExitMonitor, WallClock, live_exit_monitor
-from milepost.streaming.standard import backlog_exit_counts
+from milepost.streaming.standard import StandardStream, backlog_exit_counts
+from milepost.streaming.standstill_warnings import (
+    StandstillWarningStream,
+    stream_standstill_warnings,
+)
+from milepost.streaming.tables import ResultTableStream
 from tests.awkward import BATCHES
 from tests.support import (
     arrow_table,
     assert_same_rows,
     forget_last_commits,
+    frame,
     report,
     rows_of,
     run_sql,
@@ -68,20 +75,48 @@ def test_arrival_order_does_not_matter(spark, awkward_dir, reports, tmp_path, bu
     [
         (audit.LateReportStream, audit.stream_late_reports),
         (audit.WindowClosingStream, audit.stream_window_closings),
+        (StandstillWarningStream, stream_standstill_warnings),
     ],
 )
-def test_the_watermark_carries_over(spark, awkward_dir, reports, tmp_path, build, query):
+def test_earlier_deliveries_carry_over(spark, awkward_dir, reports, tmp_path, build, query):
     deliveries = [[row for row in reports if row["batch_no"] == batch] for batch in BATCHES]
     deliveries.insert(3, [report(10 * DAY, lane=1, batch_no=3)])
     job = run_with_crashes(spark, tmp_path, build, deliveries)
     assert_same_rows(job.result(), run_sql(awkward_dir, equivalent_sql(query)))
 
 
+@pytest.mark.parametrize(
+    "build, query",
+    [
+        (audit.LateReportStream, audit.stream_late_reports),
+        (audit.WindowClosingStream, audit.stream_window_closings),
+    ],
+)
+def test_an_audit_takes_deliveries_in_parts(spark, awkward_dir, reports, tmp_path, build, query):
+    latest_first = sorted(reports, key=lambda row: (row["batch_no"], -(row["time_s"] or 0)))
+    size = len(reports) // 6 + 1
+    parts = [latest_first[start : start + size] for start in range(0, len(reports), size)]
+    job = run_with_crashes(spark, tmp_path, build, parts)
+    assert_same_rows(job.result(), run_sql(awkward_dir, equivalent_sql(query)))
+
+
 @pytest.mark.parametrize("build", [audit.LateReportStream, audit.WindowClosingStream])
-def test_an_audit_refuses_the_rest_of_a_delivery_it_has_done(spark, tmp_path, build):
-    halves = [[report(HOUR, lane=4, batch_no=1)], [report(0, lane=4, batch_no=1)]]
-    with pytest.raises(StreamingQueryException, match="batch 1 or before"):
-        run_with_crashes(spark, tmp_path, build, halves)
+def test_an_audit_refuses_a_delivery_that_was_overtaken(spark, tmp_path, build):
+    deliveries = [[report(HOUR, lane=4, batch_no=2)], [report(0, lane=4, batch_no=1)]]
+    with pytest.raises(StreamingQueryException, match="batch before 2"):
+        run_with_crashes(spark, tmp_path, build, deliveries)
+
+
+def test_alerts_and_boards_refuse_a_folder_begun_with_other_rules(spark, awkward_dir, tmp_path):
+    deliver(tmp_path, [])
+    stream = report_stream(spark, str(tmp_path / "in"))
+    limits = read_table(spark, awkward_dir, "posted_limits")
+    alerts = partial(limit_alerts.LimitAlertStream, stream, str(tmp_path / "alerts"), limits)
+    board = partial(ExitMonitor, stream, str(tmp_path / "board"))
+    for build, other in ((alerts, 0), (board, WallClock(grace_seconds=1))):
+        build()
+        with pytest.raises(ValueError, match="was begun with"):
+            build(other)
 
 
 def test_a_report_sent_again_raises_no_second_alert(spark, awkward_dir, reports, tmp_path):
@@ -100,7 +135,92 @@ def test_a_late_report_joins_two_sessions_across_midnight(spark, tmp_path):
         (DAY + 601, DAY + 601, 1),
         (5 * DAY, 5 * DAY, 1),
     ]
-    assert "/0000000001-" in job.table.read(["5_5"]).inputFiles()[0]
+    assert "/0000000001-" in job.table.read([5 * 24]).inputFiles()[0]
+
+
+def test_a_late_report_finds_a_session_that_began_hours_earlier(spark, tmp_path):
+    deliveries = [[report(time) for time in range(0, 9 * HOUR, 300)], [report(9 * HOUR)]]
+    job = run_with_crashes(spark, tmp_path, vehicle_spells.SessionStream, deliveries)
+    assert rows_of(job.result().select("start_s", "end_s", "n_reports")) == [(0, 9 * HOUR, 109)]
+
+
+def stored_rows(folder):
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))
+
+
+@pytest.mark.parametrize(
+    "build, lane, n_written",
+    [
+        (vehicle_spells.SessionStream, 1, 2),
+        (vehicle_spells.StandstillStream, 1, 3),
+        (ramp_matching.RampMatchStream, 4, 2),
+        (running_totals.DistinctExitStream, 4, 2),
+        (running_totals.SlidingSpeedStream, 1, 3),
+    ],
+)
+def test_one_late_report_writes_only_what_it_changes(spark, tmp_path, build, lane, n_written):
+    day = [
+        report(hour * HOUR, vid=vid, lane=used, spd=0)
+        for hour in (0, 1, 20)
+        for vid in range(30)
+        for used in (0, 1, 4)
+    ]
+    run_with_crashes(spark, tmp_path, build, [day])
+    before = stored_rows(tmp_path / "job")
+    run_with_crashes(spark, tmp_path, build, [[report(HOUR + 30, lane=lane, spd=0)]])
+    assert stored_rows(tmp_path / "job") - before == n_written
+
+
+@pytest.mark.parametrize("make_plan", [folds.queue_plan, folds.speeder_streak_plan])
+def test_a_fold_over_deliveries_in_time_order_equals_the_batch(spark, reports, tmp_path, make_plan):
+    plan = make_plan()
+    build = partial(StandardStream, outputs=[(plan, None)])
+    timed = sorted((row for row in reports if row["time_s"]), key=lambda row: row["time_s"])
+    third = len(timed) // 3 + 1
+    deliveries = [[row | {"batch_no": n} for row in timed[n * third :][:third]] for n in range(3)]
+    job = run_with_crashes(spark, tmp_path, build, deliveries)
+    assert_same_rows(job.result(), plan.run(frame(spark, timed)))
+
+
+def run_with_restarts(spark, root, plan, deliveries, **options):
+    for reports in deliveries:
+        deliver(root, reports)
+        stream = report_stream(spark, str(root / "in"))
+        job = ResultTableStream(stream, str(root / "job"), plan, **options).catch_up()
+    return job.result()
+
+
+@pytest.mark.parametrize(
+    "plan, expected",
+    [
+        (standard.exit_count_plan(), [(0, 10, 0, 4, 3), (HOUR, HOUR, 0, 4, 1)]),
+        (standard.vehicle_speed_plan(), [(0, 1, 0, 65), (0, 2, 0, 60), (HOUR, 2, 0, 80)]),
+        (standard.speeder_list_plan(), [(0, 10, 0, 1, "[ 1 ]"), (HOUR, HOUR, 0, 1, "[ 2 ]")]),
+        (standard.fastest_vehicle_plan(), [(0, 2, 0, 80, 0)]),
+    ],
+    ids=lambda value: getattr(value, "name", ""),
+)
+def test_a_chained_query_resumes_and_drops_a_late_report(spark, tmp_path, plan, expected):
+    out_of_order, late = (10, 1, 70), (30, 3, 99)
+    arrivals = [[(20, 1, 61), (40, 2, 60)], [out_of_order, (HOUR, 2, 80)], [late, (PERIOD, 1, 99)]]
+    deliveries = [[report(t, vid=vid, spd=spd, lane=4) for t, vid, spd in new] for new in arrivals]
+    assert rows_of(run_with_restarts(spark, tmp_path, plan, deliveries)) == expected
+
+
+def test_the_watermark_of_a_chained_query_holds_every_time(spark, tmp_path):
+    times = (-(2**62), -(2**62) - HOUR, 4 * 10**15, 3 * 10**15, 2**63 - 2 * HOUR, 2**63 - 1)
+    deliveries = [[report(time, lane=4)] for time in times]
+    closed = run_with_restarts(spark, tmp_path, standard.exit_count_plan(), deliveries)
+    assert rows_of(closed.select("first_time")) == [(time,) for time in times[::2]]
+
+
+def test_a_chained_query_waits_for_its_delay_and_refuses_what_it_cannot_tell(spark, tmp_path):
+    run = partial(run_with_restarts, spark, tmp_path, standard.exit_count_plan(), delay_seconds=60)
+    arrivals = ((10, 3_659), (20, 3_660), (30,))
+    closed = run([[report(time, lane=4) for time in times] for times in arrivals])
+    assert rows_of(closed) == [(0, 10, 0, 4, 2)]
+    with pytest.raises(StreamingQueryException, match="beyond the watermark"):
+        run([[report(2**62, lane=4)]])
 
 
 def test_matches_are_corrected_but_not_forgotten(spark, tmp_path):
@@ -119,19 +239,21 @@ def wait_for_board(monitor, expected):
         time.sleep(0.1)
 
 
-def test_the_wall_clock_closes_an_hour_while_the_feed_is_idle(spark, tmp_path):
-    deliver(tmp_path, [report(10, lane=4)])
+def test_the_wall_clock_alone_closes_an_hour_while_the_feed_is_idle(spark, tmp_path):
+    five_hours_ahead = report(6 * HOUR - 1, lane=4)
+    deliver(tmp_path, [report(10, lane=4), report(20, lane=4), five_hours_ahead])
     stream = report_stream(spark, str(tmp_path / "in"))
-    monitor = ExitMonitor(stream, str(tmp_path / "job"), WallClock(grace_seconds=0.2))
-    with stopping(*monitor.start()):
-        wait_for_board(monitor, [(1, 0, False)])
+    clock = WallClock(origin=time.time() - HOUR, grace_seconds=8)
+    monitor = ExitMonitor(stream, str(tmp_path / "job"), clock)
     with stopping(*monitor.start()):
-        deliver(tmp_path, [report(HOUR - 1, lane=4)])
-        wait_for_board(monitor, [(2, 0, True)])
-        deliver(tmp_path, [report(20, lane=4)])
-        wait_for_board(monitor, [(2, 1, True)])
-    shown = rows_of(monitor.updates().select("revision", "is_final"))
-    assert shown == [(1, False), (2, False), (3, True), (4, True)]
+        wait_for_board(monitor, [(1, 0, False), (2, 0, False)])
+    with stopping(*monitor.start()) as query:
+        wait_for_board(monitor, [(1, 0, False), (2, 0, True)])
+        deliver(tmp_path, [report(30, lane=4), *[report(5 * HOUR, lane=4)] * 2])
+        wait_for_board(monitor, [(2, 1, True), (3, 0, False)])
+        assert query.lastProgress.stateOperators[0].numRowsTotal == 1
+    shown = rows_of(monitor.updates().where("window_start = 0").select("revision", "is_final"))
+    assert shown == [(0, True), (1, False), (2, True)]
 
 
 def test_the_final_board_holds_the_batch_counts(spark, awkward_dir):

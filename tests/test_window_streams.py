@@ -1,8 +1,10 @@
 """The standard jobs on streams: closing, lateness, the end of input and restarts."""
 
+import os
+
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from milepost.operators.windows import STREAM_HORIZON
 from milepost.parameters import SpeedCheck
 from milepost.plans.standard import (
     exit_count_plan,
@@ -10,12 +12,14 @@ from milepost.plans.standard import (
     speeder_list_plan,
     vehicle_speed_plan,
 )
-from milepost.session import session_settings
+from milepost.sources.csv_output import CsvLayout
 from milepost.sources.tables import read_reports
 from milepost.sql_text import equivalent_sql
-from milepost.streaming.feeds import line_stream, live_feed, report_stream
+from milepost.streaming.clock import natural_order
+from milepost.streaming.feeds import line_stream, live_feed
 from milepost.streaming.replay import Replay
 from milepost.streaming.standard import StandardStream, stream_segment_fastest_vehicle
+from milepost.streaming.strict import StrictStream
 from tests import golden
 from tests.support import (
     assert_same_rows,
@@ -30,10 +34,10 @@ from tests.support import (
 class TextJob:
     """A job on text files that is built anew, as after a restart, for every delivery."""
 
-    def __init__(self, spark, root, *plans, delay_seconds=0):
-        self._spark, self._root, self._delay = spark, root, delay_seconds
+    def __init__(self, spark, root, *plans, delay_seconds=0, kind=StandardStream):
+        self._spark, self._root, self._delay, self._kind = spark, root, delay_seconds, kind
         self._outputs = [(plan, str(root / plan.name)) for plan in plans]
-        (root / "in").mkdir()
+        (root / "in").mkdir(parents=True)
 
     def deliver(self, lines):
         number = len(list((self._root / "in").iterdir()))
@@ -41,9 +45,14 @@ class TextJob:
         (self._root / "arriving.csv").rename(self._root / "in" / f"{number}.csv")
         return self.build()
 
-    def build(self):
-        lines = line_stream(self._spark, str(self._root / "in"))
-        return StandardStream(lines, str(self._root / "job"), self._outputs, self._delay)
+    def deliver_folder(self, name, **files):
+        for file, lines in files.items():
+            write_lines(self._root / "in" / name / file, lines)
+        return self.build()
+
+    def build(self, **limits):
+        lines = line_stream(self._spark, str(self._root / "in"), **limits)
+        return self._kind(lines, str(self._root / "job"), self._outputs, self._delay, bool(limits))
 
     def csv(self, output=0):
         return csv_lines(self._outputs[output][1])
@@ -99,10 +108,62 @@ def test_a_period_closes_together_with_its_last_hour(spark, tmp_path):
 
 def test_absurd_times_and_lines_do_not_stop_the_stream(spark, tmp_path):
     # The unreadable line is made up for the test.
-    times = (-(2**62), -STREAM_HORIZON, 5, STREAM_HORIZON, 2**62)
+    times = (-(2**63), -(2**62), 5, 2**62, 2**63 - 1)
     job = TextJob(spark, tmp_path, exit_count_plan()).deliver([*exits(*times), "x,1"]).finish()
     assert rows_of(job.result().select("first_time")) == [(time,) for time in times]
-    assert rows_of(job.quarantine().select("line")) == [("x,1",)]
+    assert rows_of(job.quarantine().select("line_no", "line")) == [(6, "x,1")]
+
+
+def test_lateness_is_exact_for_enormous_times(spark, tmp_path):
+    job, peta = TextJob(spark, tmp_path, exit_count_plan()), 10**15
+    for time in (-3 * peta, -4 * peta, 4 * peta, 3 * peta, 2**63 - 1, 2**63 - 3_601):
+        job.deliver(exits(time)).catch_up()
+    emitted = job.build().finish().result().select("first_time")
+    assert rows_of(emitted) == [(-3 * peta,), (4 * peta,), (2**63 - 1,)]
+
+
+@pytest.mark.parametrize("pace", ["unbroken", "piled up", "file by file"])
+def test_deliveries_of_several_files_count_alike_at_any_pace(spark, tmp_path, pace):
+    job = TextJob(spark, tmp_path, exit_count_plan())
+    deliveries = {9: ((3_700,), (10,)), 10: ((7_300, 20), (3_800,)), 11: ((3_900,), (7_400,))}
+    for number, (first, second) in deliveries.items():
+        built = job.deliver_folder(f"delivery-{number}", a=exits(*first), b=exits(*second))
+        for age, name in enumerate("ab", 2 * number):
+            os.utime(tmp_path / "in" / f"delivery-{number}" / name, (age, age))
+        if pace == "unbroken":
+            built.catch_up()
+    job.build(**({"maxFilesPerTrigger": 1} if pace == "file by file" else {})).finish()
+    assert job.csv() == ["10,0,4,1", "3700,0,4,2", "7300,0,4,2"]
+
+
+def test_deliveries_follow_each_other_by_the_numbers_in_their_names():
+    names = ["batch_no=-2", "batch_no=-1", "batch_no=9", "batch_no=10", "day-2.csv", "day-10.csv"]
+    assert sorted(reversed(names), key=natural_order) == names
+
+
+def test_nothing_counts_after_the_end(spark, tmp_path):
+    job = TextJob(spark, tmp_path, exit_count_plan())
+    job.deliver(exits(10)).finish()
+    job.deliver(exits(20, 9_000, 20_000)).finish()
+    assert job.csv() == ["10,0,4,1"]
+
+
+def test_a_strict_stream_halts_until_the_offending_files_are_withdrawn(spark, tmp_path):
+    # The unreadable lines are made up for the test. The job's filter would drop the first.
+    job = TextJob(spark, tmp_path, exit_count_plan(), kind=StrictStream)
+    job.deliver_folder("1", sound=exits(10)).catch_up()
+    offending = {"a": [*exits(99_000), "x,1,50,0,1"], "b": ["", *exits(20)]}
+    job.deliver_folder("2", **offending, c=exits(30, 3_600))
+    for complaint, name in (("line 2 in .*/2/a", "a"), ("line 1 in .*/2/b", "b")):
+        for _ in range(2):
+            with pytest.raises(StreamingQueryException, match=complaint):
+                job.build().catch_up()
+        assert job.csv() == []
+        job.build().withdraw(job.build().offending_files().where(f"file_name LIKE '%/{name}'"))
+    ended = job.deliver_folder("3", c=exits(40, 3_700)).finish()
+    assert job.csv() == ["10,0,4,2", "3600,0,4,2"]
+    fates = ended.deliveries().select("n_withdrawn", "n_late", "n_counted", "line_no")
+    assert rows_of(fates) == [(0, 0, 1, None), (0, 1, 1, None), (4, 0, 2, 2)]
 
 
 def test_a_started_job_follows_its_input(spark, tmp_path):
@@ -122,29 +183,37 @@ def test_a_started_job_follows_its_input(spark, tmp_path):
 
 def test_windows_of_any_length_match_the_batch_job(spark, awkward_dir, tmp_path):
     plan = speeder_list_plan(SpeedCheck(45, 55, window_seconds=77, speed_limit=30))
-    job = StandardStream(live_feed(spark, awkward_dir), str(tmp_path), [(plan, None)]).finish()
+    one_delivery = live_feed(spark, awkward_dir).drop("batch_no")
+    job = StandardStream(one_delivery, str(tmp_path), [(plan, None)]).finish()
     assert_same_rows(job.result(), plan.run(read_reports(spark, awkward_dir)))
 
 
 def test_an_interrupted_replay_gives_the_same_result(spark, awkward_dir, tmp_path):
-    def resume(until_batch=None):
-        replay = Replay(read_reports(spark, awkward_dir), str(tmp_path / "replay"))
-        reports = report_stream(spark, replay.inbox)
-        job = StandardStream(reports, str(tmp_path), [(fastest_vehicle_plan(), None)])
-        return job.play(replay, until_batch)
-
-    resume(until_batch=0).catch_up()
-    resume(until_batch=1)
+    def resume():
+        replay = Replay(read_reports(spark, awkward_dir), str(tmp_path / "replay"), per_step=1)
+        outputs = [(fastest_vehicle_plan(), None)]
+        return replay, StandardStream(replay.stream(), str(tmp_path), outputs)
+
+    for _ in range(2):
+        replay, job = resume()
+        replay.deliver()
+        job.catch_up()
     forget_last_commits(tmp_path)
+    replay, job = resume()
     expected = run_sql(awkward_dir, equivalent_sql(stream_segment_fastest_vehicle))
-    assert_same_rows(resume().finish().result(), expected)
+    assert_same_rows(replay.play(job).result(), expected)
+
 
+def test_a_stop_just_before_the_last_windows_are_emitted_is_made_good(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
 
-def test_a_stop_just_before_the_last_windows_are_emitted_is_made_good(spark, tmp_path):
     job = TextJob(spark, tmp_path, fastest_vehicle_plan(golden.SEGMENT))
-    with session_settings(spark, {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}):
-        job.deliver(golden.LINES).finish()
-    assert job.csv() == []
+    caught_up = job.deliver(golden.LINES).catch_up()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(CsvLayout, "write", stop)
+        caught_up.finish()
+    assert job.csv() != golden.FASTEST
     job.build().finish()
     assert job.csv() == golden.FASTEST
 
