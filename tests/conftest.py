@@ -1,10 +1,11 @@
 """One Spark session and the data folders for all tests."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from milepost.session import local_session
 from tests.awkward import awkward_tables
@@ -49,3 +50,13 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def ask(spark: SparkSession, tmp_path: Path) -> Callable[..., DataFrame]:
+    """Run a ready-made query on a data folder of the given reports and any other tables."""
+
+    def run(query: Callable, reports: Iterable = (), **tables: Iterable) -> DataFrame:
+        return query(spark, write_tables(tmp_path, position_reports=reports, **tables))
+
+    return run
