@@ -13,7 +13,6 @@ No automaton is broadcast and no shard meets another's phrases, so the work grow
 the corpus. A shard reports an anchor or a phrase once, however often it holds it.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import ahocorasick
@@ -28,7 +27,10 @@ from milepost.llm.tables import count_shards
 from milepost.llm.words import Words
 
 _ANCHORS = "shard INT, anchor BIGINT, n_windows BIGINT, recurs BOOLEAN"
-_PHRASES = "shard INT, anchor BIGINT, phrase STRING, doc_id BIGINT, place BIGINT, recurs BOOLEAN"
+_PASSAGES = (
+    "shard INT, anchor BIGINT, passage STRING, n_windows BIGINT, "
+    "doc_id BIGINT, place BIGINT, recurs BOOLEAN"
+)
 _RESULT = (
     "doc_id BIGINT, text STRING, n_words BIGINT, n_removed BIGINT, "
     "removed ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
@@ -44,7 +46,7 @@ _SURROGATES = range(0xD800, 0xE000)
 class PhraseSearch:
     """A phrase is ``window`` consecutive words. The other settings bound memory, not the result.
 
-    Phrases travel together by anchor, which compresses well, unless the anchor has more than
+    Consecutive phrases with one anchor travel as one passage, unless the anchor has more than
     ``crowded_windows`` windows; then each phrase goes its own way.
     """
 
@@ -78,9 +80,9 @@ def remove_repeats(docs: DataFrame, search: PhraseSearch = PhraseSearch()) -> Da
     ).groupBy("shard")
     anchors = shards.applyInArrow(lambda rows: _Shard(rows, search).anchors(), _ANCHORS)
     candidates = shards.cogroup(_recurring(anchors, search).groupBy("shard")).applyInArrow(
-        lambda rows, recurring: _Shard(rows, search).candidates(recurring), _PHRASES
+        lambda rows, recurring: _Shard(rows, search).candidates(recurring), _PASSAGES
     )
-    return shards.cogroup(_confirmed(candidates).groupBy("shard")).applyInArrow(
+    return shards.cogroup(_confirmed(candidates, search).groupBy("shard")).applyInArrow(
         lambda rows, phrases: _Shard(rows, search).without(phrases), _RESULT
     )
 
@@ -97,15 +99,18 @@ def _recurring(anchors: DataFrame, search: PhraseSearch) -> DataFrame:
     return counted.where("recurs").drop("recurs")
 
 
-def _confirmed(candidates: DataFrame) -> DataFrame:
-    """For each shard, the first ``place`` of each phrase that it repeats, and if it is the original."""
+def _confirmed(candidates: DataFrame, search: PhraseSearch) -> DataFrame:
+    """Per shard, the first ``place`` of each phrase it repeats, and if that is the original."""
+    up_to_end = f"substring_index(passage, ' ', step + {search.window})"
     same_words = Window.partitionBy("route", "phrase").orderBy(F.asc_nulls_last("doc_id"), "shard")
     return (
-        candidates.withColumn("route", F.coalesce("anchor", F.xxhash64("phrase")))
+        candidates.withColumn("route", F.coalesce("anchor", F.xxhash64("passage")))
         .repartition("route")
+        .withColumn("step", F.expr("explode(sequence(0, CAST(n_windows AS INT) - 1))"))
+        .withColumn("phrase", F.substring_index(F.expr(up_to_end), " ", -search.window))
         .withColumn("is_original", F.row_number().over(same_words) == 1)
         .where("recurs OR NOT is_original")
-        .select("shard", "place", "is_original")
+        .selectExpr("shard", "place + step AS place", "is_original")
     )
 
 
@@ -132,21 +137,24 @@ class _Shard:
         return self._table(anchor=distinct, n_windows=n_windows, recurs=recurs)
 
     def candidates(self, recurring: pa.Table) -> pa.Table:
-        """Each distinct phrase with a recurring anchor, at its first place."""
+        """Each distinct phrase with a recurring anchor at its first place, joined into passages."""
         anchors = self._anchors(self.words.hashes())
         nominated = _is_in(anchors, recurring["anchor"].to_numpy())
-        places, anchors = self.starts[nominated], anchors[nominated]
-        phrases = pa.chunked_array(self._phrases(places)).dictionary_encode()
-        codes = np.concatenate([np.zeros(0, np.int32), *(part.indices for part in phrases.chunks)])
-        _, firsts, counts = np.unique(codes, return_index=True, return_counts=True)
-        places, anchors = places[firsts], anchors[firsts]
-        crowded = recurring["anchor"].filter(recurring["is_crowded"]).to_numpy()
+        firsts, recurs = self._distinct_phrases(self.starts[nominated])
+        places, anchors = self.starts[nominated][firsts], anchors[nominated][firsts]
+        owners = np.searchsorted(self.words.bounds, places, "right") - 1
+        is_crowded = _is_in(anchors, recurring["anchor"].filter(recurring["is_crowded"]).to_numpy())
+        opens = is_crowded | (np.diff(places + owners, prepend=-2) > 1)
+        opens[1:] |= (anchors[1:] != anchors[:-1]) | (recurs[1:] != recurs[:-1])
+        n_windows = np.diff(np.flatnonzero(opens), append=len(places))
+        n_words = n_windows + self.search.window - 1
         return self._table(
-            anchor=pa.array(anchors, mask=_is_in(anchors, crowded)),
-            phrase=phrases.chunks[-1].dictionary if len(places) else self.words.values[:0],
-            doc_id=self.doc_ids.take(np.searchsorted(self.words.bounds, places, "right") - 1),
-            place=places,
-            recurs=counts > 1,
+            anchor=pa.array(anchors[opens], mask=is_crowded[opens]),
+            passage=self.words.joined(ranges(places[opens], n_words), n_words),
+            n_windows=n_windows,
+            doc_id=self.doc_ids.take(owners[opens]),
+            place=places[opens],
+            recurs=recurs[opens],
         )
 
     def without(self, phrases: pa.Table) -> pa.Table:
@@ -175,10 +183,16 @@ class _Shard:
             least = np.minimum(least[:-1], least[1:])
         return least[self.starts].view(np.int64)
 
-    def _phrases(self, places: np.ndarray) -> Iterator[pa.Array]:
+    def _distinct_phrases(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the places begin a phrase that no earlier one does, and whether it recurs."""
+        phrases = []
         for some in np.array_split(places, len(places) // _WINDOWS_AT_ONCE + 1):
             counts = np.full(len(some), self.search.window)
-            yield self.words.joined(ranges(some, counts), counts)
+            phrases.append(self.words.joined(ranges(some, counts), counts))
+        coded = pa.chunked_array(phrases).dictionary_encode()
+        codes = np.concatenate([np.zeros(0, np.int32), *(part.indices for part in coded.chunks)])
+        _, firsts, counts = np.unique(codes, return_index=True, return_counts=True)
+        return firsts, counts > 1
 
     def _occurrences(self, places: np.ndarray) -> np.ndarray:
         """Whether each word begins one of the phrases at these places."""
