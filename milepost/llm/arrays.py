@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # Work on a text takes many times its size, so a task handles about this many bytes at a time.
 SLICE_SIZE = 1 << 20
+# The factor of multiplicative hashing: 2 ** 64 over the golden ratio.
+HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def bounds_of(counts: np.ndarray) -> np.ndarray:
@@ -41,7 +43,7 @@ def gram_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     count = max(len(hashes) - length + 1, 0)
     grams = np.full(count, length, np.uint64)
     for step in range(length):
-        grams *= np.uint64(0x9E3779B97F4A7C15)
+        grams *= HASH_FACTOR
         grams += hashes[step : step + count]
     return mix(grams)
 

@@ -76,7 +76,7 @@ class ChatTemplate:
 def format_chats(
     events: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 256
 ) -> DataFrame:
-    """Each conversation's final turns as ``conv_id``, ``part``, ``n_turns``, ``text``, ``loss_spans``.
+    """The final turns, as rows of ``conv_id``, ``part``, ``n_turns``, ``text`` and ``loss_spans``.
 
     A part covers ``turns_per_part`` turn numbers, so that no task gathers an endless conversation;
     the parts in order make up its whole text. The spans cover the texts of the trained role, in
@@ -117,8 +117,9 @@ def fold_events(events: DataFrame, turns_per_part: int = 256) -> DataFrame:
 
 
 def _rendered(messages: DataFrame, template: ChatTemplate) -> DataFrame:
-    head = F.concat(F.lit(template.opening), template.escape(F.col("role")), F.lit(template.separator))
-    marked = messages.withColumns({"head": head, "body": template.escape(F.col("text"))})
+    role, body = template.escape(F.col("role")), template.escape(F.col("text"))
+    head = F.concat(F.lit(template.opening), role, F.lit(template.separator))
+    marked = messages.withColumns({"head": head, "body": body})
     marked = marked.withColumn("piece", F.concat("head", "body", F.lit(template.closing)))
     end = F.sum(F.length("piece")).over(_part().orderBy("turn")) - len(template.closing)
     span = F.struct((F.col("end") - F.length("body")).alias("start"), "end")

@@ -16,12 +16,12 @@ from milepost.sources.tables import bigints, no_rows
 
 
 def label_components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
-    """A ``label`` for each ``node`` of the links ``(a, b)``: one of its component, the same for all.
+    """For each ``node`` of the links ``(a, b)``, the ``label`` that its whole component shares.
 
     In each pass, tasks merge their bounded share of the links and propose a leader for every node
     they see. A node takes the best proposal, and the links are rewritten between leaders. Hubs
     lead first and chance decides otherwise, so a pass removes a constant share of the nodes on
-    average. A node that is linked only to itself gets no row.
+    average. A label is some node of the component. A node linked only to itself gets no row.
     """
     passes = []
     links = _tidied(links)

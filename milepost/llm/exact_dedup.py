@@ -9,7 +9,7 @@ with the first of its group chunk by chunk, so a collision never merges differen
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import count
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -145,7 +145,7 @@ def _hash_chunks(
     powers, primes = hashing.powers(), np.array(hashing.primes)
     for batch in batches:
         bounds, data = bytes_of(batch["chunk"])
-        sums = [powers[:, : end - start] @ data[start:end] for start, end in zip(bounds, bounds[1:])]
+        sums = [powers[:, : end - start] @ data[start:end] for start, end in pairwise(bounds)]
         numbers, which = np.unique(batch["chunk_no"], return_inverse=True)
         shifts = np.array([hashing.shift(int(number) * hashing.chunk_bytes) for number in numbers])
         high, low = (np.array(sums) % primes * shifts[which] % primes).T

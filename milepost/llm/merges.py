@@ -61,7 +61,7 @@ class MergeOrder:
         self.is_reachable[number] = len(parts) == 1
 
     def _replay(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Interleave the merges of both pieces, and see that none across their joint comes first."""
+        """Interleave the merges of both pieces, and see that none across the joint comes first."""
         apart = np.ones(len(left), bool)
         left_steps, right_steps = np.zeros((2, len(left)), np.int64)
         live = np.arange(len(left))

@@ -101,7 +101,7 @@ _COMPLEMENTS = {
 
 
 def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
-    """Every row with its ``secrets``: structs of ``kind``, ``start`` and ``end``, by start and rule.
+    """Every row with its ``secrets``: their ``kind``, ``start`` and ``end``, by start and rule.
 
     Places count code points from 0, end exclusive. Parts link if at most ``reach`` characters lie
     between them. Whole texts are searched, however long; a null or empty one has no secrets. Rows
@@ -122,7 +122,7 @@ def redact_secrets(docs: DataFrame, reach: int = 200, mask: str = "[REDACTED]")
     stretches, data = spare_name(), spare_name()
     in_order = Window.partitionBy("key").orderBy("byte_start", "byte_end")
     covered = F.max("byte_end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    clear = F.struct(F.coalesce("covered", F.lit(0)).alias("start"), F.col("byte_start").alias("end"))
+    clear = F.expr("struct(coalesce(covered, 0) AS start, byte_start AS end)")
     opens_secret = F.col("byte_start") > F.coalesce("covered", F.lit(-1))
     plan = F.struct(
         F.sort_array(F.collect_list(F.when(opens_secret, clear))).alias("clear"),

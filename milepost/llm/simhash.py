@@ -75,7 +75,7 @@ def covering_masks(fixed: int, radius: int) -> list[int]:
     """Masks that add bits to ``fixed``, such that any ``radius`` other bits lie outside one.
 
     Each free bit gets a non-zero vector of ``radius + 1`` bits, and mask ``v`` takes the bits whose
-    vector has an odd product with ``v``. Some non-zero ``v`` is orthogonal to any ``radius`` vectors.
+    vector has an odd product with ``v``. Any ``radius`` vectors are orthogonal to some such ``v``.
     """
     vectors = sorted(range(1, 2 ** (radius + 1)), key=int.bit_count)
     free = [bit for bit in range(64) if not fixed >> bit & 1]

@@ -25,7 +25,8 @@ def test_random_logs_fold_like_a_replay_in_order(spark):
         final[conv_id, turn] = role or old_role, old_text + text, is_deleted
     delivered = chance.sample(log + log[:300], 1_800)
     folded = fold_events(frame(spark, delivered, EVENTS), turns_per_part=4).drop("part")
-    assert rows_of(folded) == sorted((*key, *rest) for key, (*rest, gone) in final.items() if not gone)
+    remaining = [(*key, *message) for key, (*message, is_gone) in final.items() if not is_gone]
+    assert rows_of(folded) == sorted(remaining)
 
 
 def test_a_conversation_is_rendered_with_its_loss_mask(spark, capsys):
@@ -47,7 +48,7 @@ def test_a_conversation_is_rendered_with_its_loss_mask(spark, capsys):
     assert "Python" not in capsys.readouterr().out
 
 
-@pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("[INST]", "[/INST]", "</s>", ())])
+@pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("[INST]", "[/INST]", "</s>")])
 def test_hostile_texts_come_back_exactly(spark, template):
     chance = random.Random(14)
     marks = [template.opening, template.separator, template.closing]

@@ -38,7 +38,8 @@ def test_strong_rules_match_like_plain_regular_expressions(spark):
     bits += [ACCESS, ACCESS[:15], HEX, HEX[:31], "short", "long.enough"]
     texts = ["".join(chance.choices(bits, k=40)) for _ in range(200)] + ["token=secret: abcdefghi"]
     for row in find_secrets(documents(spark, enumerate(texts))).collect():
-        assert [tuple(span) for span in row.secrets if span.kind in STRONG] == strong_spans(row.text)
+        strong = [tuple(span) for span in row.secrets if span.kind in STRONG]
+        assert strong == strong_spans(row.text)
 
 
 def test_weak_parts_are_reported_only_together(spark):
@@ -95,7 +96,8 @@ def test_an_empty_table(spark):
 
 
 def test_the_query_equals_plain_regular_expressions(spark, medium_dir):
-    texts = dict(read_corpus_table(spark, medium_dir, "documents").select("doc_id", "text").collect())
+    docs = read_corpus_table(spark, medium_dir, "documents")
+    texts = dict(docs.select("doc_id", "text").collect())
     result = secret_findings(spark, medium_dir).collect()
     assert len(result) == len(texts) and any(row.spans for row in result)
     for row in result:
