@@ -30,7 +30,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space, and of repeated rows, keep one with the least id."""
+    """Of texts equal but for white space, and of repeated rows, keep one with the least id."""
     return drop_copies(docs)
 
 
@@ -45,8 +45,8 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
         return redact_secrets(docs)
     before = spare_name()
     masked = redact_secrets(docs.withColumn(before, F.length("text")))
-    n_chars = F.when(F.length("text") != F.col(before), F.length("text")).otherwise(F.col("n_chars"))
-    return masked.withColumn("n_chars", n_chars).drop(before)
+    new_length = F.when(F.length("text") != F.col(before), F.length("text"))
+    return masked.withColumn("n_chars", F.coalesce(new_length, "n_chars")).drop(before)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
