@@ -23,8 +23,8 @@ TEXT_OPTIONS = {"recursiveFileLookup": True, "lineSep": "\n"}
 SPLIT = ("path", "split_start")
 # SQL: the line as a text file can hold it. A line feed would end it and a leading byte order mark
 # be dropped; the replacement character leaves a field that held one just as unreadable.
-AS_TEXT = r"""IF(contains(line, '\n') OR startswith(line, '﻿'),
-                 regexp_replace(line, '\n|^﻿', '�'), line)"""
+AS_TEXT = r"""IF(contains(line, '\n') OR startswith(line, '\uFEFF'),
+                 regexp_replace(line, '\n|^\uFEFF', '\uFFFD'), line)"""
 
 
 def is_archive(path: str) -> bool:
@@ -67,13 +67,11 @@ def read_other_files(spark: SparkSession, path: str, known: DataFrame) -> DataFr
     return number_lines(with_origin(spark.read.options(**TEXT_OPTIONS).text(literal_paths)))
 
 
-def with_origin(text: DataFrame) -> DataFrame:
+def with_origin(text: DataFrame, *others: Column) -> DataFrame:
     """Rows of the text source as ``line``, with the ``path`` and ``split_start`` they came from."""
-    return text.selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS split_start",
-        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
-    )
+    origin = named(path="_metadata.file_path", split_start="_metadata.file_block_start")
+    line = named(line=r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)")
+    return text.select(*origin, *line, *others)
 
 
 def number_lines(lines: DataFrame) -> DataFrame:

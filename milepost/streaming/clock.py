@@ -49,7 +49,7 @@ class DeliveryClock:
     def advance(self, load: int, latest_times: Mapping[str, int]) -> None:
         """Pass a micro-batch, given the latest time in each of its deliveries."""
         before = self.reading(load - 1)
-        unfinished = dict(list(before.watermarks.items())[-1:]) if self._in_parts else {}
+        unfinished = dict.fromkeys(list(before.watermarks)[-1:], before.closing_time)
         watermarks, latest = {}, before.latest_time
         for delivery in dict.fromkeys([*unfinished, *sorted(latest_times, key=natural_order)]):
             watermarks[delivery] = unfinished.get(delivery, latest)

@@ -22,13 +22,16 @@ def report_stream(spark: SparkSession, path: str, **options: int | str) -> DataF
 def line_stream(spark: SparkSession, path: str, **options: int | str) -> DataFrame:
     """The raw lines under ``path``: the rows of an archive, or of ``with_origin`` for text.
 
-    Text lines also name their ``delivery``: the file or folder right under ``path`` that held them.
+    Text lines also name their ``delivery``: the folder right under ``path`` that holds their file
+    or, for a file that came by itself, the millisecond in which it was last changed.
     """
     reader = spark.readStream.options(**TEXT_OPTIONS, **options)
     if is_archive(path):
         return reader.schema(LINE_SCHEMA).parquet(_watchable(spark, path))
-    delivery = F.substring_index("path", "/", SharedPath(spark, path).uri.count("/") + 2)
-    return with_origin(reader.text(_watchable(spark, path))).withColumn("delivery", delivery)
+    file, changed = F.col("_metadata.file_path"), F.unix_millis("_metadata.file_modification_time")
+    entry = F.substring_index(file, "/", SharedPath(spark, path).uri.count("/") + 2)
+    delivery = F.when(entry == file, changed.cast("string")).otherwise(entry)
+    return with_origin(reader.text(_watchable(spark, path)), delivery.alias("delivery"))
 
 
 def live_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,8 +54,7 @@ class StrictStream(StandardStream):
 
     def offending_files(self) -> DataFrame:
         """The files that halt the job, each with its first bad ``line`` and its ``line_no``."""
-        faults = self._first_faults(self._arrivals.read(*self._arrivals.loads()[-1:]))
-        return faults.join(self._withdrawn.read(), _FILE, "left_anti")
+        return self._offending(self._arrivals.read(*self._arrivals.loads()[-1:]))
 
     def withdraw(self, files: DataFrame) -> None:
         """Leave out those ``offending_files`` whose ``file_name`` is among the given rows."""
@@ -82,6 +81,9 @@ class StrictStream(StandardStream):
             .fillna(0, ["n_late", "n_counted"])
         )
 
+    def _offending(self, groups: DataFrame) -> DataFrame:
+        return self._first_faults(groups).join(self._withdrawn.read(), _FILE, "left_anti")
+
     def _first_faults(self, groups: DataFrame) -> DataFrame:
         first = named(line_no="min(line_no)", line="min_by(line, line_no)")
         return self._pass.rejected(groups).groupBy(_FILE).agg(*first)
@@ -95,7 +97,7 @@ class StrictStream(StandardStream):
         return join_settings(of_files, withdrawn, _FILE, "left").where("is_withdrawn IS NULL")
 
     def _admit(self, load: int) -> None:
-        if bad := self.offending_files().orderBy(_FILE).first():
+        if bad := self._offending(self._arrivals.read(load)).orderBy(_FILE).first():
             raise ValueError(f"unreadable report line {bad.line_no} in {bad.file_name}: {bad.line}")
         super()._admit(load)
 

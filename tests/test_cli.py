@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from milepost.cli import main
 from tests import golden
@@ -46,6 +47,16 @@ def test_a_backlog_taken_file_by_file_loses_just_its_late_reports(run, tmp_path)
     assert csv_lines(tmp_path / "out") == ["10,0,4,1", "3650,0,4,3", "7200,0,4,1"]
 
 
+def test_a_strict_stream_goes_on_once_told_to_withdraw(run, tmp_path):
+    # The unreadable line is made up for the test.
+    write_lines(tmp_path / "in" / "damaged.csv", ["5,1,50,7,4", "time,vid"])
+    command = "exits --input @/in --exits-output @/out --stream-folder @/state --until end --strict"
+    with pytest.raises(StreamingQueryException, match="line 2 in .*damaged.csv"):
+        run(command)
+    run(f"{command} --withdraw")
+    assert csv_lines(tmp_path / "out") == golden.EXITS
+
+
 @pytest.mark.parametrize("command", ["ingest", "watch --until caught-up"])
 def test_loading_gives_an_ordinary_parquet_table(run, spark, tmp_path, command):
     run(f"{command} --input @/in --store @/store")

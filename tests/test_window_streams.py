@@ -136,6 +136,14 @@ def test_deliveries_of_several_files_count_alike_at_any_pace(spark, tmp_path, pa
     assert job.csv() == ["10,0,4,1", "3700,0,4,2", "7300,0,4,2"]
 
 
+def test_single_files_of_a_backlog_follow_each_other_by_age_not_by_name(spark, tmp_path):
+    job = TextJob(spark, tmp_path, exit_count_plan())
+    for age, (name, time) in enumerate([("south", 10), ("north", 3_600), ("east", 20)]):
+        os.utime(write_lines(tmp_path / "in" / name, exits(time)), (age, age))
+    job.build().finish()
+    assert job.csv() == ["10,0,4,1", "3600,0,4,1"]
+
+
 def test_deliveries_follow_each_other_by_the_numbers_in_their_names():
     names = ["batch_no=-2", "batch_no=-1", "batch_no=9", "batch_no=10", "day-2.csv", "day-10.csv"]
     assert sorted(reversed(names), key=natural_order) == names
