@@ -31,6 +31,8 @@ _PIECES = (
 # A word that ends a sentence: a closing mark, and any quotes or brackets after it.
 _SENTENCE_END = r"""[.!?…。！？]["'”’»)\]]*$"""
 _WORDS_PER_CALL = 128
+# A word is looked up once per batch, so batches are larger than usual.
+_BATCH_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -76,9 +78,9 @@ def pack_documents(docs: DataFrame, tokenizer: bytes, packing: Packing = Packing
     is the end id alone, and a long one spans many sequences. Null ids come last, and every one of
     tied or repeated rows is packed. Other columns are ignored. An empty table gives no rows.
     """
-    _require_separate_words(Tokenizer.from_buffer(tokenizer))
-    encoder = WordEncoder(partial(_encode_words, Tokenizer.from_buffer(tokenizer)))
-    shared = share(docs.sparkSession, encoder)
+    loaded = Tokenizer.from_buffer(tokenizer)
+    _require_separate_words(loaded)
+    shared = share(docs.sparkSession, WordEncoder(partial(_encode_words, loaded)))
     order = (F.asc_nulls_last("doc_id"), F.xxhash64("text"))
     return (
         docs.selectExpr("CAST(doc_id AS BIGINT)", "CAST(text AS STRING)")
@@ -113,19 +115,21 @@ def cheapest_cuts(places: list[int], penalties: list[int], length: int) -> list[
 
 def _require_separate_words(tokenizer: Tokenizer) -> None:
     probe = "One  probe,\nof 12 words\t(or so)."
-    whole = tokenizer.encode(probe, add_special_tokens=False).ids
-    if np.frombuffer(b"".join(_encode_words(tokenizer, probe.split())), "<i4").tolist() != whole:
+    encode = partial(tokenizer.encode, add_special_tokens=False)
+    if [token for word in probe.split() for token in encode(word).ids] != encode(probe).ids:
         raise ValueError("the tokenizer must drop white space and encode each word by itself")
 
 
 def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
-    ids, counts = [], []
+    """The ids of each word. Words are encoded many to a text, and told apart by their offsets."""
+    word_bounds = bounds_of([len(word) + 1 for word in words])
+    ids, places = [], []
     for at in range(0, len(words), _WORDS_PER_CALL):
-        some = words[at : at + _WORDS_PER_CALL]
-        encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        text = " ".join(words[at : at + _WORDS_PER_CALL])
+        encoding = tokenizer.encode(text, add_special_tokens=False)
         ids += encoding.ids
-        counts.append(np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some)))
-    encoded = cut_bytes(bounds_of(np.concatenate(counts)), np.array(ids, "<i4"))
+        places.append(word_bounds[at] + np.array([start for start, _ in encoding.offsets], int))
+    encoded = cut_bytes(np.searchsorted(np.concatenate(places), word_bounds), np.array(ids, "<i4"))
     return encoded.to_numpy(zero_copy_only=False).tolist()
 
 
@@ -133,7 +137,9 @@ def _pack_range(
     batches: Iterator[pa.RecordBatch], encoder: Broadcast, packing: Packing
 ) -> Iterator[pa.RecordBatch]:
     next_sequence = TaskContext.get().partitionId() << 32
-    parts = (_tokenize(batch, encoder.value, packing) for batch in sliced(batches, "text"))
+    parts = (
+        _tokenize(batch, encoder.value, packing) for batch in sliced(batches, "text", _BATCH_BYTES)
+    )
     for run in _runs(parts, packing.run_tokens):
         pieces = _pack_run(run, next_sequence, packing)
         next_sequence = pieces["sequence_id"][-1].as_py() + 1

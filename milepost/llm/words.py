@@ -57,7 +57,7 @@ class WordEncoder:
     and every worker keeps its own memory from task to task.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], capacity: int = 300_000) -> None:
+    def __init__(self, encode: Callable[[list[str]], list[bytes]], capacity: int = 600_000) -> None:
         self._encode = encode
         self._capacity = capacity
         self._known: dict[str, bytes] = {}
