@@ -13,7 +13,7 @@ from milepost.llm.packing import pack_documents
 from milepost.llm.quality import learn_quality, score_quality
 from milepost.llm.repeated_phrases import remove_repeats
 from milepost.llm.secret_scan import STRONG_RULES, find_secrets
-from milepost.llm.sentence_pieces import decode_ids, encode_texts
+from milepost.llm.sentence_pieces import encode_texts
 from milepost.llm.simhash import mark_near_copies
 from milepost.llm.tables import read_corpus_table
 from milepost.llm.words import read_vocabulary
@@ -73,10 +73,9 @@ def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def piece_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its SentencePiece ids, and whether they decode to its very text."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    model = read_vocabulary(PIECE_MODEL)
-    encoded = encode_texts(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")), model)
-    return decode_ids(encoded, model, text="decoded").selectExpr(
-        "doc_id", "ids", "CAST(size(ids) AS BIGINT) AS n_tokens", "decoded = text AS round_trip"
+    texts = docs.selectExpr("doc_id", "coalesce(text, '') AS text")
+    return encode_texts(texts, read_vocabulary(PIECE_MODEL), verify=True).selectExpr(
+        "doc_id", "ids", "CAST(size(ids) AS BIGINT) AS n_tokens", "round_trip"
     )
 
 

@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from milepost.llm.arrays import bounds_of, bytes_of, code_points, cut_bytes, ranges, sliced
@@ -31,39 +32,53 @@ _BATCH_SIZE = 2 << 20
 _INDEX_BYTES = 1 << 18
 
 
-def encode_texts(rows: DataFrame, model: bytes, text: str = "text", ids: str = "ids") -> DataFrame:
-    """Every row with the ids that SentencePiece gives its text, without start or end marks.
+def encode_texts(rows: DataFrame, model: bytes, verify: bool = False) -> DataFrame:
+    """Every row with the ``ids`` that SentencePiece gives its ``text``, without start or end marks.
 
     ``model`` is the file of a byte-pair model with byte fallback that leaves text unnormalised;
-    others are refused. A null text gives null, an empty one no ids, and a long one is encoded
-    whole. Rows are independent, so ties and repeats do not matter. Other columns pass through
-    unless named like the new one. An empty table gives no rows.
+    others are refused. With ``verify`` the ids are decoded again in the same pass, and
+    ``round_trip`` tells whether that gave the very text.
+
+    A null text gives null, an empty one no ids, and a long one is encoded whole. Rows are
+    independent, so ties and repeats do not matter. Other columns pass through unless named like a
+    new one. An empty table gives no rows.
     """
-    return _converted(rows, PieceCodec(model).encode, text, ids, "ARRAY<INT>")
+    codec = PieceCodec(model)
+    if not verify:
+        return _extended(rows, "text", lambda texts: [codec.encode(texts)], ids="ARRAY<INT>")
+
+    def there_and_back(texts: pa.Array) -> list[pa.Array]:
+        ids = codec.encode(texts)
+        return [ids, pc.equal(codec.decode(ids), texts)]
+
+    return _extended(rows, "text", there_and_back, ids="ARRAY<INT>", round_trip="BOOLEAN")
 
 
-def decode_ids(rows: DataFrame, model: bytes, ids: str = "ids", text: str = "text") -> DataFrame:
-    """Every row with the text of its ids: what was encoded, except that ``▁`` becomes a space.
+def decode_ids(rows: DataFrame, model: bytes) -> DataFrame:
+    """Every row with the ``text`` of its ``ids``: what was encoded, but with ``▁`` as a space.
 
     Null ids give null, and control ids nothing. A null or unknown id decodes like the model's
     unknown piece, and bytes that are not UTF-8 as U+FFFD. Columns are as for ``encode_texts``.
     """
-    return _converted(rows, PieceCodec(model).decode, ids, text, "STRING")
+    codec = PieceCodec(model)
+    return _extended(rows, "ids", lambda lists: [codec.decode(lists)], text="STRING")
 
 
-def _converted(
-    rows: DataFrame, convert: Callable[[pa.Array], pa.Array], source: str, target: str, kind: str
+def _extended(
+    rows: DataFrame, source: str, derive: Callable[[pa.Array], list[pa.Array]], **added: str
 ) -> DataFrame:
-    rows, shared = rows.drop(target), share(rows.sparkSession, convert)
+    """The rows with columns of the ``added`` names and types, derived in small batches."""
+    rows, shared = rows.drop(*added), share(rows.sparkSession, derive)
     plain = rows.toDF(*(f"column_{number}" for number in range(len(rows.columns))))
     given = plain.columns[rows.columns.index(source)]
 
-    def with_target(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, given, _BATCH_SIZE):
-            yield batch.append_column("target", shared.value(batch[given]))
+            columns = [*batch.columns, *shared.value(batch[given])]
+            yield pa.record_batch(columns, [*batch.column_names, *added])
 
-    schema = plain.selectExpr("*", f"CAST(NULL AS {kind}) AS target").schema
-    return plain.mapInArrow(with_target, schema).toDF(*rows.columns, target)
+    typed = {name: F.lit(None).cast(kind) for name, kind in added.items()}
+    return plain.mapInArrow(extend, plain.withColumns(typed).schema).toDF(*rows.columns, *added)
 
 
 class PieceCodec:

@@ -55,9 +55,9 @@ def test_odd_rows(spark):
     texts = [None, "", " ", "<s> 梦 😀\r\n", "ab" * 5_000, prose(10, 450_000, 10**6)]
     rows = [*enumerate(texts), (2, " "), (None, "no id")]
     encoded = encode_texts(with_clashes(documents(spark, rows), "ids"), MODEL)
-    result = decode_ids(encoded, MODEL, text="decoded").collect()
+    result = decode_ids(with_clashes(encoded, "text"), MODEL).collect()
     assert_clashes_kept(result)
-    assert [(row.doc_id, row.decoded) for row in result] == rows
+    assert [(row.doc_id, row.text) for row in result] == rows
     assert [row.ids for row in result] == [None, *(LIBRARY.encode(text) for _, text in rows[1:])]
 
 
