@@ -16,11 +16,9 @@ def row_key() -> Column:
 
     Keys sort by id, with null ids last. The key is never null, and repeated rows share it.
     """
-    return F.struct(
-        F.col("doc_id").isNull().alias("lacks_id"),
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.xxhash64("text").alias("version"),
-    )
+    # The cast gives the very type of a stored key. Else a join would cast it, and shuffle anew.
+    key = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"))
+    return key.cast("STRUCT<lacks_id: BOOLEAN, doc_id: BIGINT, version: BIGINT>")
 
 
 def annotate(docs: DataFrame, facts: DataFrame) -> DataFrame:
