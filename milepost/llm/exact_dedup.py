@@ -117,11 +117,13 @@ def _groups(docs: DataFrame, hashing: PolynomialHash) -> DataFrame:
 def _differing_keys(docs: DataFrame, claims: DataFrame, hashing: PolynomialHash) -> DataFrame:
     """Stream every chunk past its leader's, of which each share of a large group has a copy."""
     texts = docs.select(row_key().alias("key"), "text").dropDuplicates(["key"])
-    suspects = texts.join(claims.select("key", "leader", salts_for("n_keys").alias("salts")), "key")
-    originals = _chunks(suspects.where("key = leader"), hashing).selectExpr(
-        "leader", "chunk_no", "chunk AS original", "explode(sequence(0, salts - 1)) AS salt"
+    salted = claims.select("key", "leader", salts_for("n_keys").alias("salts"))
+    # Both joins are on the key alone, so they read one shuffle of the texts.
+    leaders = texts.join(salted.where("key = leader").drop("leader"), "key")
+    originals = _chunks(leaders, hashing).selectExpr(
+        "key AS leader", "chunk_no", "chunk AS original", "explode(sequence(0, salts - 1)) AS salt"
     )
-    copies = _chunks(suspects.where("key != leader"), hashing).selectExpr(
+    copies = _chunks(texts.join(salted.where("key != leader"), "key"), hashing).selectExpr(
         "key", "leader", "chunk_no", "chunk", "pmod(xxhash64(key), salts) AS salt"
     )
     compared = copies.join(originals.hint("merge"), ["leader", "chunk_no", "salt"])
