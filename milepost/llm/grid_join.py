@@ -5,6 +5,7 @@ further on any orthonormal axes. As in Böhm et al., "Epsilon Grid Order" (2001)
 by their grid cells, here on the leading principal axes, and intervals of that sequence are split
 and joined recursively. Intervals whose bounding boxes are over epsilon apart are skipped. Spark
 runs the recursion down to blocks, and a task continues it inside each remaining pair of blocks.
+There, intervals of near copies that fit in one small ball are linked without comparing them.
 
 The result is exact. How much is skipped depends on the data: vectors that spread evenly over many
 dimensions leave few intervals provably distant, and the work then approaches the square of their
@@ -28,13 +29,16 @@ from milepost.sources.tables import bigints
 
 # Into how many parts Spark splits an interval of blocks at each level.
 _FAN_OUT = 16
+# Axes are fitted within at most so many dimensions, which bounds the covariance matrix. The join
+# is exact on any orthonormal axes.
+_FITTED_DIMENSIONS = 1_024
 # Shortcuts leave this much room for rounding, so that only the cosine itself decides.
 _SLACK = 1e-9
 
 
 @dataclass(frozen=True)
 class GridJoin:
-    """Vectors link at a cosine of ``threshold`` or more. The other settings change only the work."""
+    """Vectors link at a cosine of ``threshold`` or more. Other settings change only the work."""
 
     threshold: float = 0.95
     grid_axes: int = 16
@@ -89,7 +93,7 @@ def _digest() -> Column:
 def _join(points: DataFrame, length: int, join: GridJoin) -> DataFrame:
     """The ``n_links`` and ``component_id`` of each distinct vector of one length."""
     points = points.where(F.size("embedding") == length)
-    axes = _principal_axes(points, length)[:, : join.grid_axes]
+    axes = _principal_axes(points, length, join.grid_axes)
     ordered = _in_grid_order(points, axes, join)
     members = F.collect_list(F.struct("node", "n_rows", "embedding"))
     blocks = ordered.groupBy("block").agg(F.sort_array(members).alias("members")).hint("merge")
@@ -116,25 +120,28 @@ def _join(points: DataFrame, length: int, join: GridJoin) -> DataFrame:
     return look_up(labelled, least, ["label"]).select("digest", "n_links", "component_id")
 
 
-def _principal_axes(points: DataFrame, length: int) -> np.ndarray:
+def _principal_axes(points: DataFrame, length: int, n_axes: int) -> np.ndarray:
     """Orthonormal columns, by falling variance of all the unit vectors along them."""
+    width = min(length, _FITTED_DIMENSIONS)
 
     def sum_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products = np.zeros((length + 1, length + 1))
+        products = np.zeros((width + 1, width + 1))
         for batch in sliced(batches, "embedding"):
-            extended = np.column_stack((_units(_matrix(batch["embedding"])), np.ones(len(batch))))
+            units = _units(_matrix(batch["embedding"]))
+            extended = np.column_stack((units[:, :width], np.ones(len(batch))))
             products += extended.T @ extended
         yield pa.record_batch({"cell": np.arange(products.size), "value": products.ravel()})
 
     shares = points.select("embedding").mapInArrow(sum_products, "cell BIGINT, value DOUBLE")
     cells = shares.groupBy("cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
-    moments = cells["value"].to_numpy().reshape(length + 1, length + 1)
+    moments = cells["value"].to_numpy().reshape(width + 1, width + 1)
     sums, count = moments[-1, :-1], moments[-1, -1]
-    return np.linalg.eigh(moments[:-1, :-1] - np.outer(sums, sums) / count).eigenvectors[:, ::-1]
+    rising = np.linalg.eigh(moments[:-1, :-1] - np.outer(sums, sums) / count).eigenvectors
+    return np.pad(rising[:, ::-1][:, :n_axes], ((0, length - width), (0, 0)))
 
 
 def _in_grid_order(points: DataFrame, axes: np.ndarray, join: GridJoin) -> DataFrame:
-    """The points with their ``coordinates``, their rank in grid order as ``node``, and a ``block``."""
+    """The points with ``coordinates``, their rank in grid order as ``node``, and a ``block``."""
 
     @F.arrow_udf("array<double>")
     def project(embeddings: pa.Array) -> pa.Array:
@@ -206,53 +213,66 @@ def _join_blocks(
         for left, right in zip(batch["left_members"], batch["right_members"]):
             is_one_block = left.values[0]["node"] == right.values[0]["node"]
             members = left.values if is_one_block else pa.concat_arrays([left.values, right.values])
-            nodes, n_rows = members.field("node").to_numpy(), members.field("n_rows").to_numpy()
-            sequence = _Sequence(_matrix(members.field("embedding")), axes, join)
-            roots, n_links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-            intervals = slice(0, len(left)), slice(len(nodes) - len(right), len(nodes))
-            for a, b in sequence.links(*intervals):
-                np.add.at(n_links, a, n_rows[b])
-                np.add.at(n_links, b, n_rows[a])
-                roots = merge_roots(roots, a, b)
-            found = pa.record_batch({"node": nodes, "root": nodes[roots], "n_links": n_links})
-            yield found.filter(n_links > 0)
+            sequence, nodes = _Sequence(members, axes, join), members.field("node").to_numpy()
+            sequence.link(slice(0, len(left)), slice(len(nodes) - len(right), len(nodes)))
+            found = {"node": nodes, "root": nodes[sequence.roots], "n_links": sequence.n_links}
+            yield pa.record_batch(found).filter(sequence.n_links > 0)
 
 
 class _Sequence:
     """Vectors in grid order, whose intervals are joined by halving the longer one."""
 
-    def __init__(self, matrix: np.ndarray, axes: np.ndarray, join: GridJoin) -> None:
-        self.matrix, self.join = matrix, join
-        self.norms = np.linalg.norm(matrix, axis=1)
-        self.units = matrix / self.norms[:, None]
+    def __init__(self, members: pa.StructArray, axes: np.ndarray, join: GridJoin) -> None:
+        self.join, self.n_rows = join, members.field("n_rows").to_numpy()
+        self.matrix = _matrix(members.field("embedding"))
+        self.norms = np.linalg.norm(self.matrix, axis=1)
+        self.units = self.matrix / self.norms[:, None]
         self.coordinates = np.ascontiguousarray((self.units @ axes).T)
+        self.roots, self.n_links = np.arange(len(members)), np.zeros(len(members), np.int64)
 
-    def links(self, a: slice, b: slice) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The linked pairs of a place in ``a`` and a later one in ``b``, a leaf at a time."""
+    def link(self, a: slice, b: slice) -> None:
+        """Record every link between a place in ``a`` and a later one in ``b``."""
         if a.start >= b.stop or self._are_distant(a, b):
             return
         sizes = a.stop - a.start, b.stop - b.start
-        if max(sizes) <= self.join.leaf_rows:
-            yield self._compare(a, b)
+        if (a == b or a.stop <= b.start) and self._are_close(a, b):
+            self._link_all(a, b)
+        elif max(sizes) <= self.join.leaf_rows:
+            self._compare(a, b)
         elif sizes[0] >= sizes[1]:
             for half in _halves(a):
-                yield from self.links(half, b)
+                self.link(half, b)
         else:
             for half in _halves(b):
-                yield from self.links(a, half)
+                self.link(a, half)
 
     def _are_distant(self, a: slice, b: slice) -> bool:
         first, second = self.coordinates[:, a], self.coordinates[:, b]
         gaps = np.maximum(first.min(1) - second.max(1), second.min(1) - first.max(1)).clip(0)
         return gaps @ gaps > self.join.epsilon_squared
 
-    def _compare(self, a: slice, b: slice) -> tuple[np.ndarray, np.ndarray]:
+    def _are_close(self, a: slice, b: slice) -> bool:
+        if self.units[a.start] @ self.units[b.stop - 1] < self.join.threshold:
+            return False
+        centre = self.units[a].mean(axis=0)
+        radii = (np.linalg.norm(self.units[side] - centre, axis=1).max() for side in (a, b))
+        return sum(radii) ** 2 < self.join.epsilon_squared - 2 * _SLACK
+
+    def _link_all(self, a: slice, b: slice) -> None:
+        self.n_links[a] += self.n_rows[b].sum()
+        self.n_links[b] += -self.n_rows[b] if a == b else self.n_rows[a].sum()
+        places = np.r_[a, b]
+        self.roots = merge_roots(self.roots, np.full_like(places, a.start), places)
+
+    def _compare(self, a: slice, b: slice) -> None:
         closest = (self.units[a] @ self.units[b].T).max(axis=1)
         near = a.start + np.flatnonzero(closest >= self.join.threshold - _SLACK)
         cosines = self.matrix[near] @ self.matrix[b].T / np.outer(self.norms[near], self.norms[b])
-        rows, columns = np.nonzero(cosines >= self.join.threshold)
-        firsts, seconds = near[rows], b.start + columns
-        return firsts[firsts < seconds], seconds[firsts < seconds]
+        is_linked = (cosines >= self.join.threshold) & (near[:, None] < np.r_[b])
+        self.n_links[near] += is_linked @ self.n_rows[b]
+        self.n_links[b] += self.n_rows[near] @ is_linked
+        rows, columns = np.nonzero(is_linked & (self.roots[near, None] != self.roots[b]))
+        self.roots = merge_roots(self.roots, near[rows], b.start + columns)
 
 
 def _halves(interval: slice) -> tuple[slice, slice]:

@@ -62,6 +62,12 @@ def test_odd_rows(spark):
     ]
 
 
+def test_very_long_vectors_are_compared_whole(spark):
+    rows = enumerate([0.0] * 5_000 + end for end in ([1.0, 0.0], [1.0, 0.1], [0.0, 1.0]))
+    found = mark_near_vectors(vectors(spark, rows))
+    assert rows_of(found) == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]
+
+
 def test_a_cosine_equal_to_the_threshold_links(spark):
     rows = enumerate([[5.0, 0.0], [4.0, 3.0], [4.0, -3.000001]])
     found = mark_near_vectors(vectors(spark, rows), GridJoin(threshold=0.8))
