@@ -10,10 +10,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from milepost.llm.arrays import bounds_of, code_points, over_texts, sliced
+from milepost.llm.arrays import HASH_FACTOR, bounds_of, code_points, over_texts, sliced
 from milepost.llm.sharing import share
 
 UNDETERMINED = "und"
+_VERDICT = "lang_pred STRING, score DOUBLE"
 _POINTS_AT_ONCE = 1 << 17
 
 
@@ -42,7 +43,7 @@ class CharacterGrams:
             hashes = np.zeros(_POINTS_AT_ONCE, np.uint64)
             for step in range(self.longest):
                 last = slice(at + step, at + step + _POINTS_AT_ONCE)
-                hashes = (hashes[: len(points[last])] + points[last]) * np.uint64(0x9E3779B97F4A7C15)
+                hashes = (hashes[: len(points[last])] + points[last]) * HASH_FACTOR
                 owners = all_owners[at : at + len(hashes)]
                 inside = owners == all_owners[last]
                 yield owners[inside], (hashes[inside] >> 64 - self.bits).view(np.int64)
@@ -86,22 +87,26 @@ def learn_languages(
     model has a number per language and bucket, so more than ``max_languages`` are refused.
     """
     examples = examples.select("lang", "text").where("lang IS NOT NULL")
-    examples = examples.where(F.col("text").rlike(r"\p{L}"))
-    sizes = dict(sorted(examples.groupBy("lang").count().take(max_languages + 1)))
-    if len(sizes) > max_languages:
+    named = sorted(name for (name,) in examples.select("lang").distinct().take(max_languages + 1))
+    if len(named) > max_languages:
         raise ValueError(f"there are more than {max_languages} languages")
-    shares = examples.mapInArrow(
-        partial(_count_grams, languages=list(sizes), grams=grams), "cell BIGINT, n BIGINT"
+    shares = examples.where(F.col("text").rlike(r"\p{L}")).mapInArrow(
+        partial(_count_grams, languages=named, grams=grams), "cell BIGINT, n BIGINT"
     )
     cells = shares.groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((len(sizes), 1 << grams.bits), np.float32)
-    counts.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+    table = np.zeros((len(named), (1 << grams.bits) + 1), np.float32)
+    table.flat[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+    learned = np.flatnonzero(table[:, -1])
+    counts, n_texts = table[learned, :-1], table[learned, -1].astype(float)
     # A bucket that no language has seen is no evidence for the one with the least text.
     is_seen = counts.any(axis=0)
     totals = counts.sum(axis=1, keepdims=True) + smoothing * int(is_seen.sum())
-    log_probabilities = np.log((counts + smoothing) / totals) * is_seen
-    log_priors = np.log([size / sum(sizes.values()) for size in sizes.values()])
-    return LanguageModel(grams, list(sizes), log_priors, log_probabilities)
+    return LanguageModel(
+        grams,
+        languages=[named[row] for row in learned],
+        log_priors=np.log(n_texts / n_texts.sum()),
+        log_probabilities=np.log((counts + smoothing) / totals) * is_seen,
+    )
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -112,18 +117,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     columns pass through unless they have one of the two names. An empty table gives no rows.
     """
     shared = share(docs.sparkSession, model)
-    verdict = over_texts(lambda texts: shared.value.predict(texts), "lang_pred STRING, score DOUBLE")
+    verdict = over_texts(lambda texts: shared.value.predict(texts), _VERDICT)
     return docs.withColumns({"lang_pred": verdict["lang_pred"], "score": verdict["score"]})
 
 
 def _count_grams(
     batches: Iterator[pa.RecordBatch], languages: list[str], grams: CharacterGrams
 ) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((len(languages), 1 << grams.bits), np.int64)
+    """The cells of a table with a row per language: its buckets, and last its number of texts."""
+    counts = np.zeros((len(languages), (1 << grams.bits) + 1), np.int64)
     for batch in sliced(batches, "text"):
         for language in batch["lang"].unique():
             own = counts[languages.index(language.as_py())]
-            for _, buckets in grams.of(batch["text"].filter(pc.equal(batch["lang"], language))):
+            texts = batch["text"].filter(pc.equal(batch["lang"], language))
+            own[-1] += len(texts)
+            for _, buckets in grams.of(texts):
                 np.add.at(own, buckets, 1)
     cells = np.flatnonzero(counts)
     yield pa.record_batch({"cell": cells, "n": counts.flat[cells]})
