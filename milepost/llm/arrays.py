@@ -68,16 +68,20 @@ def code_points(strings: Iterable[str]) -> np.ndarray:
     return np.frombuffer("".join(strings).encode("utf-32-le"), "<u4")
 
 
+def slices_by_size(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut items into slices of at most this total size; a larger item stands alone."""
+    bounds, start = bounds_of(sizes), 0
+    while start < len(sizes):
+        stop = max(int(np.searchsorted(bounds, bounds[start] + limit, "right")) - 1, start + 1)
+        yield slice(start, stop)
+        start = stop
+
+
 def slices_of(values: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
-    """Cut strings or lists into slices of at most this total size; a larger one stands alone."""
+    """Cut strings by their bytes, or lists by their elements, into slices of bounded size."""
     is_list = pa.types.is_list(values.type)
     lengths = pc.list_value_length(values) if is_list else pc.binary_length(values)
-    bounds = bounds_of(lengths.fill_null(0).to_numpy())
-    start = 0
-    while start < len(values):
-        stop = max(int(np.searchsorted(bounds, bounds[start] + size, "right")) - 1, start + 1)
-        yield slice(start, stop)
-        start = stop
+    return slices_by_size(lengths.fill_null(0).to_numpy(), size)
 
 
 def sliced(

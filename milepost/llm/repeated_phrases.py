@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from milepost.llm.arrays import bounds_of, gram_hashes, ranges
+from milepost.llm.arrays import bounds_of, gram_hashes, ranges, slices_by_size
 from milepost.llm.tables import count_shards
 from milepost.llm.words import Words
 
@@ -36,6 +36,8 @@ _RESULT = (
     "removed ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
 )
 _WINDOWS_AT_ONCE = 1 << 16
+# An automaton is freed by recursion, so a pattern must not be endlessly long.
+_PATTERN_WINDOWS = 1_024
 # Words are spelled as code points in UTF-8. These are the first code points of two, three and four
 # bytes, and the surrogates, which have no spelling.
 _LONGER_FROM = (0x80, 0x800, 0x10000)
@@ -56,8 +58,8 @@ class PhraseSearch:
     crowded_windows: int = 1_000
 
     def __post_init__(self) -> None:
-        if not 1 <= self.window <= self.automaton_words <= 1_000_000:
-            raise ValueError("an automaton must hold one window, and at most a million words")
+        if not 1 <= self.window <= self.automaton_words <= 500_000:
+            raise ValueError("an automaton must hold one window, and at most half a million words")
 
 
 def remove_repeats(docs: DataFrame, search: PhraseSearch = PhraseSearch()) -> DataFrame:
@@ -110,7 +112,7 @@ def _confirmed(candidates: DataFrame, search: PhraseSearch) -> DataFrame:
         .withColumn("phrase", F.substring_index(F.expr(up_to_end), " ", -search.window))
         .withColumn("is_original", F.row_number().over(same_words) == 1)
         .where("recurs OR NOT is_original")
-        .selectExpr("shard", "place + step AS place", "is_original")
+        .selectExpr("shard", "place + step AS place", "recurs", "is_original")
     )
 
 
@@ -142,29 +144,25 @@ class _Shard:
         nominated = _is_in(anchors, recurring["anchor"].to_numpy())
         firsts, recurs = self._distinct_phrases(self.starts[nominated])
         places, anchors = self.starts[nominated][firsts], anchors[nominated][firsts]
-        owners = np.searchsorted(self.words.bounds, places, "right") - 1
         is_crowded = _is_in(anchors, recurring["anchor"].filter(recurring["is_crowded"]).to_numpy())
-        opens = is_crowded | (np.diff(places + owners, prepend=-2) > 1)
-        opens[1:] |= (anchors[1:] != anchors[:-1]) | (recurs[1:] != recurs[:-1])
-        n_windows = np.diff(np.flatnonzero(opens), append=len(places))
-        n_words = n_windows + self.search.window - 1
+        opens = is_crowded | (anchors != np.roll(anchors, 1)) | (recurs != np.roll(recurs, 1))
+        firsts, places, n_words = self._passages(places, opens)
         return self._table(
-            anchor=pa.array(anchors[opens], mask=is_crowded[opens]),
-            passage=self.words.joined(ranges(places[opens], n_words), n_words),
-            n_windows=n_windows,
-            doc_id=self.doc_ids.take(owners[opens]),
-            place=places[opens],
-            recurs=recurs[opens],
+            anchor=pa.array(anchors[firsts], mask=is_crowded[firsts]),
+            passage=self.words.joined(ranges(places, n_words), n_words),
+            n_windows=n_words - self.search.window + 1,
+            doc_id=self.doc_ids.take(self._owners(places)),
+            place=places,
+            recurs=recurs[firsts],
         )
 
     def without(self, phrases: pa.Table) -> pa.Table:
         """The documents without any occurrence of the phrases but the originals."""
         bounds, n_words = self.words.bounds, len(self.words.values)
-        found = self._occurrences(np.sort(phrases["place"].to_numpy()))
-        found[phrases["place"].filter(phrases["is_original"]).to_numpy()] = False
-        repeats = self.starts[found[self.starts]]
-        opened = np.bincount(repeats, minlength=n_words + 1)
-        closed = np.bincount(repeats + self.search.window, minlength=n_words + 1)
+        starts, ends = self._occurrences(*self._patterns(phrases))
+        is_repeat = ~_is_in(starts, phrases["place"].filter(phrases["is_original"]).to_numpy())
+        opened = np.bincount(starts[is_repeat], minlength=n_words + 1)
+        closed = np.bincount(ends[is_repeat], minlength=n_words + 1)
         is_removed = np.cumsum(opened - closed)[:-1] > 0
         n_removed = np.diff(bounds_of(is_removed)[bounds])
         columns = {
@@ -194,22 +192,42 @@ class _Shard:
         _, firsts, counts = np.unique(codes, return_index=True, return_counts=True)
         return firsts, counts > 1
 
-    def _occurrences(self, places: np.ndarray) -> np.ndarray:
-        """Whether each word begins one of the phrases at these places."""
-        window = self.search.window
+    def _patterns(self, phrases: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The places and lengths of the words to search for.
+
+        A phrase that recurs here may turn up without its neighbours, and is a pattern by itself.
+        Consecutive others make one long pattern, which takes far fewer states.
+        """
+        ordered = phrases.sort_by("place")
+        places, recurs = ordered["place"].to_numpy(), ordered["recurs"].to_numpy()
+        opens = recurs | np.roll(recurs, 1) | (places % _PATTERN_WINDOWS == 0)
+        return self._passages(places, opens)[1:]
+
+    def _passages(self, places: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Join consecutive windows of a document, but not to one that ``opens`` a new passage.
+
+        Return for each passage the index of its first window, its place and its number of words.
+        """
+        firsts = np.flatnonzero(opens | (np.diff(places + self._owners(places), prepend=-2) > 1))
+        return firsts, places[firsts], np.diff(firsts, append=len(places)) + self.search.window - 1
+
+    def _occurrences(self, places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The starts and the ends of all occurrences of the patterns within documents."""
         codes = self.words.values.dictionary_encode().indices.to_numpy()
-        found = np.zeros(len(codes), bool)
-        per_automaton = self.search.automaton_words // window
-        for at in range(0, len(places), per_automaton):
-            some = places[at : at + per_automaton]
-            stream, offsets = _spelled(codes, codes[some[:, None] + np.arange(window)].ravel())
+        found = [np.zeros((2, 0), np.int64)]
+        for some in slices_by_size(lengths, self.search.automaton_words):
+            stream, offsets = _spelled(codes, codes[ranges(places[some], lengths[some])])
             automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
-            for start, end in zip(offsets[some].tolist(), offsets[some + window].tolist()):
+            for start, end in zip(offsets[places[some]], offsets[places[some] + lengths[some]]):
                 automaton.add_word(stream[start:end])
             automaton.make_automaton()
-            hits = (last + 1 - length for last, length in automaton.iter(stream))
-            found[np.searchsorted(offsets, np.fromiter(hits, np.int64))] = True
-        return found
+            last, length = np.fromiter(automaton.iter(stream), (np.int64, 2)).T
+            found.append(np.searchsorted(offsets, [last + 1 - length, last + 1]))
+        starts, ends = spans = np.hstack(found)
+        return spans[:, self._owners(starts) == self._owners(ends - 1)]
+
+    def _owners(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.words.bounds, places, "right") - 1
 
     def _table(self, **columns: np.ndarray | pa.Array) -> pa.Table:
         return pa.table({"shard": pa.repeat(self.number, len(columns["anchor"])), **columns})
