@@ -123,7 +123,7 @@ def measure_jams(cells: DataFrame) -> DataFrame:
     )
 
 
-def track_waves(cells: DataFrame, reports: DataFrame, memory_slots: int = 4) -> DataFrame:
+def track_waves(cells: DataFrame, reports: DataFrame, memory_slots: int = 3) -> DataFrame:
     """For each jam, slot and upstream ramp: when the jam's tail is expected, and when it came.
 
     At every slot a line is fitted to the tail's place in that slot and those just before it,

@@ -190,15 +190,15 @@ def test_a_tail_that_grows_a_mile_per_slot_reaches_its_ramp_as_predicted(spark,
         (600, 3, "growing", 12.0, 900, 900),
         (600, 9, "growing", 12.0, 2_700, None),
         (900, 9, "growing", 12.0, 2_700, None),
-        (1_200, 3, "receding", -2.4, None, None),
-        (1_200, 9, "receding", -2.4, None, None),
+        (1_200, 3, "receding", -12.0, None, None),
+        (1_200, 9, "receding", -12.0, None, None),
     ]
 
 
 def test_a_prediction_ignores_what_happens_later(spark):
     fading, spreading = (track_jam(spark, [1, 1, 2, *later]) for later in ([1], [8, 12]))
     assert [row[:-1] for row in fading[:6]] == [row[:-1] for row in spreading[:6]]
-    assert spreading[-1] == (1_200, None, "growing", 46.8, None, None)
+    assert spreading[-1] == (1_200, None, "growing", 60.0, None, None)
 
 
 def test_every_jam_is_tracked(spark, awkward_dir):
