@@ -32,7 +32,7 @@ _PIECES = (
 _SENTENCE_END = r"""[.!?…。！？]["'”’»)\]]*$"""
 _WORDS_PER_CALL = 128
 # A word is looked up once per batch, so batches are larger than usual.
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -120,17 +120,16 @@ def _require_separate_words(tokenizer: Tokenizer) -> None:
         raise ValueError("the tokenizer must drop white space and encode each word by itself")
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[str]) -> list[bytes]:
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
     """The ids of each word. Words are encoded many to a text, and told apart by their offsets."""
-    word_bounds = bounds_of([len(word) + 1 for word in words])
+    word_bounds = bounds_of(pc.utf8_length(words).to_numpy() + 1)
     ids, places = [], []
     for at in range(0, len(words), _WORDS_PER_CALL):
-        text = " ".join(words[at : at + _WORDS_PER_CALL])
+        text = " ".join(words[at : at + _WORDS_PER_CALL].to_numpy(zero_copy_only=False))
         encoding = tokenizer.encode(text, add_special_tokens=False)
-        ids += encoding.ids
+        ids.append(np.array(encoding.ids, "<i4"))
         places.append(word_bounds[at] + np.array([start for start, _ in encoding.offsets], int))
-    encoded = cut_bytes(np.searchsorted(np.concatenate(places), word_bounds), np.array(ids, "<i4"))
-    return encoded.to_numpy(zero_copy_only=False).tolist()
+    return cut_bytes(np.searchsorted(np.concatenate(places), word_bounds), np.concatenate(ids))
 
 
 def _pack_range(
@@ -140,7 +139,7 @@ def _pack_range(
     parts = (
         _tokenize(batch, encoder.value, packing) for batch in sliced(batches, "text", _BATCH_BYTES)
     )
-    for run in _runs(parts, packing.run_tokens):
+    while run := _next_run(parts, packing.run_tokens):
         pieces = _pack_run(run, next_sequence, packing)
         next_sequence = pieces["sequence_id"][-1].as_py() + 1
         yield pieces
@@ -162,13 +161,14 @@ def _tokenize(batch: pa.RecordBatch, encoder: WordEncoder, packing: Packing) ->
     )
 
 
-def _runs(parts: Iterator[_Tokens], run_tokens: int) -> Iterator[_Tokens]:
-    for first in parts:
-        run = [first]
-        while sum(len(part.ids) for part in run) < run_tokens and (part := next(parts, None)):
-            run.append(part)
-        doc_ids, *others = zip(*run)
-        yield _Tokens(pa.concat_arrays(doc_ids), *map(np.concatenate, others))
+def _next_run(parts: Iterator[_Tokens], run_tokens: int) -> _Tokens | None:
+    run = []
+    while sum(len(part.ids) for part in run) < run_tokens and (part := next(parts, None)):
+        run.append(part)
+    if not run:
+        return None
+    doc_ids, *others = zip(*run)
+    return _Tokens(pa.concat_arrays(doc_ids), *map(np.concatenate, others))
 
 
 def _possible_cuts(run: _Tokens, packing: Packing) -> tuple[list[int], list[int]]:

@@ -19,7 +19,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from milepost.llm.arrays import bounds_of, bytes_of, code_points, cut_bytes, ranges, sliced
+from milepost.llm.arrays import (
+    bounds_of,
+    bytes_of,
+    code_points,
+    cut_bytes,
+    ranges,
+    sliced,
+    slices_of,
+)
 from milepost.llm.merges import MergeOrder
 from milepost.llm.sharing import share
 from milepost.llm.words import WordEncoder
@@ -151,11 +159,9 @@ class PieceCodec:
         places = np.searchsorted(self._alphabet, points, "right")
         return np.where(self._alphabet[places - 1] == points, places, 0).astype(np.uint16)
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        encoded = []
-        for batch in sliced([pa.record_batch({"word": words})], "word", _INDEX_BYTES):
-            encoded += self._encode_together(batch["word"]).to_numpy(zero_copy_only=False).tolist()
-        return encoded
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        parts = slices_of(words, _INDEX_BYTES)
+        return pa.concat_arrays([self._encode_together(words[part]) for part in parts])
 
     def _encode_together(self, words: pa.Array) -> pa.Array:
         byte_bounds, data = bytes_of(words)

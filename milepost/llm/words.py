@@ -2,7 +2,6 @@
 
 import os
 from collections.abc import Callable
-from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -53,26 +52,31 @@ def hash_strings(strings: pa.Array, seed: int = 0) -> np.ndarray:
 class WordEncoder:
     """Encodes each distinct word of a batch once, and remembers the first ``capacity`` of them.
 
-    ``encode`` gives the ids of each word as little-endian 32-bit numbers. Broadcast an instance,
-    and every worker keeps its own memory from task to task.
+    ``encode`` gives the ids of each word as one binary value of little-endian 32-bit numbers.
+    Broadcast an instance, and every worker keeps its own memory from task to task.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], capacity: int = 600_000) -> None:
+    def __init__(self, encode: Callable[[pa.Array], pa.Array], capacity: int = 600_000) -> None:
         self._encode = encode
         self._capacity = capacity
-        self._known: dict[str, bytes] = {}
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def __call__(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bounds of each word's ids, and all ids in a row."""
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        encoded = pa.array(list(map(self._known.get, distinct)), pa.large_binary())
-        is_new = encoded.is_null()
-        if new_words := distinct[is_new.to_numpy(zero_copy_only=False)].tolist():
-            new_ids = self._encode(new_words)
-            self._known.update(islice(zip(new_words, new_ids), self._capacity - len(self._known)))
-            encoded = pc.replace_with_mask(encoded, is_new, pa.array(new_ids, encoded.type))
-        bounds, data = bytes_of(encoded.take(coded.indices))
+        distinct = coded.dictionary.cast(self._words.type)
+        # Looking up this way round builds the hash table of the smaller side.
+        places = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        entries = np.full(len(distinct), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        all_ids, new = self._ids, np.flatnonzero(entries < 0)
+        if len(new):
+            entries[new] = len(all_ids) + np.arange(len(new))
+            all_ids = pa.concat_arrays([all_ids, self._encode(distinct.take(new))])
+            if room := self._capacity - len(self._words):
+                self._words = pa.concat_arrays([self._words, distinct.take(new[:room])])
+                self._ids = all_ids[: len(self._words)]
+        bounds, data = bytes_of(all_ids.take(entries).take(coded.indices))
         return bounds // 4, data.view("<i4")
 
 
