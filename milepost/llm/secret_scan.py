@@ -158,10 +158,10 @@ def _parts(docs: DataFrame) -> DataFrame:
     """One row per match, with its scope and its place in characters and in bytes."""
     *searches, scope_search = (_matches(number, rule) for number, rule in enumerate(_RULES))
     with_scopes = F.when(F.size("found") > 0, F.concat("found", scope_search))
+    # Inlining a plain column would make Spark add a filter that runs every search once more.
     matches = (
-        docs.select("doc_id", "text", F.concat(*searches).alias("found"))
-        .select(row_key().alias("key"), with_scopes.alias("found"))
-        .select("key", F.inline("found"))
+        docs.select(row_key().alias("key"), "text", F.concat(*searches).alias("found"))
+        .select("key", F.inline(with_scopes))
         .distinct()
         .repartition("key")
     )
