@@ -3,9 +3,11 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from milepost.llm.components import label_components
 from milepost.llm.joins import look_up
+from milepost.session import session_settings
 from tests.llm.corpora import least_reachable
 from tests.support import frame, rows_of
 
@@ -32,3 +34,16 @@ def test_a_crowded_key_is_looked_up_once_for_each_row(spark):
     rows = spark.range(900).selectExpr("id", "if(id < 600, 0, id) AS k")
     table = spark.range(800).selectExpr("id AS k", "id + 1 AS v")
     assert rows_of(look_up(rows, table, ["k"], "left")) == rows_of(rows.join(table, "k", "left"))
+
+
+def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks(spark):
+    as_if_large = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "16",
+    }
+    with session_settings(spark, as_if_large):
+        rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS k")
+        joined = look_up(rows, spark.range(90_000).toDF("k"), ["k"])
+        loads = rows_of(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count())
+    assert max(load for _, load in loads) < 0.1 * 90_000

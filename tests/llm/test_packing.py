@@ -1,5 +1,6 @@
 """Packing: an exact round trip of the ids, and cuts that no other choice beats."""
 
+import random
 import zlib
 from collections import defaultdict
 from itertools import accumulate, pairwise
@@ -76,6 +77,15 @@ def test_odd_rows_come_back_whole_and_in_order(spark):
     assert unpacked == [(key, len(ids), *each) for key, ids in encoded for each in enumerate(ids)]
 
 
+def test_normalising_never_shifts_ids_to_a_neighbouring_word(spark):
+    chance = random.Random(9)
+    signs = "aeİΣ'1.  \xa0\x85\u0301\u0323\u0344\u0958\u1100\u1161\u212b\ufb2c"
+    rows = [(number, "".join(chance.choices(signs, k=60))) for number in range(300)]
+    pieces, _ = in_sequence_order(pack_documents(documents(spark, rows), VOCABULARY), 2048)
+    packed = np.frombuffer(b"".join(piece.ids for piece in pieces), "<u4").tolist()
+    assert packed == [token for _, text in rows for token in ids_of(text)]
+
+
 def test_an_empty_table(spark):
     assert pack_documents(documents(spark, []), VOCABULARY).collect() == []
 

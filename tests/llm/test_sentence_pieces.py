@@ -51,6 +51,13 @@ def test_ids_that_no_encoding_gives(codec):
     assert codec.decode(pa.array([[None], [10**6], None])).to_pylist() == [" ⁇ ", " ⁇ ", None]
 
 
+def test_a_model_that_is_not_byte_pair_is_refused():
+    # In the trainer's settings, field 3 is the kind of model: 2 for byte pairs and 1 for unigrams.
+    as_unigrams = b"\x18\x01".join(MODEL.rsplit(b"\x18\x02", 1))
+    with pytest.raises(ValueError, match="byte-pair"):
+        PieceCodec(as_unigrams)
+
+
 def test_odd_rows(spark):
     texts = [None, "", " ", "<s> 梦 😀\r\n", "ab" * 5_000, prose(10, 450_000, 10**6)]
     rows = [*enumerate(texts), (2, " "), (None, "no id")]
