@@ -72,7 +72,7 @@ def remove_repeats(docs: DataFrame, search: PhraseSearch = PhraseSearch()) -> Da
 
     A null or empty text has no words, and one shorter than a window loses none. Null ids come
     last. Rows with the same id take an arbitrary order, so of a repeated row one keeps its words.
-    A text longer than a shard enlarges its shard. An empty table gives no rows.
+    Repeated rows and very long texts enlarge their shard. An empty table gives no rows.
     """
     n_shards = count_shards(docs, search.shard_bytes)
     shards = docs.selectExpr(
@@ -129,21 +129,18 @@ class _Shard:
 
     def anchors(self) -> pa.Table:
         """Each anchor once, with whether two of its windows here may be equal."""
-        hashes = self.words.hashes()
-        anchors = self._anchors(hashes)
-        windows = gram_hashes(hashes, self.search.window)[self.starts]
-        ordered = np.sort(windows)
-        twice = _is_in(windows, ordered[1:][ordered[1:] == ordered[:-1]])
+        anchors, may_recur = self._hashed_windows()
         distinct, n_windows = np.unique(anchors, return_counts=True)
-        recurs = _is_in(distinct, anchors[twice])
+        recurs = _is_in(distinct, anchors[may_recur])
         return self._table(anchor=distinct, n_windows=n_windows, recurs=recurs)
 
     def candidates(self, recurring: pa.Table) -> pa.Table:
         """Each distinct phrase with a recurring anchor at its first place, joined into passages."""
-        anchors = self._anchors(self.words.hashes())
-        nominated = _is_in(anchors, recurring["anchor"].to_numpy())
-        firsts, recurs = self._distinct_phrases(self.starts[nominated])
-        places, anchors = self.starts[nominated][firsts], anchors[nominated][firsts]
+        anchors, may_recur = self._hashed_windows()
+        counts = np.ones(len(anchors), np.int64)
+        counts[may_recur] = self._counts_at_first_places(self.starts[may_recur])
+        nominated = _is_in(anchors, recurring["anchor"].to_numpy()) & (counts > 0)
+        places, anchors, recurs = self.starts[nominated], anchors[nominated], counts[nominated] > 1
         is_crowded = _is_in(anchors, recurring["anchor"].filter(recurring["is_crowded"]).to_numpy())
         opens = is_crowded | (anchors != np.roll(anchors, 1)) | (recurs != np.roll(recurs, 1))
         firsts, places, n_words = self._passages(places, opens)
@@ -174,23 +171,27 @@ class _Shard:
         }
         return pa.table(columns)
 
-    def _anchors(self, hashes: np.ndarray) -> np.ndarray:
-        length = max(2 * self.search.window // 5, 1)
+    def _hashed_windows(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each window's anchor, and whether another window here has the same hash."""
+        hashes, length = self.words.hashes(), max(2 * self.search.window // 5, 1)
         least = gram_hashes(hashes, length)
         for _ in range(self.search.window - length):
             least = np.minimum(least[:-1], least[1:])
-        return least[self.starts].view(np.int64)
+        windows = gram_hashes(hashes, self.search.window)[self.starts]
+        ordered = np.sort(windows)
+        may_recur = _is_in(windows, ordered[1:][ordered[1:] == ordered[:-1]])
+        return least[self.starts].view(np.int64), may_recur
 
-    def _distinct_phrases(self, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the places begin a phrase that no earlier one does, and whether it recurs."""
+    def _counts_at_first_places(self, places: np.ndarray) -> np.ndarray:
+        """How many of the places begin the same words as each, or 0 if an earlier one does."""
         phrases = []
         for some in np.array_split(places, len(places) // _WINDOWS_AT_ONCE + 1):
-            counts = np.full(len(some), self.search.window)
-            phrases.append(self.words.joined(ranges(some, counts), counts))
+            lengths = np.full(len(some), self.search.window)
+            phrases.append(self.words.joined(ranges(some, lengths), lengths))
         coded = pa.chunked_array(phrases).dictionary_encode()
         codes = np.concatenate([np.zeros(0, np.int32), *(part.indices for part in coded.chunks)])
-        _, firsts, counts = np.unique(codes, return_index=True, return_counts=True)
-        return firsts, counts > 1
+        firsts = np.unique(codes, return_index=True)[1]
+        return np.bincount(firsts[codes], minlength=len(places))
 
     def _patterns(self, phrases: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The places and lengths of the words to search for.
