@@ -18,7 +18,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from milepost.llm.arrays import sliced
@@ -227,6 +227,7 @@ class _Sequence:
         self.matrix = _matrix(members.field("embedding"))
         self.norms = np.linalg.norm(self.matrix, axis=1)
         self.units = self.matrix / self.norms[:, None]
+        self.rough = self.units.astype(np.float32)
         self.coordinates = np.ascontiguousarray((self.units @ axes).T)
         self.roots, self.n_links = np.arange(len(members)), np.zeros(len(members), np.int64)
 
@@ -265,8 +266,10 @@ class _Sequence:
         self.roots = merge_roots(self.roots, np.full_like(places, a.start), places)
 
     def _compare(self, a: slice, b: slice) -> None:
-        closest = (self.units[a] @ self.units[b].T).max(axis=1)
-        near = a.start + np.flatnonzero(closest >= self.join.threshold - _SLACK)
+        """Rule out in single precision, within its greatest error, and decide in double."""
+        closest = (self.rough[a] @ self.rough[b].T).max(axis=1)
+        error = (self.rough.shape[1] + 4) * np.finfo(np.float32).eps
+        near = a.start + np.flatnonzero(closest >= self.join.threshold - error)
         cosines = self.matrix[near] @ self.matrix[b].T / np.outer(self.norms[near], self.norms[b])
         is_linked = (cosines >= self.join.threshold) & (near[:, None] < np.r_[b])
         self.n_links[near] += is_linked @ self.n_rows[b]
