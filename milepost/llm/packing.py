@@ -81,9 +81,11 @@ def pack_documents(docs: DataFrame, tokenizer: bytes, packing: Packing = Packing
     loaded = Tokenizer.from_buffer(tokenizer)
     _require_separate_words(loaded)
     shared = share(docs.sparkSession, WordEncoder(partial(_encode_words, loaded)))
-    order = (F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    # Where a row was read orders nothing but repeats of it, and so spreads a flood of them.
+    order = (F.asc_nulls_last("doc_id"), F.xxhash64("text"), "origin")
     return (
         docs.selectExpr("CAST(doc_id AS BIGINT)", "CAST(text AS STRING)")
+        .withColumn("origin", F.spark_partition_id())
         .repartitionByRange(count_shards(docs, packing.task_bytes), *order)
         .sortWithinPartitions(*order)
         .mapInArrow(partial(_pack_range, encoder=shared, packing=packing), _PIECES)

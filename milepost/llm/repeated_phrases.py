@@ -13,6 +13,7 @@ No automaton is broadcast and no shard meets another's phrases, so the work grow
 the corpus. A shard reports an anchor or a phrase once, however often it holds it.
 """
 
+import math
 from dataclasses import dataclass
 
 import ahocorasick
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.llm.arrays import bounds_of, gram_hashes, ranges, slices_by_size
-from milepost.llm.tables import count_shards
+from milepost.llm.tables import row_bytes, stored
 from milepost.llm.words import Words
 
 _ANCHORS = "shard INT, anchor BIGINT, n_windows BIGINT, recurs BOOLEAN"
@@ -72,14 +73,9 @@ def remove_repeats(docs: DataFrame, search: PhraseSearch = PhraseSearch()) -> Da
 
     A null or empty text has no words, and one shorter than a window loses none. Null ids come
     last. Rows with the same id take an arbitrary order, so of a repeated row one keeps its words.
-    Repeated rows and very long texts enlarge their shard. An empty table gives no rows.
+    A very long text is held whole by the task of its shard. An empty table gives no rows.
     """
-    n_shards = count_shards(docs, search.shard_bytes)
-    shards = docs.selectExpr(
-        f"CAST(pmod(xxhash64(doc_id, text), {n_shards}) AS INT) AS shard",
-        "CAST(doc_id AS BIGINT)",
-        "CAST(text AS STRING)",
-    ).groupBy("shard")
+    shards = deal_into_shards(docs, search.shard_bytes).groupBy("shard")
     anchors = shards.applyInArrow(lambda rows: _Shard(rows, search).anchors(), _ANCHORS)
     candidates = shards.cogroup(_recurring(anchors, search).groupBy("shard")).applyInArrow(
         lambda rows, recurring: _Shard(rows, search).candidates(recurring), _PASSAGES
@@ -89,6 +85,23 @@ def remove_repeats(docs: DataFrame, search: PhraseSearch = PhraseSearch()) -> Da
     )
 
 
+def deal_into_shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
+    """The ``shard``, ``doc_id`` and ``text`` of each row, the same however often they are read.
+
+    A hash of the row chooses its shard. Should the repeats of one row overfill a shard, the rows
+    are first stored with serial numbers, which part them.
+    """
+    rows = docs.selectExpr("CAST(doc_id AS BIGINT)", "CAST(text AS STRING)")
+    sizes = rows.groupBy(F.xxhash64(*rows.columns)).agg(
+        F.sum(row_bytes()).alias("together"), F.max(row_bytes()).alias("single")
+    )
+    total, repeats = sizes.selectExpr("sum(together)", "max(together - single)").fillna(1).first()
+    if repeats > shard_bytes:
+        rows = stored(rows.withColumn("serial", F.monotonically_increasing_id()), "numbered-rows")
+    shard = F.pmod(F.xxhash64(*rows.columns), F.lit(math.ceil(total / shard_bytes)))
+    return rows.select(shard.cast("int").alias("shard"), "doc_id", "text")
+
+
 def _recurring(anchors: DataFrame, search: PhraseSearch) -> DataFrame:
     """For each shard, its anchors that occur twice in it or also in another."""
     same_anchor = Window.partitionBy("anchor")

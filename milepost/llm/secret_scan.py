@@ -117,7 +117,8 @@ def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
 def redact_secrets(docs: DataFrame, reach: int = 200, mask: str = "[REDACTED]") -> DataFrame:
     """The same rows and columns, with each stretch of secrets in ``text`` replaced by the mask.
 
-    A text in which ``find_secrets`` finds nothing stays as it is, even if it is null.
+    A text in which ``find_secrets`` finds nothing stays as it is, even if it is null. Ties,
+    repeated rows and long texts are treated as there, and no column name can clash.
     """
     stretches, data = spare_name(), spare_name()
     in_order = Window.partitionBy("key").orderBy("byte_start", "byte_end")

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from milepost.sources.scratch import scratch_path
@@ -22,8 +22,12 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def row_bytes() -> Column:
+    """The size of a document: the bytes of its text, and 16 for the row."""
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 16
+
+
 def count_shards(docs: DataFrame, shard_bytes: int) -> int:
-    """Into how many shards of about this size the documents divide, with 16 bytes for each row."""
-    row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 16
-    total = docs.select(F.sum(row_bytes)).first()[0]
+    """Into how many shards of about this size the documents divide."""
+    (total,) = docs.select(F.sum(row_bytes())).first()
     return math.ceil((total or 1) / shard_bytes)

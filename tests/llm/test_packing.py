@@ -86,6 +86,13 @@ def test_normalising_never_shifts_ids_to_a_neighbouring_word(spark):
     assert packed == [token for _, text in rows for token in ids_of(text)]
 
 
+def test_a_flood_of_one_row_is_packed_by_several_tasks(spark):
+    flood = spark.range(4_000, numPartitions=8).selectExpr("1L AS doc_id", "'Again.' AS text")
+    pieces = pack_documents(flood, VOCABULARY, Packing(task_bytes=20_000)).collect()
+    assert sum(piece.length for piece in pieces) == 4_000 * len(ids_of("Again."))
+    assert len({piece.sequence_id >> 32 for piece in pieces}) > 3
+
+
 def test_an_empty_table(spark):
     assert pack_documents(documents(spark, []), VOCABULARY).collect() == []
 

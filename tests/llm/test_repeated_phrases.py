@@ -5,7 +5,7 @@ import random
 import pytest
 
 from milepost.llm.queries import repeated_passages
-from milepost.llm.repeated_phrases import PhraseSearch, remove_repeats
+from milepost.llm.repeated_phrases import PhraseSearch, deal_into_shards, remove_repeats
 from milepost.sql_text import equivalent_sql
 from tests.llm.corpora import documents, prose, run_corpus_sql, with_clashes, words_of
 from tests.support import assert_same_rows
@@ -68,6 +68,13 @@ def test_a_phrase_does_not_reach_across_two_documents(spark):
     assert by_automata(documents(spark, rows), PhraseSearch(window=3)) == by_brute_force(rows, 3)
 
 
+def test_a_flood_of_one_row_is_spread_over_the_shards(spark):
+    rows, search = [(1, prose(15, 30))] * 900, PhraseSearch(shard_bytes=20_000)
+    sizes = deal_into_shards(documents(spark, rows), search.shard_bytes).groupBy("shard").count()
+    assert max(size for _, size in sizes.collect()) < 200
+    assert by_automata(documents(spark, rows), search) == by_brute_force(rows, search.window)
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
