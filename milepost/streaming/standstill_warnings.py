@@ -31,7 +31,8 @@ class StandstillWarningStream(StreamJob):
 
     A segment is blocked if another vehicle reported speed 0 there, on the same side, at most
     ``within_seconds`` earlier, and that report was neither received nor delivered after this one.
-    No report is too late. Deliveries must arrive whole and in order.
+    No report is too late. Deliveries must arrive in order, but may come in parts: moving reports
+    are stored by delivery, so that a standstill in a later part still warns them.
     """
 
     def __init__(
@@ -40,9 +41,9 @@ class StandstillWarningStream(StreamJob):
         require_positive(within_seconds=within_seconds, segments_ahead=segments_ahead)
         super().__init__(stream, folder, within_seconds=within_seconds, ahead=segments_ahead)
         self._within, self._ahead = within_seconds, segments_ahead
-        self._standstills = StoredTable(
-            self.spark, f"{folder}/standstills", bigints(*_SIGHTING), storage_hour("time_s")
-        )
+        schema, hour = bigints(*_SIGHTING), storage_hour("time_s")
+        self._standstills = StoredTable(self.spark, f"{folder}/standstills", schema, hour)
+        self._moving = StoredTable(self.spark, f"{folder}/moving", schema, F.col("batch_no"))
         self._warnings = DistinctTable(self.spark, f"{folder}/warnings", _WARNING, ["batch_no"])
 
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -55,29 +56,33 @@ class StandstillWarningStream(StreamJob):
         return self._warnings.read()
 
     def _warn(self, traffic: DataFrame, batch: int) -> None:
-        self._standstills.add(batch, _first_two(traffic.where("spd = 0")))
-        moving = traffic.where("spd > 0")
-        is_known = "blocker.batch_no <= batch_no AND blocker.received_s <= received_s"
+        moving, standing = traffic.where("spd > 0").drop("spd"), traffic.where("spd = 0")
+        self._standstills.add(batch, _first_two(standing))
+        in_reach = self._standstills.read(hours_within_reach(moving, before=self._within))
+        earlier_parts = self._moving.read(self._moving.parts_of(standing))
         warned = (
-            moving.join(self._blockages(moving), [*PLACE, "time_s"])
-            .where(f"blocker.vid != vid AND {is_known}")
+            self._meet(moving, in_reach)
+            .unionByName(self._meet(earlier_parts, _first_two(standing)))
             .groupBy(*_WARNING)
             .agg(*named(batch_no="min(batch_no)"))
         )
         with cached(warned):
             self._warnings.add(batch, self._warnings.new_among(warned))
+        self._moving.add(batch, moving)
 
-    def _blockages(self, moving: DataFrame) -> DataFrame:
-        """The standstills that matter at each place and second, for the hours of these reports."""
-        standstills = self._standstills.read(hours_within_reach(moving, before=self._within))
+    def _meet(self, moving: DataFrame, standstills: DataFrame) -> DataFrame:
+        """The moving reports with each ``blocked_seg`` of which these standstills warn them."""
         lasting = standstills.selectExpr("*", f"explode(sequence(1, {self._within})) AS age")
-        return _first_two(lasting.withColumn("time_s", F.try_add("time_s", "age"))).select(
+        blockages = _first_two(lasting.withColumn("time_s", F.try_add("time_s", "age"))).select(
             "xway",
             "dir",
             "time_s",
             F.explode(segments_behind(self._ahead)).alias("seg"),
             *named(blocked_seg="seg", blocker="struct(vid, batch_no, received_s)"),
         )
+        is_known = "blocker.batch_no <= batch_no AND blocker.received_s <= received_s"
+        met = moving.join(blockages, [*PLACE, "time_s"])
+        return met.where(f"blocker.vid != vid AND {is_known}")
 
 
 def _first_two(standstills: DataFrame) -> DataFrame:

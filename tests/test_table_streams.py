@@ -90,9 +90,10 @@ def test_earlier_deliveries_carry_over(spark, awkward_dir, reports, tmp_path, bu
     [
         (audit.LateReportStream, audit.stream_late_reports),
         (audit.WindowClosingStream, audit.stream_window_closings),
+        (StandstillWarningStream, stream_standstill_warnings),
     ],
 )
-def test_an_audit_takes_deliveries_in_parts(spark, awkward_dir, reports, tmp_path, build, query):
+def test_deliveries_may_come_in_parts(spark, awkward_dir, reports, tmp_path, build, query):
     latest_first = sorted(reports, key=lambda row: (row["batch_no"], -(row["time_s"] or 0)))
     size = len(reports) // 6 + 1
     parts = [latest_first[start : start + size] for start in range(0, len(reports), size)]
@@ -107,6 +108,13 @@ def test_an_audit_refuses_a_delivery_that_was_overtaken(spark, tmp_path, build):
         run_with_crashes(spark, tmp_path, build, deliveries)
 
 
+def test_a_standstill_warns_an_earlier_part_of_its_own_delivery_only(spark, tmp_path):
+    moving = [report(10), report(20, batch_no=1)]
+    parts = [moving, [report(0, vid=2, spd=0, batch_no=1)]]
+    job = run_with_crashes(spark, tmp_path, StandstillWarningStream, parts)
+    assert rows_of(job.result().select("time_s", "batch_no")) == [(20, 1)]
+
+
 def test_alerts_and_boards_refuse_a_folder_begun_with_other_rules(spark, awkward_dir, tmp_path):
     deliver(tmp_path, [])
     stream = report_stream(spark, str(tmp_path / "in"))
