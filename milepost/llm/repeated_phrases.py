@@ -20,7 +20,7 @@ import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.llm.arrays import bounds_of, gram_hashes, ranges, slices_by_size
@@ -50,17 +50,21 @@ class PhraseSearch:
     """A phrase is ``window`` consecutive words. The other settings bound memory, not the result.
 
     Consecutive phrases with one anchor travel as one passage, unless the anchor has more than
-    ``crowded_windows`` windows; then each phrase goes its own way.
+    ``crowded_windows`` windows. Then each phrase goes its own way, and its original is sought in
+    bands of ``band_shards`` shards first, so that no task meets it once for every shard.
     """
 
     window: int = 20
     shard_bytes: int = 2 << 20
     automaton_words: int = 500_000
     crowded_windows: int = 1_000
+    band_shards: int = 4_096
 
     def __post_init__(self) -> None:
         if not 1 <= self.window <= self.automaton_words <= 500_000:
             raise ValueError("an automaton must hold one window, and at most half a million words")
+        if min(self.shard_bytes, self.band_shards) < 1:
+            raise ValueError("shards and bands must have positive sizes")
 
 
 def remove_repeats(docs: DataFrame, search: PhraseSearch = PhraseSearch()) -> DataFrame:
@@ -116,19 +120,46 @@ def _recurring(anchors: DataFrame, search: PhraseSearch) -> DataFrame:
 
 def _confirmed(candidates: DataFrame, search: PhraseSearch) -> DataFrame:
     """Per shard, the first ``place`` of each phrase it repeats, and if that is the original."""
-    up_to_end = f"substring_index(passage, ' ', step + {search.window})"
-    same_words = Window.partitionBy("route", "phrase").orderBy(F.asc_nulls_last("doc_id"), "shard")
+    routed = candidates.withColumn("route", passage_route(search)).repartition("route")
+    is_crowded, leads_band = F.col("anchor").isNull(), F.col("is_original")
+    # Only the first of each band meets those of other bands. The rest stay with their shards.
+    crowded = (
+        _ranked(routed, is_crowded, search)
+        .withColumn("phrase", F.when(leads_band, F.col("phrase")))
+        .withColumn("home", F.when(~leads_band, F.col("shard")))
+        .withColumn("is_original", leads_band & _is_earliest("phrase", "home"))
+        .drop("home")
+    )
     return (
-        candidates.withColumn("route", F.coalesce("anchor", F.xxhash64("passage")))
-        .repartition("route")
-        .withColumn("step", F.expr("explode(sequence(0, CAST(n_windows AS INT) - 1))"))
-        .withColumn("phrase", F.substring_index(F.expr(up_to_end), " ", -search.window))
-        .withColumn("is_original", F.row_number().over(same_words) == 1)
+        _ranked(routed, ~is_crowded, search)
+        .unionByName(crowded)
         .where("recurs OR NOT is_original")
         .selectExpr("shard", "place + step AS place", "recurs", "is_original")
     )
 
 
+def passage_route(search: PhraseSearch) -> Column:
+    """What brings equal phrases together: their anchor, or for crowded ones their text and band."""
+    return F.coalesce("anchor", F.xxhash64("passage", F.expr(f"shard div {search.band_shards}")))
+
+
+def _ranked(routed: DataFrame, wanted: Column, search: PhraseSearch) -> DataFrame:
+    """Each ``phrase`` of the wanted passages, and whether it is the earliest on its route."""
+    # A filter would move below the shuffle, and each caller would then search the shards anew.
+    steps = F.when(wanted, F.expr("sequence(0, CAST(n_windows AS INT) - 1)"))
+    up_to_end = F.expr(f"substring_index(passage, ' ', step + {search.window})")
+    return (
+        routed.withColumn("step", F.explode(steps))
+        .withColumn("phrase", F.substring_index(up_to_end, " ", -search.window))
+        .withColumn("is_original", _is_earliest("route", "phrase"))
+    )
+
+
+def _is_earliest(*among: str) -> Column:
+    in_order = Window.partitionBy(*among).orderBy(F.asc_nulls_last("doc_id"), "shard")
+    return F.row_number().over(in_order) == 1
+
+
 class _Shard:
     """The documents of one shard in order. A place counts the words of all of them before it."""
 

@@ -5,7 +5,12 @@ import random
 import pytest
 
 from milepost.llm.queries import repeated_passages
-from milepost.llm.repeated_phrases import PhraseSearch, deal_into_shards, remove_repeats
+from milepost.llm.repeated_phrases import (
+    PhraseSearch,
+    deal_into_shards,
+    passage_route,
+    remove_repeats,
+)
 from milepost.sql_text import equivalent_sql
 from tests.llm.corpora import documents, prose, run_corpus_sql, with_clashes, words_of
 from tests.support import assert_same_rows
@@ -39,6 +44,7 @@ def by_automata(docs, search: PhraseSearch) -> list[tuple]:
         PhraseSearch(),
         PhraseSearch(window=20, shard_bytes=3_000, automaton_words=200, crowded_windows=12),
         PhraseSearch(window=5, shard_bytes=1_000, crowded_windows=0),
+        PhraseSearch(window=5, shard_bytes=1_000, crowded_windows=6, band_shards=3),
         PhraseSearch(window=1, shard_bytes=5_000),
     ],
 )
@@ -75,6 +81,26 @@ def test_a_flood_of_one_row_is_spread_over_the_shards(spark):
     assert by_automata(documents(spark, rows), search) == by_brute_force(rows, search.window)
 
 
+def test_a_passage_in_every_band_keeps_one_original(spark):
+    rows = [(number, f"{prose(number, 10)} {prose(999, 25)}") for number in range(150)]
+    rows.append((None, prose(999, 25)))
+    search = PhraseSearch(shard_bytes=1_000, crowded_windows=10, band_shards=4)
+    assert by_automata(documents(spark, rows), search) == by_brute_force(rows, search.window)
+
+
+def test_a_phrase_of_every_shard_is_split_into_bands(spark):
+    everywhere = spark.range(100).selectExpr("id shard", "CAST(NULL AS LONG) anchor", "'a' passage")
+    sizes = everywhere.groupBy(passage_route(PhraseSearch(band_shards=10))).count()
+    assert [size for _, size in sizes.collect()] == [10] * 10
+
+
+def test_plain_and_crowded_phrases_come_from_one_search_of_the_shards(spark):
+    result = remove_repeats(documents(spark, [(number, prose(1, 30)) for number in range(400)]))
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert any("ReusedExchange" in line and "(route#" in line for line in plan.splitlines())
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
