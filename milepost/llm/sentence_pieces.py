@@ -38,6 +38,8 @@ _PROBE = "  Ａ ﬁne\tprobe,\n12  Words \U0010fffd "
 # How many bytes or ids a task converts at a time, and how many bytes one suffix array indexes.
 _BATCH_SIZE = 2 << 20
 _INDEX_BYTES = 1 << 18
+# Python escapes each undecodable byte as one of these surrogates.
+_BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 
 
 def encode_texts(rows: DataFrame, model: bytes, verify: bool = False) -> DataFrame:
@@ -66,7 +68,8 @@ def decode_ids(rows: DataFrame, model: bytes) -> DataFrame:
     """Every row with the ``text`` of its ``ids``: what was encoded, but with ``▁`` as a space.
 
     Null ids give null, and control ids nothing. A null or unknown id decodes like the model's
-    unknown piece, and bytes that are not UTF-8 as U+FFFD. Columns are as for ``encode_texts``.
+    unknown piece, and each byte of a broken character as U+FFFD; a control id inside a character
+    breaks it. Columns, ties, repeats and empty tables are as for ``encode_texts``.
     """
     codec = PieceCodec(model)
     return _extended(rows, "ids", lambda lists: [codec.decode(lists)], text="STRING")
@@ -134,11 +137,12 @@ class PieceCodec:
         ids = lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._unknown)
         id_bounds, data = bytes_of(self._surfaces.take(ids))
+        data = _broken_at(data, id_bounds[:-1][np.diff(id_bounds) == 0])
         bounds = id_bounds[bounds_of(lists.value_lengths().fill_null(0).to_numpy())]
         starts, filled = bounds[:-1].copy(), np.flatnonzero(np.diff(bounds))
         first_ids = ids[np.searchsorted(id_bounds, starts[filled], "right") - 1]
         starts[filled] += self._opens_word[first_ids]
-        texts = [str(data[start:end], "utf-8", "replace") for start, end in zip(starts, bounds[1:])]
+        texts = [_as_text(data[start:end]) for start, end in zip(starts, bounds[1:])]
         return pa.array(texts, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
     def _index_pieces(self, pieces: dict[str, int], n_ids: int) -> None:
@@ -230,6 +234,20 @@ def suffix_array(letters: np.ndarray, depth: int) -> np.ndarray:
     return np.argsort(keys)
 
 
+def _broken_at(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """The bytes, changed so that no character reaches across one of these places."""
+    data, places = data.copy(), places[places < len(data)]
+    data[places[data[places] & 0xC0 == 0x80]] = 0xFF
+    return data
+
+
+def _as_text(data: np.ndarray) -> str:
+    try:
+        return str(data, "utf-8")
+    except UnicodeDecodeError:
+        return str(data, "utf-8", "surrogateescape").translate(_BROKEN_BYTES)
+
+
 def _keys(rows: np.ndarray) -> np.ndarray:
     """Rows of letters as byte strings that sort in the same order."""
     return np.ascontiguousarray(rows, ">u2").view(f"S{2 * rows.shape[1]}").ravel()

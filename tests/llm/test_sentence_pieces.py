@@ -17,6 +17,8 @@ MODEL = read_vocabulary(PIECE_MODEL)
 LIBRARY = SentencePieceProcessor(model_proto=MODEL)
 PIECES = st.integers(0, len(LIBRARY) - 1).map(LIBRARY.id_to_piece)
 TEXTS = st.one_of(st.text(), st.text(" ▁\n\0-=eat"), st.lists(PIECES, max_size=30).map("".join))
+ODD_PIECES = ["<unk>", "<s>", "</s>", "▁", "▁Hello", *map("<0x{:02X}>".format, " €😀▁".encode())]
+ODD_IDS = st.sampled_from(LIBRARY.piece_to_id(ODD_PIECES))
 
 
 @pytest.fixture(scope="module")
@@ -51,6 +53,13 @@ def test_ids_that_no_encoding_gives(codec):
     assert codec.decode(pa.array([[None], [10**6], None])).to_pylist() == [" ⁇ ", " ⁇ ", None]
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(ODD_IDS, max_size=6), min_size=1, max_size=20))
+def test_cut_and_interrupted_characters_decode_like_the_library(codec, lists):
+    decoded = codec.decode(pa.array(lists, pa.list_(pa.int32())))
+    assert decoded.to_pylist() == [LIBRARY.decode(ids) for ids in lists]
+
+
 def test_a_model_that_is_not_byte_pair_is_refused():
     # In the trainer's settings, field 3 is the kind of model: 2 for byte pairs and 1 for unigrams.
     as_unigrams = b"\x18\x01".join(MODEL.rsplit(b"\x18\x02", 1))
