@@ -1,5 +1,6 @@
 """Operators that turn raw documents into training data for language models.
 
 Unless an operator says otherwise, ``docs`` is a DataFrame with an integer ``doc_id`` and a string
-``text``. Nothing else in the library imports this subpackage.
+``text``. Bytes of a text that are not UTF-8 are read as U+FFFD, except by ``remove_repeats``, which
+compares words byte for byte. Nothing else in the library imports this subpackage.
 """

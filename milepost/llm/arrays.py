@@ -8,6 +8,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from milepost.llm.tables import valid_text
+
 # Work on a text takes many times its size, so a task handles about this many bytes at a time.
 SLICE_SIZE = 1 << 20
 # The factor of multiplicative hashing: 2 ** 64 over the golden ratio.
@@ -100,4 +102,4 @@ def over_texts(compute: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     def from_texts(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in slices_of(texts)])
 
-    return from_texts(F.col("text").cast("string"))
+    return from_texts(valid_text())

@@ -48,7 +48,10 @@ class PolynomialHash:
 
 
 def normalised_text() -> Column:
-    """``text`` with each run of ASCII white space as one space; null counts as empty."""
+    """``text`` with each run of ASCII white space as one space, and U+FFFD for broken bytes.
+
+    Null counts as empty.
+    """
     # A lone space is left unmatched, which spares nearly all replacements.
     changing_run = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
     return F.regexp_replace(F.coalesce("text", F.lit("")), changing_run, " ")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from milepost.llm.arrays import HASH_FACTOR, bounds_of, code_points, over_texts, sliced
 from milepost.llm.sharing import share
+from milepost.llm.tables import valid_text
 
 UNDETERMINED = "und"
 _VERDICT = "lang_pred STRING, score DOUBLE"
@@ -86,7 +87,7 @@ def learn_languages(
     Rows with a null language, or without a letter, teach nothing; repeated rows count again. The
     model has a number per language and bucket, so more than ``max_languages`` are refused.
     """
-    examples = examples.select("lang", "text").where("lang IS NOT NULL")
+    examples = examples.select("lang", valid_text()).where("lang IS NOT NULL")
     named = sorted(name for (name,) in examples.select("lang").distinct().take(max_languages + 1))
     if len(named) > max_languages:
         raise ValueError(f"there are more than {max_languages} languages")

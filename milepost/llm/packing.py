@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from milepost.llm.arrays import bounds_of, cut_bytes, ranges, sliced
 from milepost.llm.sharing import share
-from milepost.llm.tables import count_shards
+from milepost.llm.tables import count_shards, valid_text
 from milepost.llm.words import WordEncoder, Words
 
 _PIECES = (
@@ -84,7 +84,7 @@ def pack_documents(docs: DataFrame, tokenizer: bytes, packing: Packing = Packing
     # Where a row was read orders nothing but repeats of it, and so spreads a flood of them.
     order = (F.asc_nulls_last("doc_id"), F.xxhash64("text"), "origin")
     return (
-        docs.selectExpr("CAST(doc_id AS BIGINT)", "CAST(text AS STRING)")
+        docs.select(F.col("doc_id").cast("bigint"), valid_text())
         .withColumn("origin", F.spark_partition_id())
         .repartitionByRange(count_shards(docs, packing.task_bytes), *order)
         .sortWithinPartitions(*order)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from milepost.llm.arrays import bytes_of, gram_hashes, mix, over_texts, owners_of, sliced
 from milepost.llm.sharing import share
-from milepost.llm.tables import count_shards, stored
+from milepost.llm.tables import count_shards, stored, valid_text
 from milepost.llm.words import Words, hash_strings
 
 
@@ -68,7 +68,7 @@ def learn_quality(
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(training.max_examples)
     )
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").distinct()
+    examples = docs.select("doc_id", valid_text()).join(F.broadcast(chosen), "doc_id").distinct()
     examples = stored(examples.withColumn("turn", F.xxhash64("text", "doc_id")), "examples")
     n_shards = count_shards(examples, training.shard_bytes)
     state = np.zeros((2, 1 << training.bits))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from milepost.llm.joins import annotate, row_key, spare_name
-from milepost.llm.tables import stored
+from milepost.llm.tables import stored, valid_text
 
 
 @dataclass(frozen=True)
@@ -118,7 +118,8 @@ def redact_secrets(docs: DataFrame, reach: int = 200, mask: str = "[REDACTED]")
     """The same rows and columns, with each stretch of secrets in ``text`` replaced by the mask.
 
     A text in which ``find_secrets`` finds nothing stays as it is, even if it is null. Ties,
-    repeated rows and long texts are treated as there, and no column name can clash.
+    repeated rows and long texts are treated as there, and no column name can clash. In a text
+    that is masked, bytes that are not UTF-8 become U+FFFD.
     """
     stretches, data = spare_name(), spare_name()
     in_order = Window.partitionBy("key").orderBy("byte_start", "byte_end")
@@ -131,8 +132,8 @@ def redact_secrets(docs: DataFrame, reach: int = 200, mask: str = "[REDACTED]")
     )
     plans = _reported(docs, reach).withColumn("covered", covered).groupBy("key")
     # Bytes can be cut at any place without counting the characters before it.
-    as_bytes = docs.withColumn(data, F.col("text").cast("binary"))
-    joined = annotate(as_bytes, plans.agg(plan.alias(stretches)))
+    as_bytes = valid_text().cast("binary")
+    joined = annotate(docs, plans.agg(plan.alias(stretches))).withColumn(data, as_bytes)
 
     def between(start: Column, end: Column) -> Column:
         return F.substring(data, (start + 1).cast("int"), (end - start).cast("int")).cast("string")
@@ -141,7 +142,7 @@ def redact_secrets(docs: DataFrame, reach: int = 200, mask: str = "[REDACTED]")
         F.transform(F.col(stretches)["clear"], lambda gap: between(gap["start"], gap["end"])),
         between(F.col(stretches)["tail"], F.length(data)),
     )
-    redacted = F.coalesce(F.array_join(kept, mask), F.col(data).cast("string"))
+    redacted = F.coalesce(F.array_join(kept, mask), "text")
     return joined.withColumn("text", redacted).drop(stretches, data)
 
 
@@ -161,7 +162,8 @@ def _parts(docs: DataFrame) -> DataFrame:
     with_scopes = F.when(F.size("found") > 0, F.concat("found", scope_search))
     # Inlining a plain column would make Spark add a filter that runs every search once more.
     matches = (
-        docs.select(row_key().alias("key"), "text", F.concat(*searches).alias("found"))
+        docs.select(row_key().alias("key"), valid_text())
+        .withColumn("found", F.concat(*searches))
         .select("key", F.inline(with_scopes))
         .distinct()
         .repartition("key")

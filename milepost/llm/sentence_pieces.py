@@ -30,6 +30,7 @@ from milepost.llm.arrays import (
 )
 from milepost.llm.merges import MergeOrder
 from milepost.llm.sharing import share
+from milepost.llm.tables import valid_text
 from milepost.llm.words import WordEncoder
 
 _SPACE_MARK = "▁"
@@ -51,9 +52,9 @@ def encode_texts(rows: DataFrame, model: bytes, verify: bool = False) -> DataFra
 
     A null text gives null, an empty one no ids, and a long one is encoded whole. Rows are
     independent, so ties and repeats do not matter. Other columns pass through unless named like a
-    new one. An empty table gives no rows.
+    new one. Bytes of a text that are not UTF-8 become U+FFFD. An empty table gives no rows.
     """
-    codec = PieceCodec(model)
+    codec, rows = PieceCodec(model), rows.withColumn("text", valid_text())
     if not verify:
         return _extended(rows, "text", lambda texts: [codec.encode(texts)], ids="ARRAY<INT>")
 

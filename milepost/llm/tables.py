@@ -22,6 +22,11 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def valid_text() -> Column:
+    """``text`` with U+FFFD for bytes that are not UTF-8, which Spark's readers let through."""
+    return F.make_valid_utf8(F.col("text").cast("string")).alias("text")
+
+
 def row_bytes() -> Column:
     """The size of a document: the bytes of its text, and 16 for the row."""
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 16
