@@ -100,17 +100,24 @@ _COMPLEMENTS = {
 }
 
 
-def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
+def find_secrets(docs: DataFrame, reach: int = 200, whole_matches: bool = False) -> DataFrame:
     """Every row with its ``secrets``: their ``kind``, ``start`` and ``end``, by start and rule.
 
     Places count code points from 0, end exclusive. Parts link if at most ``reach`` characters lie
     between them. Whole texts are searched, however long; a null or empty one has no secrets. Rows
     with null or equal ids, and repeated rows, each get the secrets of their own text. Other columns
     pass through unless named ``secrets``. An empty table gives no rows.
+
+    A span is the secret value. With ``whole_matches``, that of a strong rule is all that the rule
+    matched, so an assignment starts at the name of its setting.
     """
+    reported = _reported(docs, reach)
+    if whole_matches:
+        start = F.when(F.col("rule") < len(STRONG_RULES), F.col("match_start"))
+        reported = reported.withColumn("start", start.otherwise(F.col("start")))
     ordered = F.sort_array(F.collect_list(F.struct("start", "rule", "end", "kind")))
     spans = F.transform(ordered, lambda part: _fields(part, "kind", "start", "end"))
-    found = annotate(docs, _reported(docs, reach).groupBy("key").agg(spans.alias("secrets")))
+    found = annotate(docs, reported.groupBy("key").agg(spans.alias("secrets")))
     return found.withColumn("secrets", F.coalesce("secrets", F.array()))
 
 
@@ -174,6 +181,7 @@ def _parts(docs: DataFrame) -> DataFrame:
     return (
         matches.withColumns(ends)
         .selectExpr("*", "end - n_chars AS start", "byte_end - n_bytes AS byte_start")
+        .selectExpr("* EXCEPT (n_matched)", "end - n_matched AS match_start")
         .withColumn("scope", F.count_if(F.col("role") == _SCOPE_RULE.role).over(in_text))
         .where((F.col("role") != _SCOPE_RULE.role) & F.col("is_long_enough"))
         .withColumn("first_rule", F.min("rule").over(Window.partitionBy("key", "start", "end")))
@@ -202,6 +210,7 @@ def _matches(number: int, rule: Rule) -> Column:
             index.alias("match_no"),
             F.length(step).alias("step"),
             F.octet_length(step).alias("byte_step"),
+            F.length(piece["whole"]).alias("n_matched"),
             F.length(piece["value"]).alias("n_chars"),
             F.octet_length(piece["value"]).alias("n_bytes"),
             (F.length(piece["value"]) >= rule.min_chars).alias("is_long_enough"),

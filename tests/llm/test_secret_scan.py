@@ -17,9 +17,9 @@ STRONG = {
 }
 
 
-def strong_spans(text: str | None) -> list[tuple]:
+def strong_spans(text: str | None, group: int = 1) -> list[tuple]:
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, least) in STRONG.items()
         for match in re.finditer(pattern, text or "", re.ASCII)
         if len(match[1]) >= least
@@ -101,7 +101,17 @@ def test_the_query_equals_plain_regular_expressions(spark, medium_dir):
     result = secret_findings(spark, medium_dir).collect()
     assert len(result) == len(texts) and any(row.spans for row in result)
     for row in result:
-        spans = strong_spans(texts[row.doc_id])
+        spans = strong_spans(texts[row.doc_id], group=0)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in STRONG]
         assert row[1:] == (*counts, hashlib.sha256(listed.encode()).hexdigest(), listed)
+
+
+def test_the_query_starts_an_assignment_at_its_name(spark, tmp_path):
+    texts = [f"😀 token = '{HEX}'", f"{HEX}api_key=long-enough", "user=alice secret:long-enough"]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    strong = ["assign:2:43,hex:11:43", "hex:0:33,assign:32:51", "assign:11:29"]
+    result = sorted(secret_findings(spark, str(tmp_path)).collect())
+    assert [row.spans for row in result] == [*strong[:2], f"login:5:10,{strong[2]}"]
+    digests = [hashlib.sha256(listed.encode()).hexdigest() for listed in strong]
+    assert [row.base_sha256 for row in result] == digests
