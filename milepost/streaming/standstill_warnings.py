@@ -2,7 +2,8 @@
 
 Pairing reports with the standstills near them would grow with the square of the traffic. But to
 know whether any other vehicle was heard of in time, the two that were heard of first suffice. So
-standstills are cut down to two per place, second and delivery, and joined on place and second.
+standstills are cut down to two per place, second and delivery. Those of one place and slot of time
+make a list of bounded length, and a report meets one such list for each segment ahead of it.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -72,17 +73,20 @@ class StandstillWarningStream(StreamJob):
 
     def _meet(self, moving: DataFrame, standstills: DataFrame) -> DataFrame:
         """The moving reports with each ``blocked_seg`` of which these standstills warn them."""
-        lasting = standstills.selectExpr("*", f"explode(sequence(1, {self._within})) AS age")
-        blockages = _first_two(lasting.withColumn("time_s", F.try_add("time_s", "age"))).select(
-            "xway",
-            "dir",
-            "time_s",
-            F.explode(segments_behind(self._ahead)).alias("seg"),
-            *named(blocked_seg="seg", blocker="struct(vid, batch_no, received_s)"),
+        slot = f"time_s div {self._within}"
+        blockages = (
+            standstills.selectExpr("*", f"explode(array({slot}, try_add({slot}, 1))) AS slot")
+            .groupBy(*PLACE, "slot")
+            .agg(*named(blockers="collect_list(struct(vid, time_s, batch_no, received_s))"))
+            .withColumn("blocked_seg", F.col("seg"))
+            .withColumn("seg", F.explode(segments_behind(self._ahead)))
         )
-        is_known = "blocker.batch_no <= batch_no AND blocker.received_s <= received_s"
-        met = moving.join(blockages, [*PLACE, "time_s"])
-        return met.where(f"blocker.vid != vid AND {is_known}")
+        warns = f"""other.vid != vid AND time_s - other.time_s BETWEEN 1 AND {self._within}
+                    AND other.batch_no <= batch_no AND other.received_s <= received_s"""
+        # Spark sizes exploded rows by their compressed files, and would broadcast far too many.
+        slotted = moving.withColumn("slot", F.expr(slot))
+        met = slotted.join(blockages.hint("merge"), [*PLACE, "slot"])
+        return met.where(f"exists(blockers, other -> {warns})").drop("slot", "blockers")
 
 
 def _first_two(standstills: DataFrame) -> DataFrame:

@@ -115,6 +115,17 @@ def test_a_standstill_warns_an_earlier_part_of_its_own_delivery_only(spark, tmp_
     assert rows_of(job.result().select("time_s", "batch_no")) == [(20, 1)]
 
 
+def test_a_report_meets_a_jam_once_and_the_jam_is_not_broadcast(spark, tmp_path, capsys):
+    jam = [report(time, vid=vid, spd=0) for time in range(-90, 90) for vid in (2, 3)]
+    deliver(tmp_path, [*jam, *(report(time, seg=48) for time in range(-200, 200))])
+    job = StandstillWarningStream(report_stream(spark, str(tmp_path / "in")), str(tmp_path / "job"))
+    traffic = spark.read.parquet(str(tmp_path / "in"))
+    met = job._meet(traffic.where("spd > 0"), traffic.where("spd = 0"))
+    met.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert rows_of(met.select("time_s", "blocked_seg")) == [(time, 50) for time in range(-89, 150)]
+
+
 def test_alerts_and_boards_refuse_a_folder_begun_with_other_rules(spark, awkward_dir, tmp_path):
     deliver(tmp_path, [])
     stream = report_stream(spark, str(tmp_path / "in"))
