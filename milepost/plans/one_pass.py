@@ -19,7 +19,7 @@ from milepost.operators.parsing import parse_lines
 from milepost.operators.tallies import N_REPORTS, Tally
 from milepost.plans.standard import WindowPlan
 from milepost.road import REPORT_FIELDS
-from milepost.sources.lines import SPLIT, locate_lines
+from milepost.sources.lines import SPLIT, locate_lines, locate_splits
 
 _REJECTED = -1
 _SPLITS = -2
@@ -75,6 +75,24 @@ class OnePass:
         """The ``first_id`` and ``n_lines`` of each split of the text files."""
         return self._of_use(groups, _SPLITS, SPLIT, "first_id", "n_reports AS n_lines")
 
+    def files(self, groups: DataFrame) -> DataFrame:
+        """Each text file's ``n_lines``, and any first unreadable ``line`` with its ``line_no``."""
+        lines = self._of_use(groups, _REJECTED, (*SPLIT, "row_id", "line"))
+        sizes = named(first_id="min(first_id)", n_lines="sum(n_lines)")
+        by = [name for name in self._by if name not in SPLIT]
+        splits = (
+            lines.unionByName(self.splits(groups), allowMissingColumns=True)
+            .groupBy(*by, *SPLIT)
+            .agg(*sizes, *named(row_id="min(row_id)", line="min_by(line, row_id)"))
+        )
+        first = named(line_no="min(line_no)", line="min_by(line, line_no)")
+        return (
+            locate_splits(splits)
+            .selectExpr("*", "n_before + row_id - first_id + 1 AS line_no")
+            .groupBy(*by, "file_name")
+            .agg(*first, *named(n_lines="sum(n_lines)"))
+        )
+
     def _of_use(self, groups: DataFrame, use: int, keys: Sequence[str], *others: str) -> DataFrame:
         own_keys = (f"key_{key} AS {key}" for key in keys if key not in self._by)
         return groups.where(f"use = {use}").selectExpr(*self._by, *own_keys, *others)

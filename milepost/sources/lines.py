@@ -91,14 +91,19 @@ def number_lines(lines: DataFrame) -> DataFrame:
 
 def locate_lines(lines: DataFrame, splits: DataFrame) -> DataFrame:
     """Add ``file_name`` and ``line_no`` by ``row_id``, given each split's first id and size."""
-    in_file = Window.partitionBy("file_name").orderBy(*SPLIT)
-    splits = splits.select(*SPLIT, "first_id", "n_lines", file_name_of("path").alias("file_name"))
-    splits = splits.withColumn("n_before", F.sum("n_lines").over(in_file) - F.col("n_lines"))
+    splits = locate_splits(splits.select(*SPLIT, "first_id", "n_lines"))
     line_no = """IF(row_id - first_id BETWEEN 0 AND n_lines - 1, n_before + row_id - first_id + 1,
                     raise_error('two passes split the input differently; use steady_splits'))"""
     return join_settings(lines, splits, SPLIT, "left").withColumn("line_no", F.expr(line_no))
 
 
+def locate_splits(splits: DataFrame) -> DataFrame:
+    """Add each split's ``file_name``, and as ``n_before`` the lines of that file before it."""
+    in_file = Window.partitionBy("file_name").orderBy(*SPLIT)
+    splits = splits.withColumn("file_name", file_name_of("path"))
+    return splits.withColumn("n_before", F.sum("n_lines").over(in_file) - F.col("n_lines"))
+
+
 def steady_splits(spark: SparkSession) -> AbstractContextManager[None]:
     """A block in which Spark splits files alike in every pass, even as executors come and go."""
     setting = "spark.sql.files.minPartitionNum"

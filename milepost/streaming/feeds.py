@@ -5,9 +5,12 @@ Move a finished file, or a whole folder of them, into place: Spark takes what it
 off in steps, oldest file first, and may then hand a delivery over in parts.
 """
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from milepost.session import session_settings
 from milepost.sources.files import SharedPath
 from milepost.sources.lines import TEXT_OPTIONS, is_archive, with_origin
 from milepost.sources.tables import LINE_SCHEMA, REPORT_SCHEMA, table_path
@@ -39,6 +42,17 @@ def live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_stream(spark, table_path(data_dir, "position_reports"))
 
 
+def lean_listings(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which Spark lists files with one task per core, unless the session says otherwise.
+
+    It would start a task for each file or folder, at every start and micro-batch of a stream, and
+    each task's report to the driver is many times the size of the name that it found.
+    """
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    per_core = {setting: str(spark.sparkContext.defaultParallelism)}
+    return session_settings(spark, {} if spark.conf.get(setting, None) else per_core)
+
+
 def _watchable(spark: SparkSession, path: str) -> str:
     """Spark watches folders and patterns only, so a single file becomes a pattern for itself."""
     if not SharedPath(spark, path).is_file():

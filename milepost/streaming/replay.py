@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from milepost.sources.files import SharedPath
 from milepost.sources.lines import restore_files
 from milepost.sources.scratch import scratch_path
-from milepost.streaming.feeds import line_stream, report_stream
+from milepost.streaming.feeds import lean_listings, line_stream, report_stream
 from milepost.streaming.job import StreamJob
 
 Job = TypeVar("Job", bound=StreamJob)
@@ -49,9 +49,10 @@ class Replay:
 
     def play(self, job: Job) -> Job:
         """Run a job on this replay's ``stream`` to the end, starting it anew for every step."""
-        while self.deliver() and self._still_waiting():
-            job.catch_up()
-        return job.finish()
+        with lean_listings(self._spark):
+            while self.deliver() and self._still_waiting():
+                job.catch_up()
+            return job.finish()
 
     def _still_waiting(self) -> list[str]:
         column = "batch_no" if self._is_text else "delivery"

@@ -21,6 +21,7 @@ from milepost.sources.append_table import AppendTable
 from milepost.sources.lines import AS_TEXT, file_name_of
 from milepost.sources.scratch import materialize, scratch_path
 from milepost.sources.tables import read_table
+from milepost.streaming.feeds import lean_listings
 from milepost.streaming.replay import Replay
 from milepost.streaming.standard import StandardStream
 
@@ -58,15 +59,15 @@ class StrictStream(StandardStream):
 
     def withdraw(self, files: DataFrame) -> None:
         """Leave out those ``offending_files`` whose ``file_name`` is among the given rows."""
-        chosen = self.offending_files().join(files.select("file_name"), "file_name", "left_semi")
+        names = files.select("file_name").hint("merge")
+        chosen = self.offending_files().join(names, "file_name", "left_semi")
         self._withdrawn.append(self._withdrawn.next_load(), chosen.select(_FILE))
 
     def deliveries(self) -> DataFrame:
         """For each delivery that has passed: its first bad line, and what became of its lines."""
         readings = {load: self._clock.reading(load) for load in self._clock.loads()}
         groups = self._arrivals.read().where(F.col("arrival") < len(readings))
-        splits = self._pass.splits(groups).withColumn("file_name", file_name_of("path"))
-        files = splits.join(self._first_faults(groups), _FILE, "left").groupBy("delivery")
+        files = self._pass.files(groups).groupBy("delivery")
         faults = named(
             fault="min(struct(file_name, line_no, line)) FILTER (WHERE line_no IS NOT NULL)",
             n_withdrawn="sum(IF(line_no IS NULL, 0, n_lines))",
@@ -74,27 +75,27 @@ class StrictStream(StandardStream):
         fates = named(
             n_late="sum(IF(is_late, n_reports, 0))", n_counted="sum(IF(is_late, 0, n_reports))"
         )
+        judged = self._judged(readings).groupBy("delivery").agg(*fates)
         return (
             files.agg(*faults)
-            .join(self._judged(readings).groupBy("delivery").agg(*fates), "delivery", "left")
+            .join(judged.hint("merge"), "delivery", "left")
             .select("delivery", "fault.*", "n_withdrawn", "n_late", "n_counted")
             .fillna(0, ["n_late", "n_counted"])
         )
 
     def _offending(self, groups: DataFrame) -> DataFrame:
-        return self._first_faults(groups).join(self._withdrawn.read(), _FILE, "left_anti")
+        faulty = self._pass.files(groups).where("line_no IS NOT NULL").drop("n_lines")
+        return self._not_withdrawn(faulty)
 
-    def _first_faults(self, groups: DataFrame) -> DataFrame:
-        first = named(line_no="min(line_no)", line="min_by(line, line_no)")
-        return self._pass.rejected(groups).groupBy(_FILE).agg(*first)
+    def _not_withdrawn(self, rows: DataFrame) -> DataFrame:
+        # The withdrawn files only ever grow, so they are not broadcast anew for every step.
+        return rows.join(self._withdrawn.read().hint("merge"), _FILE, "left_anti")
 
     def _tallies(self, groups: DataFrame) -> DataFrame:
         tallies = super()._tallies(groups)
         if not self._withdrawn.loads():
             return tallies
-        withdrawn = self._withdrawn.read().withColumn("is_withdrawn", F.lit(True))
-        of_files = tallies.withColumn("file_name", file_name_of("path"))
-        return join_settings(of_files, withdrawn, _FILE, "left").where("is_withdrawn IS NULL")
+        return self._not_withdrawn(tallies.withColumn("file_name", file_name_of("path")))
 
     def _admit(self, load: int) -> None:
         if bad := self._offending(self._arrivals.read(load)).orderBy(_FILE).first():
@@ -122,9 +123,10 @@ def stream_strict_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     for plans in ([exit_count_plan()], [speeder_list_plan()], segment_plans):
         name, outputs = plans[0].windows.name, [(p, f"{folder}/csv/{p.name}") for p in plans]
         jobs[name] = StrictStream(replay.stream(), f"{folder}/{name}", outputs)
-    while replay.deliver():
-        side_by_side(spark, *(partial(push_through, job) for job in jobs.values()))
-    side_by_side(spark, *(job.finish for job in jobs.values()))
+    with lean_listings(spark):
+        while replay.deliver():
+            side_by_side(spark, *(partial(push_through, job) for job in jobs.values()))
+        side_by_side(spark, *(job.finish for job in jobs.values()))
     batch_no = "bigint(substring_index(delivery, '=', -1)) AS batch_no"
     logs = (jobs[name].deliveries().selectExpr(f"'{name}' AS job", batch_no, "*") for name in jobs)
     return _numbered_as_archived(materialize(reduce(DataFrame.union, logs)), archive)

@@ -16,10 +16,10 @@ from milepost.sources.csv_output import CsvLayout
 from milepost.sources.tables import read_reports
 from milepost.sql_text import equivalent_sql
 from milepost.streaming.clock import natural_order
-from milepost.streaming.feeds import line_stream, live_feed
+from milepost.streaming.feeds import lean_listings, line_stream, live_feed
 from milepost.streaming.replay import Replay
 from milepost.streaming.standard import StandardStream, stream_segment_fastest_vehicle
-from milepost.streaming.strict import StrictStream
+from milepost.streaming.strict import StrictStream, push_through
 from tests import golden
 from tests.support import (
     assert_same_rows,
@@ -174,6 +174,34 @@ def test_a_strict_stream_halts_until_the_offending_files_are_withdrawn(spark, tm
     assert rows_of(fates) == [(0, 0, 1, None), (0, 1, 1, None), (4, 0, 2, 2)]
 
 
+def test_a_strict_stream_broadcasts_no_list_of_files(spark, tmp_path, capsys):
+    # The unreadable lines are made up for the test.
+    job = TextJob(spark, tmp_path, exit_count_plan(), kind=StrictStream)
+    parts = {"upload=a.parts/0": exits(1, 2), "upload=a.parts/1": [*exits(3), "y", "x"]}
+    strict = job.deliver_folder("1", **parts, b=exits(10))
+    push_through(strict)
+    strict.offending_files().explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    strict.deliveries().explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "BroadcastHashJoin" in line]
+    assert not any("file_name" in join or "path" in join for join in joins)
+    assert rows_of(strict.deliveries().drop("delivery")) == [("a", 4, "y", 5, 0, 1)]
+
+
+def test_many_uploads_are_listed_by_one_task_per_core(spark, tmp_path):
+    for number in range(100):
+        write_lines(tmp_path / "1" / f"upload={number}.parts" / "0", exits(number))
+    context, before = spark.sparkContext, spark.conf.getAll
+    tracker = context.statusTracker()
+    earlier = set(tracker.getJobIdsForGroup())
+    with lean_listings(spark):
+        line_stream(spark, str(tmp_path))
+    jobs = map(tracker.getJobInfo, set(tracker.getJobIdsForGroup()) - earlier)
+    sizes = {tracker.getStageInfo(stage).numTasks for job in jobs for stage in job.stageIds}
+    assert sizes == {context.defaultParallelism}
+    assert spark.conf.getAll == before
+
+
 def test_a_started_job_follows_its_input(spark, tmp_path):
     job = TextJob(spark, tmp_path, speeder_list_plan(golden.CHECK))
     before = spark.conf.getAll
