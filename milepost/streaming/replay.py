@@ -1,10 +1,12 @@
 """Playing a recorded feed to a streaming job, in the deliveries in which it once arrived."""
 
+import threading
 from collections.abc import Callable
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
+from milepost.session import session_settings
 from milepost.sources.files import SharedPath
 from milepost.sources.lines import restore_files
 from milepost.sources.scratch import scratch_path
@@ -13,6 +15,14 @@ from milepost.streaming.job import StreamJob
 
 Job = TypeVar("Job", bound=StreamJob)
 
+# A task writes straight to its deliveries, and sorts its rows only if it meets more than these.
+# A sorted row takes over ten times its size in Parquet, so a task is also given a small share.
+_COPY_SETTINGS = {
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    "spark.sql.files.maxPartitionBytes": "16m",
+}
+_COPYING = threading.Lock()
+
 
 class Replay:
     """Recorded deliveries that wait in ``folder`` until they are moved to its inbox.
@@ -34,7 +44,8 @@ class Replay:
                 restore_files(recorded, str(draft))
             else:
                 numbered = recorded.withColumn("delivery", recorded["batch_no"])
-                numbered.write.partitionBy("delivery").parquet(str(draft))
+                with _COPYING, session_settings(self._spark, _COPY_SETTINGS):
+                    numbered.write.partitionBy("delivery").parquet(str(draft))
 
     def stream(self) -> DataFrame:
         """The lines or reports that arrive in the inbox."""
