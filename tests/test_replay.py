@@ -47,3 +47,7 @@ def replayed_in_shares(spark, recording_dir):
 
 def test_late_reports(replayed_in_shares):
     assert replayed_in_shares(audit.stream_late_reports) == [(1, 5, 1, 0, 0, 3_600)] * COPIES
+
+
+def test_limit_alerts(replayed_in_shares):
+    assert replayed_in_shares(limit_alerts.stream_limit_alerts) == [(1, 0, 0, 50, 90, 60, 30)]
