@@ -51,3 +51,8 @@ def test_late_reports(replayed_in_shares):
 
 def test_limit_alerts(replayed_in_shares):
     assert replayed_in_shares(limit_alerts.stream_limit_alerts) == [(1, 0, 0, 50, 90, 60, 30)]
+
+
+def test_sliding_speeds(replayed_in_shares):
+    speeds = replayed_in_shares(running_totals.stream_sliding_segment_speed)
+    assert speeds == [(start, 0, 0, 50, COPIES, 90.0, 90) for start in (-600, -300, 0)]
