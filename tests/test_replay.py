@@ -56,3 +56,7 @@ def test_limit_alerts(replayed_in_shares):
 def test_sliding_speeds(replayed_in_shares):
     speeds = replayed_in_shares(running_totals.stream_sliding_segment_speed)
     assert speeds == [(start, 0, 0, 50, COPIES, 90.0, 90) for start in (-600, -300, 0)]
+
+
+def test_window_closings(replayed_in_shares):
+    assert replayed_in_shares(audit.stream_window_closings) == [(3_600, COPIES, None, True)]
