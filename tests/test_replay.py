@@ -60,3 +60,8 @@ def test_sliding_speeds(replayed_in_shares):
 
 def test_window_closings(replayed_in_shares):
     assert replayed_in_shares(audit.stream_window_closings) == [(3_600, COPIES, None, True)]
+
+
+def test_distinct_exit_counts(replayed_in_shares):
+    counts = replayed_in_shares(running_totals.stream_distinct_exit_counts)
+    assert counts == [(0, 0, 5, 1), (3_600, 0, 3_600, 1)]
