@@ -65,3 +65,7 @@ def test_window_closings(replayed_in_shares):
 def test_distinct_exit_counts(replayed_in_shares):
     counts = replayed_in_shares(running_totals.stream_distinct_exit_counts)
     assert counts == [(0, 0, 5, 1), (3_600, 0, 3_600, 1)]
+
+
+def test_queue_entries(replayed_in_shares):
+    assert replayed_in_shares(folds.stream_queue_entries) == [(0, 1, 0, COPIES, 0, False)]
