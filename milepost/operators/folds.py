@@ -51,10 +51,14 @@ def fold_windows(
 def fold_counted(
     steps: DataFrame, fold: Fold, order: Ordering, seconds: int, chunk_rows: int = _CHUNK_ROWS
 ) -> DataFrame:
-    """Like ``fold_windows``, for distinct rows of which each stands for ``n_copies``."""
+    """Like ``fold_windows``, for distinct rows of which each stands for ``n_copies``.
+
+    Steps that ``order`` has cut already keep their slices, and with them their partitioning.
+    """
     require_positive(seconds=seconds, chunk_rows=chunk_rows)
     group = [*order.keys, "window_start"]
-    states = order.cut(steps).select(
+    is_cut = "slice" in set(steps.columns) - {*order.keys, order.position, *order.ties}
+    states = (steps if is_cut else order.cut(steps)).select(
         *order.keys,
         window_start(seconds, order.position),
         "slice",

@@ -1,6 +1,7 @@
 """A caller's ordered folds as result plans, which run on a table or in a ``StandardStream``."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +41,7 @@ def keyed_fold_plan(
         steps = tallies.withColumnRenamed("n_reports", "n_copies")
         return fold_counted(steps, fold, order, seconds)
 
-    return _fold_plan(name, fold, order, windows, seconds, derive)
+    return replace(_fold_plan(name, fold, order, windows, seconds, derive), order=order)
 
 
 def rollup_fold_plan(

@@ -18,6 +18,7 @@ from milepost.functions.predicates import (
     in_segments,
     present,
 )
+from milepost.operators.ordered import Ordering
 from milepost.operators.speeds import list_vehicles, mean_speeds, top_speeds, whole_mean_speeds
 from milepost.operators.tallies import REPORT_COUNT, VEHICLE_SPEED, Tally
 from milepost.operators.windows import aggregate_windows, with_watermark
@@ -63,7 +64,10 @@ class WindowPlan:
 
 @dataclass(frozen=True)
 class ResultPlan:
-    """A result made from a job's tallies, with a row's time span and its layout as CSV."""
+    """A result made from a job's tallies, with a row's time span and its layout as CSV.
+
+    ``order`` is given if ``derive`` takes the tallies in an order of their keys.
+    """
 
     name: str
     description: str
@@ -72,6 +76,13 @@ class ResultPlan:
     derive: Callable[[DataFrame], DataFrame]
     columns: tuple[str, ...]
     layout: CsvLayout
+    order: Ordering | None = None
+
+    def spread(self, tallies: DataFrame, n_tasks: int) -> DataFrame:
+        """Deal tallies out so that each task can merge its own and, with an order, sort them."""
+        if self.order is None:
+            return tallies.repartition(n_tasks, *self.windows.keys, "window_start")
+        return self.order.cut(tallies).repartition(n_tasks, *self.order.keys, "slice")
 
     def finish(self, tallies: DataFrame) -> DataFrame:
         """The result rows for the given tallies, which must cover whole spans."""

@@ -5,6 +5,7 @@ Move a finished file, or a whole folder of them, into place: Spark takes what it
 off in steps, oldest file first, and may then hand a delivery over in parts.
 """
 
+import re
 from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,12 @@ from milepost.sources.files import SharedPath
 from milepost.sources.lines import TEXT_OPTIONS, is_archive, with_origin
 from milepost.sources.tables import LINE_SCHEMA, REPORT_SCHEMA, table_path
 
+_SHARE_BYTES = 16 * 2**20
+_SHARE_SETTINGS = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+
 
 def report_stream(spark: SparkSession, path: str, **options: int | str) -> DataFrame:
     """The typed reports in the Parquet files under ``path``."""
@@ -53,6 +60,22 @@ def lean_listings(spark: SparkSession) -> AbstractContextManager[None]:
     return session_settings(spark, {} if spark.conf.get(setting, None) else per_core)
 
 
+def small_shares(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which a task is given 16 MB of files or of a shuffle, or less if so set.
+
+    A report takes ten times as much in memory as in Parquet. A stream asks the session that built
+    it how to split each micro-batch, so the block must last as long as the query does.
+    """
+    given = {name: spark.conf.get(name, None) for name in _SHARE_SETTINGS}
+    larger = [name for name, size in given.items() if not size or _in_bytes(size) > _SHARE_BYTES]
+    return session_settings(spark, dict.fromkeys(larger, str(_SHARE_BYTES)))
+
+
+def _in_bytes(size: str) -> int:
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", size.lower()).groups()
+    return int(number) * 1_024 ** "bkmgtp".index(unit or "b")
+
+
 def _watchable(spark: SparkSession, path: str) -> str:
     """Spark watches folders and patterns only, so a single file becomes a pattern for itself."""
     if not SharedPath(spark, path).is_file():

@@ -3,7 +3,7 @@
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -94,6 +94,17 @@ class StreamJob(ABC):
             return writer.option("checkpointLocation", str(checkpoint)).start()
 
 
+def shuffles_sized_for(micro_batch: DataFrame) -> AbstractContextManager[None]:
+    """A block in which a micro-batch is shuffled into at least as many parts as it is read in.
+
+    A stream would keep the number it began with, however large a backlog it meets. Only the
+    query's own copy of the session is changed.
+    """
+    spark = micro_batch.sparkSession
+    n_parts = max(int(spark.conf.get(_PARTITIONS)), micro_batch.rdd.getNumPartitions())
+    return session_settings(spark, {_PARTITIONS: str(n_parts)})
+
+
 @contextmanager
 def stopping(query: StreamingQuery) -> Iterator[StreamingQuery]:
     """Stop the query when the block ends, however it ends."""

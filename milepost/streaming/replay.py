@@ -10,17 +10,14 @@ from milepost.session import session_settings
 from milepost.sources.files import SharedPath
 from milepost.sources.lines import restore_files
 from milepost.sources.scratch import scratch_path
-from milepost.streaming.feeds import lean_listings, line_stream, report_stream
+from milepost.streaming.feeds import lean_listings, line_stream, report_stream, small_shares
 from milepost.streaming.job import StreamJob
 
 Job = TypeVar("Job", bound=StreamJob)
 
 # A task writes straight to its deliveries, and sorts its rows only if it meets more than these.
 # A sorted row takes over ten times its size in Parquet, so a task is also given a small share.
-_COPY_SETTINGS = {
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
-    "spark.sql.files.maxPartitionBytes": "16m",
-}
+_COPY_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 _COPYING = threading.Lock()
 
 
@@ -44,7 +41,8 @@ class Replay:
                 restore_files(recorded, str(draft))
             else:
                 numbered = recorded.withColumn("delivery", recorded["batch_no"])
-                with _COPYING, session_settings(self._spark, _COPY_SETTINGS):
+                spark = self._spark
+                with _COPYING, small_shares(spark), session_settings(spark, _COPY_SETTINGS):
                     numbered.write.partitionBy("delivery").parquet(str(draft))
 
     def stream(self) -> DataFrame:

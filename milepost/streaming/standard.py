@@ -1,6 +1,8 @@
 """Windowed jobs on a stream: each window is emitted once, when a later report closes it."""
 
+import math
 from collections.abc import Mapping, Sequence
+from contextlib import nullcontext
 from dataclasses import replace
 from functools import partial
 from typing import ClassVar, Self
@@ -28,11 +30,14 @@ from milepost.sources.files import SharedPath
 from milepost.sources.scratch import scratch_path
 from milepost.sources.tables import no_rows, read_reports, read_table
 from milepost.streaming.clock import BEGINNING, DeliveryClock, Reading
-from milepost.streaming.feeds import live_feed
-from milepost.streaming.job import StreamJob
+from milepost.streaming.feeds import live_feed, small_shares
+from milepost.streaming.job import StreamJob, shuffles_sized_for
 from milepost.streaming.replay import Replay
 
 _LIMITS = pa.schema({"arrival": pa.int64(), "delivery": pa.string(), "open_from": pa.int64()})
+# A fold has a tally for nearly every report, so the tasks that merge tallies go by their number.
+# Each takes about so many: the fewest while cores are idle, and the most once all are busy.
+_FEWEST_TALLIES, _MOST_TALLIES = 20_000, 500_000
 
 
 class StandardStream(StreamJob):
@@ -77,9 +82,9 @@ class StandardStream(StreamJob):
         self._clock = DeliveryClock(SharedPath(self.spark, folder) / "clock", in_parts)
         nothing = self._reduce(no_rows(self.spark, self.stream.schema), 0)
         self._arrivals = AppendTable(self.spark, f"{folder}/arrivals", nothing.schema)
-        no_tallies = self._merged(self._tallies(nothing))
+        no_tallies = self._tallies(nothing)
         self._results = [
-            AppendTable(self.spark, f"{folder}/{plan.name}", plan.finish(no_tallies).schema)
+            AppendTable(self.spark, f"{folder}/{plan.name}", self._rows(plan, no_tallies, 1).schema)
             for plan, _ in outputs
         ]
 
@@ -98,6 +103,12 @@ class StandardStream(StreamJob):
             raise ValueError("only a stream of raw lines has a quarantine")
         return self._pass.rejected(self._arrivals.read())
 
+    def catch_up(self) -> Self:
+        """Process what has arrived so far, and stop. Typed reports are tallied in small shares."""
+        # Text is not packed so tightly, and small shares would cost a task for every few uploads.
+        with nullcontext() if self._pass else small_shares(self.spark):
+            return super().catch_up()
+
     def finish(self) -> Self:
         """Declare that the input has ended and emit all open windows. No later report will count.
 
@@ -118,12 +129,19 @@ class StandardStream(StreamJob):
     def _tallies(self, groups: DataFrame) -> DataFrame:
         return self._pass.tallies(groups, self._job, "arrival") if self._pass else groups
 
-    def _merged(self, tallies: DataFrame) -> DataFrame:
+    def _rows(self, plan: ResultPlan, tallies: DataFrame, n_tasks: int) -> DataFrame:
+        """The result rows for stored tallies, which hardly merge until they have been shuffled."""
         job = self._job
-        return job.tally.merge(tallies.select(*job.keys, "window_start", *job.tally.names))
+        unmerged = tallies.select(*job.keys, "window_start", *job.tally.names)
+        return plan.finish(job.tally.merge(plan.spread(unmerged, n_tasks)))
+
+    def _tasks_for(self, n_tallies: int) -> int:
+        cores = min(self.spark.sparkContext.defaultParallelism, n_tallies // _FEWEST_TALLIES)
+        return max(1, cores, math.ceil(n_tallies / _MOST_TALLIES))
 
     def _take(self, rows: DataFrame, load: int) -> None:
-        self._arrivals.append(load, self._reduce(rows, load))
+        with shuffles_sized_for(rows):
+            self._arrivals.append(load, self._reduce(rows, load))
         if self._clock.has_ended:
             return
         if not self._clock.has_read(load):
@@ -152,7 +170,8 @@ class StandardStream(StreamJob):
             readings[earlier] = reading
             earlier -= 1
         closed = self._judged(readings).where(is_due & ~F.col("is_late"))
-        table.append(load, plan.finish(self._merged(closed)))
+        n_tasks = self._tasks_for(self._arrivals.read(*readings).where(is_due).count())
+        table.append(load, self._rows(plan, closed, n_tasks))
         if csv_path:
             stored, folder = table.read(load), SharedPath(self.spark, csv_path) / f"load={load}"
             if not folder.exists() and not stored.isEmpty():
