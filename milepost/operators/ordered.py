Tolls: shuffle far less for the same ledger

Symptom: congestion_tolls shuffled 968 MB for 0.06 GB of position reports.
Evidence: Giving entries their look-backs took seven shuffles and 858 MB, of which 219 MB were five copies of every minute and 211 MB were tracks that carried each place three times.
Fix: Sightings and per-minute speeds meet in one shuffle by place and half hour, where a look-back is the difference of two running totals; tracks get their structs after their shuffle, and repeats still collapse before the first one.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1222 -> 1077 s, shuffle 8.93 -> 5.36 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 579 -> 638 MB; at 6 GB of input CPU 5063 -> 3990 s, shuffle 49.90 -> 30.21 GB, spill 0.00 -> 0.00 GB, read 7.31 -> 7.31 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 612 -> 612 MB; with hot keys, at 1 GB of input CPU 1218 -> 954 s, shuffle 8.94 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 646 -> 679 MB.

@@ -95,10 +95,11 @@ def _pairs_in_slice(sliced: DataFrame, order: Ordering) -> DataFrame:
 def _pairs_by_overlap(sliced: DataFrame, order: Ordering, within: int) -> DataFrame:
     """For a short reach it is cheapest to lend each slice's last few rows to the next."""
     next_slice = f"coalesce(try_add({order.position}, {within}) div {order.slice_width}, slice)"
-    lent = sliced.selectExpr(
-        "* EXCEPT (slice)", f"posexplode(sequence(slice, {next_slice})) AS (on_loan, slice)"
-    )
-    return _pairs_in_slice(lent, order).where("on_loan = 0").select(*order.keys, "earlier", "later")
+    lent = sliced.withColumn("slice", F.expr(f"explode(sequence(slice, {next_slice}))"))
+    # Left to the window, the shuffle would come after the structs and carry each place three times.
+    pairs = _pairs_in_slice(lent.repartition(*order.keys, "slice"), order)
+    at_home = f"slice = {order.position} div {order.slice_width}"
+    return pairs.where(at_home).select(*order.keys, "earlier", "later")
 
 
 def _pairs_by_summary(sliced: DataFrame, order: Ordering) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from milepost.functions.expressions import named
@@ -16,6 +16,8 @@ from milepost.sources.scratch import materialize, scratch_path
 from milepost.sources.tables import read_reports, write_table
 
 _ALONG_THE_TRACK = Ordering(("vid",), "time_s", PLACE)
+# No result depends on this: short spans spread a busy place over more tasks, long ones lend less.
+_LOOK_BACKS_PER_SPAN = 6
 
 
 @dataclass(frozen=True)
@@ -40,54 +42,89 @@ class Tariff:
 def charge_tolls(reports: DataFrame, tariff: Tariff = Tariff()) -> DataFrame:
     """One row for each time a vehicle enters a place, with its ``toll`` and running ``balance``."""
     traffic = reports.where(ON_THE_ROAD)
-    same_place = " AND ".join(f"earlier.{name} = later.{name}" for name in PLACE)
-    entries = (
-        with_predecessor(traffic, _ALONG_THE_TRACK, tariff.pause_seconds)
-        .where(f"({same_place}) IS NOT TRUE")
-        .select("vid", "later.*", window_number(60, "later.time_s").alias("minute"))
-    )
     is_due = f"avg_speed < {tariff.slower_than:d} AND NOT waived"
-    charges = (
-        entries.join(_look_backs(traffic, tariff), [*PLACE, "minute"], "left")
-        .fillna({"n_vehicles": 0, "waived": False})
-        .select("vid", "time_s", *PLACE, "n_vehicles", "avg_speed", "waived")
-        .selectExpr("*", f"IF({is_due}, {tariff.rate:d} * n_vehicles * n_vehicles, 0) AS toll")
+    charges = _look_backs(traffic, tariff).selectExpr(
+        "*", f"IF({is_due}, {tariff.rate:d} * n_vehicles * n_vehicles, 0) AS toll"
     )
     return with_running_sum(materialize(charges), _ALONG_THE_TRACK, "toll", "balance")
 
 
 def _look_backs(traffic: DataFrame, tariff: Tariff) -> DataFrame:
-    """For each place and minute, the vehicles, speed and standstills of the minutes before it.
+    """Each entry into a place, with the vehicles, speed and standstills of the minutes before it.
 
-    A vehicle counts in a look-back at its first minute there, which its time away tells. So minutes
-    are summed over vehicles before they are copied to the look-backs that hold them.
+    A look-back is the difference of two running totals along its place, so no minute is copied to
+    the look-backs that hold it. Sightings at most a look-back apart make one visit, and the
+    vehicles are the visits that have begun, less those that ended before the look-back.
     """
     length = tariff.look_back_minutes
-    previous = F.lag("minute").over(Window.partitionBy(*PLACE, "vid").orderBy("minute"))
-    minutes = (
-        traffic.groupBy(*PLACE, "vid", window_number(60).alias("minute"))
-        .agg(*named(n="count(*)", speed_sum="sum(spd)", least="min(spd)"))
-        .withColumn("away", F.least(F.col("minute") - previous, F.lit(length)))
-        .groupBy(*PLACE, "minute", "away")
-        .agg(*named(vids="count(*)", n="sum(n)", speed_sum="sum(speed_sum)", least="min(least)"))
-        .selectExpr("*", f"explode(sequence(1, {length})) AS age")
+    sightings, speeds = _sightings(traffic, tariff), _minute_speeds(traffic, tariff)
+    rows = _in_spans(sightings.unionByName(speeds, allowMissingColumns=True), length)
+    of_vehicle = Window.partitionBy(*PLACE, "span", "vid").orderBy("minute")
+    of_place = Window.partitionBy(*PLACE, "span").orderBy("minute")
+    so_far = of_place.rangeBetween(Window.unboundedPreceding, -1)
+    too_old = of_place.rangeBetween(Window.unboundedPreceding, -1 - length)
+
+    def is_far(other: Column) -> Column:
+        gap = F.abs(other.over(of_vehicle) - F.col("minute"))
+        return F.col("vid").isNotNull() & F.coalesce(gap > length, F.lit(True))
+
+    def recent(name: str) -> Column:
+        total, zero = F.sum(name), F.lit(0)
+        return F.coalesce(total.over(so_far), zero) - F.coalesce(total.over(too_old), zero)
+
+    visits = named(begins=is_far(F.lag("minute")), ends=is_far(F.lead("minute")))
+    look_back = named(
+        n_vehicles=F.count_if("begins").over(so_far) - F.count_if("ends").over(too_old),
+        avg_speed=F.try_divide(recent("speed_sum"), recent("n_reports")),
+        waived=recent("blocked") > 0,
+    )
+    return (
+        rows.select("*", *visits)
+        .select("*", *look_back)
+        .where(F.col("entered_s").isNotNull() & (F.col("span") == _span_of("minute", length)))
+        .selectExpr("vid", "entered_s AS time_s", *PLACE, "n_vehicles", "avg_speed", "waived")
+    )
+
+
+def _sightings(traffic: DataFrame, tariff: Tariff) -> DataFrame:
+    """A row for each entry into a place, with ``entered_s``, and for each further minute there."""
+    same_place = " AND ".join(f"earlier.{name} = later.{name}" for name in PLACE)
+    when = named(
+        minute=window_number(60, "later.time_s"), entered_s=f"IF({same_place}, NULL, later.time_s)"
     )
-    reach = f"IF(least = 0, {tariff.waiver_segments:d}, 0)"
+    in_new_minute = F.col("minute") != window_number(60, "earlier.time_s")
     return (
-        minutes.withColumn("seen_from", F.explode(segments_behind(reach)))
-        .selectExpr("*", "int(seen_from = seg) AS here")
-        .groupBy("xway", "dir", "seen_from", F.expr("minute + age AS minute"))
-        .agg(
-            *named(
-                n_vehicles=f"sum(IF(age + away > {length}, here * vids, 0))",
-                avg_speed="try_divide(sum(here * speed_sum), sum(here * n))",
-                waived="min(least) = 0",
-            )
-        )
-        .withColumnRenamed("seen_from", "seg")
+        with_predecessor(traffic, _ALONG_THE_TRACK, tariff.pause_seconds)
+        .select("*", "later.*", *when)
+        .where(F.col("entered_s").isNotNull() | in_new_minute)
+        .select(*PLACE, "minute", "vid", "entered_s")
+    )
+
+
+def _minute_speeds(traffic: DataFrame, tariff: Tariff) -> DataFrame:
+    """The speeds of each place and minute. A standstill has also ``blocked`` the places behind."""
+    reach = f"blocked * {tariff.waiver_segments:d}"
+    only_here = {name: f"IF(seen_from = seg, {name}, 0)" for name in ("n_reports", "speed_sum")}
+    return (
+        traffic.groupBy(*PLACE, window_number(60).alias("minute"))
+        .agg(*named(n_reports="count(*)", speed_sum="sum(spd)", blocked="max(int(spd = 0))"))
+        .withColumn("seen_from", F.explode(segments_behind(reach)))
+        .select("xway", "dir", "minute", "blocked", *named(**only_here, seg="seen_from"))
     )
 
 
+def _in_spans(rows: DataFrame, length: int) -> DataFrame:
+    """Deal the rows out by place and ``span`` of time; each lends its last minutes to the next."""
+    spans = F.sequence(_span_of("minute", length), _span_of(f"(minute + {length:d})", length))
+    # A task sorts its rows twice, by vehicle and by minute, so it is given half the usual share.
+    n_tasks = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.withColumn("span", F.explode(spans)).repartition(n_tasks, *PLACE, "span")
+
+
+def _span_of(minute: str, length: int) -> Column:
+    return window_number(_LOOK_BACKS_PER_SPAN * length, minute)
+
+
 def run_tolls(reports: DataFrame, ledger_path: str, tariff: Tariff = Tariff()) -> DataFrame:
     """Write the tolls as a new table and return it."""
     return write_table(charge_tolls(reports, tariff), ledger_path)
