Strict streams: read and judge each line once

Symptom: stream_strict_reports read 190,345 rows in 444 stages for an archive of 25,174 lines.
Evidence: Each of the three jobs parsed every text file, a micro-batch's faulty files were worked out again at every halt, withdrawal and restart, and the whole archive was searched to number the bad lines.
Fix: A SharedPass parses the files once, and each job follows its stored groups with its own query, halts and checkpoint; faulty files are stored once per micro-batch, and the archive's scan is given their names as a filter.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1274 -> 835 s, shuffle 1.00 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 2.10 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 940 -> 772 MB; at 6 GB of input CPU 3794 -> 2237 s, shuffle 5.82 -> 5.36 GB, spill 0.45 -> 0.00 GB, read 24.94 -> 11.82 GB, longest task 22 -> 17 s, peak JVM execution memory of a task 974 -> 840 MB; with hot keys, at 1 GB of input CPU 1159 -> 849 s, shuffle 1.00 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 2.10 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 940 -> 772 MB.

@@ -57,6 +57,13 @@ class OnePass:
             .agg(*tally.aggregates())
         )
 
+    def groups_of(self, groups: DataFrame, index: int) -> DataFrame:
+        """Of a table or stream of groups, those that a pass for one job alone would have made."""
+        name, use = self._jobs[index].name, F.col("use")
+        is_own = use.isin(index, _SPLITS) | F.array_contains(F.split("rejected_by", ","), name)
+        as_only_job = {"use": F.least(use, F.lit(0)), "rejected_by": F.when(use == _REJECTED, name)}
+        return groups.where(is_own).withColumns(as_only_job)
+
     def tallies(self, groups: DataFrame, job: WindowPlan, *others: str) -> DataFrame:
         """What ``job.tallies`` gives for the readable lines, and any ``others`` of the groups."""
         index = self._jobs.index(job)
@@ -103,7 +110,8 @@ class OnePass:
         users, windows, verdicts = defaultdict(list), [], []
         for index, own_keys in keys.items():
             for key in own_keys:
-                users[key].append(index)
+                if key not in self._by:
+                    users[key].append(index)
         for index, job in enumerate(self._jobs):
             windows.append(F.when(use == index, floor_to("time_s", job.seconds)))
             verdicts.append(F.when(~F.expr(job.readable), job.name))

@@ -1,17 +1,23 @@
 """The standard jobs in strict mode on a stream: an unreadable line halts the job that needs it."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from milepost.concurrency import side_by_side
 from milepost.functions.expressions import named
 from milepost.operators.joins import join_settings
+from milepost.operators.tallies import LAST_TIME
+from milepost.plans.one_pass import OnePass
 from milepost.plans.standard import (
     Output,
+    ResultPlan,
+    WindowPlan,
     exit_count_plan,
     fastest_vehicle_plan,
     speeder_list_plan,
@@ -20,12 +26,15 @@ from milepost.plans.standard import (
 from milepost.sources.append_table import AppendTable
 from milepost.sources.lines import AS_TEXT, file_name_of
 from milepost.sources.scratch import materialize, scratch_path
-from milepost.sources.tables import read_table
+from milepost.sources.tables import no_rows, read_table
 from milepost.streaming.feeds import lean_listings
+from milepost.streaming.job import StreamJob, shuffles_sized_for
 from milepost.streaming.replay import Replay
 from milepost.streaming.standard import StandardStream
 
 _FILE = ["delivery", "file_name"]
+_ORIGIN = ("delivery", "path")
+_FAULT_SCHEMA = "delivery STRING, file_name STRING, line_no BIGINT, line STRING"
 
 
 class StrictStream(StandardStream):
@@ -36,7 +45,7 @@ class StrictStream(StandardStream):
     had never come. Files are withdrawn from this job alone, and are left where they are.
     """
 
-    _origin = ("delivery", "path")
+    _origin = _ORIGIN
 
     def __init__(
         self,
@@ -51,17 +60,24 @@ class StrictStream(StandardStream):
         self._withdrawn = AppendTable(
             stream.sparkSession, f"{folder}/withdrawn", "delivery STRING, file_name STRING"
         )
+        self._faults = AppendTable(stream.sparkSession, f"{folder}/faults", _FAULT_SCHEMA)
         super().__init__(stream, folder, outputs, delay_seconds, in_parts)
 
     def offending_files(self) -> DataFrame:
         """The files that halt the job, each with its first bad ``line`` and its ``line_no``."""
-        return self._offending(self._arrivals.read(*self._arrivals.loads()[-1:]))
+        return self._offending(*self._arrivals.loads()[-1:])
 
-    def withdraw(self, files: DataFrame) -> None:
-        """Leave out those ``offending_files`` whose ``file_name`` is among the given rows."""
-        names = files.select("file_name").hint("merge")
-        chosen = self.offending_files().join(names, "file_name", "left_semi")
-        self._withdrawn.append(self._withdrawn.next_load(), chosen.select(_FILE))
+    def withdraw(self, files: DataFrame | None = None) -> bool:
+        """Leave out all ``offending_files``, or those whose ``file_name`` is among the given rows.
+
+        Return ``False`` if there was none.
+        """
+        chosen = self.offending_files()
+        if files is not None:
+            chosen = chosen.join(files.select("file_name").hint("merge"), "file_name", "left_semi")
+        load = self._withdrawn.next_load()
+        self._withdrawn.append(load, chosen.select(_FILE))
+        return not self._withdrawn.read(load).isEmpty()
 
     def deliveries(self) -> DataFrame:
         """For each delivery that has passed: its first bad line, and what became of its lines."""
@@ -83,9 +99,15 @@ class StrictStream(StandardStream):
             .fillna(0, ["n_late", "n_counted"])
         )
 
-    def _offending(self, groups: DataFrame) -> DataFrame:
-        faulty = self._pass.files(groups).where("line_no IS NOT NULL").drop("n_lines")
-        return self._not_withdrawn(faulty)
+    def _offending(self, *loads: int) -> DataFrame:
+        return self._not_withdrawn(self._faulty(*loads))
+
+    def _faulty(self, *loads: int) -> DataFrame:
+        """The files with a bad line. They are stored when their micro-batch is first judged."""
+        if set(loads) <= set(self._faults.loads()):
+            return self._faults.read(*loads)
+        files = self._pass.files(self._arrivals.read(*loads))
+        return files.where("line_no IS NOT NULL").drop("n_lines")
 
     def _not_withdrawn(self, rows: DataFrame) -> DataFrame:
         # The withdrawn files only ever grow, so they are not broadcast anew for every step.
@@ -98,11 +120,74 @@ class StrictStream(StandardStream):
         return self._not_withdrawn(tallies.withColumn("file_name", file_name_of("path")))
 
     def _admit(self, load: int) -> None:
-        if bad := self._offending(self._arrivals.read(load)).orderBy(_FILE).first():
+        self._faults.append(load, self._faulty(load))
+        if bad := self._offending(load).orderBy(_FILE).first():
             raise ValueError(f"unreadable report line {bad.line_no} in {bad.file_name}: {bad.line}")
         super()._admit(load)
 
 
+class SharedPass(StreamJob):
+    """Reads and parses arriving text files once for several strict jobs, and never halts.
+
+    It stores what ``OnePass`` makes of each micro-batch. Every job is a ``StrictFollower`` of that
+    table, with a query of its own, so one that halts does not hold up the others.
+    """
+
+    def __init__(self, stream: DataFrame, folder: str, plans: Sequence[ResultPlan]) -> None:
+        if not set(_ORIGIN) <= set(stream.columns):
+            raise ValueError("a shared pass reads deliveries of text files")
+        self._jobs = [plan.windows for plan in plans]
+        if len({job.name for job in self._jobs}) < len(plans):
+            raise ValueError("give one result of each job, and jobs of different names")
+        super().__init__(stream, folder, results=[plan.description for plan in plans])
+        timed = [replace(job, tally=job.tally.plus(last_time=LAST_TIME)) for job in self._jobs]
+        self._pass = OnePass(timed, _ORIGIN)
+        self._schema = self._pass.groups(no_rows(self.spark, stream.schema)).schema
+        self._groups = AppendTable(self.spark, self._table_path("groups"), self._schema)
+
+    def writers(self) -> dict[str, DataStreamWriter]:
+        """The one query, over all lines."""
+        return {"groups": self.stream.writeStream.foreachBatch(self._take)}
+
+    def result(self) -> DataFrame:
+        """The groups of all jobs so far."""
+        return self._groups.read()
+
+    def groups_of(self, job: WindowPlan) -> DataFrame:
+        """A stream of the groups that are stored for one of the jobs."""
+        reader = self.spark.readStream.schema(self._schema).option("recursiveFileLookup", True)
+        stored = reader.parquet(self._table_path("groups"))
+        return self._pass.groups_of(stored, self._jobs.index(job))
+
+    def _take(self, lines: DataFrame, load: int) -> None:
+        with shuffles_sized_for(lines):
+            self._groups.append(load, self._pass.groups(lines))
+
+
+class StrictFollower(StrictStream):
+    """A ``StrictStream`` for which files arrive when a ``SharedPass`` has read them."""
+
+    def __init__(
+        self,
+        shared: SharedPass,
+        folder: str,
+        outputs: Sequence[Output],
+        delay_seconds: int = 0,
+        in_parts: bool = False,
+    ) -> None:
+        super().__init__(shared.stream, folder, outputs, delay_seconds, in_parts)
+        self._groups = shared.groups_of(outputs[0][0].windows)
+
+    def writers(self) -> dict[str, DataStreamWriter]:
+        """The one query, over this job's share of the pass."""
+        return {"windows": self._groups.writeStream.foreachBatch(self._take)}
+
+    def _reduce(self, rows: DataFrame, load: int) -> DataFrame:
+        if "line" in rows.columns:
+            return super()._reduce(rows, load)
+        return rows.withColumn("arrival", F.lit(load).cast("bigint"))
+
+
 def push_through(job: StrictStream) -> None:
     """Process what has arrived, and answer each halt by withdrawing the files that caused it."""
     while True:
@@ -110,9 +195,8 @@ def push_through(job: StrictStream) -> None:
             job.catch_up()
             return
         except StreamingQueryException:
-            if (offending := job.offending_files()).isEmpty():
+            if not job.withdraw():
                 raise
-            job.withdraw(offending)
 
 
 def stream_strict_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,11 +204,14 @@ def stream_strict_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     archive, folder = read_table(spark, data_dir, "report_lines"), scratch_path(spark, "strict")
     replay, jobs = Replay(archive, f"{folder}/replay"), {}
     segment_plans = [vehicle_speed_plan(), fastest_vehicle_plan()]
-    for plans in ([exit_count_plan()], [speeder_list_plan()], segment_plans):
+    plans_by_job = ([exit_count_plan()], [speeder_list_plan()], segment_plans)
+    shared = SharedPass(replay.stream(), f"{folder}/lines", [plans[0] for plans in plans_by_job])
+    for plans in plans_by_job:
         name, outputs = plans[0].windows.name, [(p, f"{folder}/csv/{p.name}") for p in plans]
-        jobs[name] = StrictStream(replay.stream(), f"{folder}/{name}", outputs)
+        jobs[name] = StrictFollower(shared, f"{folder}/{name}", outputs)
     with lean_listings(spark):
         while replay.deliver():
+            shared.catch_up()
             side_by_side(spark, *(partial(push_through, job) for job in jobs.values()))
         side_by_side(spark, *(job.finish for job in jobs.values()))
     batch_no = "bigint(substring_index(delivery, '=', -1)) AS batch_no"
@@ -135,6 +222,9 @@ def stream_strict_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def _numbered_as_archived(log: DataFrame, archive: DataFrame) -> DataFrame:
     """Give each bad line its number in the archive, whose numbers, unlike a file's, may skip."""
     line = ["batch_no", "file_name", "line"]
+    # There is at most one name per job and delivery. As a filter, they let the scan skip the rest.
+    names = {name for (name,) in log.select("file_name").dropna().collect()}
+    archive = archive.where(F.col("file_name").isin(names))
     bad = join_settings(archive.withColumn("line", F.expr(AS_TEXT)), log.select(line), line)
     numbers = bad.groupBy(line).agg(*named(bad_line_no="min(line_no)"))
     return log.join(numbers, line, "left").selectExpr(
