@@ -1,10 +1,12 @@
 """Parquet tables that are corrected batch by batch, each batch exactly once."""
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from milepost.operators.joins import only_keys, unseen
@@ -13,6 +15,7 @@ from milepost.sources.files import SharedPath
 from milepost.sources.tables import bigints, no_rows
 
 _PART = "stored_part"
+_SIFTED_OUT = "sifted-out"
 
 
 @dataclass(frozen=True)
@@ -85,16 +88,30 @@ class StoredTable:
         folders = [folder for part in wanted for folder in self._version.folders.get(part, ())]
         if not folders:
             return no_rows(self._spark, self._schema)
-        paths = (str(self._root / folder) for folder in folders)
-        rows = self._spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+        rows = self._scan(self._spark, folders)
         return self._merge(rows if keys is None else only_keys(rows, keys)).select(rows.columns)
 
     def add(self, batch: int, changes: DataFrame) -> None:
         """Store the changes, all or nothing, unless the batch was applied before."""
         self.replace(batch, (), changes)
-        folders = self._version.folders
-        if crowded := [part for part in folders if len(folders[part]) > self._most_folders]:
-            self._commit(crowded, self.read(crowded), self._version.batches)
+        self._compact()
+
+    @contextmanager
+    def sifting(
+        self, batch: int, rows: DataFrame, wanted: Column
+    ) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """Like ``add`` for the ``wanted`` rows, but they count only once the block has succeeded.
+
+        One pass writes them apart from the others, and the block reads either kind from its own
+        files. Those of the others then belong to the ``unused_folders``.
+        """
+        spark, part = rows.sparkSession, F.when(wanted, self._part_of).otherwise(_SIFTED_OUT)
+        written = self._write(rows.select(*no_rows(spark, self._schema).columns, part.alias(_PART)))
+        others = [written.pop(_SIFTED_OUT)] if _SIFTED_OUT in written else []
+        yield self._scan(spark, written.values()), self._scan(spark, others)
+        if not self.holds(batch):
+            self._publish((), written, _with_batch(self._version.batches, batch))
+        self._compact()
 
     def replace(self, batch: int, parts: Collection[str], rows: DataFrame) -> None:
         """Empty ``parts`` and store the rows, all or nothing, unless the batch was applied."""
@@ -110,15 +127,34 @@ class StoredTable:
         found = (f"data/{run}/{part}" for run in data.names() for part in (data / run).names())
         return [str(self._root / folder) for folder in found if folder not in used]
 
+    def _scan(self, spark: SparkSession, folders: Collection[str]) -> DataFrame:
+        if not folders:
+            return no_rows(spark, self._schema)
+        paths = (str(self._root / folder) for folder in folders)
+        return spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _compact(self) -> None:
+        folders = self._version.folders
+        if crowded := [part for part in folders if len(folders[part]) > self._most_folders]:
+            self._commit(crowded, self.read(crowded), self._version.batches)
+
     def _commit(self, emptied: Collection[str], rows: DataFrame, batches: list[list[int]]) -> None:
-        number = self._version.number + 1
-        data = f"data/{number:010d}-{uuid.uuid4().hex}"
-        labelled = rows.withColumn(_PART, self._part_of)
+        self._publish(emptied, self._write(rows.withColumn(_PART, self._part_of)), batches)
+
+    def _write(self, labelled: DataFrame) -> dict[str, str]:
+        """Write rows that name their part, and return each part's new folder."""
+        data = f"data/{self._version.number + 1:010d}-{uuid.uuid4().hex}"
         labelled.write.partitionBy(_PART).parquet(str(self._root / data))
+        names = (self._root / data).names()
+        return {name.removeprefix(f"{_PART}="): f"{data}/{name}" for name in names}
+
+    def _publish(
+        self, emptied: Collection[str], written: dict[str, str], batches: list[list[int]]
+    ) -> None:
+        number = self._version.number + 1
         folders = {part: own for part, own in self._version.folders.items() if part not in emptied}
-        for name in (self._root / data).names():
-            part = name.removeprefix(f"{_PART}=")
-            folders[part] = [*folders.get(part, ()), f"{data}/{name}"]
+        for part, folder in written.items():
+            folders[part] = [*folders.get(part, ()), folder]
         version = _Version(number, folders, batches)
         (self._root / f"versions/{number:010d}.json").publish_json(asdict(version))
         self._version = version

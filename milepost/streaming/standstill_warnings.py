@@ -6,7 +6,8 @@ standstills are cut down to two per place, second and delivery. Those of one pla
 make a list of bounded length, and a report meets one such list for each segment ahead of it.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,7 +15,7 @@ from milepost.functions.expressions import named
 from milepost.functions.predicates import ON_THE_ROAD
 from milepost.functions.roads import segments_behind
 from milepost.parameters import require_positive
-from milepost.road import PLACE
+from milepost.road import HOUR, PLACE
 from milepost.sources.days import hours_within_reach, storage_hour
 from milepost.sources.scratch import cached
 from milepost.sources.stored_table import DistinctTable, StoredTable
@@ -25,6 +26,7 @@ from milepost.streaming.replay import replayed
 _MOMENT = (*PLACE, "time_s", "batch_no")
 _SIGHTING = (*_MOMENT, "vid", "received_s")
 _WARNING = ("vid", "time_s", *PLACE, "blocked_seg")
+_HOURS = pa.schema({"time_s": pa.int64()})
 
 
 class StandstillWarningStream(StreamJob):
@@ -57,9 +59,22 @@ class StandstillWarningStream(StreamJob):
         return self._warnings.read()
 
     def _warn(self, traffic: DataFrame, batch: int) -> None:
-        moving, standing = traffic.where("spd > 0").drop("spd"), traffic.where("spd = 0")
+        """Read the micro-batch once, to store it, and note on the way which hours it holds."""
+        if self._moving.holds(batch):
+            return
+        is_moving, seen = F.col("spd") > 0, Observation()
+        starts = F.collect_set(F.when(is_moving, storage_hour("time_s") * HOUR))
+        observed = traffic.observe(seen, starts.alias("time_s"))
+        with self._moving.sifting(batch, observed, is_moving) as (moving, standing):
+            hours = self.spark.createDataFrame(pa.table(seen.get, _HOURS))
+            self._add_warnings(batch, moving, standing, hours)
+
+    def _add_warnings(
+        self, batch: int, moving: DataFrame, standing: DataFrame, hours: DataFrame
+    ) -> None:
+        """``hours`` has the first second of each storage hour that holds a moving report."""
         self._standstills.add(batch, _first_two(standing))
-        in_reach = self._standstills.read(hours_within_reach(moving, before=self._within))
+        in_reach = self._standstills.read(hours_within_reach(hours, before=self._within))
         earlier_parts = self._moving.read(self._moving.parts_of(standing))
         warned = (
             self._meet(moving, in_reach)
@@ -69,7 +84,6 @@ class StandstillWarningStream(StreamJob):
         )
         with cached(warned):
             self._warnings.add(batch, self._warnings.new_among(warned))
-        self._moving.add(batch, moving)
 
     def _meet(self, moving: DataFrame, standstills: DataFrame) -> DataFrame:
         """The moving reports with each ``blocked_seg`` of which these standstills warn them."""

@@ -42,6 +42,18 @@ def test_batches_add_their_changes_until_a_part_is_compacted(spark, open_table):
     assert len(table.unused_folders()) == 3 and table.batches == [range(3)]
 
 
+def test_sifted_rows_are_added_once_and_only_if_the_block_succeeds(spark, open_table):
+    rows, wanted = frame(spark, [(1, 5), (2, 6), (1, 0), (3, None)], SCHEMA), F.col("n") > 0
+    with pytest.raises(InterruptedError), open_table().sifting(0, rows, wanted):
+        raise InterruptedError
+    assert not open_table().holds(0) and rows_of(open_table().read()) == []
+    for _ in range(2):
+        with open_table().sifting(0, rows, wanted) as (kept, others):
+            assert (rows_of(kept), rows_of(others)) == ([(1, 5), (2, 6)], [(1, 0), (3, None)])
+            assert not set(kept.inputFiles()) & set(others.inputFiles())
+    assert rows_of(open_table().read()) == [(1, 5), (2, 6)]
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 10])
 def test_only_the_given_keys_are_kept(spark, broadcast_rows):
     rows = frame(spark, [(1, 1), (1, 2), (2, 3), (None, 4)], SCHEMA)

@@ -115,6 +115,26 @@ def test_a_standstill_warns_an_earlier_part_of_its_own_delivery_only(spark, tmp_
     assert rows_of(job.result().select("time_s", "batch_no")) == [(20, 1)]
 
 
+def test_warnings_read_a_micro_batch_once(spark, tmp_path):
+    reports = [report(0, vid=2, spd=0), report(10), report(500)]
+    deliver(tmp_path, reports)
+    job = StandstillWarningStream(report_stream(spark, str(tmp_path / "in")), str(tmp_path / "job"))
+    with stopping(*job.start()) as query:
+        query.processAllAvailable()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == len(reports)
+    assert rows_of(job.result().select("time_s")) == [(10,)]
+
+
+def test_warnings_cope_with_deliveries_that_lack_either_kind_of_report(spark, tmp_path):
+    times = [-(2**63), -1, 5 * HOUR - 1, 2**63 - 61]
+    standing = [report(time, vid=2, spd=0) for time in times]
+    moving = [report(time + 60, batch_no=1) for time in times]
+    unusable = [report(None), report(1, vid=None), report(2, spd=None), report(3, xway=None, spd=0)]
+    deliveries = [[], unusable, 2 * standing, 2 * moving + unusable]
+    job = run_with_crashes(spark, tmp_path, StandstillWarningStream, deliveries)
+    assert rows_of(job.result().select("time_s", "batch_no")) == [(time + 60, 1) for time in times]
+
+
 def test_a_report_meets_a_jam_once_and_the_jam_is_not_broadcast(spark, tmp_path, capsys):
     jam = [report(time, vid=vid, spd=0) for time in range(-90, 90) for vid in (2, 3)]
     deliver(tmp_path, [*jam, *(report(time, seg=48) for time in range(-200, 200))])
