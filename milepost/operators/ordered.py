Tracks: sort places without their structs

Symptom: In congestion_tolls the task that pairs each place with the one before it held 117 MB, the most of any step.
Evidence: It sorted every place three times over: as columns and in two structs made ahead of the window.
Fix: The window lags the plain columns, and the structs are made afterwards, which also makes the explicit repartition needless.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1222 -> 1077 s, shuffle 8.93 -> 5.36 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.17 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 579 -> 638 MB; at 6 GB of input CPU 5063 -> 3990 s, shuffle 49.90 -> 30.21 GB, spill 0.00 -> 0.00 GB, read 7.31 -> 7.31 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 612 -> 612 MB; with hot keys, at 1 GB of input CPU 1218 -> 954 s, shuffle 8.94 -> 5.31 GB, spill 0.00 -> 0.00 GB, read 1.20 -> 1.20 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 646 -> 679 MB.

@@ -88,18 +88,19 @@ def _distinct_places(rows: DataFrame, order: Ordering) -> DataFrame:
 
 
 def _pairs_in_slice(sliced: DataFrame, order: Ordering) -> DataFrame:
-    place = F.expr(order.place)
-    return sliced.select("*", *named(earlier=F.lag(place).over(order.within_slice), later=place))
+    """The structs are made after the window, or it would shuffle and sort each place thrice."""
+    names = (order.position, *order.ties)
+    before = {name: F.lag(name).over(order.within_slice) for name in names}
+    earlier = F.when(before[order.position].isNotNull(), F.struct(*named(**before)))
+    return sliced.withColumn("earlier", earlier).withColumn("later", F.expr(order.place))
 
 
 def _pairs_by_overlap(sliced: DataFrame, order: Ordering, within: int) -> DataFrame:
     """For a short reach it is cheapest to lend each slice's last few rows to the next."""
     next_slice = f"coalesce(try_add({order.position}, {within}) div {order.slice_width}, slice)"
     lent = sliced.withColumn("slice", F.expr(f"explode(sequence(slice, {next_slice}))"))
-    # Left to the window, the shuffle would come after the structs and carry each place three times.
-    pairs = _pairs_in_slice(lent.repartition(*order.keys, "slice"), order)
     at_home = f"slice = {order.position} div {order.slice_width}"
-    return pairs.where(at_home).select(*order.keys, "earlier", "later")
+    return _pairs_in_slice(lent, order).where(at_home).select(*order.keys, "earlier", "later")
 
 
 def _pairs_by_summary(sliced: DataFrame, order: Ordering) -> DataFrame:

@@ -85,3 +85,10 @@ def test_a_place_is_shuffled_without_the_structs_made_of_it(spark, capsys):
     inputs = re.findall(r"\) Exchange\nInput (.*)", capsys.readouterr().out)
     shuffled = [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
     assert shuffled == [{"vid", "time_s", *PLACE}, {"vid", "time_s", *PLACE, "slice"}]
+
+
+def test_a_place_is_sorted_without_the_structs_made_of_it(spark, capsys):
+    order = Ordering(("vid",), "time_s", PLACE)
+    with_predecessor(frame(spark, crowd()), order, within=120).explain("formatted")
+    (columns,) = re.findall(r"\) Sort\nInput (.*)", capsys.readouterr().out)
+    assert set(re.findall(r"(\w+)#", columns)) == {"vid", "time_s", *PLACE, "slice"}
